@@ -33,6 +33,11 @@ def place_or_marker(place_name: Column | str) -> Column:
     return F.coalesce(place_name, F.lit(NONE_MARKER))
 
 
+def language_or_unknown(lang: Column | str) -> Column:
+    """A post's language code, or the code for an undetermined language."""
+    return F.coalesce(lang, F.lit("und"))
+
+
 def distinct_texts(texts: Column | str) -> Column:
     """The different texts in a list, without null and empty ones."""
     return F.array_except(texts, F.expr("array('', NULL)"))

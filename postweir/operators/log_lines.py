@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from postweir.functions import json_lines
 from postweir.functions.text import has_content
@@ -26,15 +27,24 @@ def in_success_logs(lines: DataFrame) -> DataFrame:
     return in_named_logs(lines).where("NOT in_error_log").drop("in_error_log")
 
 
+def with_failed_days(lines: DataFrame) -> DataFrame:
+    """``in_named_logs`` and ``day_failed``: whether the collector has an error log for that day."""
+    logs = in_named_logs(lines)
+    failed = logs.where("in_error_log").selectExpr("folder", "capture_date", "true AS day_failed")
+    marked = logs.join(broadcast_if_small(failed.distinct()), ["folder", "capture_date"], "left")
+    return marked.fillna(False, ["day_failed"])
+
+
 def in_chosen_logs(lines: DataFrame) -> DataFrame:
     """The lines to load: a collector's error log for a day displaces that day's success log."""
-    logs = in_named_logs(lines)
-    failed_days = logs.where("in_error_log").selectExpr("folder", "capture_date", "true AS failed")
-    return (
-        logs.join(broadcast_if_small(failed_days.distinct()), ["folder", "capture_date"], "left")
-        .where("in_error_log OR failed IS NULL")
-        .drop("in_error_log", "failed")
-    )
+    chosen = with_failed_days(lines).where("in_error_log = day_failed")
+    return chosen.drop("in_error_log", "day_failed")
+
+
+def with_parsed(lines: DataFrame, schema: DataType) -> DataFrame:
+    """Add ``parsed``, the line as ``json_lines.parse_enveloped`` reads it."""
+    # Filters are not pushed below a generator, so no later condition repeats the parse.
+    return lines.withColumn("parsed", F.explode(F.array(json_lines.parse_enveloped("line", schema))))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -43,10 +53,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     Adds ``record`` and ``reason``, which is null for a valid line and otherwise the first of
     ``not_json``, ``wrong_type`` and ``missing_id`` that applies.
     """
-    # Filters are not pushed below a generator, so no later condition repeats the parse.
-    parse_once = F.explode(F.array(json_lines.parse_enveloped("line", RECORD)))
-    parsed = lines.where(has_content("line")).withColumn("parsed", parse_once)
-
+    parsed = with_parsed(lines.where(has_content("line")), RECORD)
     unreadable = F.when(json_lines.is_one_object("line"), "wrong_type").otherwise("not_json")
     reason = (
         F.when(~json_lines.is_clean("line", F.col("parsed")), unreadable)

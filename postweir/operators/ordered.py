@@ -1,8 +1,8 @@
-"""Window functions over groups that are too large for one task.
+"""Window functions over groups that may be too large for one task.
 
-A plain window sorts each group in a single task. Here the order is cut into spans. Each span of
-a group is summed up in one row, those few rows tell every span what came before and after it,
-and the real window then runs inside single spans. The result is exact for any cut.
+A plain window sorts each group in a single task. Here the order of the crowded groups is cut into
+spans. Each span is summed up in one row, those few rows tell every span what came before and
+after it, and the real window then runs inside single spans. The result is exact for any cut.
 """
 
 from __future__ import annotations
@@ -10,12 +10,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import inf
+from typing import Any
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-SPAN = "span"
+from postweir.operators.skew import crowded_keys, shuffle_tasks
+from postweir.sources.scratch import materialize
+
+# More spans than tasks, so that hashing deals them out evenly.
+_SPANS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -26,7 +31,7 @@ class SpanFunction:
     summarize: Callable[[Column], Column]
     # What a span needs to know of the others, given their summaries and a window over the spans.
     hand_over: Callable[[Column, WindowSpec], Column]
-    # A row's value, given what was handed to its span and a window over the span's rows.
+    # A row's value, given what was handed to its span, if anything, and a window over the span.
     finish: Callable[[Column, WindowSpec], Column]
 
 
@@ -38,22 +43,25 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def running_sum(value: Column | str) -> SpanFunction:
     """The sum of ``value`` up to and including the row."""
     return SpanFunction(
         lambda order: F.sum(value),
-        lambda sums, spans: F.coalesce(F.sum(sums).over(_before(spans)), F.lit(0)),
-        lambda earlier, rows: earlier + F.sum(value).over(_so_far(rows)),
+        lambda sums, spans: F.sum(sums).over(_before(spans)),
+        lambda earlier, rows: F.coalesce(earlier, F.lit(0)) + F.sum(value).over(_so_far(rows)),
     )
 
 
 def group_sum(value: Column | str) -> SpanFunction:
     """The sum of ``value`` over the row's whole group."""
-    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
     return SpanFunction(
         lambda order: F.sum(value),
-        lambda sums, spans: F.sum(sums).over(spans.rowsBetween(*everything)),
-        lambda total, rows: total,
+        lambda sums, spans: F.sum(sums).over(_whole(spans)),
+        lambda total, rows: F.coalesce(total, F.sum(value).over(_whole(rows))),
     )
 
 
@@ -86,56 +94,65 @@ def following(column: str) -> SpanFunction:
     )
 
 
-def with_even_spans(rows: DataFrame, position: str) -> DataFrame:
-    """Add ``span``: ranges of the number ``position`` that each hold about one task's rows.
-
-    The cuts are quantiles, so it does not matter how the positions are distributed.
-    """
-    spans = max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    shares = [step / spans for step in range(1, spans)]
-    cuts = sorted(set(rows.approxQuantile(position, shares, 0.25 / spans))) or [0.0]
-    return Bucketizer(splits=[-inf, *cuts, inf], inputCol=position, outputCol=SPAN).transform(rows)
-
-
-def over_spans(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **functions: SpanFunction
-) -> DataFrame:
-    """Add one column per function, as a window by ``keys`` in ``order`` would.
+@dataclass(frozen=True)
+class Spans:
+    """Which groups of ``key`` are ``crowded``, and at which values of ``position`` they are cut.
 
-    ``rows`` needs a column ``span`` that never falls along the order. Keys and spans must not be
-    null, and rows that tie in the order are taken in any order.
+    ``position`` is a number that is never null and never falls along the windows' order.
     """
-    part = [*keys, SPAN]
-    spans = Window.partitionBy(*keys).orderBy(SPAN)
-    within = Window.partitionBy(*part).orderBy(*order)
-    position = F.struct(*order)
-    steps = {f"handed_{name}": function for name, function in functions.items()}
-
-    handed = (
-        rows.groupBy(*part)
-        .agg(*(step.summarize(position).alias(name) for name, step in steps.items()))
-        .withColumns({name: step.hand_over(F.col(name), spans) for name, step in steps.items()})
-    )
-    values = {
-        name: function.finish(F.col(f"handed_{name}"), within)
-        for name, function in functions.items()
-    }
-    return rows.join(handed, part).withColumns(values).drop(*steps)
-
-
-def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str, width: int) -> DataFrame:
-    """One row per group and whole-number ``value``, for exact percentiles.
 
-    ``occurrences`` counts the rows with that value, ``up_to`` those with at most that value and
-    ``total`` all of the group. Values are cut into spans of ``width``, and must not be null.
+    key: str
+    position: str
+    crowded: Sequence[Any] = ()
+    cuts: Sequence[float] = ()
+
+    @classmethod
+    def measure(cls, rows: DataFrame, key: str, position: str) -> Spans:
+        """Find the crowded groups and cut them at quantiles, however the positions are spread."""
+        crowded = crowded_keys(rows, key)
+        if not crowded:
+            return cls(key, position)
+        spans = _SPANS_PER_TASK * shuffle_tasks(rows)
+        shares = [step / spans for step in range(1, spans)]
+        cuts = rows.where(F.col(key).isin(crowded)).approxQuantile(position, shares, 0.5 / spans)
+        return cls(key, position, crowded, sorted(set(cuts)))
+
+    def window(self, rows: DataFrame, order: Sequence[str], **functions: SpanFunction) -> DataFrame:
+        """Add one column per function, as a window by ``key`` in ``order`` would."""
+        if not self.crowded:
+            group = Window.partitionBy(self.key).orderBy(*order)
+            return rows.withColumns(
+                {name: function.finish(F.lit(None), group) for name, function in functions.items()}
+            )
+
+        is_crowded = F.col(self.key).isin(list(self.crowded))
+        cut = Bucketizer(splits=[-inf, *self.cuts, inf], inputCol=self.position, outputCol="span")
+        spanned = cut.transform(rows).withColumn("span", F.when(is_crowded, F.col("span")))
+        steps = {f"handed_{name}": function for name, function in functions.items()}
+        spans = Window.partitionBy(self.key).orderBy("span")
+        handed = materialize(
+            cut.transform(rows.where(is_crowded))
+            .groupBy(self.key, "span")
+            .agg(*(step.summarize(F.struct(*order)).alias(name) for name, step in steps.items()))
+            .withColumns({name: step.hand_over(F.col(name), spans) for name, step in steps.items()})
+        )
+        span = Window.partitionBy(self.key, "span").orderBy(*order)
+        values = {
+            name: function.finish(F.col(f"handed_{name}"), span)
+            for name, function in functions.items()
+        }
+        joined = spanned.join(handed, [self.key, "span"], "left")
+        return joined.withColumns(values).select(*rows.columns, *functions)
+
+
+def cumulative_counts(counts: DataFrame, key: str, value: str) -> DataFrame:
+    """Prepare the ``occurrences`` of each number ``value`` in each group for ``percentile``.
+
+    ``up_to`` counts the occurrences of at most that value, and ``total`` all of the group.
+    ``counts`` is read several times, so it should be a written table.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("occurrences"))
-    return over_spans(
-        counts.withColumn(SPAN, F.floor(F.col(value) / width)),
-        keys,
-        [value],
-        up_to=running_sum("occurrences"),
-        total=group_sum("occurrences"),
+    return Spans.measure(counts, key, value).window(
+        counts, [value], up_to=running_sum("occurrences"), total=group_sum("occurrences")
     )
 
 

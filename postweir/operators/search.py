@@ -24,9 +24,9 @@ def matching_posts(index: DataFrame, term: str) -> DataFrame:
 
 
 def newest_hits(index: DataFrame, term: str, limit: int) -> DataFrame:
-    """``id`` and ``created_at`` of the newest matches; undated ones last, ties to the higher id."""
-    hits = matching_posts(index, term).select("id", "created_at").distinct()
-    return hits.orderBy(F.desc_nulls_last("created_at"), F.desc("id")).limit(limit)
+    """``id`` and ``posted_at`` of the newest matches; undated ones last, ties to the higher id."""
+    hits = matching_posts(index, term).selectExpr("id", "created_at AS posted_at").distinct()
+    return hits.orderBy(F.desc_nulls_last("posted_at"), F.desc("id")).limit(limit)
 
 
 def fetch_records(hits: DataFrame, statuses: DataFrame) -> DataFrame:

@@ -3,12 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 256
 
+# A group of more rows than this setting says is not sorted by a single task.
+GROUP_ROWS_SETTING = "spark.postweir.groupRowsPerTask"
+_DEFAULT_GROUP_ROWS = "50000"
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """How many tasks a shuffle of these rows is spread over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal scanned rows out to all cores before costly work, if they lie in too few files.
+
+    A table of many files is parallel already and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
+def crowded_keys(rows: DataFrame, key: str) -> list[Any]:
+    """The values of ``key`` that have too many rows for one task.
+
+    The list is no longer than the number of tasks: any group after so many larger ones holds
+    less than one task's fair share of the rows.
+    """
+    most_rows = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, _DEFAULT_GROUP_ROWS))
+    large = rows.groupBy(key).count().where(F.col("count") > most_rows)
+    return [value for value, _ in large.orderBy(F.desc("count")).take(shuffle_tasks(rows))]
+
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """Each key's row that is greatest in ``order``, with nulls lowest.

@@ -114,6 +114,7 @@ RETWEET_COLUMNS = {
 }
 
 DATASETS = ("posts", "users", "retweets")
+ID_COLUMNS = {"posts": "id", "users": "id", "retweets": "post_id"}
 
 # The header of each dataset's staged CSV files.
 STAGED_COLUMNS = {

@@ -24,7 +24,11 @@ SUCCESS_LOG_NAME = "output_json_tweets_%s.txt"
 ERROR_LOG_PREFIX = "output_json_error_"
 _LOG_NAME = r"^output_json_(?:tweets|error)_(\d{4}-\d\d-\d\d)\.txt\z"
 
-LINES_PER_PART = 200_000
+# The partition columns of logs written by ``append_to_logs`` and by ``restore_logs``.
+APPENDED_LAYOUT = "folder string, file_name string"
+RESTORED_LAYOUT = f"{APPENDED_LAYOUT}, first_line bigint"
+
+LINES_PER_PART = 50_000
 
 
 def log_date(file_name: Column | str) -> Column:
@@ -86,17 +90,20 @@ def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
     ``block`` says which stretch of a file the line came from; ``number_lines`` needs it.
     """
     in_parts = any(name.startswith("folder=") for name in files.child_names(spark, root))
-    return _scan(spark.read, root, in_parts)
+    return _scan(spark.read, root, APPENDED_LAYOUT if in_parts else None)
+
 
+def stream_log_lines(spark: SparkSession, root: str, layout: str | None = None) -> DataFrame:
+    """``read_log_lines`` as a stream. A file is read once, so it must arrive complete.
 
-def stream_log_lines(spark: SparkSession, root: str, *, in_parts: bool = False) -> DataFrame:
-    """``read_log_lines`` as a stream. A file is read once, so it must arrive complete."""
-    return _scan(spark.readStream, root, in_parts)
+    For logs that Spark wrote, ``layout`` lists the partition columns of their folders.
+    """
+    return _scan(spark.readStream, root, layout)
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, root: str, in_parts: bool) -> DataFrame:
-    if in_parts:
-        reader = reader.schema("value string, folder string, file_name string")
+def _scan(reader: DataFrameReader | DataStreamReader, root: str, layout: str | None) -> DataFrame:
+    if layout:
+        reader = reader.schema(f"value string, {layout}")
         place = ["coalesce(folder, '') AS folder", "file_name"]
     else:
         reader = reader.option("recursiveFileLookup", True)
@@ -112,10 +119,11 @@ def _scan(reader: DataFrameReader | DataStreamReader, root: str, in_parts: bool)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Replace ``block`` by ``line_no``, counted from 0 in each log, on freshly read lines.
+    """Replace ``block`` by ``line_no``, counted from 0 in each log.
 
     A first pass counts the lines of each block; only those counts are sorted, never the lines.
-    Blocks are cut and read the same way every time, so a repeated task gives the same numbers.
+    ``lines`` must be a batch of ``stream_log_lines`` or a cached ``read_log_lines``. Their blocks
+    are fixed, so both passes and any repeated task see the lines in the same places.
     """
     placed = lines.withColumn("place", F.monotonically_increasing_id())
     blocks = placed.groupBy("folder", "file_name", "block").agg(

@@ -3,18 +3,38 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postweir.sources import files
 from postweir.stamps import write_stamp
 
+T = TypeVar("T")
+logger = logging.getLogger(__name__)
+
+RETRIES = 2
 _EVENT_SCHEMA = "run string, event_no int, event string, outcome string, logged_at timestamp"
 
 
+class RunStopped(Exception):
+    """An attempt was halted on request between two of its steps."""
+
+
+def with_retries(attempt: Callable[[int], T], retries: int = RETRIES) -> T:
+    """Call ``attempt`` with the number of failures so far, until it succeeds or retries run out."""
+    for failures in range(retries):
+        try:
+            return attempt(failures)
+        except Exception as error:
+            logger.warning("attempt %d failed and is retried: %s", failures + 1, error)
+    return attempt(retries)
+
+
 class RunLog:
     """The events of the run at ``run_time``, each a small JSON file under ``<out>/runs``."""
 
@@ -28,6 +48,11 @@ class RunLog:
         names = files.child_names(self._spark, self._folder)
         return [name.removesuffix(".json").partition("-")[2] for name in names]
 
+    def outcome_of(self, event: str) -> str | None:
+        """The outcome that was recorded with the first event of this name."""
+        path = self._path(self.events().index(event) + 1, event)
+        return json.loads(files.read_text(self._spark, path))["outcome"]
+
     def record(self, event: str, outcome: str | None = None) -> None:
         """Add an event."""
         number = len(self.events()) + 1
@@ -38,8 +63,7 @@ class RunLog:
             "outcome": outcome,
             "logged_at": datetime.now(timezone.utc).isoformat(),
         }
-        path = f"{self._folder}/{number:06d}-{event}.json"
-        files.publish_text(self._spark, path, json.dumps(entry))
+        files.publish_text(self._spark, self._path(number, event), json.dumps(entry))
 
     @contextmanager
     def attempt(self) -> Iterator[None]:
@@ -51,6 +75,9 @@ class RunLog:
             self.record("failed", type(error).__name__)
             raise
 
+    def _path(self, number: int, event: str) -> str:
+        return f"{self._folder}/{number:06d}-{event}.json"
+
 
 def read_run_events(spark: SparkSession, out: str) -> DataFrame:
     """The events of all runs that wrote to ``out``."""

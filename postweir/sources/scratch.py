@@ -38,6 +38,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_own_folders[shared]}/{label}-{uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, out: str | None) -> str:
+    """Where a job writes: the folder it was given or, for a trial without one, a scratch path."""
+    return out or scratch_path(spark, "out")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to a working table and read them back.
 

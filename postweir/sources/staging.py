@@ -26,7 +26,7 @@ def _is_nested(field: StructField) -> bool:
 
 
 def stage_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Write rows as CSV with a header, replacing the partitions that they fall in.
+    """Write rows as CSV with a header, replacing what was staged at the path.
 
     Nested values are written as JSON, and flags as ``True`` and ``False``.
     """
@@ -39,7 +39,7 @@ def stage_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
                 f"CASE {field.name} WHEN true THEN 'True' WHEN false THEN 'False' END"
             )
     writer = rows.withColumns(as_text).write.partitionBy(*partition_by).mode("overwrite")
-    writer.options(partitionOverwriteMode="dynamic", **_CSV).csv(path)
+    writer.options(partitionOverwriteMode="static", **_CSV).csv(path)
 
 
 def read_staged_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from postweir.sources import files
 from postweir.stamps import with_write_stamp, write_stamp
 
 MODES = ("dynamic", "static", "append")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the planner knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table as declared, partition columns included. It is empty until first written."""
+    if not files.exists(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+
+
+def stored_days(spark: SparkSession, path: str, column: str) -> list[date]:
+    """The days in a table that is partitioned by the date ``column``, from its folder names."""
+    partitions = (name.partition("=") for name in files.child_names(spark, path))
+    return [date.fromisoformat(value) for name, _, value in partitions if name == column]
+
+
 def store(rows: DataFrame, path: str, *partition_by: str, mode: str = "dynamic") -> DataFrame:
     """Write rows to a table and return the whole table as it then stands.
 
@@ -26,7 +46,7 @@ def store(rows: DataFrame, path: str, *partition_by: str, mode: str = "dynamic")
         writer.mode("append").parquet(path)
     else:
         writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    return read_stored(rows.sparkSession, path, rows.schema)
 
 
 def store_run(

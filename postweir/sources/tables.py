@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, LongType, StructType, TimestampNTZType
 
@@ -32,6 +34,23 @@ TABLES = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, which saves a job to infer it."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, fields: Sequence[str] = ()
+) -> DataFrame:
+    """Read an input table with its declared schema, which saves a job to infer it.
+
+    ``fields`` narrows the schema to some paths, such as ``user.id_str``, and keeps the nesting.
+    """
+    schema = _narrowed(TABLES[name], fields) if fields else TABLES[name]
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+
+
+def _narrowed(schema: StructType, paths: Sequence[str]) -> StructType:
+    kept = {}
+    for field in schema:
+        inner = [path.partition(".")[2] for path in paths if path.startswith(f"{field.name}.")]
+        if field.name in paths:
+            kept[field.name] = field.dataType
+        elif inner:
+            kept[field.name] = _narrowed(field.dataType, inner)
+    return struct_of(**kept)

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from postweir.schema import FLAG
 from postweir.sources import files
+from postweir.sources.store import no_rows
 
 DELETED = "is_deleted"
 
@@ -56,9 +57,11 @@ class VersionedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key columns occur in ``matching``."""
         version = self.version()
-        if not version.folders:
+        if not version.number:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = StructType.fromJson(version.schema)
+        if not version.folders:
+            return no_rows(self.spark, schema)
         columns = schema.fieldNames()
         reader = self.spark.read.schema(schema.add(DELETED, FLAG))
         layers = (
@@ -74,6 +77,11 @@ class VersionedTable:
             rows = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
         return rows.where(f"{DELETED} IS NOT TRUE").selectExpr(*columns)
 
+    def create_if_missing(self, schema: StructType) -> None:
+        """Announce an empty table, unless there is a table already."""
+        if not self.version().number:
+            self._announce(Version(1, schema=_stored_schema(schema)))
+
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
         self._commit(rows, notes, keep_earlier=False)
@@ -101,9 +109,16 @@ class VersionedTable:
         version = Version(
             number=earlier.number + 1,
             folders=[*earlier.folders, folder] if keep_earlier else [folder],
-            schema=StructType([f for f in rows.schema if f.name != DELETED]).jsonValue(),
+            schema=_stored_schema(rows.schema),
             notes=earlier.notes | notes,
         )
+        self._announce(version)
+        return version
+
+    def _announce(self, version: Version) -> None:
         announcement = f"{self.path}/versions/{version.number:012d}.json"
         files.publish_text(self.spark, announcement, json.dumps(asdict(version)))
-        return version
+
+
+def _stored_schema(schema: StructType) -> dict[str, Any]:
+    return StructType([column for column in schema if column.name != DELETED]).jsonValue()
