@@ -21,6 +21,12 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0)
 
 
+def content_words(text: Column | str) -> Column:
+    """The different lower-cased words and hashtags, without links, @names and HTML entities."""
+    prose = F.regexp_replace(F.lower(text), r"https?://\S+|@\w+|&\w+;", " ")
+    return F.array_distinct(F.regexp_extract_all(prose, F.lit(r"#?\p{L}[\p{L}\p{M}\d_]+"), 0))
+
+
 def plain_message(text: Column | str) -> Column:
     """A text without what differs between pasted copies: case, spacing and links."""
     pieces = F.regexp_extract_all(F.lower(text), F.lit(r"(?<!\S)(?!https?://)\S+"), 0)

@@ -19,21 +19,43 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth an extra shuffle after the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Loops run the same generated code again and again; the default cache holds 100 classes.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Loops and batches run the same generated code again and again. These let them share it.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site costs a dozen calls into the JVM for every expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Streams keep state for every key they have seen, so on a cluster that state lives on disk.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On one machine tasks are small, and the defaults for partitions and memory pages are too large.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "2m",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("postweir").config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    by_place = LOCAL_SETTINGS if master and is_local(master) else CLUSTER_SETTINGS
+    builder = SparkSession.builder.appName("postweir")
+    builder = builder.config(map={**SETTINGS, **by_place, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether all tasks of this master run in the application's own process."""
+    return master.partition("[")[0] == "local"
 
 
 def object_store_settings(endpoint: str) -> dict[str, str]:
