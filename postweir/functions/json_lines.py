@@ -48,30 +48,32 @@ def is_one_object(line: Column | str) -> Column:
 
 
 def nests_in_text_field(
-    line: Column | str, schema: StructType, free_fields: Collection[str] = ()
+    line: str, record: str, schema: StructType, free_fields: Collection[str] = ()
 ) -> Column:
     """Whether an object or list stands where the schema has text, which ``from_json`` allows.
 
-    Only lines in which a key of such a name opens a bracket are parsed again, to tell declared
-    fields from extra ones. ``free_fields`` may hold anything.
+    ``record`` is the line as parsed. Only if one of its texts begins with a bracket is the line
+    parsed again, to tell real text from nested JSON. ``free_fields`` may hold anything.
     """
-    names: set[str] = set()
+    paths: list[str] = []
 
-    def text_fields(name: str, kind: DataType) -> DataType | None:
+    def texts_as_variants(path: str, kind: DataType) -> DataType | None:
         if isinstance(kind, ArrayType):
-            element = text_fields(name, kind.elementType)
+            element = texts_as_variants(path, kind.elementType)
             return element and ArrayType(element)
         if isinstance(kind, StructType):
-            inner = {field.name: text_fields(field.name, field.dataType) for field in kind}
-            return struct_of(**{key: kept for key, kept in inner.items() if kept}) or None
-        if kind != TEXT or name in free_fields:
+            fields = (field for field in kind if field.name not in free_fields)
+            inner = {f.name: texts_as_variants(f"{path}.{f.name}", f.dataType) for f in fields}
+            return struct_of(**{name: kept for name, kept in inner.items() if kept}) or None
+        if kind != TEXT:
             return None
-        names.add(name)
+        paths.append(path)
         return VariantType()
 
-    declared_only = F.to_json(F.from_json(line, text_fields("", schema)))
-    opens_bracket = F.lit(rf'"(?=\w++"\s*:\s*[\[{{])(?:{"|".join(sorted(names))})"')
-    return F.rlike(line, opens_bracket) & F.rlike(declared_only, opens_bracket)
+    texts_only = F.to_json(F.from_json(line, texts_as_variants(record, schema)))
+    names = "|".join(sorted({path.rpartition(".")[2] for path in paths}))
+    texts = F.expr(rf"concat_ws('\n', '', {', '.join(paths)})")
+    return (texts.contains("\n{") | texts.contains("\n[")) & texts_only.rlike(rf'"({names})":[\[{{]')
 
 
 def as_json_text(value: Column) -> Column:

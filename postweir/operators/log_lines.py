@@ -55,9 +55,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """
     parsed = with_parsed(lines.where(has_content("line")), RECORD)
     unreadable = F.when(json_lines.is_one_object("line"), "wrong_type").otherwise("not_json")
+    nested_text = json_lines.nests_in_text_field("line", "parsed.value", RECORD, ["contributors"])
     reason = (
         F.when(~json_lines.is_clean("line", F.col("parsed")), unreadable)
-        .when(json_lines.nests_in_text_field("line", RECORD, ["contributors"]), "wrong_type")
+        .when(nested_text, "wrong_type")
         .when(F.col("parsed.value.id_str").isNull(), "missing_id")
     )
     return parsed.select(

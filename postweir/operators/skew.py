@@ -46,8 +46,8 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame
     This is an aggregate and not a window, so each task passes on one row per key.
     """
     values = [name for name in rows.columns if name not in keys]
-    last = F.expr(f"max_by(struct({', '.join(values)}), struct({', '.join(order)})) AS last")
-    return rows.groupBy(*keys).agg(last).select(*keys, "last.*")
+    last = F.expr(f"max(struct({', '.join(dict.fromkeys([*order, *values]))})) AS last")
+    return rows.groupBy(*keys).agg(last).selectExpr(*keys, *(f"last.{name}" for name in values))
 
 
 def top_per_group(

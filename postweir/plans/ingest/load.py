@@ -13,7 +13,7 @@ from postweir.operators import log_lines
 from postweir.operators.flatten import flat_datasets
 from postweir.schema import DATASETS
 from postweir.session import cached, run_together
-from postweir.sources.capture_logs import read_log_lines, restore_logs
+from postweir.sources.capture_logs import read_log_lines, unpack_logs
 from postweir.sources.scratch import output_folder, scratch_path
 from postweir.sources.staging import read_staged_csv, stage_csv
 from postweir.sources.store import store_run
@@ -63,7 +63,7 @@ def _load_archived_logs(
     spark: SparkSession, data_dir: str, name: str, out: str | None, run_time: datetime
 ) -> DataFrame:
     logs = scratch_path(spark, "logs")
-    restore_logs(read_table(spark, data_dir, "log_lines"), logs)
+    unpack_logs(read_table(spark, data_dir, "log_lines"), logs)
     return load_logs(spark, logs, output_folder(spark, out), run_time, [name])[name]
 
 

@@ -63,8 +63,14 @@ def read_logged_records(
     return records.withColumn("capture_date", log_date("file_name")).drop("file_name")
 
 
+def unpack_logs(lines: DataFrame, root: str) -> None:
+    """Turn a table of lines into text logs under a new ``root``, each log's lines in any order."""
+    by_log = lines.select("folder", "file_name", "line").hint("rebalance", "folder", "file_name")
+    by_log.write.partitionBy("folder", "file_name").text(root)
+
+
 def restore_logs(lines: DataFrame, root: str, group_by: Sequence[str] = ()) -> None:
-    """Turn a table of numbered lines back into text logs under a new ``root``.
+    """``unpack_logs`` with every line in its place.
 
     A long log is cut into parts that are named for their first line and written by different
     tasks. A line that the table lacks becomes a blank one, so every line keeps its number.

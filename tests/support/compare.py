@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
+from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from postweir.sources.tables import TABLES
-
 Rows = DataFrame | pa.Table | Iterable[dict[str, Any]]
 
 
 def sql_result(sql: str, data_dir: str) -> list[dict[str, Any]]:
     """The rows of a DuckDB query over the input tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
@@ -39,6 +41,13 @@ def as_tuples(rows: DataFrame, *columns: str) -> list[tuple[Any, ...]]:
     )
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as text; once the rows are collected, as it really ran."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _comparable(value: Any) -> Any:
     if isinstance(value, dict):
         return tuple((name, _comparable(field)) for name, field in value.items())
