@@ -11,7 +11,7 @@ from postweir.schema import NONE_MARKER, URL_SEPARATOR
 def is_repost() -> Column:
     """Whether the record holds an original. The ``retweeted`` flag says something else."""
     # Testing only the struct would make a Parquet scan read all of it; this reads one leaf.
-    return F.expr("retweeted_status IS NOT NULL OR retweeted_status.retweeted IS NOT NULL")
+    return F.expr("retweeted_status IS NOT NULL OR coalesce(retweeted_status.retweeted, false)")
 
 
 def effective(field: str) -> Column:

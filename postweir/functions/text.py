@@ -41,6 +41,6 @@ def mentioned_handles(text: Column | str) -> Column:
 
 def app_name(source: Column | str) -> Column:
     """The app that a post's ``source`` names, which is usually the label of an HTML link."""
-    label = F.get(F.regexp_extract_all(source, F.lit(r"^[^>]*>([^<]*)<"), 1), 0)
-    name = F.trim(F.replace(F.coalesce(label, source), F.lit("&amp;"), F.lit("&")))
-    return F.coalesce(F.nullif(name, F.lit("")), F.lit("unknown"))
+    label = F.regexp_replace(source, r"(?s)^[^>]*+>([^<]*+)<.*", "$1")
+    name = F.trim(F.replace(label, F.lit("&amp;"), F.lit("&")))
+    return F.regexp_replace(F.coalesce(name, F.lit("")), r"^\z", "unknown")

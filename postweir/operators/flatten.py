@@ -6,7 +6,7 @@ columns of the input to carry along after the dataset's own.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -42,13 +42,20 @@ def flat_posters(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _profiles(records.withColumnRenamed("user", "account"), keep)
 
 
-def flat_users(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Two rows per record, its author and its poster, from a single scan.
+def flat_users(
+    records: DataFrame, keep: Sequence[str] = (), columns: Iterable[str] = USER_COLUMNS
+) -> DataFrame:
+    """Two rows per record, its author and its poster, from a single scan of these ``columns``.
 
     ``keep`` may also name ``role``, which is 0 for the author and 1 for the poster.
     """
-    accounts = F.posexplode(F.array(effective("user"), "user")).alias("role", "account")
-    return _profiles(records.select("*", accounts), keep)
+    fields = {name: f"user.{USER_COLUMNS[name]}" for name in columns}
+    author, poster = (
+        F.struct(*(value_of(field).alias(name) for name, field in fields.items()))
+        for value_of in (effective, F.col)
+    )
+    pairs = records.withColumn("accounts", F.array(author, poster))
+    return pairs.selectExpr("*", "posexplode(accounts) AS (role, account)").select("account.*", *keep)
 
 
 def flat_retweets(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -76,12 +83,10 @@ def flat_datasets(
 
 def flat_hashtags(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per hashtag of each record itself; ``tag_no`` is its place in the list, from 1."""
-    tags = records.selectExpr(
-        "id_str AS post_id",
-        "user.id_str AS user_id",
-        "posexplode(entities.hashtags.text) AS (place, tag)",
-        *keep,
+    lists = records.selectExpr(
+        "id_str AS post_id", "user.id_str AS user_id", "entities.hashtags.text AS tags", *keep
     )
+    tags = lists.selectExpr("*", "posexplode(tags) AS (place, tag)")
     return tags.where("tag IS NOT NULL").selectExpr(
         "place + 1 AS tag_no", "post_id", "user_id", "tag", "lower(tag) AS tag_lower", *keep
     )

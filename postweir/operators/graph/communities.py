@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postweir.operators.graph.edges import between_labels, final_groups, send, with_loops
-from postweir.operators.skew import join_lookup, with_group_totals
+from postweir.operators.graph.edges import (
+    as_groups,
+    at_end,
+    between_labels,
+    both_ways,
+    final_labels,
+    numbered,
+    with_loops,
+)
+from postweir.operators.skew import with_group_totals
 from postweir.sources.scratch import materialize, materialize_measuring
 
 # After a level's first sweep only this share of the vertices may move at once, so that
@@ -14,67 +22,74 @@ from postweir.sources.scratch import materialize, materialize_measuring
 _MOVING_PERCENT = 70
 
 
-def communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.01) -> DataFrame:
+def communities(edges: DataFrame, sweeps: int = 2, min_gain: float = 0.01) -> DataFrame:
     """Each vertex's ``id`` and ``degree``, and its community's ``group_id`` and ``group_size``.
 
     On each level, vertices move ``sweeps`` times to the neighbouring community that adds most
     modularity, and each community then becomes one vertex of the next level. This ends when a
     level adds less than ``min_gain``. Direction and repeats of the edges do not matter.
     """
-    links = materialize(with_loops(edges).selectExpr("*", "bigint(src != dst) AS weight"))
-    degrees, total = materialize_measuring(_degrees(links), F.sum("degree"))
-    vertices, modularity = degrees, -1.0
+    graph = numbered(both_ways(edges))
+    links = with_loops(graph.edges, graph.vertices).selectExpr("*", "bigint(src != dst) AS weight")
+    degrees, size = graph.vertices.selectExpr("id", "in_degree AS degree"), graph.size
+    total = graph.edges.count()
     levels: list[DataFrame] = []
+    modularity = -1.0
     while total:
-        labels = _move_vertices(links, vertices, total, sweeps, seed=len(levels))
-        links = materialize(
-            between_labels(links, labels).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        )
-        vertices, reached = materialize_measuring(
-            _degrees(links), F.expr(f"sum(inside / {total} - power(degree / {total}, 2))")
+        labels = _move_vertices(links, degrees, size, total, sweeps)
+        merged = between_labels(links, labels, size).groupBy("src", "dst")
+        links = materialize(merged.agg(F.sum("weight").alias("weight")))
+        degrees, (size, reached) = materialize_measuring(
+            links.groupBy(F.col("dst").alias("id")).agg(
+                F.sum("weight").alias("degree"), F.expr("sum(if(src = dst, weight, 0)) AS inside")
+            ),
+            F.expr(f"struct(count(*), sum(inside / {total} - power(degree / {total}, 2)))"),
         )
         if reached > modularity:
             levels.append(labels)
         if reached < modularity + min_gain:
             break
         modularity = reached
-    groups = final_groups(levels or [degrees.selectExpr("id", "id AS label")])
-    return groups.join(degrees.select("id", "degree"), "id")
-
 
-def _degrees(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("dst").alias("id")).agg(
-        F.sum("weight").alias("degree"), F.expr("sum(if(src = dst, weight, 0)) AS inside")
-    )
+    labels = final_labels(levels or [graph.vertices.selectExpr("id", "id AS label")])
+    named = graph.vertices.join(labels, "id").selectExpr("name AS id", "in_degree AS degree", "label")
+    return as_groups(named)
 
 
 def _move_vertices(
-    links: DataFrame, vertices: DataFrame, total: int, sweeps: int, seed: int
+    links: DataFrame, degrees: DataFrame, size: int, total: int, sweeps: int
 ) -> DataFrame:
     """Start each vertex in a community of its own and return its ``label`` after the sweeps."""
-    links = join_lookup(links, vertices.selectExpr("id AS dst", "degree"), ["dst"])
-    alone = vertices.selectExpr("id", "id AS label", "degree AS volume")
+    degrees = degrees.select("id", "degree")
+    links = at_end(links, "dst", degrees, size)
+    offers = at_end(links, "src", degrees.withColumnRenamed("degree", "volume"), size)
     # At first all vertices may move, but only towards a larger one.
-    uphill = F.expr("(best.volume, best.label) > (own.volume, own.label)")
-    labels = materialize(_sweep(links, alone, total, uphill))
+    uphill = "best_volume > degree OR best_volume = degree AND best > id"
+    labels = materialize(_sweep(offers.withColumn("label", F.col("src")), total, uphill))
     for sweep in range(1, sweeps):
-        members = with_group_totals(labels, ["label"], F.sum("degree").alias("volume"))
-        chosen = F.expr(f"pmod(xxhash64(id, {seed}, {sweep}), 100) < {_MOVING_PERCENT}")
-        labels = materialize(_sweep(links, members.drop("degree"), total, chosen))
+        members = with_group_totals(labels, ["label"], F.sum("degree").alias("volume"), groups=size)
+        chosen = f"pmod(xxhash64(id, degree, {sweep}), 100) < {_MOVING_PERCENT}"
+        offers = at_end(links, "src", members.drop("degree"), size)
+        labels = materialize(_sweep(offers, total, chosen))
     return labels
 
 
-def _sweep(links: DataFrame, members: DataFrame, total: int, may_move: Column) -> DataFrame:
-    """Move vertices to their best community. ``volume`` is the sum of a community's degrees."""
-    options = (
-        send(members, links)
-        .groupBy(F.col("dst").alias("id"), "degree", "label", "volume")
-        .agg(F.expr("sum(if(src = dst, 0, weight)) AS ties"), F.expr("any(src = dst) AS is_own"))
+def _sweep(offers: DataFrame, total: int, may_move: str) -> DataFrame:
+    """Move each ``dst`` that may to the ``best`` community that its links offer.
+
+    A community has a ``label`` and a ``volume``, the sum of its members' degrees.
+    """
+    options = offers.groupBy(F.col("dst").alias("id"), "degree", "label", "volume").agg(
+        F.expr("sum(if(src = dst, 0, weight)) AS ties"), F.expr("any(src = dst) AS is_own")
+    )
+    # The gain is a whole number. A fraction settles ties: to stay if possible, else by label.
+    gain = (
+        f"{total}D * ties - double(degree) * (volume - if(is_own, degree, 0))"
+        " + if(is_own, 0.5D, label / 1e20)"
     )
-    gain = f"ties - degree / {total} * (volume - if(is_own, degree, 0))"
     choices = options.groupBy("id", "degree").agg(
-        F.expr(f"max(struct({gain} AS gain, is_own, volume, label)) AS best"),
-        F.expr("max(if(is_own, struct(volume, label), NULL)) AS own"),
+        F.expr(f"max_by(label, {gain}) AS best"),
+        F.expr(f"max_by(volume, {gain}) AS best_volume"),
+        F.expr("max(if(is_own, label, NULL)) AS own"),
     )
-    label = F.when(may_move, F.col("best.label")).otherwise(F.col("own.label"))
-    return choices.select("id", "degree", label.alias("label"))
+    return choices.selectExpr("id", "degree", f"if({may_move}, best, own) AS label")

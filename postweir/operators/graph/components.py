@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postweir.operators.graph.edges import between_labels, both_ways, final_groups
+from postweir.operators.graph.edges import as_groups, between_labels, both_ways, final_labels
 from postweir.operators.skew import join_lookup
-from postweir.sources.scratch import materialize, materialize_measuring
+from postweir.sources.scratch import materialize_measuring
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,18 +17,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     along best neighbours reach. That shrinks every component by a constant factor on average, so
     even a chain of ``n`` vertices takes about ``log n`` levels.
     """
-    links = materialize(both_ways(edges))
+    links, link_count = materialize_measuring(both_ways(edges), F.count("*"))
     levels: list[DataFrame] = []
-    while True:
-        priority = F.expr(f"struct(xxhash64(dst, {len(levels)}) AS priority, dst AS id)")
+    while link_count or not levels:
+        priority = F.expr(f"struct(xxhash64({len(levels)}, dst) AS priority, dst AS id)")
         best = links.groupBy(F.col("src").alias("id")).agg(F.min(priority).alias("best"))
         two_steps = join_lookup(
             best.withColumn("via", F.col("best.id")),
             best.selectExpr("id AS via", "best AS beyond"),
             ["via"],
+            lookup_rows=link_count,
         )
-        levels.append(materialize(two_steps.selectExpr("id", "least(best, beyond).id AS label")))
-        contracted = between_labels(links.where("src < dst"), levels[-1]).where("src != dst")
-        links, remaining = materialize_measuring(both_ways(contracted), F.count("*"))
-        if not remaining:
-            return final_groups(levels)
+        labels, size = materialize_measuring(
+            two_steps.selectExpr("id", "least(best, beyond).id AS label"), F.count("*")
+        )
+        levels.append(labels)
+        contracted = between_labels(links.where("src < dst"), labels, size).where("src != dst")
+        links, link_count = materialize_measuring(both_ways(contracted), F.count("*"))
+    return as_groups(final_labels(levels))

@@ -3,60 +3,68 @@
 from __future__ import annotations
 
 from functools import reduce
+from math import inf
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postweir.operators.graph.edges import send, with_loops
-from postweir.operators.skew import join_lookup
+from postweir.operators.graph.edges import Relay, at_end, both_ways, numbered, with_loops
 from postweir.sources.scratch import materialize, materialize_measuring
 
-_STEPS_PER_PASS = 5
+_STEPS_PER_PASS = 6
+_FEW_LEVELS = 24
+_BEFORE = "max(if(is_own, core, NULL)) AS before"
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """Each vertex's ``id``, ``degree`` and exact ``core`` number in the undirected graph.
 
-    The degree is an upper bound that falls until no step changes it. If no bound fell below
-    ``k`` in a step, all bounds up to ``k`` are final, and their vertices leave the graph.
+    The degree is an upper bound. Each step lowers it to the greatest ``k`` such that ``k``
+    neighbours have at least ``k``, until nothing changes. If no bound fell below ``k`` in a step,
+    all bounds up to ``k`` are final, and their vertices leave the graph.
     """
-    links = materialize(with_loops(edges))
-    degrees = links.groupBy(F.col("src").alias("id")).agg(F.expr("count_if(src != dst) AS degree"))
-    bounds = degrees.withColumnRenamed("degree", "core")
+    graph = numbered(both_ways(edges))
+    links, size = with_loops(graph.edges, graph.vertices), graph.size
+    relay = Relay.measure(graph.edges, size)
+    bounds = graph.vertices.selectExpr("id", "in_degree AS core")
     settled: list[DataFrame] = []
-    floor = 0
-    while True:
-        for _ in range(_STEPS_PER_PASS):
-            bounds = _tighten(links, bounds.select("id", "core"), floor)
-        bounds, lowest = materialize_measuring(bounds, F.expr("min(if(core < before, core, NULL))"))
-        if lowest is None:
-            return degrees.join(reduce(DataFrame.union, settled, bounds).drop("before"), "id")
-        if lowest > floor:
-            floor = lowest
+    floor, lowest_change, ceiling = 0, 1, inf
+    while lowest_change is not None:
+        if lowest_change > floor:
+            floor = lowest_change
             settled.append(bounds.where(F.col("core") <= floor))
             bounds = bounds.where(F.col("core") > floor)
             for end in ("src", "dst"):
-                links = join_lookup(links, bounds.selectExpr(f"id AS {end}"), [end], "left_semi")
+                links = at_end(links, end, bounds.select("id"), size)
             links = materialize(links)
+        for _ in range(_STEPS_PER_PASS):
+            heard = relay.send(bounds, links).selectExpr("dst AS id", "core", "src = dst AS is_own")
+            step = _h_index(heard, floor, ceiling)
+            bounds = step.drop("before")
+        step, (size, lowest_change, ceiling) = materialize_measuring(
+            step, F.expr("struct(count(*), min(if(core < before, core, NULL)), max(core))")
+        )
+        bounds = step.drop("before")
 
+    cores = reduce(DataFrame.union, settled, bounds)
+    return graph.vertices.join(cores, "id").selectExpr("name AS id", "in_degree AS degree", "core")
 
-def _tighten(links: DataFrame, bounds: DataFrame, floor: int) -> DataFrame:
-    """Lower each bound to the greatest ``k`` such that ``k`` neighbours have at least ``k``.
 
-    Neighbours are counted per bound first. A graph of ``m`` links has about ``sqrt(m)`` different
-    bounds at most, which keeps the window small even at a hub.
-    """
-    counts = (
-        send(bounds, links)
-        .groupBy(F.col("dst").alias("id"), "core")
-        .agg(F.expr("count_if(src != dst) AS neighbours"), F.expr("any(src = dst) AS is_own"))
-    )
-    at_least = F.sum("neighbours").over(Window.partitionBy("id").orderBy(F.desc("core")))
-    return (
-        counts.withColumn("at_least", at_least)
-        .groupBy("id")
-        .agg(
-            F.expr(f"greatest(max(least(core, at_least)), {floor}) AS core"),
-            F.expr("max(if(is_own, core, NULL)) AS before"),
+def _h_index(heard: DataFrame, floor: int, ceiling: float) -> DataFrame:
+    """Each vertex's next bound, from the bounds that it has heard, and its bound ``before``."""
+    if ceiling - floor <= _FEW_LEVELS:
+        reached = (
+            f"if(count_if(core >= {level} AND NOT is_own) >= {level}, {level}, 0)"
+            for level in range(floor, int(ceiling) + 1)
         )
+        core = f"greatest({floor}L, {', '.join(reached)}) AS core"
+        return heard.groupBy("id").agg(F.expr(core), F.expr(_BEFORE))
+
+    # Too many levels for a counter each, so neighbours are counted per bound. A graph of m links
+    # has about sqrt(m) different bounds at most, which keeps the window small even at a hub.
+    counts = heard.groupBy("id", "core").agg(
+        F.expr("count_if(NOT is_own) AS neighbours"), F.expr("any(is_own) AS is_own")
     )
+    at_least = F.sum("neighbours").over(Window.partitionBy("id").orderBy(F.desc("core")))
+    core = f"greatest({floor}L, max(least(core, at_least))) AS core"
+    return counts.withColumn("at_least", at_least).groupBy("id").agg(F.expr(core), F.expr(_BEFORE))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postweir.operators.graph.edges import send
+from postweir.operators.graph.edges import at_end
 from postweir.operators.skew import join_lookup
 from postweir.sources.scratch import materialize, materialize_measuring
 
@@ -29,7 +29,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         arrivals = frontier.limit(0)
         for depth in range(depth + 1, depth + _HOPS_PER_PASS + 1):
             frontier = (
-                send(frontier, edges)
+                at_end(edges, "src", frontier)
                 .groupBy(F.col("dst").alias("id"))
                 .agg(F.lit(depth).alias("hops"), F.min("source").alias("source"))
             )

@@ -1,54 +1,121 @@
-"""Steps that the graph algorithms share. Vertex tables have the column ``id``."""
+"""Steps that the graph algorithms share. Vertex tables have the column ``id``.
+
+``size`` is always a counted upper bound on the rows of a vertex table. It decides whether that
+table is broadcast to the edges or joined to them by shuffle.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from math import inf
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postweir.operators.skew import join_lookup, with_group_totals
-from postweir.sources.scratch import materialize
+from postweir.operators.skew import (
+    crowded_keys,
+    join_lookup,
+    join_salted,
+    shuffle_tasks,
+    with_group_totals,
+)
+from postweir.sources.scratch import BROADCAST_ROWS, materialize, materialize_measuring
+
+
+class NumberedGraph(NamedTuple):
+    """Edges between numbers, and each vertex's ``id``, original ``name`` and ``in_degree``."""
+
+    edges: DataFrame
+    vertices: DataFrame
+    size: int
+
+
+@dataclass(frozen=True)
+class Relay:
+    """Sends vertex states along edges step after step, for one shuffle per step.
+
+    A step ends grouped by vertex, which is how the next join needs the state, and Spark shuffles
+    the edges only once for all steps of a plan. The edges of ``hubs`` are dealt to all tasks.
+    """
+
+    hubs: Sequence[int]
+    join_hint: str
+
+    @classmethod
+    def measure(cls, edges: DataFrame, size: int) -> Relay:
+        """Plan for these edges or any part of them. States are hashed only if they fit a task."""
+        fits = size <= BROADCAST_ROWS * shuffle_tasks(edges)
+        return cls(crowded_keys(edges, "src"), "shuffle_hash" if fits else "merge")
+
+    def send(self, state: DataFrame, edges: DataFrame) -> DataFrame:
+        """Each edge with the state of its ``src``."""
+        sources = state.withColumnRenamed("id", "src").hint(self.join_hint)
+        return join_salted(edges, sources, "src", self.hubs)
+
+
+def numbered(edges: DataFrame, seed: int = 0) -> NumberedGraph:
+    """Write the edges with hashes for names, since numbers join and shuffle much faster.
+
+    If two names share a hash, everything is hashed again with the next seed.
+    """
+    ends = {f"{end}_name": F.col(end) for end in ("src", "dst")}
+    hashes = {end: F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
+    table = materialize(edges.withColumns(ends | hashes))
+    vertices, (size, clash) = materialize_measuring(
+        table.selectExpr("stack(2, src, src_name, false, dst, dst_name, src != dst) AS (id, name, into)")
+        .groupBy("id", "name")
+        .agg(F.count_if("into").alias("in_degree"))
+        .withColumn("names", F.count("*").over(Window.partitionBy("id"))),
+        F.expr("struct(count(*), any(names > 1))"),
+    )
+    if clash:
+        return numbered(edges, seed + 1)
+    return NumberedGraph(table.drop(*ends), vertices.drop("names"), size)
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """The links of the undirected graph, each once in either direction."""
-    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").distinct()
+    links = edges.selectExpr("least(src, dst) AS a", "greatest(src, dst) AS b").distinct()
+    return links.selectExpr("stack(2, a, b, b, a) AS (src, dst)")
 
 
-def with_loops(edges: DataFrame) -> DataFrame:
-    """``both_ways`` and a loop at every vertex.
+def with_loops(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The edges and a loop, with nulls in all other columns, at each of the vertices.
 
     Along its loop a vertex hears its own state together with that of its neighbours, so a step
     reads the state once and several steps can be chained in one plan.
     """
-    ends = "src, dst, dst, src, src, src, dst, dst"
-    return edges.selectExpr(f"stack(4, {ends}) AS (src, dst)").distinct()
+    return edges.unionByName(vertices.selectExpr("id AS src", "id AS dst"), allowMissingColumns=True)
 
 
-def send(state: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each edge with the state of its ``src``. A hub's edges are split between tasks."""
-    return join_lookup(edges, state.withColumnRenamed("id", "src"), ["src"])
+def at_end(edges: DataFrame, end: str, vertices: DataFrame, size: float = inf) -> DataFrame:
+    """The edges whose ``end``, ``src`` or ``dst``, is among the vertices, with that vertex's row."""
+    return join_lookup(edges, vertices.withColumnRenamed("id", end), [end], lookup_rows=size)
 
 
-def between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def between_labels(edges: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """The edges with both ends replaced by their ``label``."""
     for end in ("src", "dst"):
-        labelled = join_lookup(edges, labels.selectExpr(f"id AS {end}", "label"), [end])
+        labelled = at_end(edges, end, labels.select("id", "label"), size)
         edges = labelled.drop(end).withColumnRenamed("label", end)
     return edges
 
 
-def final_groups(levels: Sequence[DataFrame]) -> DataFrame:
-    """Follow each vertex's ``label`` through the levels of a contraction, finest first.
-
-    Returns ``id``, ``group_id``, which is the group's smallest id, and ``group_size``.
-    """
+def final_labels(levels: Sequence[DataFrame]) -> DataFrame:
+    """Follow each vertex's ``label`` through the levels of a contraction, finest first."""
     labels = levels[-1].select("id", "label")
     for level in reversed(levels[:-1]):
         coarser = labels.selectExpr("id AS label", "label AS coarser")
         labels = join_lookup(level, coarser, ["label"], "left").selectExpr(
             "id", "coalesce(coarser, label) AS label"
         )
+    return labels
+
+
+def as_groups(labels: DataFrame) -> DataFrame:
+    """Replace ``label`` by ``group_id``, the smallest id with that label, and ``group_size``."""
+    labels, size = materialize_measuring(labels, F.count("*"))
     totals = (F.min("id").alias("group_id"), F.count("*").alias("group_size"))
-    return with_group_totals(materialize(labels), ["label"], *totals).drop("label")
+    return with_group_totals(labels, ["label"], *totals, groups=size).drop("label")

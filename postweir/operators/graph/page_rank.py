@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postweir.operators.graph.edges import send
-from postweir.operators.skew import join_lookup, with_group_totals
+from postweir.operators.graph.edges import Relay, at_end, numbered, with_loops
+from postweir.operators.skew import with_group_totals
 from postweir.sources.scratch import materialize, materialize_measuring
 
 # The residual, and what is left of it after each of the steps in one pass.
@@ -25,35 +25,35 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
 
     ``edges`` has one positive ``weight`` per ordered pair of different vertices.
     """
-    edges = materialize(edges)
-    shares = with_group_totals(edges, ["src"], F.sum("weight").alias("total")).select(
+    edges, vertices, size = numbered(edges)
+    shares = with_group_totals(edges, ["src"], F.sum("weight").alias("total"), groups=size).select(
         "src", "dst", (damping * F.col("weight") / F.col("total")).alias("share")
     )
-    vertices = materialize(
-        shares.selectExpr("stack(2, dst, share, src, double(NULL)) AS (id, share)")
-        .groupBy("id")
-        .agg(F.count("share").alias("in_degree"), F.sum("share").alias("residual"))
-    )
-    # A vertex that receives nothing keeps the value 1, which it has passed on by now.
-    state = vertices.where("in_degree > 0").selectExpr("id", "1D AS value", "residual")
-    flows = materialize(
-        join_lookup(shares, state.selectExpr("id AS src"), ["src"], "left_semi").unionByName(
-            state.selectExpr("id AS src", "id AS dst", "0D AS share")
-        )
+    # A vertex that receives nothing keeps the value 1. Once that is passed on, it is left out.
+    state, size = materialize_measuring(
+        shares.groupBy(F.col("dst").alias("id")).agg(
+            F.lit(1.0).alias("value"), F.sum("share").alias("residual")
+        ),
+        F.count("*"),
     )
+    flows = at_end(shares, "src", state.select("id"), size)
+    flows = materialize(with_loops(flows, state).fillna(0))
+    relay = Relay.measure(flows, size)
     # Scaling the values can double their error.
     worst, allowed = np.inf, tolerance / (2 + tolerance)
     while worst > allowed:
-        state, worst = _improve(state, flows)
+        state, worst = _improve(state, flows, relay)
 
     values, total = materialize_measuring(
-        vertices.select("id", "in_degree").join(state, "id", "left").fillna(1.0, ["value"]),
+        vertices.join(state, "id", "left").selectExpr(
+            "name AS id", "in_degree", "coalesce(value, 1) AS value"
+        ),
         F.sum("value"),
     )
     return values.select("id", "in_degree", (F.col("value") / total).alias("score"))
 
 
-def _improve(state: DataFrame, flows: DataFrame) -> tuple[DataFrame, float]:
+def _improve(state: DataFrame, flows: DataFrame, relay: Relay) -> tuple[DataFrame, float]:
     """Push the residuals several steps along the edges; return the state and its worst residual.
 
     The pass ends on the blend of its steps that leaves the least residual (reduced rank
@@ -64,7 +64,7 @@ def _improve(state: DataFrame, flows: DataFrame) -> tuple[DataFrame, float]:
     for step, name in enumerate(_RESIDUALS[1:]):
         kept = ["value", *_RESIDUALS[: step + 1]]
         steps = (
-            send(steps, flows)
+            relay.send(steps, flows)
             .groupBy(F.col("dst").alias("id"))
             .agg(
                 *(F.expr(f"sum(if(src = dst, {column}, 0)) AS {column}") for column in kept),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from postweir.functions import json_lines
+from postweir.functions.evaluation import evaluated_once
 from postweir.functions.text import has_content
 from postweir.schema import RECORD
 from postweir.sources.capture_logs import ERROR_LOG_PREFIX, log_date
@@ -43,8 +44,7 @@ def in_chosen_logs(lines: DataFrame) -> DataFrame:
 
 def with_parsed(lines: DataFrame, schema: DataType) -> DataFrame:
     """Add ``parsed``, the line as ``json_lines.parse_enveloped`` reads it."""
-    # Filters are not pushed below a generator, so no later condition repeats the parse.
-    return lines.withColumn("parsed", F.explode(F.array(json_lines.parse_enveloped("line", schema))))
+    return lines.withColumn("parsed", evaluated_once(json_lines.parse_enveloped("line", schema)))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(
         *lines.columns,
         F.col("parsed.value").alias("record"),
-        F.explode(F.array(reason)).alias("reason"),
+        evaluated_once(reason).alias("reason"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postweir.functions.evaluation import evaluated_once
 from postweir.functions.text import contains_term
 from postweir.operators.skew import top_per_group
 from postweir.sources.scratch import BROADCAST_ROWS, materialize_measuring
@@ -13,7 +14,7 @@ from postweir.sources.scratch import BROADCAST_ROWS, materialize_measuring
 DEFAULT_TERM = "Brasil"
 DEFAULT_LIMIT = 100
 
-# A watchlist of at most this many terms becomes part of the plan; a longer one is joined.
+# A watchlist of at most this many terms is sent to every task; a longer one is joined.
 INLINE_TERMS = 500
 _ANCHOR_LENGTH = 4
 
@@ -55,16 +56,16 @@ def match_watchlist(
     Matching is literal and ignores case. A short watchlist is tested during the scan.
     """
     others = [name for name in posts.columns if name != "text"]
-    lowered = posts.withColumn("text", F.lower("text"))
+    lowered = posts.withColumn("text", evaluated_once(F.lower("text")))
     needles = usable_terms(terms).selectExpr("term_id", "lower(term) AS needle")
-    first_terms = needles.select(F.to_json(F.struct("*"))).take(inline_terms + 1)
-    if len(first_terms) > inline_terms:
+    if needles.count() > inline_terms:
         return _join_on_anchors(lowered, needles).select("term_id", *others)
 
-    listed = F.lit(f"[{','.join(term for (term,) in first_terms)}]")
-    watchlist = F.from_json(listed, "array<struct<term_id: bigint, needle: string>>")
-    found = F.filter(watchlist, lambda term: F.col("text").contains(term["needle"]))
-    return lowered.select(F.explode(found["term_id"]).alias("term_id"), *others)
+    watchlist = needles.agg(F.collect_list(F.struct("term_id", "needle"))).scalar()
+    found = F.filter("watchlist", lambda term: F.col("text").contains(term["needle"]))
+    return lowered.withColumn("watchlist", watchlist).select(
+        F.explode(found["term_id"]).alias("term_id"), *others
+    )
 
 
 def _join_on_anchors(posts: DataFrame, needles: DataFrame) -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import inf
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postweir.sources.scratch import BROADCAST_ROWS
+
 SALTS = 256
 
 # A group of more rows than this setting says is not sorted by a single task.
@@ -23,10 +26,11 @@ def shuffle_tasks(rows: DataFrame) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal scanned rows out to all cores before costly work, if they lie in too few files.
 
-    A table of many files is parallel already and is not shuffled.
+    A table of many or of large files is read in parallel already and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    is_small = rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if is_small else rows
 
 
 def crowded_keys(rows: DataFrame, key: str) -> list[Any]:
@@ -69,21 +73,45 @@ def top_per_group(
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    lookup_rows: float = inf,
 ) -> DataFrame:
-    """Join rows, which may crowd on one key, to a table with one row per key.
+    """Join rows, which may crowd on one key, to a table with one row, or a few, per key.
 
-    Adaptive execution splits an oversized join partition between tasks, but only if both sides
-    come straight from a shuffle and nothing after the join relies on its partitioning. A lookup
-    that was just grouped by the key fails that test. Joining on the key's hash as well gives the
-    join shuffles of its own, so the split always applies. A lookup that Spark measures to be
-    small is broadcast as usual.
+    A narrow lookup that is known to have few ``lookup_rows`` is broadcast. Any other is joined by
+    shuffle, where adaptive execution splits an oversized partition between tasks, but only if
+    both sides come straight from a shuffle and nothing after the join relies on its partitioning.
+    Joining on the key's hash as well gives the join shuffles of its own, so that always holds.
     """
+    if lookup_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
     key_hash = F.xxhash64(*keys)
     hashed_rows, hashed_lookup = (side.withColumn("key_hash", key_hash) for side in (rows, lookup))
     return hashed_rows.join(hashed_lookup, [*keys, "key_hash"], how).drop("key_hash")
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
-    """Add aggregates of each row's group without gathering the group. Keys must not be null."""
-    return join_lookup(rows, rows.groupBy(*keys).agg(*totals), keys)
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, crowded: Sequence[Any]) -> DataFrame:
+    """Join rows to a table with one row per key, dealing the ``crowded`` keys out to all tasks.
+
+    Without crowded keys this is a plain join, which reuses the partitioning that a side has.
+    """
+    if not crowded:
+        return rows.join(lookup, key)
+    salts = F.when(F.col(key).isin(list(crowded)), shuffle_tasks(rows)).otherwise(1)
+    dealt = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, "salt"]).drop("salt")
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], *totals: Column, groups: float = inf
+) -> DataFrame:
+    """Add aggregates of each row's group without gathering the group. Keys must not be null.
+
+    ``groups`` is an upper bound on their number, if one is known.
+    """
+    return join_lookup(rows, rows.groupBy(*keys).agg(*totals), keys, lookup_rows=groups)

@@ -20,6 +20,12 @@ _FILE_NAME = r"dataset_(posts|users|retweets)_(\d{4}-\d\d-\d\d)\.csv\z"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\n]*+'
 _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
+_RECORDS_PER_SLICE = 1000
+
+
+def file_date(path: Column | str) -> Column:
+    """The day of a staged file; null for a file of any other name."""
+    return F.regexp_extract(path, _FILE_NAME, 2).try_cast("date")
 
 
 def check_staged_files(staged: DataFrame, datasets: Sequence[str] = DATASETS) -> DataFrame:
@@ -35,10 +41,7 @@ def check_staged_files(staged: DataFrame, datasets: Sequence[str] = DATASETS) ->
     )
     named = staged.select(
         "path", "content", F.regexp_extract("path", _FILE_NAME, 1).alias("dataset")
-    ).where(
-        F.col("dataset").isin(*datasets)
-        & F.regexp_extract("path", _FILE_NAME, 2).try_cast("date").isNotNull()
-    )
+    ).where(F.col("dataset").isin(*datasets) & file_date("path").isNotNull())
     status = (
         F.when(F.col("content") == "", "empty")
         .when(F.substring_index("content", "\n", 1) != headers[F.col("dataset")], "bad_header")
@@ -50,6 +53,8 @@ def check_staged_files(staged: DataFrame, datasets: Sequence[str] = DATASETS) ->
     records = named.withColumn("status", status).select(
         "path", "dataset", "status", F.posexplode(pieces).alias("record_no", "raw")
     )
+    # One file may hold a large share of all records, so the costly steps below are dealt out.
+    records = records.repartition("path", F.expr(f"record_no div {_RECORDS_PER_SLICE}"))
 
     widths = F.create_map(
         *(F.lit(value) for name in datasets for value in (name, len(STAGED_COLUMNS[name])))
@@ -77,7 +82,7 @@ def _field_value(field: Column) -> Column:
 
 def accepted_rows(checked: DataFrame, dataset: str) -> DataFrame:
     """The accepted records of a dataset, as text under the names in its header."""
-    columns = (f"fields[{place}] AS {name}" for place, name in enumerate(STAGED_COLUMNS[dataset]))
+    columns = (f"get(fields, {n}) AS {name}" for n, name in enumerate(STAGED_COLUMNS[dataset]))
     accepted = checked.where("reason IS NULL AND record_no > 0")
     return accepted.where(F.col("dataset") == dataset).selectExpr(*columns)
 

@@ -12,7 +12,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postweir.functions.evaluation import evaluated_once
 from postweir.functions.records import effective
+from postweir.functions.times import parse_seconds
 from postweir.operators.skew import last_per_key
 
 # Sightings follow the log; within a capture the poster comes after the original's author.
@@ -26,6 +28,13 @@ def _named(values: Mapping[str, Column | str]) -> list[Column]:
     ]
 
 
+def timed_captures(captures: DataFrame, **values: Column | str) -> DataFrame:
+    """One row per capture whose own time is valid, with that time in seconds as ``posted``."""
+    rows = captures.select("created_at", *_named(values))
+    timed = rows.select(*values, evaluated_once(parse_seconds("created_at")).alias("posted"))
+    return timed.where("posted IS NOT NULL")
+
+
 def latest_records(captures: DataFrame, **values: Column | str) -> DataFrame:
     """One row per captured record, ``record_id``, with the values of its latest capture."""
     rows = captures.select("capture_id", *_named({"record_id": "id_str", **values}))

@@ -15,16 +15,19 @@ from postweir.sources.tables import read_table
 def frequent_words(captures: DataFrame, min_share: float) -> DataFrame:
     """The words that make up at least ``min_share`` of all words in the effective posts.
 
-    Each task counts its own words before the shuffle, so exact counts cost no more than a sketch
-    would, and the error is zero.
+    Reposts repeat their original's text, so each different text is split only once. Each task
+    then counts its own words before the shuffle, which makes exact counts affordable: the error
+    is zero.
     """
     counts = (
-        captures.select(F.explode_outer(words(effective("full_text"))).alias("word"))
+        captures.groupBy(effective("full_text").alias("text"))
+        .count()
+        .select(F.explode(words("text")).alias("word"), "count")
         .groupBy("word")
-        .agg(F.count("word").alias("occurrences"))
+        .agg(F.sum("count").alias("occurrences"))
     )
     counts, total = materialize_measuring(counts, F.sum("occurrences"))
-    frequent = counts.where(F.col("occurrences") >= max(1, min_share * (total or 0)))
+    frequent = counts.where(F.col("occurrences") >= min_share * (total or 0))
     return frequent.withColumn("total_words", F.lit(total).cast("long"))
 
 

@@ -81,7 +81,8 @@ def fetch_newest_hits(
 ) -> DataFrame:
     """Try a keyword without storing anything: its newest hits and what the lookup finds."""
     hits = search.newest_hits(read_table(spark, data_dir, "search_index"), term, limit)
-    return search.fetch_records(hits, read_table(spark, data_dir, "statuses")).select(
+    fields = ("id", "id_str", "full_text", "user.id_str", "retweeted_status.full_text")
+    return search.fetch_records(hits, read_table(spark, data_dir, "statuses", fields)).select(
         "id",
         "posted_at",
         "outcome",

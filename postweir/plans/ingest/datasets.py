@@ -33,7 +33,7 @@ def first_rows(captures: DataFrame, count: int) -> DataFrame:
     """The first rows of each flat dataset in log order; of the posts, only those with links."""
     position = ["capture_id"]
     posts = flatten.having_links(flatten.flat_posts(captures, position))
-    users = flatten.flat_users(captures, [*position, "role"])
+    users = flatten.flat_users(captures, [*position, "role"], ["id", "screen_name"])
     retweets = flatten.flat_retweets(captures, position)
     datasets = (
         posts.selectExpr("'posts' AS dataset", "capture_id", "0 AS role", "id", "text AS label"),

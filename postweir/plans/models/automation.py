@@ -21,18 +21,16 @@ _APP_BUCKETS = 16
 
 def _signals() -> dict[str, Column]:
     """What one post says about its account."""
-    return {
-        "followers": log_size("followers_count"),
-        "friends": log_size("friends_count"),
-        "likes_given": log_size("favourites_count"),
-        "account_days": log_size((F.col("posted") - F.col("joined")) / DAY),
-        "repost_delay": log_size(F.col("posted") - F.col("original_posted")),
-        **{
-            flag: F.col(flag).cast("int")
-            for flag in ("verified", "is_repost", "has_link", "has_description", "numbered_name")
-        },
-        **{f"app_{bucket}": F.expr(f"int(app = {bucket})") for bucket in range(_APP_BUCKETS)},
+    sizes = {
+        "followers": F.col("followers_count"),
+        "friends": F.col("friends_count"),
+        "likes_given": F.col("favourites_count"),
+        "account_days": (F.col("posted") - F.col("joined")) / DAY,
+        "repost_delay": F.col("posted") - F.col("original_posted"),
     }
+    flags = ("verified", "is_repost", "has_link", "has_description", "numbered_name")
+    signals = {name: log_size(size) for name, size in sizes.items()}
+    return signals | {flag: F.col(flag).cast("int") for flag in flags}
 
 
 def account_behaviour(captures: DataFrame) -> DataFrame:
@@ -61,6 +59,7 @@ def account_behaviour(captures: DataFrame) -> DataFrame:
             F.count("*").alias("posts"),
             F.log(F.count("*")).alias("volume"),
             *(F.avg(signal).alias(name) for name, signal in _signals().items()),
+            *(F.expr(f"count_if(app = {n}) / count(*) AS app_{n}") for n in range(_APP_BUCKETS)),
         )
     )
 

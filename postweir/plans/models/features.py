@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postweir.sources.scratch import materialize_measuring
+from postweir.sources.scratch import materialize
 
 
 def log_size(value: Column | str) -> Column:
@@ -25,11 +25,9 @@ def with_features(rows: DataFrame, columns: Sequence[str], training: str) -> tup
     A missing value becomes the mean of the training rows, and any value is kept within their
     range, so that a model is never asked about values unlike those it has learned from.
     """
-    learned = (F.expr(f"if({training}, double({name}), NULL)") for name in columns)
-    summaries = (F.array(F.min(value), F.avg(value), F.max(value)) for value in learned)
-    rows, (training_rows, *ranges) = materialize_measuring(
-        rows, F.struct(F.count_if(F.expr(training)), *summaries)
-    )
+    rows = materialize(rows)
+    summaries = (f"array(min({name}), avg({name}), max({name}))" for name in columns)
+    training_rows, *ranges = rows.where(training).selectExpr("count(*)", *summaries).first()
     values = (
         F.lit(0.0)
         if mean is None

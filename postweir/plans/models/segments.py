@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +9,12 @@ from pyspark.sql import functions as F
 
 from postweir.catalog import job
 from postweir.operators.skew import last_per_key
-from postweir.session import run_together
 from postweir.sources.scratch import materialize_measuring
 from postweir.sources.tables import read_table
 
 COUNTS = ("followers_count", "friends_count", "favourites_count")
-_STARTS = 3
+_MAX_STARTS = 5
+_MAX_UNEXPLAINED = 0.44
 
 
 def segment_accounts(captures: DataFrame, segments: int) -> DataFrame:
@@ -27,28 +25,35 @@ def segment_accounts(captures: DataFrame, segments: int) -> DataFrame:
     profiles = captures.selectExpr(
         "capture_id", "user.id_str AS user_id", *(f"user.{name}" for name in COUNTS)
     ).where(" AND ".join(["user_id IS NOT NULL", *(f"{name} >= 0" for name in COUNTS)]))
-    accounts, total = materialize_measuring(
-        last_per_key(profiles, ["user_id"], "capture_id").drop("capture_id"), F.count("*")
+    variance = " + ".join(f"var_pop(log1p({name}))" for name in COUNTS)
+    accounts, scatter = materialize_measuring(
+        last_per_key(profiles, ["user_id"], "capture_id").drop("capture_id"),
+        F.expr(f"count(*) * ({variance})"),
     )
-    if not total:
+    if not scatter:
         return accounts.withColumn("segment", F.lit(1))
 
     points = accounts.withColumn("features", array_to_vector(F.array(*map(F.log1p, COUNTS))))
-    model = _best_clustering(points, segments)
+    model = _good_clustering(points, segments, scatter)
     centres, sizes = model.clusterCenters(), model.summary.clusterSizes
     by_followers = sorted(range(len(centres)), key=lambda index: (not sizes[index], centres[index][0]))
     segment = F.array_position(F.lit(by_followers), F.col("prediction")).cast("int")
     return model.transform(points).select(*accounts.columns, segment.alias("segment"))
 
 
-def _best_clustering(points: DataFrame, clusters: int) -> KMeansModel:
-    """The best of several starts, since k-means can end in a poor local optimum.
+def _good_clustering(points: DataFrame, clusters: int, scatter: float) -> KMeansModel:
+    """Start k-means anew until it fills all clusters and explains most of the points' scatter.
 
-    Seeding takes as many steps as there are clusters, so that it finds enough different points
-    even among many equal ones.
+    Each start seeds for longer, to find different points even among many equal ones. If no start
+    is good enough, the best one is taken.
     """
-    starts = (KMeans(k=clusters, seed=seed, initSteps=clusters, tol=0.01) for seed in range(_STARTS))
-    models = run_together(points.sparkSession, *(partial(start.fit, points) for start in starts))
+    models = []
+    for start in range(_MAX_STARTS):
+        model = KMeans(k=clusters, seed=start, initSteps=2 + start, tol=0.02).fit(points)
+        filled = sum(map(bool, model.summary.clusterSizes))
+        if filled == clusters and model.summary.trainingCost <= _MAX_UNEXPLAINED * scatter:
+            return model
+        models.append(model)
     return min(models, key=lambda model: model.summary.trainingCost)
 
 

@@ -1,4 +1,4 @@
-"""How well the collectors do: what they capture late, twice or never."""
+"""How well the collectors do: what they capture late, twice, damaged or never."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from postweir.catalog import job
 from postweir.functions.times import DAY, parse_seconds, seconds_of
+from postweir.operators import log_lines, staged_files
 from postweir.operators.ordered import cumulative_counts, percentile
 from postweir.operators.search import DEFAULT_TERM, matching_posts
+from postweir.operators.skew import spread
+from postweir.schema import DATASETS
 from postweir.sources.scratch import materialize
 from postweir.sources.tables import read_table
 
@@ -74,6 +77,70 @@ def coverage(index: DataFrame, captures: DataFrame, term: str) -> DataFrame:
     )
 
 
+def collector_days(lines: DataFrame) -> DataFrame:
+    """Each collector's days from its first log to anybody's last, with what its logs hold.
+
+    ``status`` is ``error`` with an error log, ``success`` with only a success log, and ``silent``
+    without any. ``posts`` counts the different records among the valid lines of both logs.
+    """
+    day = ["folder", "capture_date"]
+    logs = log_lines.in_named_logs(lines)
+    logged = materialize(
+        logs.groupBy(*day).agg(F.expr("if(any(in_error_log), 'error', 'success') AS status"))
+    )
+    expected = (
+        logged.groupBy("folder")
+        .agg(F.min("capture_date").alias("first_day"))
+        .withColumn("last_day", logged.agg(F.max("capture_date")).scalar())
+        .selectExpr("folder", "explode(sequence(first_day, last_day)) AS capture_date")
+    )
+    counts = (
+        log_lines.check_lines(spread(logs))
+        .groupBy(*day)
+        .agg(
+            F.expr("count_if(reason IS NULL) AS valid_lines"),
+            F.expr("count(reason) AS invalid_lines"),
+            F.expr("count(DISTINCT if(reason IS NULL, record.id_str, NULL)) AS posts"),
+        )
+    )
+    days = expected.join(logged, day, "left").join(counts, day, "left")
+    return days.fillna("silent", ["status"]).fillna(0)
+
+
+def staged_runs(staged: DataFrame) -> DataFrame:
+    """Per collector and day: the records staged in each dataset, null without a usable file.
+
+    A run ``is_whole`` if nothing is rejected and each record has its posts row, its two users
+    rows and its retweets row.
+    """
+    rows = (
+        F.expr(f"sum(if(dataset = '{name}' AND status = 'stored', stored_rows, NULL)) AS {name}")
+        for name in DATASETS
+    )
+    runs = (
+        staged_files.file_report(staged_files.check_staged_files(staged))
+        .groupBy(
+            F.split_part("path", F.lit("/"), F.lit(-3)).alias("collector"),
+            staged_files.file_date("path").alias("day"),
+        )
+        .agg(*rows, F.sum("rejected_rows").alias("rejected_rows"))
+    )
+    is_whole = "(posts = retweets AND users = 2 * posts AND rejected_rows = 0) IS TRUE"
+    return runs.withColumn("is_whole", F.expr(is_whole))
+
+
+@job
+def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per collector and day whether it logged, failed or fell silent, and how cleanly."""
+    return collector_days(read_table(spark, data_dir, "log_lines"))
+
+
+@job
+def staged_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check before storing that each run staged all three files, with matching row counts."""
+    return staged_runs(read_table(spark, data_dir, "staging_files"))
+
+
 @job
 def capture_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per log day how much of the capture is new, repeated or late."""

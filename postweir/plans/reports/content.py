@@ -19,13 +19,13 @@ MESSAGE_MIN_LENGTH = 20
 def link_spread(captures: DataFrame, min_accounts: int) -> DataFrame:
     """The links that at least ``min_accounts`` accounts posted or reposted."""
     shares = captures.select(
-        F.explode(distinct_texts(effective("entities.urls.url"))).alias("url"),
+        distinct_texts(effective("entities.urls.url")).alias("urls"),
         F.col("user.id_str").alias("user_id"),
         effective("id_str").alias("post_id"),
         "id_str",
         "capture_id",
         "captured_at",
-    )
+    ).withColumn("url", F.explode("urls"))
     links = shares.groupBy("url").agg(
         F.count_distinct("user_id").alias("accounts"),
         F.count_distinct("id_str").alias("records"),

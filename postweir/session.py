@@ -5,34 +5,40 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
+_settings_lock = RLock()
 
-SETTINGS = {
+# Loops and batches run the same generated code again and again. These let them share it.
+_CODE_REUSE = {
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+SETTINGS = _CODE_REUSE | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth an extra shuffle after the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Loops and batches run the same generated code again and again. These let them share it.
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site costs a dozen calls into the JVM for every expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Streams keep state for every key they have seen, so on a cluster that state lives on disk.
-CLUSTER_SETTINGS = {
+# Streams keep state for every key that they have seen, so that state lives on disk.
+STREAM_SETTINGS = _CODE_REUSE | {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # On one machine tasks are small, and the defaults for partitions and memory pages are too large.
@@ -47,9 +53,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    by_place = LOCAL_SETTINGS if master and is_local(master) else CLUSTER_SETTINGS
+    local = LOCAL_SETTINGS if master and is_local(master) else {}
     builder = SparkSession.builder.appName("postweir")
-    builder = builder.config(map={**SETTINGS, **by_place, **(settings or {})})
+    builder = builder.config(map={**SETTINGS, **STREAM_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -58,6 +64,23 @@ def is_local(master: str) -> bool:
     return master.partition("[")[0] == "local"
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change a session's settings for a moment, and put back what was there."""
+    with _settings_lock:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 def object_store_settings(endpoint: str) -> dict[str, str]:
     """Settings that point ``s3a://`` paths at an S3-compatible store.
 
@@ -83,8 +106,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that feed several writes. They keep their lineage, so lost blocks are rebuilt."""
-    rows.persist()
     try:
+        # Filled at once, or writes that run side by side would each compute the rows.
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()

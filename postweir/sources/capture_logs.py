@@ -24,11 +24,7 @@ SUCCESS_LOG_NAME = "output_json_tweets_%s.txt"
 ERROR_LOG_PREFIX = "output_json_error_"
 _LOG_NAME = r"^output_json_(?:tweets|error)_(\d{4}-\d\d-\d\d)\.txt\z"
 
-# The partition columns of logs written by ``append_to_logs`` and by ``restore_logs``.
-APPENDED_LAYOUT = "folder string, file_name string"
-RESTORED_LAYOUT = f"{APPENDED_LAYOUT}, first_line bigint"
-
-LINES_PER_PART = 50_000
+_BLOCK = "struct(_metadata.file_path, _metadata.file_block_start) AS block"
 
 
 def log_date(file_name: Column | str) -> Column:
@@ -69,59 +65,32 @@ def unpack_logs(lines: DataFrame, root: str) -> None:
     by_log.write.partitionBy("folder", "file_name").text(root)
 
 
-def restore_logs(lines: DataFrame, root: str, group_by: Sequence[str] = ()) -> None:
-    """``unpack_logs`` with every line in its place.
-
-    A long log is cut into parts that are named for their first line and written by different
-    tasks. A line that the table lacks becomes a blank one, so every line keeps its number.
-    """
-    part = [*group_by, "folder", "file_name", "first_line"]
-    in_part = Window.partitionBy(*part).orderBy("line_no")
-    due = F.coalesce(F.lag("line_no").over(in_part) + 1, "first_line")
-    blanks = F.repeat(F.lit("\n"), (F.col("line_no") - due).cast("int"))
-    (
-        lines.withColumn("first_line", F.expr(f"line_no - pmod(line_no, {LINES_PER_PART})"))
-        .withColumn("line", F.concat(blanks, "line"))
-        .sortWithinPartitions(*part, "line_no")
-        .select(*part, "line")
-        .write.partitionBy(*part)
-        .option("maxRecordsPerFile", 0)
-        .text(root)
-    )
-
-
 def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """The lines of all files under ``root``: ``folder``, ``file_name``, ``line`` and ``block``.
 
     ``block`` says which stretch of a file the line came from; ``number_lines`` needs it.
     """
-    in_parts = any(name.startswith("folder=") for name in files.child_names(spark, root))
-    return _scan(spark.read, root, APPENDED_LAYOUT if in_parts else None)
+    if not any(name.startswith("folder=") for name in files.child_names(spark, root)):
+        return _collector_files(spark.read, root)
+    reader = spark.read.schema("value string, folder string, file_name string")
+    return reader.text(root, lineSep="\n").selectExpr(
+        "coalesce(folder, '') AS folder", "file_name", "value AS line", _BLOCK
+    )
 
 
-def stream_log_lines(spark: SparkSession, root: str, layout: str | None = None) -> DataFrame:
-    """``read_log_lines`` as a stream. A file is read once, so it must arrive complete.
+def stream_log_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of collectors' files as they arrive. A file is read once, so it must be complete."""
+    return _collector_files(spark.readStream, root)
 
-    For logs that Spark wrote, ``layout`` lists the partition columns of their folders.
-    """
-    return _scan(spark.readStream, root, layout)
-
-
-def _scan(reader: DataFrameReader | DataStreamReader, root: str, layout: str | None) -> DataFrame:
-    if layout:
-        reader = reader.schema(f"value string, {layout}")
-        place = ["coalesce(folder, '') AS folder", "file_name"]
-    else:
-        reader = reader.option("recursiveFileLookup", True)
-        path_step = "url_decode(replace(split_part(_metadata.file_path, '/', {}), '+', '%2B'))"
-        place = [f"{path_step.format(-2)} AS folder", "_metadata.file_name AS file_name"]
-    text = reader.text(root, lineSep="\n")
-    first_line = "first_line" if "first_line" in text.columns else "0"
-    block = (
-        f"struct(bigint({first_line}) AS first_line,"
-        " _metadata.file_path AS file, _metadata.file_block_start AS start) AS block"
+
+def _collector_files(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    path_step = "url_decode(replace(split_part(_metadata.file_path, '/', {}), '+', '%2B'))"
+    return reader.text(root, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        f"{path_step.format(-2)} AS folder",
+        f"{path_step.format(-1)} AS file_name",
+        "value AS line",
+        _BLOCK,
     )
-    return text.selectExpr(*place, "value AS line", block)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -135,8 +104,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
     blocks = placed.groupBy("folder", "file_name", "block").agg(
         F.count("*").alias("lines"), F.min("place").alias("first_place")
     )
-    in_log = Window.partitionBy("folder", "file_name", "block.first_line").orderBy("block")
-    shift = F.sum("lines").over(in_log) + F.expr("block.first_line - lines - first_place")
+    in_log = Window.partitionBy("folder", "file_name").orderBy("block")
+    shift = F.sum("lines").over(in_log) - F.col("lines") - F.col("first_place")
     shifts = broadcast_if_small(blocks.select("block", shift.alias("shift")))
     return placed.join(shifts, "block").selectExpr(
         "folder", "file_name", "place + shift AS line_no", "line"

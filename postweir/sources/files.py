@@ -36,13 +36,25 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def make_transient_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a new, uniquely named folder that is removed when the Spark application ends."""
-    folder = posixpath.join(parent, f"{label}-{uuid4().hex}")
+def total_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
     system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+    return system.getContentSummary(location).getLength()
+
+
+class TransientFolder:
+    """A new, uniquely named folder, which is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = posixpath.join(parent, f"postweir-{uuid4().hex}")
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -10,13 +13,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postweir.session import is_local
-from postweir.sources import files
+from postweir.sources.files import TransientFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 500_000
 
 # The folder that this process has made for itself in each shared folder.
-_own_folders: dict[str, str] = {}
+_own_folders: dict[str, TransientFolder] = {}
+_scope: ContextVar[TransientFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,11 +36,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder that lasts until the Spark application ends."""
+    """A new path in the shared folder. It lasts as long as its scope, or else the application."""
     shared = shared_folder(spark)
     if shared not in _own_folders:
-        _own_folders[shared] = files.make_transient_folder(spark, shared, "postweir")
-    return f"{_own_folders[shared]}/{label}-{uuid4().hex}"
+        _own_folders[shared] = TransientFolder(spark, shared)
+    return f"{(_scope.get() or _own_folders[shared]).path}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables that this thread makes inside the block when the block ends.
+
+    A long-lived application puts each batch or job, up to the write of its result, in one.
+    """
+    folder = TransientFolder(spark, shared_folder(spark))
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def output_folder(spark: SparkSession, out: str | None) -> str:

@@ -20,7 +20,7 @@ from postweir.sources.capture_logs import number_lines
 from postweir.sources.scratch import output_folder
 from postweir.sources.store import read_stored, store
 from postweir.sources.tables import read_table
-from postweir.streaming.replay import log_feed, replay, table_feed
+from postweir.streaming.replay import Replay
 from postweir.streaming.state import first_arrivals, for_each_batch
 
 LINE_PLACE = ("folder", "capture_date", "line_no")
@@ -30,13 +30,16 @@ LOGGED_HIT = StructType([*struct_of(id=COUNT, posted_at=TEXT), *RECORD])
 
 
 def ingest_logs(lines: DataFrame, out: str) -> DataStreamWriter:
-    """Write ``stream_log_lines`` to ``posts``, ``users``, ``retweets`` and ``quarantine``."""
+    """Write arriving log lines to ``posts``, ``users``, ``retweets`` and ``quarantine``.
+
+    The lines come from ``stream_log_lines``, or have their ``line_no`` already.
+    """
     return for_each_batch(lines, out, partial(ingest_batch, out=out))
 
 
 def ingest_batch(lines: DataFrame, batch_id: int, out: str) -> None:
     """Write a batch's success logs as one partition of each table, which a rerun replaces."""
-    logged = log_lines.in_success_logs(number_lines(lines))
+    logged = log_lines.in_success_logs(lines if "line_no" in lines.columns else number_lines(lines))
     with cached(log_lines.without_valid_text(log_lines.check_lines(logged))) as checked:
         writes = (
             partial(store, rows, f"{out}/{name}/batch_id={batch_id}", mode="static")
@@ -84,9 +87,9 @@ def new_posts(captures: DataFrame) -> DataFrame:
 def stream_ingest_logs(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Ingest arriving log files into the three tables, each line exactly once; return the posts."""
     out = f"{output_folder(spark, out)}/ingested"
-    lines = read_table(spark, data_dir, "log_lines")
-    feed = log_feed(lines)
-    replay(ingest_logs(feed.stream, out), feed)
+    replay = Replay(spark, data_dir, out)
+    lines = replay.stream("log_lines", together=["folder", "file_name"])
+    replay.run(ingest_logs(lines, out))
     posts = _ingested_tables(log_lines.check_lines(log_lines.in_success_logs(lines)))["posts"]
     return read_stored(spark, f"{out}/posts", posts.schema).select(
         *LINE_PLACE, "id", "user_id", "text", "place", "retweet_count", "fav_count", "urls"
@@ -99,8 +102,9 @@ def stream_search_fetch(
 ) -> DataFrame:
     """Follow the search feed without a limit, fetch each new match, and set the misses aside."""
     out = f"{output_folder(spark, out)}/search_feed"
-    feed = table_feed(spark, data_dir, "search_index")
-    replay(follow_search(feed.stream, read_table(spark, data_dir, "statuses"), out, term), feed)
+    replay = Replay(spark, data_dir, out)
+    statuses = read_table(spark, data_dir, "statuses")
+    replay.run(follow_search(replay.stream("search_index"), statuses, out, term))
     hits = spark.read.json(f"{out}/hits", StructType([*LOGGED_HIT, *struct_of(outcome=TEXT)]))
     return hits.select(
         "id",
@@ -117,8 +121,8 @@ def stream_new_posts(spark: SparkSession, data_dir: str, *, out: str | None = No
     """Pass each post on once, although retries and later fetches keep delivering it."""
     out = f"{output_folder(spark, out)}/new_posts"
     fields = ("capture_id", "id_str", "retweet_count", "user.id_str", "retweeted_status.id_str")
-    feed = table_feed(spark, data_dir, "captures", fields)
-    posts = new_posts(feed.stream)
+    replay = Replay(spark, data_dir, out)
+    posts = new_posts(replay.stream("captures", fields))
     writer = posts.writeStream.format("parquet")
-    replay(writer.options(path=f"{out}/posts", checkpointLocation=f"{out}/checkpoint"), feed)
+    replay.run(writer.options(path=f"{out}/posts", checkpointLocation=f"{out}/checkpoint"))
     return read_stored(spark, f"{out}/posts", posts.schema)

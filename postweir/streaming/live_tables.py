@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from postweir.catalog import job
 from postweir.functions.records import distinct_tags
-from postweir.functions.times import HOUR, parse_seconds, time_of
+from postweir.functions.times import HOUR, time_of
 from postweir.operators.search import DEFAULT_TERM, matching_posts
-from postweir.operators.views import SIGHTING_ORDER, account_sightings
+from postweir.operators.views import SIGHTING_ORDER, account_sightings, timed_captures
 from postweir.sources.scratch import output_folder
 from postweir.sources.versioned import DELETED, VersionedTable
-from postweir.streaming.replay import Feed, replay, table_feed
-from postweir.streaming.state import first_arrivals, upsert_batches
+from postweir.streaming.replay import Replay
+from postweir.streaming.state import thin_out_copies, upsert_batches
 
 LIVE_PROFILE = ("screen_name", "name", "verified", "followers_count", "friends_count")
 ALERT_SLIDE = HOUR // 4
@@ -23,19 +23,16 @@ ALERT_SLIDE = HOUR // 4
 
 def hourly_tag_counts(captures: DataFrame) -> DataFrame:
     """Running counts of the different posts and accounts per hour of posting and hashtag."""
-    hour_start = time_of(F.floor(parse_seconds("created_at") / HOUR) * HOUR)
-    uses = captures.select(
-        hour_start.alias("hour_start"),
-        F.explode(distinct_tags("entities.hashtags.text")).alias("tag"),
-        "id_str",
-        F.col("user.id_str").alias("user_id"),
-    )
-    members = uses.selectExpr(
-        "hour_start", "tag", "stack(2, true, id_str, false, user_id) AS (is_post, member)"
-    ).dropna()
+    uses = timed_captures(
+        captures, id_str="id_str", user_id="user.id_str", tags=distinct_tags("entities.hashtags.text")
+    ).selectExpr("id_str", "user_id", "tags", f"posted - pmod(posted, {HOUR}) AS hour")
     return (
-        first_arrivals(members, members.columns)
-        .groupBy("hour_start", "tag")
+        thin_out_copies(uses.where("array_size(tags) > 0"), uses.columns)
+        .withColumn("tag", F.explode("tags"))
+        .selectExpr("hour", "tag", "stack(2, true, id_str, false, user_id) AS (is_post, member)")
+        .where("member IS NOT NULL")
+        .dropDuplicates()
+        .groupBy(time_of("hour").alias("hour_start"), "tag")
         .agg(F.expr("count_if(is_post) AS posts"), F.expr("count_if(NOT is_post) AS accounts"))
     )
 
@@ -56,17 +53,19 @@ def latest_profiles(captures: DataFrame) -> DataFrame:
 
 def viral_alerts(captures: DataFrame, min_accounts: int) -> DataFrame:
     """The sliding hours in which at least ``min_accounts`` accounts reposted one original."""
-    reposts = captures.select(
-        F.col("retweeted_status.id_str").alias("original_id"),
-        F.col("user.id_str").alias("user_id"),
-        time_of(parse_seconds("created_at")).alias("reposted_at"),
-    ).dropna()
-    window = F.window("reposted_at", f"{HOUR} seconds", f"{ALERT_SLIDE} seconds")
-    members = reposts.select("original_id", "user_id", window).selectExpr(
-        "original_id", "user_id", "window.start AS window_start", "window.end AS window_end"
+    reposts = (
+        timed_captures(captures, original_id="retweeted_status.id_str", user_id="user.id_str")
+        .dropna()
+        .withColumn("posted", F.expr(f"posted - pmod(posted, {ALERT_SLIDE})"))
     )
     return (
-        first_arrivals(members, members.columns)
+        thin_out_copies(reposts, reposts.columns)
+        .withColumn("time", time_of("posted"))
+        .withColumn("window", F.window("time", f"{HOUR} seconds", f"{ALERT_SLIDE} seconds"))
+        .selectExpr(
+            "original_id", "user_id", "window.start AS window_start", "window.end AS window_end"
+        )
+        .dropDuplicates()
         .groupBy("original_id", "window_start", "window_end")
         .agg(F.count("*").alias("accounts"))
         .where(F.col("accounts") >= min_accounts)
@@ -106,13 +105,10 @@ def uncovered_matches(index: DataFrame, captures: DataFrame, term: str) -> DataF
     )
 
 
-def _replay_into_table(
-    changes: DataFrame, out: str | None, name: str, keys: Sequence[str], *feeds: Feed
-) -> DataFrame:
-    spark = changes.sparkSession
-    table = VersionedTable(spark, f"{output_folder(spark, out)}/{name}", keys)
+def _replay_into_table(replay: Replay, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    table = VersionedTable(replay.spark, replay.out, keys)
     table.create_if_missing(changes.schema)
-    replay(upsert_batches(changes, table), *feeds)
+    replay.run(upsert_batches(changes, table))
     return table.read()
 
 
@@ -122,9 +118,9 @@ def stream_hourly_hashtags(
 ) -> DataFrame:
     """Live hashtag counts per hour of posting, corrected as late and repeated captures arrive."""
     fields = ("capture_id", "id_str", "created_at", "entities.hashtags", "user.id_str")
-    feed = table_feed(spark, data_dir, "captures", fields)
-    counts = hourly_tag_counts(feed.stream)
-    return _replay_into_table(counts, out, "hourly_hashtags", ["hour_start", "tag"], feed)
+    replay = Replay(spark, data_dir, f"{output_folder(spark, out)}/hourly_hashtags")
+    counts = hourly_tag_counts(replay.stream("captures", fields))
+    return _replay_into_table(replay, counts, ["hour_start", "tag"])
 
 
 @job
@@ -137,8 +133,9 @@ def stream_latest_profiles(
         for account in ("user", "retweeted_status.user")
         for field in ("id_str", *LIVE_PROFILE)
     )
-    feed = table_feed(spark, data_dir, "captures", ("capture_id", "captured_at", *profiles))
-    return _replay_into_table(latest_profiles(feed.stream), out, "live_profiles", ["user_id"], feed)
+    replay = Replay(spark, data_dir, f"{output_folder(spark, out)}/live_profiles")
+    captures = replay.stream("captures", ("capture_id", "captured_at", *profiles))
+    return _replay_into_table(replay, latest_profiles(captures), ["user_id"])
 
 
 @job
@@ -147,9 +144,9 @@ def stream_viral_alerts(
 ) -> DataFrame:
     """Raise an alert whenever an original gathers many reposting accounts in a sliding hour."""
     fields = ("capture_id", "created_at", "user.id_str", "retweeted_status.id_str")
-    feed = table_feed(spark, data_dir, "captures", fields)
-    alerts = viral_alerts(feed.stream, min_accounts)
-    return _replay_into_table(alerts, out, "viral_alerts", ["original_id", "window_start"], feed)
+    replay = Replay(spark, data_dir, f"{output_folder(spark, out)}/viral_alerts")
+    alerts = viral_alerts(replay.stream("captures", fields), min_accounts)
+    return _replay_into_table(replay, alerts, ["original_id", "window_start"])
 
 
 @job
@@ -157,7 +154,7 @@ def stream_missed_posts(
     spark: SparkSession, data_dir: str, *, out: str | None = None, term: str = DEFAULT_TERM
 ) -> DataFrame:
     """Keep a table of the keyword's posts that were not captured within a day, to fetch again."""
-    index = table_feed(spark, data_dir, "search_index")
-    captures = table_feed(spark, data_dir, "captures", ("id_str", "captured_at"))
-    missed = uncovered_matches(index.stream, captures.stream, term)
-    return _replay_into_table(missed, out, "missed_posts", ["id"], index, captures)
+    replay = Replay(spark, data_dir, f"{output_folder(spark, out)}/missed_posts")
+    captures = replay.stream("captures", ("id_str", "captured_at"))
+    missed = uncovered_matches(replay.stream("search_index"), captures, term)
+    return _replay_into_table(replay, missed, ["id"])

@@ -3,71 +3,64 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from postweir.session import STREAM_SETTINGS, temporary_settings
 from postweir.sources import files
-from postweir.sources.capture_logs import RESTORED_LAYOUT, restore_logs, stream_log_lines
-from postweir.sources.scratch import scratch_path
 from postweir.sources.tables import read_table
 
 DELIVERIES = 3
-
-
-@dataclass(frozen=True)
-class Feed:
-    """A ``stream`` over an inbox under ``root``, with deliveries that wait to be moved into it."""
-
-    root: str
-    stream: DataFrame
-
-    def deliver(self, number: int) -> None:
-        """Let one delivery arrive, unless no row fell into it."""
-        spark = self.stream.sparkSession
-        waiting = f"{self.root}/waiting/delivery={number}"
-        if files.exists(spark, waiting):
-            files.move(spark, waiting, f"{self.root}/inbox/delivery={number}")
-
-
-def _in_deliveries(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Deal all rows into deliveries by a hash, so that they arrive in no order at all."""
-    return rows.withColumn("delivery", F.pmod(F.xxhash64(*columns), F.lit(DELIVERIES)))
-
-
-def _new_root(spark: SparkSession) -> str:
-    root = scratch_path(spark, "feed")
-    files.make_folder(spark, f"{root}/inbox")
-    return root
-
-
-def table_feed(spark: SparkSession, data_dir: str, name: str, fields: Sequence[str] = ()) -> Feed:
-    """An input table, or just those ``fields`` of it that the stream needs, as a feed."""
-    root = _new_root(spark)
-    table = read_table(spark, data_dir, name, fields)
-    rows = _in_deliveries(table, table.columns)
-    rows.write.partitionBy("delivery").parquet(f"{root}/waiting")
-    return Feed(root, spark.readStream.schema(rows.schema).parquet(f"{root}/inbox").drop("delivery"))
-
-
-def log_feed(lines: DataFrame) -> Feed:
-    """A table of log lines as a feed of text logs, each of which arrives whole."""
-    root = _new_root(lines.sparkSession)
-    restore_logs(_in_deliveries(lines, ["folder", "file_name"]), f"{root}/waiting", ["delivery"])
-    layout = f"delivery bigint, {RESTORED_LAYOUT}"
-    return Feed(root, stream_log_lines(lines.sparkSession, f"{root}/inbox", layout))
-
-
-def replay(writer: DataStreamWriter, *feeds: Feed) -> None:
-    """Run a stream over all deliveries. It stops after each and resumes from its checkpoint."""
-    for number in range(DELIVERIES):
-        for feed in feeds:
-            feed.deliver(number)
-        run_available(writer)
-
-
-def run_available(writer: DataStreamWriter) -> None:
-    """Process what has arrived since the stream last ran, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+_INPUT_BYTES_PER_STATE_STORE = 128 << 20
+
+
+@dataclass
+class Replay:
+    """Delivers input tables, bit by bit, into inboxes under ``out``.
+
+    The inboxes stay beside the stream's checkpoint, so a replay that is started again with the
+    same ``out`` goes on where it stopped and delivers nothing twice.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    out: str
+    _feeds: list[str] = field(default_factory=list)
+
+    def stream(self, name: str, fields: Sequence[str] = (), together: Sequence[str] = ()) -> DataFrame:
+        """A stream of an input table, or of just the ``fields`` of it that are needed.
+
+        All rows are dealt into deliveries by a hash, so they arrive in no order at all. Rows that
+        agree in the columns ``together`` arrive at once.
+        """
+        feed = f"{self.out}/feeds/{name}"
+        table = read_table(self.spark, self.data_dir, name, fields)
+        delivery = F.pmod(F.xxhash64(*(together or table.columns)), F.lit(DELIVERIES))
+        if not files.exists(self.spark, f"{feed}/inbox"):
+            writer = table.withColumn("delivery", delivery).write.partitionBy("delivery")
+            writer.parquet(f"{feed}/waiting", mode="overwrite")
+            files.make_folder(self.spark, f"{feed}/inbox")
+        self._feeds.append(feed)
+        reader = self.spark.readStream.schema(table.schema)
+        return reader.parquet(f"{feed}/inbox", recursiveFileLookup=True)
+
+    def run(self, writer: DataStreamWriter) -> None:
+        """Run a stream over all deliveries. It stops after each and resumes from its checkpoint."""
+        settings = STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(self._state_stores())}
+        for number in range(DELIVERIES):
+            for feed in self._feeds:
+                waiting = f"{feed}/waiting/delivery={number}"
+                if files.exists(self.spark, waiting):
+                    files.move(self.spark, waiting, f"{feed}/inbox/{number}")
+            # A stream takes a copy of the session's settings when it starts.
+            with temporary_settings(self.spark, settings):
+                query = writer.trigger(availableNow=True).start()
+            query.awaitTermination()
+
+    def _state_stores(self) -> int:
+        """Each store commits files in every batch, so there are no more than the input needs."""
+        size = sum(files.total_size(self.spark, feed) for feed in self._feeds)
+        return max(self.spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_STATE_STORE)

@@ -12,11 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import TimestampNTZType
 
 from postweir.catalog import job
-from postweir.functions.times import parse_time, seconds_of
+from postweir.functions.times import time_of
+from postweir.operators.views import timed_captures
 from postweir.schema import COUNT, TEXT, struct_of
 from postweir.sources.scratch import materialize, output_folder
 from postweir.sources.versioned import DELETED, VersionedTable
-from postweir.streaming.replay import replay, table_feed
+from postweir.streaming.replay import Replay
 from postweir.streaming.state import first_arrivals, upsert_batches
 
 SESSION_GAP = 30 * 60
@@ -36,9 +37,7 @@ def track_sessions(
     captures: DataFrame, sessions: VersionedTable, gap: int = SESSION_GAP
 ) -> DataStreamWriter:
     """Keep ``sessions`` current: runs of an account's posts at most ``gap`` seconds apart."""
-    events = captures.select(
-        F.col("user.id_str").alias("user_id"), "id_str", parse_time("created_at").alias("time")
-    ).dropna()
+    events = timed_captures(captures, user_id="user.id_str", id_str="id_str").dropna()
     new_events = first_arrivals(events, events.columns)
     return upsert_batches(new_events, sessions, lambda batch: session_changes(batch, sessions, gap))
 
@@ -48,9 +47,9 @@ def session_changes(events: DataFrame, sessions: VersionedTable, gap: int) -> Da
     # Posts in one slot of the gap's length share a session. An account thus has a few rows per
     # day at most in the windows below, however much it posts.
     slots = materialize(
-        events.groupBy("user_id", F.floor(seconds_of(F.col("time")) / gap).alias("slot")).agg(
-            F.min("time").alias("session_start"),
-            F.max("time").alias("session_end"),
+        events.groupBy("user_id", F.floor(F.col("posted") / gap).alias("slot")).agg(
+            time_of(F.min("posted")).alias("session_start"),
+            time_of(F.max("posted")).alias("session_end"),
             F.count("*").alias("posts"),
         )
     )
@@ -91,6 +90,6 @@ def stream_posting_sessions(
     """Group each account's posts into sessions, merging sessions that a late post connects."""
     sessions = sessions_table(spark, f"{output_folder(spark, out)}/posting_sessions")
     fields = ("capture_id", "id_str", "created_at", "user.id_str")
-    feed = table_feed(spark, data_dir, "captures", fields)
-    replay(track_sessions(feed.stream, sessions), feed)
+    replay = Replay(spark, data_dir, sessions.path)
+    replay.run(track_sessions(replay.stream("captures", fields), sessions))
     return sessions.read()

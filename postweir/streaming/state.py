@@ -8,24 +8,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from postweir.sources.scratch import scratch_scope
 from postweir.sources.versioned import VersionedTable
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on the first row of each key and never another.
+def thin_out_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on at most one row of each key per reading task.
 
-    Spark shuffles all copies of a key to one task before it drops them. So copies are first
-    dropped per reading task, which spreads a key that has most of the rows.
+    Spark shuffles all copies of a key to one task before it drops them. This step goes before
+    that one and spreads the work on a key that has most of the rows.
     """
     salted = stream.withColumn("salt", F.spark_partition_id())
-    return salted.dropDuplicates([*keys, "salt"]).drop("salt").dropDuplicates(list(keys))
+    return salted.dropDuplicates([*keys, "salt"]).drop("salt")
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on the first row of each key and never another."""
+    return thin_out_copies(stream, keys).dropDuplicates(list(keys))
 
 
 def for_each_batch(
     stream: DataFrame, out: str, write: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """A writer that hands each batch's new and changed rows to ``write``, with its number."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(write)
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            write(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_and_tidy)
     return writer.option("checkpointLocation", f"{out}/checkpoint")
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from postweir.session import build_session
+from postweir.session import build_session, temporary_settings
 from tests.support.odd_tables import odd_tables
 from tests.support.records import write_tables
 
@@ -26,18 +27,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for the length of one test."""
-    earlier: dict[str, str | None] = {}
-
-    def change(name: str, value: object) -> None:
-        earlier.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(temporary_settings(spark, {name: str(value)}))
 
 
 @pytest.fixture(scope="session")

@@ -8,6 +8,7 @@ from random import Random
 
 import pytest
 
+from postweir.operators import skew
 from postweir.operators.graph.communities import communities
 from postweir.operators.graph.components import connected_components
 from postweir.operators.graph.cores import core_numbers
@@ -58,6 +59,16 @@ def test_components_of_a_long_chain_among_other_shapes(spark):
     )
 
 
+@pytest.fixture(params=["small", "large"])
+def treated_as(request, configure, monkeypatch):
+    """Take the paths for a small graph, or those for one with hubs and too large to broadcast."""
+    if request.param == "large":
+        configure(skew.GROUP_ROWS_SETTING, 3)
+        configure("spark.sql.autoBroadcastJoinThreshold", -1)
+        monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+
+
+@pytest.mark.usefixtures("treated_as")
 def test_core_numbers(spark):
     edges = awkward_edges()
     cores = core_numbers(frame(spark, EDGE, edges))
@@ -97,6 +108,7 @@ def test_influence_in_the_sample(spark, sample_dir, sample_weights):
     assert all(row.reposters == reposters[row.user_id] for row in ranks)
 
 
+@pytest.mark.usefixtures("treated_as")
 def test_communities_are_the_cliques_of_a_ring_of_cliques(spark):
     groups = "abcdef"
     edges = [pair for group in groups for pair in combinations(names(group, 6), 2)]

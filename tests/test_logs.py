@@ -11,7 +11,7 @@ from postweir.plans.ingest.raw_logs import split_by_validity
 from postweir.session import cached
 from postweir.sources import capture_logs
 from tests.support.compare import as_tuples
-from tests.support.records import RUN_TIME, frame, post, table
+from tests.support.records import RUN_TIME, frame, post
 
 SUCCESS_LOG = "output_json_tweets_2022-07-08.txt"
 ERROR_LOG = "output_json_error_2022-07-08.txt"
@@ -88,15 +88,6 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_pa
         ]
 
 
-def test_restored_logs_keep_their_line_numbers(spark, out):
-    numbers = [2, 3, capture_logs.LINES_PER_PART, 10**12 + 1]
-    rows = [{"folder": "a", "file_name": SUCCESS_LOG, "line_no": n, "line": str(n)} for n in numbers]
-    capture_logs.restore_logs(table(spark, "log_lines", rows[::-1]), out)
-    with cached(capture_logs.read_log_lines(spark, out)) as read:
-        filled = capture_logs.number_lines(read).where("line != ''")
-        assert as_tuples(filled, "line_no", "line") == [(n, str(n)) for n in numbers]
-
-
 def test_load_prefers_error_logs_keeps_earlier_runs_and_replaces_a_retry(spark, tmp_path, out):
     logs = tmp_path / "logs"
     write_log(logs, "a", SUCCESS_LOG, [json.dumps(post("hidden"))])

@@ -4,15 +4,34 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from postweir.catalog import all_jobs, result_sql
 from postweir.operators.skew import GROUP_ROWS_SETTING
 from tests.support.compare import as_dicts, assert_same_rows, sql_result
+from tests.support.records import captured, post, write_tables
 
 JOBS = all_jobs()
 STATED_IN_SQL = [name for name, job in JOBS.items() if result_sql(job)]
 ROWS_WITHOUT_INPUT = {"lake_column_profile": 40, "language_place_cube": 1}
+COPY_WHOLE_PROFILES = {
+    "append_capture_log",
+    "export_three_datasets",
+    "flatten_users",
+    "restart_failed_run",
+}
+
+
+@pytest.fixture(scope="module")
+def unreadable_dir(tmp_path_factory):
+    """Captures in which reading either profile's ``time_zone`` fails, as it has the wrong type."""
+    folder = write_tables(tmp_path_factory.mktemp("unreadable"))
+    original, repost = (post(n, user={"id_str": n, "time_zone": 0.5}) for n in ("1", "2"))
+    captures = pa.Table.from_pylist(captured([repost | {"retweeted_status": original}]))
+    pq.write_table(captures, f"{folder}/captures.parquet")
+    return folder
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +64,10 @@ def test_job_returns_what_its_sql_states(request, results, name, folder):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_runs_on_empty_tables(results, name, folder):
     assert len(results[name, folder].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+@pytest.mark.parametrize("folder", ["unreadable_dir"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_reads_whole_profiles_only_if_it_copies_them(results, name, folder):
+    error = results[name, folder].exception()
+    assert "FAILED_READ_FILE" in str(error) if name in COPY_WHOLE_PROFILES else error is None

@@ -9,7 +9,7 @@ import pytest
 from postweir.plans.ingest import capture, datasets
 from postweir.plans.lake import audit
 from postweir.plans.reports import activity, hashtags
-from postweir.sources import scratch
+from postweir.sources import files, scratch
 from tests.support.compare import final_plan
 
 
@@ -49,3 +49,10 @@ def test_working_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING, None) or scratch.shared_folder(spark)
     paths = scratch.materialize(spark.range(3)).inputFiles()
     assert paths and all(shared.removeprefix("file:") in path for path in paths)
+
+
+def test_a_scope_removes_its_own_working_tables_and_no_others(spark):
+    kept = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        paths = scratch.materialize(kept).inputFiles()
+    assert kept.count() == 3 and not any(files.exists(spark, path) for path in paths)

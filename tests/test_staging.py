@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import re
-from datetime import datetime, timedelta, timezone
+from ast import literal_eval
+from datetime import date, datetime, timedelta, timezone
 from itertools import product
 
 import pytest
 
 from postweir.plans.ingest import staged
-from postweir.schema import COUNT_COLUMNS, DATASETS, FLAG_COLUMNS, STAGED_COLUMNS
+from postweir.plans.ingest.datasets import flatten_posts
+from postweir.plans.ingest.load import load_logs_posts
+from postweir.plans.lake.history import all_posts_history
+from postweir.plans.reports.collection import staged_run_audit
+from postweir.schema import COUNT_COLUMNS, DATASETS, FLAG_COLUMNS, POST_COLUMNS, STAGED_COLUMNS
 from postweir.sources.staging import read_staged_csv, read_staging_files, stage_csv
 from tests.support.brute_force import csv_records
 from tests.support.compare import as_tuples, assert_same_rows, sql_result
@@ -41,6 +46,8 @@ def typed(name, text):
         return int(text) if re.fullmatch("[0-9]{1,18}", text or "") else None
     if name in FLAG_COLUMNS:
         return {"True": True, "False": False}.get(text)
+    if name in ("geo", "coordinates"):
+        return text and literal_eval(text)
     if name != "created_at":
         return text
     try:
@@ -82,6 +89,39 @@ def test_users_and_retweets_are_stored_typed(spark, data_dir, name, job):
     assert_same_rows(job(spark, data_dir), expected)
 
 
+def test_staged_runs_are_audited(spark, data_dir):
+    runs = {}
+    for file in read_by_python(data_dir)[0]:
+        key = (file["path"].split("/")[0], date.fromisoformat(file["path"][-14:-4]))
+        run = runs.setdefault(key, dict.fromkeys(DATASETS) | {"rejected_rows": 0})
+        run[file["dataset"]] = file["stored_rows"] if file["status"] == "stored" else None
+        run["rejected_rows"] += file["rejected_rows"]
+    expected = [
+        (*key, posts, users, retweets, rejected, (users, retweets, rejected) == whole(posts))
+        for key, (posts, users, retweets, rejected) in zip(runs, map(dict.values, runs.values()))
+    ]
+    assert as_tuples(staged_run_audit(spark, data_dir)) == sorted(expected)
+
+
+def whole(posts):
+    return None if posts is None else (2 * posts, posts, 0)
+
+
+def test_the_history_holds_the_posts_of_every_stage(spark, sample_dir):
+    history = all_posts_history(spark, sample_dir)
+
+    def stage(name):
+        return history.where(history.stage == name).select(*POST_COLUMNS)
+
+    stored = sql_result("FROM lake_posts WHERE request_datetime IS NOT NULL", sample_dir)
+    for name, rows in {"stored": stored, "staged": read_by_python(sample_dir)[1]["posts"]}.items():
+        whole_rows = (row for row in rows if len(row["request_datetime"] or "") == 19)
+        expected = [{name: typed(name, row[name]) for name in POST_COLUMNS} for row in whole_rows]
+        assert_same_rows(stage(name), expected)
+    assert_same_rows(stage("loaded"), flatten_posts(spark, sample_dir).select(*POST_COLUMNS))
+    assert_same_rows(stage("logged"), load_logs_posts(spark, sample_dir).select(*POST_COLUMNS))
+
+
 @pytest.mark.parametrize(("layout", "runs_kept"), [(staged.as_text, 1), (staged.as_typed, 2)])
 def test_files_on_disk_are_stored_with_texts_of_any_length(spark, tmp_path, out, layout, runs_kept):
     long_text = 'a ""quoted"" line\r\n' * 20_000

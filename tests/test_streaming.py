@@ -13,7 +13,6 @@ from postweir.sources.capture_logs import stream_log_lines
 from postweir.sources.tables import TABLES, read_table
 from postweir.sources.versioned import VersionedTable
 from postweir.streaming import ingest, live_tables, sessions
-from postweir.streaming.replay import run_available
 from postweir.streaming.state import upsert_batches
 from tests.support.compare import as_tuples
 from tests.support.records import START, captured, post, table, time_text
@@ -36,6 +35,10 @@ def captures(spark, tmp_path):
     return Inbox(spark, tmp_path, "captures")
 
 
+def run_available(writer):
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def run_batch_twice(writer, folder):
     """Run a batch, then run it again as if the process had died before Spark noted its end."""
     run_available(writer)
@@ -131,3 +134,8 @@ def test_each_post_is_passed_on_once_from_one_of_its_captures(spark, odd_dir):
     seen = set(as_tuples(read_table(spark, odd_dir, "captures"), *columns))
     assert set(passed) <= seen
     assert [row[0] for row in passed] == sorted({row[0] for row in seen})
+
+
+def test_a_replay_that_is_started_again_adds_nothing(spark, odd_dir, out):
+    first = as_tuples(live_tables.stream_latest_profiles(spark, odd_dir, out=out))
+    assert as_tuples(live_tables.stream_latest_profiles(spark, odd_dir, out=out)) == first
