@@ -73,7 +73,8 @@ def nests_in_text_field(
     texts_only = F.to_json(F.from_json(line, texts_as_variants(record, schema)))
     names = "|".join(sorted({path.rpartition(".")[2] for path in paths}))
     texts = F.expr(rf"concat_ws('\n', '', {', '.join(paths)})")
-    return (texts.contains("\n{") | texts.contains("\n[")) & texts_only.rlike(rf'"({names})":[\[{{]')
+    is_suspect = texts.contains("\n{") | texts.contains("\n[")
+    return is_suspect & texts_only.rlike(rf'"({names})":[\[{{]')
 
 
 def as_json_text(value: Column) -> Column:

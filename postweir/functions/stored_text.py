@@ -24,7 +24,7 @@ def is_intact(id_column: str) -> Column:
     A row torn at a line break leaves a head without its last column and fragments that begin
     with text where the id belongs.
     """
-    return is_digits(id_column) & F.expr(f"{id_column} IS NOT NULL AND request_datetime IS NOT NULL")
+    return is_digits(id_column) & F.isnotnull(id_column) & F.isnotnull("request_datetime")
 
 
 def to_count(column: str) -> Column:

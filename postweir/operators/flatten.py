@@ -6,10 +6,10 @@ columns of the input to carry along after the dataset's own.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postweir.functions.records import effective, joined_urls, place_or_marker
@@ -27,35 +27,33 @@ def flat_posts(
     return records.select(*(value.alias(name) for name, value in values.items()), *keep)
 
 
-def _profiles(accounts: DataFrame, keep: Sequence[str]) -> DataFrame:
-    columns = (f"account.{field} AS {name}" for name, field in USER_COLUMNS.items())
-    return accounts.selectExpr(*columns, *keep)
+def _profile(field_of: Callable[[str], Column], columns: Collection[str]) -> list[Column]:
+    return [field_of(f"user.{USER_COLUMNS[name]}").alias(name) for name in columns]
 
 
 def flat_authors(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One users row per record: the account that wrote its effective post."""
-    return _profiles(records.withColumn("account", effective("user")), keep)
+    return records.select(*_profile(effective, USER_COLUMNS), *keep)
 
 
 def flat_posters(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One users row per record: the account that posted or reposted it."""
-    return _profiles(records.withColumnRenamed("user", "account"), keep)
+    return records.select(*_profile(F.col, USER_COLUMNS), *keep)
 
 
 def flat_users(
-    records: DataFrame, keep: Sequence[str] = (), columns: Iterable[str] = USER_COLUMNS
+    records: DataFrame, keep: Sequence[str] = (), columns: Collection[str] = USER_COLUMNS
 ) -> DataFrame:
     """Two rows per record, its author and its poster, from a single scan of these ``columns``.
 
     ``keep`` may also name ``role``, which is 0 for the author and 1 for the poster.
     """
-    fields = {name: f"user.{USER_COLUMNS[name]}" for name in columns}
-    author, poster = (
-        F.struct(*(value_of(field).alias(name) for name, field in fields.items()))
-        for value_of in (effective, F.col)
+    author, poster = (F.struct(*_profile(field_of, columns)) for field_of in (effective, F.col))
+    return (
+        records.withColumn("accounts", F.array(author, poster))
+        .selectExpr("*", "posexplode(accounts) AS (role, account)")
+        .select("account.*", *keep)
     )
-    pairs = records.withColumn("accounts", F.array(author, poster))
-    return pairs.selectExpr("*", "posexplode(accounts) AS (role, account)").select("account.*", *keep)
 
 
 def flat_retweets(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

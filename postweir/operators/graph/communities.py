@@ -52,8 +52,8 @@ def communities(edges: DataFrame, sweeps: int = 2, min_gain: float = 0.01) -> Da
         modularity = reached
 
     labels = final_labels(levels or [graph.vertices.selectExpr("id", "id AS label")])
-    named = graph.vertices.join(labels, "id").selectExpr("name AS id", "in_degree AS degree", "label")
-    return as_groups(named)
+    labelled = graph.vertices.join(labels, "id")
+    return as_groups(labelled.selectExpr("name AS id", "in_degree AS degree", "label"))
 
 
 def _move_vertices(

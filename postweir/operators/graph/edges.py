@@ -64,9 +64,9 @@ def numbered(edges: DataFrame, seed: int = 0) -> NumberedGraph:
     hashes = {end: F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
     table = materialize(edges.withColumns(ends | hashes))
     vertices, (size, clash) = materialize_measuring(
-        table.selectExpr("stack(2, src, src_name, false, dst, dst_name, src != dst) AS (id, name, into)")
+        table.selectExpr("stack(2, src, src_name, 0, dst, dst_name, 1) AS (id, name, incoming)")
         .groupBy("id", "name")
-        .agg(F.count_if("into").alias("in_degree"))
+        .agg(F.sum("incoming").alias("in_degree"))
         .withColumn("names", F.count("*").over(Window.partitionBy("id"))),
         F.expr("struct(count(*), any(names > 1))"),
     )
@@ -87,11 +87,12 @@ def with_loops(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     Along its loop a vertex hears its own state together with that of its neighbours, so a step
     reads the state once and several steps can be chained in one plan.
     """
-    return edges.unionByName(vertices.selectExpr("id AS src", "id AS dst"), allowMissingColumns=True)
+    loops = vertices.selectExpr("id AS src", "id AS dst")
+    return edges.unionByName(loops, allowMissingColumns=True)
 
 
 def at_end(edges: DataFrame, end: str, vertices: DataFrame, size: float = inf) -> DataFrame:
-    """The edges whose ``end``, ``src`` or ``dst``, is among the vertices, with that vertex's row."""
+    """The edges whose ``end``, ``src`` or ``dst``, is among the vertices, with its columns."""
     return join_lookup(edges, vertices.withColumnRenamed("id", end), [end], lookup_rows=size)
 
 

@@ -98,4 +98,5 @@ def _least_residual_blend(inner_products: list[float | None]) -> np.ndarray:
 
 
 def _weighted_sum(weights: np.ndarray) -> Column:
-    return F.expr(" + ".join(f"{weight:.17e} * {name}" for weight, name in zip(weights, _RESIDUALS)))
+    terms = (f"{weight:.17e} * {name}" for weight, name in zip(weights, _RESIDUALS))
+    return F.expr(" + ".join(terms))

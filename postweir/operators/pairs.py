@@ -147,7 +147,7 @@ def _add_crowded_meetings(
 
 
 def _summed(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy("a", "b").agg(F.sum("weight").alias("weight"), F.sum("gap").alias("gap"))
+    return meetings.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in ("weight", "gap")))
 
 
 def _counted_pairs(meetings: DataFrame, members: DataFrame, min_weight: int) -> DataFrame:

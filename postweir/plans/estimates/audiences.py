@@ -29,6 +29,7 @@ def daily_account_sketches(captures: DataFrame) -> DataFrame:
 
 def rolling_accounts(sketches: DataFrame) -> DataFrame:
     """Accounts per day, trailing week and to date, from ``daily_account_sketches`` alone."""
+    # One task takes all rows here, but there is only one small row per day.
     days = Window.orderBy(F.unix_date("capture_date"))
     periods = {"day_accounts": 0, "week_accounts": -6, "total_accounts": Window.unboundedPreceding}
     estimates = {

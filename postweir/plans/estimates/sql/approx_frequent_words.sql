@@ -5,4 +5,4 @@ FROM (
 )
 WHERE word <> ''
 GROUP BY word
-QUALIFY occurrences >= 0.005 * total_words
+QUALIFY 200 * occurrences >= total_words

@@ -27,8 +27,8 @@ def frequent_words(captures: DataFrame, min_share: float) -> DataFrame:
         .agg(F.sum("count").alias("occurrences"))
     )
     counts, total = materialize_measuring(counts, F.sum("occurrences"))
-    frequent = counts.where(F.col("occurrences") >= min_share * (total or 0))
-    return frequent.withColumn("total_words", F.lit(total).cast("long"))
+    counted = counts.withColumn("total_words", F.lit(total).cast("long"))
+    return counted.where(F.col("occurrences") / F.col("total_words") >= min_share)
 
 
 @job

@@ -18,7 +18,7 @@ from postweir.session import cached, run_together
 from postweir.sources.capture_logs import append_to_logs, read_logged_records
 from postweir.sources.scratch import output_folder
 from postweir.sources.store import store
-from postweir.sources.tables import read_table
+from postweir.sources.tables import read_table, read_tables
 
 
 def capture_watchlist(
@@ -96,10 +96,8 @@ def capture_watchlist_days(
     spark: SparkSession, data_dir: str, *, out: str | None = None, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
     """Capture the newest posts of each watchlist term and day into that term's logs."""
-    index, statuses, terms = (
-        read_table(spark, data_dir, name) for name in ("search_index", "statuses", "search_terms")
-    )
-    return capture_watchlist(index, statuses, terms, output_folder(spark, out), limit)
+    tables = read_tables(spark, data_dir, "search_index", "statuses", "search_terms")
+    return capture_watchlist(*tables, output_folder(spark, out), limit)
 
 
 @job

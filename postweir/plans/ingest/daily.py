@@ -18,7 +18,7 @@ from postweir.sources.capture_logs import append_to_logs, read_logged_records
 from postweir.sources.run_log import RunLog, RunStopped, with_retries
 from postweir.sources.scratch import output_folder
 from postweir.sources.store import read_stored, store, store_run
-from postweir.sources.tables import read_table
+from postweir.sources.tables import read_table, read_tables
 from postweir.stamps import DEFAULT_RUN_TIME, with_write_stamp
 
 
@@ -98,7 +98,7 @@ def daily_collect_and_store(
     limit: int = DEFAULT_LIMIT,
 ) -> DataFrame:
     """The whole daily run: search, fetch, log, flatten, stage and store; returns its posts."""
-    index, statuses = (read_table(spark, data_dir, name) for name in ("search_index", "statuses"))
+    index, statuses = read_tables(spark, data_dir, "search_index", "statuses")
     stored = run_daily(index, statuses, output_folder(spark, out), run_time, term, limit)
     return stored["posts"].drop("capture_date")
 
@@ -119,7 +119,7 @@ def restart_failed_run(
     )
     # The run is complete by now, so starting it once more only reads the tables.
     ids = (
-        rows.select(F.lit(name).alias("dataset"), "capture_date", F.col(ID_COLUMNS[name]).alias("id"))
+        rows.selectExpr(f"'{name}' AS dataset", "capture_date", f"{ID_COLUMNS[name]} AS id")
         for name, rows in store_captures(captures, out, run_time).items()
     )
     return (

@@ -13,7 +13,7 @@ from postweir.functions.stored_text import is_digits, is_intact, to_count
 from postweir.operators.flatten import having_links
 from postweir.operators.skew import join_lookup
 from postweir.schema import DATASETS, URL_SEPARATOR
-from postweir.sources.tables import read_table
+from postweir.sources.tables import read_table, read_tables
 
 # The column that names an account in each dataset.
 ACCOUNT_COLUMNS = {"posts": "user_id", "users": "id", "retweets": "retweet_user_id"}
@@ -125,4 +125,4 @@ def posts_with_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def stored_posts_with_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the stored posts to their authors' profiles, although both tables repeat their keys."""
-    return with_authors(*(read_table(spark, data_dir, name) for name in ("lake_posts", "lake_users")))
+    return with_authors(*read_tables(spark, data_dir, "lake_posts", "lake_users"))

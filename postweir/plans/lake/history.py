@@ -16,7 +16,7 @@ from postweir.operators.skew import join_lookup, last_per_key, spread
 from postweir.schema import POINT, POST_COLUMNS
 from postweir.sources.scratch import broadcast_if_small, output_folder
 from postweir.sources.store import store
-from postweir.sources.tables import read_table
+from postweir.sources.tables import read_tables
 
 
 def _from_text(posts: DataFrame) -> DataFrame:
@@ -59,7 +59,8 @@ def repaired_posts(lake_posts: DataFrame, statuses: DataFrame) -> DataFrame:
         broadcast_if_small(heads.select("id").distinct()), "id", "left_semi"
     )
     fits = "startswith(full_text, coalesce(torn_text, ''))"
-    return join_lookup(heads, last_per_key(records, ["id"], "status_id"), ["id"], "left").selectExpr(
+    looked_up = join_lookup(heads, last_per_key(records, ["id"], "status_id"), ["id"], "left")
+    return looked_up.selectExpr(
         *heads.columns,
         f"CASE WHEN status_id IS NULL THEN 'gone' WHEN {fits} THEN 'repaired' ELSE 'changed' END"
         " AS outcome",
@@ -70,14 +71,14 @@ def repaired_posts(lake_posts: DataFrame, statuses: DataFrame) -> DataFrame:
 @job
 def all_posts_history(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Write one typed posts table from the lake, the staged files, the captures and the logs."""
-    names = ("lake_posts", "staging_files", "captures", "log_lines")
-    posts = posts_of_all_stages(*(read_table(spark, data_dir, name) for name in names))
+    stages = read_tables(spark, data_dir, "lake_posts", "staging_files", "captures", "log_lines")
+    posts = posts_of_all_stages(*stages)
     return store(posts, f"{output_folder(spark, out)}/posts_history", "capture_date", mode="static")
 
 
 @job
 def repair_torn_posts(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Recover the texts that earlier runs tore at a line break, by looking the posts up again."""
-    posts, statuses = (read_table(spark, data_dir, name) for name in ("lake_posts", "statuses"))
+    posts, statuses = read_tables(spark, data_dir, "lake_posts", "statuses")
     path = f"{output_folder(spark, out)}/repaired_posts"
     return store(repaired_posts(posts, statuses), path, mode="static")

@@ -23,7 +23,7 @@ from postweir.operators.views import (
 from postweir.session import run_together
 from postweir.sources.scratch import output_folder
 from postweir.sources.store import store
-from postweir.sources.tables import read_table
+from postweir.sources.tables import read_table, read_tables
 from postweir.sources.versioned import VersionedTable
 
 CURRENT_PROFILE = ("screen_name", "name", "location", "followers_count")
@@ -49,7 +49,9 @@ def merge_profiles(accounts: VersionedTable, captures: DataFrame) -> None:
         .join(sighted.select("id", profile.alias("sighted")), "id", "full")
     )
     action = (
-        F.when(F.isnull("sighted"), "kept").when(F.isnull("stored"), "inserted").otherwise("updated")
+        F.when(F.isnull("sighted"), "kept")
+        .when(F.isnull("stored"), "inserted")
+        .otherwise("updated")
     )
     merged = both.withColumn("profile", F.coalesce("sighted", "stored"))
     accounts.replace(merged.select("id", "profile.*", action.alias("action")))
@@ -79,8 +81,9 @@ def merge_post_days(posts: VersionedTable, captures: DataFrame, days: Sequence[d
     ).withColumnRenamed("post_id", "id")
     if version.number:
         rows = rows.unionByName(posts.read(matching=rows.select("id").distinct()))
+    reading = F.struct("capture_id", "user_id", "text", "retweet_count", "fav_count")
     changes = rows.groupBy("id").agg(
-        F.max(F.struct("capture_id", "user_id", "text", "retweet_count", "fav_count")).alias("last"),
+        F.max(reading).alias("last"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
         F.sum("sightings").alias("sightings"),
@@ -208,5 +211,5 @@ def refresh_stored_posts(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
     """Fetch every stored post again: update its counts, or delete it if it no longer exists."""
-    posts, statuses = (read_table(spark, data_dir, name) for name in ("lake_posts", "statuses"))
+    posts, statuses = read_tables(spark, data_dir, "lake_posts", "statuses")
     return refresh_posts(posts, statuses, output_folder(spark, out))

@@ -12,7 +12,7 @@ from postweir.functions.text import app_name
 from postweir.functions.times import DAY, parse_seconds
 from postweir.operators.skew import last_per_key
 from postweir.plans.models.features import examples, linear_response, log_size, with_features
-from postweir.sources.tables import read_table
+from postweir.sources.tables import read_tables
 
 # Labelled accounts whose id ends in one of these digits are kept out of training.
 TEST_DIGITS = ("0", "1", "2")
@@ -93,5 +93,5 @@ def automation_scores(captures: DataFrame, labels: DataFrame) -> DataFrame:
 @job
 def automated_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from hand labels which accounts are automated, and score every posting account."""
-    captures, labels = (read_table(spark, data_dir, name) for name in ("captures", "account_labels"))
+    captures, labels = read_tables(spark, data_dir, "captures", "account_labels")
     return automation_scores(captures, labels)

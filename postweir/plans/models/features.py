@@ -44,5 +44,5 @@ def examples(rows: DataFrame, label: str) -> DataFrame:
 
 def linear_response(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
     """A fitted linear model as a plain expression over ``features``, for generated code to run."""
-    terms = (f"{weight:.17e} * features[{index}]" for index, weight in enumerate(model.coefficients))
+    terms = (f"{weight:.17e} * features[{n}]" for n, weight in enumerate(model.coefficients))
     return F.expr(" + ".join([f"{model.intercept:.17e}", *terms]))

@@ -34,11 +34,11 @@ def segment_accounts(captures: DataFrame, segments: int) -> DataFrame:
         return accounts.withColumn("segment", F.lit(1))
 
     points = accounts.withColumn("features", array_to_vector(F.array(*map(F.log1p, COUNTS))))
-    model = _good_clustering(points, segments, scatter)
-    centres, sizes = model.clusterCenters(), model.summary.clusterSizes
-    by_followers = sorted(range(len(centres)), key=lambda index: (not sizes[index], centres[index][0]))
+    clustered = _good_clustering(points, segments, scatter).transform(points)
+    means = clustered.groupBy("prediction").agg(F.avg(F.log1p("followers_count"))).collect()
+    by_followers = [cluster for cluster, _ in sorted(means, key=lambda mean: mean[1])]
     segment = F.array_position(F.lit(by_followers), F.col("prediction")).cast("int")
-    return model.transform(points).select(*accounts.columns, segment.alias("segment"))
+    return clustered.select(*accounts.columns, segment.alias("segment"))
 
 
 def _good_clustering(points: DataFrame, clusters: int, scatter: float) -> KMeansModel:

@@ -9,7 +9,7 @@ turn into themes. The model is fitted by expectation maximization over all posts
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,8 @@ MAX_LANGUAGES = 31
 MIN_POSTS_PER_WORD = 2
 THEME_WORD_SHARE = 0.3
 LEADING_WORDS = 10
+_TWIN_SIMILARITY = 0.4
+_ITERATIONS_AFTER_MERGE = 2
 
 
 @dataclass(frozen=True)
@@ -45,8 +47,8 @@ class _Model:
 def find_topics(posts: DataFrame, topics: int, iterations: int = 12) -> DataFrame:
     """Give each of the ``posts`` (``post_id``, ``lang``, ``text``) its most likely ``topic``.
 
-    Topics are numbered from 1 by falling size. Each row also has the topic's ``probability`` for
-    that post and its leading ``topic_words``.
+    There are at most ``topics``, numbered from 1 by falling size. Each row also has the topic's
+    ``probability`` for that post and its leading ``topic_words``.
     """
     posts = materialize(posts.select("post_id", "lang", content_words("text").alias("words")))
     vocabulary = _most_common(posts.selectExpr("explode(words)"), MAX_WORDS, MIN_POSTS_PER_WORD)
@@ -62,10 +64,13 @@ def find_topics(posts: DataFrame, topics: int, iterations: int = 12) -> DataFram
     )
 
     everyday = _everyday_words(encoded, len(languages) + 1, len(vocabulary))
-    model = _Model(everyday, shares=np.full(topics, 1 / topics))
-    for _ in range(iterations):
-        word_counts, post_counts = _expected_counts(encoded, model)
-        model = replace(model, themes=word_counts / word_counts.sum(axis=0))
+    model = _Model(everyday, shares=np.ones(topics))
+    for remaining in reversed(range(iterations)):
+        counts = _expected_counts(encoded, model)
+        if remaining == _ITERATIONS_AFTER_MERGE:
+            counts = _merge_twin_themes(counts)
+        word_counts, post_counts = counts[:-1], counts[-1]
+        model = _Model(everyday, np.ones(len(post_counts)), word_counts / word_counts.sum(axis=0))
 
     # Themes were weighed equally so far, which keeps small ones from dying out early.
     by_size = np.argsort(-post_counts, kind="stable")
@@ -93,8 +98,8 @@ def _everyday_words(encoded: DataFrame, languages: int, words: int) -> np.ndarra
     return counts / counts.sum(axis=1, keepdims=True)
 
 
-def _expected_counts(encoded: DataFrame, model: _Model) -> tuple[np.ndarray, np.ndarray]:
-    """How often each theme is expected to have produced each word, and how many posts."""
+def _expected_counts(encoded: DataFrame, model: _Model) -> np.ndarray:
+    """How often each theme is expected to have produced each word and, in a last row, a post."""
     themes = range(len(model.shares))
     sums = (
         _infer(encoded, model, count=True)
@@ -104,12 +109,19 @@ def _expected_counts(encoded: DataFrame, model: _Model) -> tuple[np.ndarray, np.
     )
     counts = np.full((model.everyday.shape[1] + 1, len(themes)), 0.01)
     counts[sums["row"].to_numpy()] += np.column_stack(sums.columns[1:])
-    return counts[:-1], counts[-1]
+    return counts
+
+
+def _merge_twin_themes(counts: np.ndarray) -> np.ndarray:
+    """Add up themes that use nearly the same words, as they do when more were sought than exist."""
+    directions = counts[:-1] / np.linalg.norm(counts[:-1], axis=0)
+    first_twin = (directions.T @ directions >= _TWIN_SIMILARITY).argmax(axis=0)
+    return counts @ (first_twin[:, None] == np.unique(first_twin))
 
 
 def _infer(encoded: DataFrame, model: _Model, count: bool) -> DataFrame:
     """Weigh the themes of each post: return the best one, or each task's expected counts."""
-    shared = encoded.sparkSession.sparkContext.broadcast((model.everyday, model.shares, model.themes))
+    shared = encoded.sparkSession.sparkContext.broadcast(astuple(model))
 
     # These functions are nested so that Spark ships them, and tasks need not import the library.
     def weigh(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -131,7 +143,8 @@ def _infer(encoded: DataFrame, model: _Model, count: bool) -> DataFrame:
     def best_themes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             weights, _, _ = weigh(batch)
-            best = [batch["post_id"], weights.argmax(axis=1).astype("int32") + 1, weights.max(axis=1)]
+            topic = weights.argmax(axis=1).astype("int32") + 1
+            best = [batch["post_id"], topic, weights.max(axis=1)]
             yield pa.record_batch(best, names=["post_id", "topic", "probability"])
 
     def task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,8 @@ def follower_changes(captures: DataFrame) -> DataFrame:
         readings.where("followers_count IS NOT NULL"), ["user_id", "capture_date"], *SIGHTING_ORDER
     )
     # An account has one row per day by now, however often it was seen.
-    day_before = F.lag("followers_count").over(Window.partitionBy("user_id").orderBy("capture_date"))
+    by_day = Window.partitionBy("user_id").orderBy("capture_date")
+    day_before = F.lag("followers_count").over(by_day)
     accounts = (
         closings.withColumn("jump", F.col("followers_count") - day_before)
         .groupBy("user_id")

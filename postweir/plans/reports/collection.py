@@ -13,11 +13,11 @@ from postweir.operators.search import DEFAULT_TERM, matching_posts
 from postweir.operators.skew import spread
 from postweir.schema import DATASETS
 from postweir.sources.scratch import materialize
-from postweir.sources.tables import read_table
+from postweir.sources.tables import read_table, read_tables
 
 
 def capture_lags(captures: DataFrame) -> DataFrame:
-    """Per log day: new and repeated captures, and exact percentiles of the seconds since posting."""
+    """Per log day: new and repeated captures, and exact percentiles of their lag in seconds."""
     lag = seconds_of(F.col("captured_at")) - parse_seconds("created_at")
     lags = materialize(
         captures.groupBy("capture_date", lag.alias("lag")).agg(F.count("*").alias("occurrences"))
@@ -150,5 +150,5 @@ def capture_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def search_coverage(spark: SparkSession, data_dir: str, *, term: str = DEFAULT_TERM) -> DataFrame:
     """Measure per day what share of the posts that match the keyword was really captured."""
-    index, captures = (read_table(spark, data_dir, name) for name in ("search_index", "captures"))
+    index, captures = read_tables(spark, data_dir, "search_index", "captures")
     return coverage(index, captures, term)

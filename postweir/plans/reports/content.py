@@ -11,7 +11,7 @@ from postweir.functions.text import plain_message
 from postweir.functions.times import parse_time
 from postweir.operators.search import match_watchlist, usable_terms
 from postweir.operators.views import latest_posts
-from postweir.sources.tables import read_table
+from postweir.sources.tables import read_table, read_tables
 
 MESSAGE_MIN_LENGTH = 20
 
@@ -102,5 +102,5 @@ def copy_paste_campaigns(spark: SparkSession, data_dir: str, *, min_accounts: in
 @job
 def term_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily share of all searchable posts that mention each watchlist term."""
-    index, terms = (read_table(spark, data_dir, name) for name in ("search_index", "search_terms"))
+    index, terms = read_tables(spark, data_dir, "search_index", "search_terms")
     return share_of_voice(index, terms)

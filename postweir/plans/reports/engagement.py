@@ -148,8 +148,9 @@ def reach_per_author(captures: DataFrame) -> DataFrame:
         F.max_by("user.verified", "capture_id").alias("verified"),
         F.max_by("user.followers_count", "capture_id").alias("followers"),
     )
+    reposters = reposts.select("author_id", "reposter_id").distinct()
     audiences = (
-        join_lookup(reposts.select("author_id", "reposter_id").distinct(), profiles, ["reposter_id"])
+        join_lookup(reposters, profiles, ["reposter_id"])
         .groupBy("author_id")
         .agg(
             F.count("*").alias("reposters"),

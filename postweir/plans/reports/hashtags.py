@@ -30,7 +30,9 @@ def rising_tags(captures: DataFrame, limit: int) -> DataFrame:
         .groupBy("day", "tag")
         .agg(F.count("*").alias("posts"))
     )
-    week_before = Window.partitionBy("tag").orderBy(F.unix_date("day")).rangeBetween(-PRIOR_DAYS, -1)
+    # A tag has one row per day by now, however popular it is.
+    by_day = Window.partitionBy("tag").orderBy(F.unix_date("day"))
+    week_before = by_day.rangeBetween(-PRIOR_DAYS, -1)
     candidates = counts.withColumn(
         "prior_posts", F.coalesce(F.sum("posts").over(week_before), F.lit(0))
     ).where(F.col("posts") >= TRENDING_MIN_POSTS)

@@ -48,6 +48,8 @@ LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -106,9 +108,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that feed several writes. They keep their lineage, so lost blocks are rebuilt."""
+    with temporary_settings(rows.sparkSession, _MERGE_SMALL_PARTITIONS):
+        rows.persist()
     try:
         # Filled at once, or writes that run side by side would each compute the rows.
-        rows.persist().count()
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -79,7 +79,7 @@ def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_log_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of collectors' files as they arrive. A file is read once, so it must be complete."""
+    """The lines of collectors' files as they arrive. A file is read once, so it must be whole."""
     return _collector_files(spark.readStream, root)
 
 

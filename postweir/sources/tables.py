@@ -45,6 +45,11 @@ def read_table(
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several input tables."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def _narrowed(schema: StructType, paths: Sequence[str]) -> StructType:
     kept = {}
     for field in schema:

@@ -59,7 +59,11 @@ def _ingested_tables(checked: DataFrame) -> dict[str, DataFrame]:
 
 
 def follow_search(index: DataFrame, statuses: DataFrame, out: str, term: str) -> DataStreamWriter:
-    """Fetch each new match once, into the JSON logs ``<out>/hits/outcome=fetched`` or ``missing``."""
+    """Fetch each new match once, and log it as a JSON line under ``<out>/hits``.
+
+    Fetched records and missing ids go to folders of their own, ``outcome=fetched`` and
+    ``outcome=missing``. Each batch adds a partition to them, which a rerun of it replaces.
+    """
     hits = matching_posts(index, term).selectExpr("id", "string(created_at) AS posted_at")
 
     def log_batch(batch: DataFrame, batch_id: int) -> None:

@@ -15,23 +15,22 @@ from postweir.operators.views import SIGHTING_ORDER, account_sightings, timed_ca
 from postweir.sources.scratch import output_folder
 from postweir.sources.versioned import DELETED, VersionedTable
 from postweir.streaming.replay import Replay
-from postweir.streaming.state import thin_out_copies, upsert_batches
+from postweir.streaming.state import first_arrivals, upsert_batches
 
 LIVE_PROFILE = ("screen_name", "name", "verified", "followers_count", "friends_count")
-ALERT_SLIDE = HOUR // 4
 
 
 def hourly_tag_counts(captures: DataFrame) -> DataFrame:
     """Running counts of the different posts and accounts per hour of posting and hashtag."""
-    uses = timed_captures(
-        captures, id_str="id_str", user_id="user.id_str", tags=distinct_tags("entities.hashtags.text")
-    ).selectExpr("id_str", "user_id", "tags", f"posted - pmod(posted, {HOUR}) AS hour")
+    tags = distinct_tags("entities.hashtags.text")
+    posts = timed_captures(captures, id_str="id_str", user_id="user.id_str", tags=tags)
+    members = posts.withColumn("tag", F.explode("tags")).selectExpr(
+        f"posted - pmod(posted, {HOUR}) AS hour",
+        "tag",
+        "stack(2, true, id_str, false, user_id) AS (is_post, member)",
+    )
     return (
-        thin_out_copies(uses.where("array_size(tags) > 0"), uses.columns)
-        .withColumn("tag", F.explode("tags"))
-        .selectExpr("hour", "tag", "stack(2, true, id_str, false, user_id) AS (is_post, member)")
-        .where("member IS NOT NULL")
-        .dropDuplicates()
+        first_arrivals(members.where("member IS NOT NULL"), members.columns)
         .groupBy(time_of("hour").alias("hour_start"), "tag")
         .agg(F.expr("count_if(is_post) AS posts"), F.expr("count_if(NOT is_post) AS accounts"))
     )
@@ -53,19 +52,15 @@ def latest_profiles(captures: DataFrame) -> DataFrame:
 
 def viral_alerts(captures: DataFrame, min_accounts: int) -> DataFrame:
     """The sliding hours in which at least ``min_accounts`` accounts reposted one original."""
-    reposts = (
-        timed_captures(captures, original_id="retweeted_status.id_str", user_id="user.id_str")
-        .dropna()
-        .withColumn("posted", F.expr(f"posted - pmod(posted, {ALERT_SLIDE})"))
+    reposts = timed_captures(captures, original_id="retweeted_status.id_str", user_id="user.id_str")
+    window = F.window(time_of("posted"), "1 hour", "15 minutes")
+    members = (
+        reposts.dropna()
+        .select("original_id", "user_id", window)
+        .selectExpr("* EXCEPT (window)", "window.start AS window_start", "window.end AS window_end")
     )
     return (
-        thin_out_copies(reposts, reposts.columns)
-        .withColumn("time", time_of("posted"))
-        .withColumn("window", F.window("time", f"{HOUR} seconds", f"{ALERT_SLIDE} seconds"))
-        .selectExpr(
-            "original_id", "user_id", "window.start AS window_start", "window.end AS window_end"
-        )
-        .dropDuplicates()
+        first_arrivals(members, members.columns)
         .groupBy("original_id", "window_start", "window_end")
         .agg(F.count("*").alias("accounts"))
         .where(F.col("accounts") >= min_accounts)

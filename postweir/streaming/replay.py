@@ -30,7 +30,9 @@ class Replay:
     out: str
     _feeds: list[str] = field(default_factory=list)
 
-    def stream(self, name: str, fields: Sequence[str] = (), together: Sequence[str] = ()) -> DataFrame:
+    def stream(
+        self, name: str, fields: Sequence[str] = (), together: Sequence[str] = ()
+    ) -> DataFrame:
         """A stream of an input table, or of just the ``fields`` of it that are needed.
 
         All rows are dealt into deliveries by a hash, so they arrive in no order at all. Rows that

@@ -54,32 +54,28 @@ def session_changes(events: DataFrame, sessions: VersionedTable, gap: int) -> Da
         )
     )
     stored = sessions.read(matching=slots.select("user_id").distinct())
-    pieces = slots.unionByName(stored, allowMissingColumns=True)
+    new = slots.selectExpr(*SESSION.names, "true AS is_new")
+    pieces = new.unionByName(stored.selectExpr("*", "false AS is_new"))
 
-    so_far = Window.partitionBy("user_id").orderBy("session_start", "slot")
+    so_far = Window.partitionBy("user_id").orderBy("session_start", "is_new")
     reach = F.max("session_end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
-    joins = F.col("session_start") <= reach + F.expr(f"INTERVAL {gap} SECONDS")
+    continues = F.col("session_start") <= reach + F.expr(f"INTERVAL {gap} SECONDS")
     merged = (
-        pieces.withColumn("opens", F.when(joins, None).otherwise(F.col("session_start")))
-        .withColumn("opened", F.max("opens").over(so_far))
-        .withColumn("is_new", F.isnotnull("slot"))
-    )
-    # A stored session whose start is no longer a start gives a second row, which deletes it.
-    swallowed = "NOT is_new AND session_start != opened"
-    rows = merged.selectExpr("*", f"explode(if({swallowed}, array(false, true), array(false))) AS gone")
-    return (
-        rows.groupBy(
-            "user_id",
-            F.expr("if(gone, session_start, opened) AS session_start"),
-            F.col("gone").alias(DELETED),
-        )
+        pieces.withColumn("opens", F.when(continues, None).otherwise(F.col("session_start")))
+        .withColumn("start", F.max("opens").over(so_far))
+        .groupBy("user_id", "start")
         .agg(
             F.max("session_end").alias("session_end"),
             F.sum("posts").alias("posts"),
-            F.expr("any(is_new OR gone) AS changed"),
+            F.expr("any(is_new) AS changed"),
+            F.expr("collect_list(session_start) FILTER (WHERE NOT is_new) AS stored_starts"),
         )
-        .where("changed")
-        .drop("changed")
+    )
+    # A changed session is written under its start, and deleted under any other that it swallowed.
+    return (
+        merged.where("changed")
+        .withColumn("session_start", F.expr("explode(array_union(stored_starts, array(start)))"))
+        .selectExpr(*SESSION.names, f"session_start != start AS {DELETED}")
     )
 
 

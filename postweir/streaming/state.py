@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from postweir.sources.scratch import scratch_scope
 from postweir.sources.versioned import VersionedTable
 
 
-def thin_out_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on at most one row of each key per reading task.
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on the first row of each key and never another.
 
-    Spark shuffles all copies of a key to one task before it drops them. This step goes before
-    that one and spreads the work on a key that has most of the rows.
+    Spark shuffles all copies of a key to one task before it drops them, and a stream cannot be
+    grouped without state. So each reading task first drops the copies within its Arrow batches,
+    which shrinks a hot key by a factor of thousands.
     """
-    salted = stream.withColumn("salt", F.spark_partition_id())
-    return salted.dropDuplicates([*keys, "salt"]).drop("salt")
+    keys = list(keys)
 
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on the first row of each key and never another."""
-    return thin_out_copies(stream, keys).dropDuplicates(list(keys))
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(keys)
 
 
 def for_each_batch(

@@ -27,8 +27,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for the length of one test."""
-    with ExitStack() as changes:
-        yield lambda name, value: changes.enter_context(temporary_settings(spark, {name: str(value)}))
+    with ExitStack() as stack:
+        yield lambda name, value: stack.enter_context(temporary_settings(spark, {name: str(value)}))
 
 
 @pytest.fixture(scope="session")

@@ -1,4 +1,4 @@
-"""Small input tables full of nulls, ties, repeats, hot keys and damage, all made up for the tests."""
+"""Input tables full of nulls, ties, repeats, hot keys and damage, all made up for the tests."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ TEXTS = [
 ]
 TAGS = ["Brasil", "brasil", "É", "é", "z", "🔥", "\uff5a", " z", "", None]
 URLS = ["https://a.example/1", "https://a.example/None", "https://A.example/1", "", None]
-SOURCES = ['<a href="x">App</a>', "<a> App </a>", "<a>A &amp;amp; B</a>", "<a></a>", "a>b", "", None]
+SOURCES = ['<a href="x">App</a>', "<a> App </a>", "<a>A&amp;amp;B</a>", "<a></a>", "a>b", "", None]
 POINTS = [[-41.5, -9.25], [-9.5, -41.25], [0.0, 0.0], [170.0, 0.0], [1.0], [1.0, None], [], None]
 BAD_TIMES = ["", "Tue Jun 14", "Thu Feb 30 10:00:00 +0000 2022", "2022-06-27 09:30:00", None]
 COUNT_TEXTS = ["7", "10", "007", "-1", " 5", "5\n", "100+", "9" * 19, "", None]
@@ -105,7 +105,9 @@ class _Maker(Random):
             "place": self.mostly({"full_name": self.pick("Lis, Zo", "ALL", "None", "", None)}),
             "retweet_count": self.pick(0, 1, 5, 80, -1, None),
             "favorite_count": self.pick(0, 2, 900, None),
-            **{f: self.pick(True, False, None) for f in ("is_quote_status", "favorited", "retweeted")},
+            "is_quote_status": self.pick(True, False, None),
+            "favorited": self.pick(True, False, None),
+            "retweeted": self.pick(True, False, None),
             "entities": self.mostly(entities),
             "user": self.user(),
         }
@@ -142,7 +144,7 @@ class _Maker(Random):
                         post.pop(self.pick("lang", "entities", "user", "geo"))
                     text = json.dumps(record | self.pick({}, {"edit": None}, {"Lang": {"x": 1}}))
                     line = self.pick(text, text, f" {text}\r", "", self.choice(BAD_LINES))
-                    yield {"folder": folder, "file_name": file_name, "line_no": line_no, "line": line}
+                    yield dict(folder=folder, file_name=file_name, line_no=line_no, line=line)
 
     def stored_text(self, column: str) -> str | None:
         if column.endswith("id"):
@@ -177,11 +179,12 @@ class _Maker(Random):
             csv.writer(text, lineterminator="\n").writerows([header, *self.sample(rows, len(rows))])
             whole = text.getvalue()
             cut = whole[: self.randrange(len(whole))]
+            unclosed = f'{whole}1,"a\n'
             day = self.pick(*["2022-06-09"] * 8, "2022-06-31", "latest")
             yield {
                 "path": f"c{collector}/{dataset}/dataset_{dataset}_{day}.csv",
                 "modified_at": START,
-                "content": self.pick(whole, whole, whole[:-1], cut, f'{whole}1,"a\n', f",{whole}", ""),
+                "content": self.pick(whole, whole, whole[:-1], cut, unclosed, f",{whole}", ""),
             }
 
 
@@ -204,5 +207,5 @@ def odd_tables(seed: int) -> dict[str, list[Record]]:
             {"user_id": account, "is_automated": make.pick(True, False, False, None)}
             for account in [*ACCOUNTS[2:], "5"]
         ],
-        "search_terms": [{"term_id": number, "term": term} for number, term in enumerate(terms, -1)],
+        "search_terms": [{"term_id": n, "term": term} for n, term in enumerate(terms, -1)],
     }

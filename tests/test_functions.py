@@ -37,12 +37,12 @@ CASES = {
         "2022-06-01 03:04:05": None,
     },
     times.write_stamp_day: {"2022_06_01-03_00_00": date(2022, 6, 1), "2022_13_01": None, "": None},
-    text.words: {" A\tb,\x0bÉ c\r\n": ["a", "b,", "é c"], "": []},
+    text.words: {" A\tb,\x0bÉ\u00a0c\r\n": ["a", "b,", "é\u00a0c"], "": []},
     text.plain_message: {"Hi  HTTP://x\nyou(https://y) https://": "hi you(https://y)"},
     text.content_words: {"Olá &amp; #Fc22 @me https://x.example olá 42": ["olá", "#fc22"]},
     text.mentioned_handles: {"@A, a@b.c @a@x é@Zé_1 @": ["a", "z"]},
     text.app_name: {"<a> A &amp;amp; B </a>": "A &amp; B", "<a></a>": "unknown", "a>b": "a>b"},
-    text.has_content: {" \t\r\x0b\x0c": False, "": False, " ": True},
+    text.has_content: {" \t\r\x0b\x0c": False, "": False, "\u00a0": True},
     stored_text.to_count: {"007": 7, "9" * 18: 10**18 - 1, "1" * 19: None, "-1": None, "5\n": None},
     stored_text.to_flag: {"True": True, "False": False, "true": None},
     stored_text.is_digits: {"12": True, "": False, "12\n": False, "١٢": False},
@@ -56,6 +56,6 @@ def test_function_of_text(spark, function):
 
 
 def test_seconds_are_cut_towards_the_past(spark):
-    instants = [(datetime(1969, 12, 31, 23, 59, 59, 500),), (datetime(1970, 1, 1, 0, 0, 1, 999999),)]
+    instants = zip([datetime(1969, 12, 31, 23, 59, 59, 500), datetime(1970, 1, 1, 0, 0, 1, 999999)])
     rows = frame(spark, "time timestamp_ntz", instants).select(times.seconds_of(F.col("time")))
     assert [seconds for (seconds,) in rows.collect()] == [-1, 1]

@@ -91,7 +91,9 @@ def test_nearest_sources(spark):
     assert found.count() == len(nearest)
 
 
-@pytest.mark.parametrize("edges", [awkward_edges(), [("a", "b")], [("a", "b"), ("b", "a")]], ids=len)
+@pytest.mark.parametrize(
+    "edges", [awkward_edges(), [("a", "b")], [("a", "b"), ("b", "a")]], ids=len
+)
 def test_page_rank_is_within_its_tolerance(spark, edges):
     weights = {edge: 1 + number % 7 for number, edge in enumerate(edges)}
     rows = frame(spark, f"{EDGE}, weight long", [(*edge, w) for edge, w in weights.items()])

@@ -33,8 +33,9 @@ def test_upserts_insert_replace_and_delete_across_compactions(spark, out, monkey
 def test_a_write_that_fails_leaves_the_earlier_table(spark, out):
     table = VersionedTable(spark, out)
     table.replace(spark.range(3), step="first")
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('stop')) AS id")
     with pytest.raises(PySparkException):
-        table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('stop')) AS id"), step="x")
+        table.replace(failing, step="second")
     assert as_tuples(table.read()) == [(0,), (1,), (2,)]
     assert table.version().notes == {"step": "first"}
 

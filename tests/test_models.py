@@ -15,15 +15,18 @@ from tests.support.compare import as_tuples, assert_same_rows, sql_result
 from tests.support.records import captured, frame, post, table
 
 POSTING_ACCOUNTS = """
-    SELECT "user".id_str AS user_id, count(DISTINCT id_str) AS posts, any_value(is_automated) AS label
+    SELECT "user".id_str AS user_id, count(DISTINCT id_str) AS posts,
+           any_value(is_automated) AS label
     FROM captures LEFT JOIN account_labels ON account_labels.user_id = "user".id_str
     WHERE "user".id_str IS NOT NULL GROUP BY 1 ORDER BY 1
 """
 FOLLOWED_POSTS = """
-    SELECT post_id, arg_min(reposts, capture_id) AS first_count, arg_max(reposts, capture_id) AS last_count
+    SELECT post_id, arg_min(reposts, capture_id) AS first_count,
+           arg_max(reposts, capture_id) AS last_count
     FROM (
         SELECT *, if(retweeted_status IS NULL, id_str, retweeted_status.id_str) AS post_id,
-               if(retweeted_status IS NULL, retweet_count, retweeted_status.retweet_count) AS reposts
+               if(retweeted_status IS NULL, retweet_count, retweeted_status.retweet_count)
+                   AS reposts
         FROM captures
     )
     WHERE post_id IS NOT NULL AND reposts >= 0
@@ -96,11 +99,13 @@ def test_topics_follow_planted_themes_and_not_languages(spark):
         words = [f"{theme}{random.randrange(20)}" for _ in range(4)]
         words += [f"{lang}{random.randrange(30)}" for _ in range(8)]
         posts.append((f"{theme}-{number}", lang, " ".join(words)))
-    rows = topics.find_topics(frame(spark, "post_id string, lang string, text string", posts), 3)
+    rows = topics.find_topics(frame(spark, "post_id string, lang string, text string", posts), 6)
     assert rows.count() == len(posts)
+    assert as_tuples(rows.select("topic").distinct()) == [(1,), (2,), (3,)]
     for row in rows.where("post_id != 'blank'").collect():
         theme = row.post_id.partition("-")[0]
-        assert len(row.topic_words) == 10 and all(word.startswith(theme) for word in row.topic_words)
+        assert len(row.topic_words) == 10
+        assert all(word.startswith(theme) for word in row.topic_words)
 
 
 def test_every_odd_post_gets_a_topic(spark, odd_dir):
@@ -116,7 +121,8 @@ def test_recommendations_find_held_out_reposts_more_often_than_popularity(spark)
         held_out[fan], *known = (f"author{circle}-{n}" for n in random.sample(range(8), 4))
         edges |= {(fan, author) for author in [*known, "star"]}
     accounts = frame(spark, "user_id string", zip([*held_out, "star", "newcomer"]))
-    rows = recommendations.recommend_authors(frame(spark, "src string, dst string", edges), accounts, 5)
+    reposts = frame(spark, "src string, dst string", edges)
+    rows = recommendations.recommend_authors(reposts, accounts, 5)
     offers = defaultdict(list)
     for account, _, author, _ in as_tuples(rows):
         assert account != author and (account, author) not in edges

@@ -18,8 +18,8 @@ from tests.support.records import RUN_TIME, START, captured, post, table
 
 @pytest.fixture
 def index(spark):
-    rows = [{"id": n, "created_at": START + timedelta(n), "text": "BRASIL!"} for n in (1, 2, 3, 3, 4)]
-    return table(spark, "search_index", [*rows, {"id": 5, "text": "brasil"}, {"id": 6}])
+    rows = [{"id": n, "created_at": START + timedelta(n), "text": "BRASIL!"} for n in range(1, 5)]
+    return table(spark, "search_index", [*rows, rows[2], {"id": 5, "text": "brasil"}, {"id": 6}])
 
 
 @pytest.fixture

@@ -65,7 +65,9 @@ def test_a_hot_key_is_split_when_joined_to_its_group_total(spark, configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     configure("spark.sql.shuffle.partitions", 64)
-    rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, -1, id % 999) AS key", "hash(id) AS h")
+    rows = spark.range(0, 90_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, -1, id % 999) AS key", "hash(id) AS h"
+    )
     joined = skew.with_group_totals(rows, ["key"], F.count("*").alias("size"))
     checked = joined.agg(F.max("size"), F.count_if(F.col("h") != 0))
     assert checked.collect()[0] == (30_000, 90_000)

@@ -136,7 +136,7 @@ def test_files_on_disk_are_stored_with_texts_of_any_length(spark, tmp_path, out,
 
 
 def test_staging_loses_no_character(spark, out):
-    pieces = ["", " ", '"', "\\", ",", "\n", "\r", "#", "\x00", "﻿", "a", "🔥"]
+    pieces = ["", " ", '"', "\\", ",", "\n", "\r", "#", "\x00", "\ufeff", "a", "🔥"]
     texts = [None, *{"".join(parts) for parts in product(pieces, repeat=3)}]
     rows = frame(
         spark,

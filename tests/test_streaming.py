@@ -94,7 +94,8 @@ def test_a_late_capture_does_not_set_a_profile_back(spark, captures, out):
 def test_a_missed_post_leaves_the_table_when_its_capture_arrives(spark, captures, tmp_path, out):
     index = Inbox(spark, tmp_path, "search_index")
     missed = VersionedTable(spark, out, keys=["id"])
-    writer = upsert_batches(live_tables.uncovered_matches(index.stream, captures.stream, "a"), missed)
+    changes = live_tables.uncovered_matches(index.stream, captures.stream, "a")
+    writer = upsert_batches(changes, missed)
     index.add({"id": number, "created_at": START, "text": "A"} for number in range(1, 6))
     run_available(writer)
     assert missed.read().count() == 5
