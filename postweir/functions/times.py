@@ -38,9 +38,11 @@ def day_of(seconds: Column | str) -> Column:
     return time_of(seconds).cast("date")
 
 
-def seconds_of(time: Column) -> Column:
-    """The whole seconds from 1970 to a UTC time."""
-    return F.floor((time - F.expr(_EPOCH)).cast("decimal(18, 6)")).cast("long")
+def seconds_of(time: str) -> Column:
+    """The whole seconds from 1970 to the UTC time in a column."""
+    # Counting from the year 1 makes the division cut towards the past, also before 1970.
+    since_year_one = "({} - TIMESTAMP_NTZ '0001-01-01 00:00:00') div INTERVAL 1 SECOND"
+    return F.expr(f"{since_year_one.format(time)} - {since_year_one.format(_EPOCH)}")
 
 
 def monday_of(day: Column | str) -> Column:

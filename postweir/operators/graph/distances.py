@@ -12,6 +12,7 @@ from postweir.operators.skew import join_lookup
 from postweir.sources.scratch import materialize, materialize_measuring
 
 _HOPS_PER_PASS = 4
+_MAX_TABLES = 16
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -20,23 +21,33 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Edges are followed in their direction, and ties go to the smallest source. After each pass
     the edges into reached vertices are dropped, so the long tail of a search is cheap.
     """
-    frontier = materialize(sources.selectExpr("id", "0 AS hops", "id AS source"))
-    reached = [frontier]
-    depth = 0
-    while True:
-        known = reached[-1].selectExpr("id AS dst")
-        edges = materialize(join_lookup(edges, known, ["dst"], "left_anti"))
-        arrivals = frontier.limit(0)
-        for depth in range(depth + 1, depth + _HOPS_PER_PASS + 1):
-            frontier = (
-                at_end(edges, "src", frontier)
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.lit(depth).alias("hops"), F.min("source").alias("source"))
-            )
-            arrivals = arrivals.union(frontier)
-        first = arrivals.groupBy("id").agg(F.min(F.struct("hops", "source")).alias("first"))
-        found, deepest = materialize_measuring(first.select("id", "first.*"), F.max("hops"))
+    found = materialize(sources.selectExpr("id", "0 AS hops", "id AS source"))
+    reached = [found]
+    searched = deepest = 0
+    while deepest == searched:
+        edges = materialize(join_lookup(edges, found.selectExpr("id AS dst"), ["dst"], "left_anti"))
+        arrivals = _first_arrivals(edges, found.where(F.col("hops") == searched))
+        found, deepest = materialize_measuring(arrivals, F.max("hops"))
+        searched += _HOPS_PER_PASS
         reached.append(found)
-        if deepest != depth:
-            return reduce(DataFrame.union, reached)
-        frontier = found.where(F.col("hops") == depth)
+        if len(reached) > _MAX_TABLES:
+            reached = [materialize(reduce(DataFrame.union, reached))]
+    return reduce(DataFrame.union, reached)
+
+
+def _first_arrivals(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The vertices within one pass of a frontier, each with its best way there."""
+    levels = []
+    for _ in range(_HOPS_PER_PASS):
+        frontier = (
+            at_end(edges, "src", frontier)
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.expr("min(hops) + 1 AS hops"), F.min("source").alias("source"))
+        )
+        levels.append(frontier)
+    return (
+        reduce(DataFrame.union, levels)
+        .groupBy("id")
+        .agg(F.min(F.struct("hops", "source")).alias("best"))
+        .select("id", "best.*")
+    )

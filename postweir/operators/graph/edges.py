@@ -6,7 +6,7 @@ table is broadcast to the edges or joined to them by shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from math import inf
 from typing import NamedTuple
@@ -40,7 +40,7 @@ class Relay:
     the edges only once for all steps of a plan. The edges of ``hubs`` are dealt to all tasks.
     """
 
-    hubs: Sequence[int]
+    hubs: Collection[int]
     join_hint: str
 
     @classmethod

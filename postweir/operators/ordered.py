@@ -21,6 +21,7 @@ from postweir.sources.scratch import materialize
 
 # More spans than tasks, so that hashing deals them out evenly.
 _SPANS_PER_TASK = 4
+_SAMPLES_PER_SPAN = 16
 
 
 @dataclass(frozen=True)
@@ -108,14 +109,19 @@ class Spans:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, position: str) -> Spans:
-        """Find the crowded groups and cut them at quantiles, however the positions are spread."""
+        """Find the crowded groups and cut them evenly, however their positions are spread.
+
+        As in Spark's range partitioning, the cuts come from a sample whose size depends on the
+        number of tasks. They decide the balance between tasks and never the result.
+        """
         crowded = crowded_keys(rows, key)
         if not crowded:
             return cls(key, position)
-        spans = _SPANS_PER_TASK * shuffle_tasks(rows)
-        shares = [step / spans for step in range(1, spans)]
-        cuts = rows.where(F.col(key).isin(crowded)).approxQuantile(position, shares, 0.5 / spans)
-        return cls(key, position, crowded, sorted(set(cuts)))
+        wanted = _SAMPLES_PER_SPAN * _SPANS_PER_TASK * shuffle_tasks(rows)
+        positions = rows.where(F.col(key).isin(*crowded)).select(F.col(position).cast("double"))
+        drawn = positions.sample(min(1.0, wanted / sum(crowded.values())), seed=0).collect()
+        cuts = {cut for (cut,) in sorted(drawn)[::_SAMPLES_PER_SPAN]}
+        return cls(key, position, list(crowded), sorted(cuts))
 
     def window(self, rows: DataFrame, order: Sequence[str], **functions: SpanFunction) -> DataFrame:
         """Add one column per function, as a window by ``key`` in ``order`` would."""

@@ -33,10 +33,12 @@ def newest_hits(index: DataFrame, term: str, limit: int) -> DataFrame:
 def fetch_records(hits: DataFrame, statuses: DataFrame) -> DataFrame:
     """Add to each hit its full record and an ``outcome``, ``fetched`` or ``missing``.
 
-    The hits are counted first. If they are few, their ids are broadcast to pick records out of
-    the scan, and ``statuses`` is never shuffled; otherwise the two are joined by shuffle.
+    The range of the hits' ids is pushed into the scan. If the hits are few, their ids are also
+    broadcast to pick records out of it; otherwise the two are joined by shuffle.
     """
-    hits, hit_count = materialize_measuring(hits, F.count("*"))
+    measures = F.expr("struct(count(*), min(id), max(id))")
+    hits, (hit_count, lowest, highest) = materialize_measuring(hits, measures)
+    statuses = statuses.where(F.col("id").between(lowest, highest))
     if hit_count <= BROADCAST_ROWS:
         statuses = statuses.join(F.broadcast(hits.select("id")), "id", "left_semi")
     outcome = F.expr("if(id_str IS NULL, 'missing', 'fetched')")

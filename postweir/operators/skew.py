@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from math import inf
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from postweir.sources.scratch import BROADCAST_ROWS
 
 SALTS = 256
 
-# A group of more rows than this setting says is not sorted by a single task.
+# A group of at most as many rows as this setting says is never split between tasks.
 GROUP_ROWS_SETTING = "spark.postweir.groupRowsPerTask"
 _DEFAULT_GROUP_ROWS = "50000"
 
@@ -33,15 +33,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
-def crowded_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The values of ``key`` that have too many rows for one task.
+def crowded_keys(rows: DataFrame, key: str) -> dict[Any, int]:
+    """The values of ``key`` that have too many rows for one task, with their number of rows.
 
-    The list is no longer than the number of tasks: any group after so many larger ones holds
-    less than one task's fair share of the rows.
+    Each has more than half of a task's fair share, so there are at most two per task.
     """
+    most_keys = 2 * shuffle_tasks(rows)
     most_rows = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, _DEFAULT_GROUP_ROWS))
-    large = rows.groupBy(key).count().where(F.col("count") > most_rows)
-    return [value for value, _ in large.orderBy(F.desc("count")).take(shuffle_tasks(rows))]
+    all_rows = Observation()
+    sizes = rows.groupBy(key).count().observe(all_rows, F.sum("count").alias("total"))
+    largest = sizes.where(F.col("count") > most_rows).orderBy(F.desc("count")).take(most_keys)
+    return {value: size for value, size in largest if size * most_keys > all_rows.get["total"]}
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
@@ -94,7 +96,9 @@ def join_lookup(
     return hashed_rows.join(hashed_lookup, [*keys, "key_hash"], how).drop("key_hash")
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, key: str, crowded: Sequence[Any]) -> DataFrame:
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, crowded: Collection[Any]
+) -> DataFrame:
     """Join rows to a table with one row per key, dealing the ``crowded`` keys out to all tasks.
 
     Without crowded keys this is a plain join, which reuses the partitioning that a side has.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,11 +17,11 @@ from postweir.operators import log_lines
 from postweir.operators.skew import join_lookup, spread
 from postweir.schema import RECORD, TEXT, USER, struct_of
 from postweir.session import cached, run_together
+from postweir.sources.run_log import RunLog
 from postweir.sources.scratch import materialize, output_folder
 from postweir.sources.store import store
 from postweir.sources.tables import read_table
-
-logger = logging.getLogger(__name__)
+from postweir.stamps import DEFAULT_RUN_TIME
 
 DECLARED_PATHS = (*RECORD.names, *(f"user.{name}" for name in USER.names))
 
@@ -139,11 +139,19 @@ def parse_logs_to_records(
 
 @job
 def quarantine_bad_lines(
-    spark: SparkSession, data_dir: str, *, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Split the raw lines by validity and return each bad one with its place and the reason."""
-    split = split_by_validity(read_table(spark, data_dir, "log_lines"), output_folder(spark, out))
-    logger.info("checked the log lines; the run takes the %s branch", split.branch)
+    """Split the raw lines by validity and return each bad one with its place and the reason.
+
+    The run log gets the branch that the run takes: ``error`` if any line is bad, else ``success``.
+    """
+    out = output_folder(spark, out)
+    split = split_by_validity(read_table(spark, data_dir, "log_lines"), out)
+    RunLog(spark, out, run_time).record("lines_checked", split.branch)
     return split.invalid.select("folder", "file_name", "line_no", "reason", "line")
 
 

@@ -44,7 +44,7 @@ def followed_posts(captures: DataFrame) -> DataFrame:
         "last_count",
         F.col("captured_at").cast("date").alias("first_day"),
         *(log_size(name).alias(name) for name in ("reposts", "likes", "followers")),
-        log_size(seconds_of(F.col("captured_at")) - F.col("posted")).alias("age"),
+        log_size(seconds_of("captured_at") - F.col("posted")).alias("age"),
         F.col("seen_in_repost").cast("int"),
     )
 

@@ -18,7 +18,7 @@ from postweir.sources.tables import read_table, read_tables
 
 def capture_lags(captures: DataFrame) -> DataFrame:
     """Per log day: new and repeated captures, and exact percentiles of their lag in seconds."""
-    lag = seconds_of(F.col("captured_at")) - parse_seconds("created_at")
+    lag = seconds_of("captured_at") - parse_seconds("created_at")
     lags = materialize(
         captures.groupBy("capture_date", lag.alias("lag")).agg(F.count("*").alias("occurrences"))
     )

@@ -9,7 +9,7 @@ from postweir.catalog import job
 from postweir.functions.records import effective
 from postweir.functions.times import HOUR, parse_seconds, parse_time, seconds_of, time_of
 from postweir.operators.ordered import Spans, cumulative_counts, last_known, percentile
-from postweir.operators.skew import join_lookup, top_per_group
+from postweir.operators.skew import join_lookup, last_per_key, top_per_group
 from postweir.operators.views import (
     SIGHTING_ORDER,
     account_sightings,
@@ -177,20 +177,19 @@ def with_followers_when_posted(captures: DataFrame) -> DataFrame:
         time=parse_time(effective("created_at")),
         retweet_count=effective("retweet_count"),
     ).dropna(subset=["user_id", "time"])
-    readings = (
-        account_sightings(captures, "followers_count", keep=("captured_at",))
-        .where("followers_count IS NOT NULL")
-        .withColumnRenamed("captured_at", "time")
-    )
-    timeline = readings.unionByName(materialize(posts), allowMissingColumns=True).withColumns(
+    sightings = account_sightings(captures, "followers_count", keep=("captured_at",))
+    readings = last_per_key(
+        sightings.where("followers_count IS NOT NULL"), ["user_id", "captured_at"], *SIGHTING_ORDER
+    ).selectExpr("user_id", "captured_at AS time", "followers_count")
+    timeline = materialize(readings.unionByName(posts, allowMissingColumns=True)).withColumns(
         {
-            "second": seconds_of(F.col("time")),
+            "second": seconds_of("time"),
             "is_post": F.isnotnull("post_id"),
             "reading": F.when(F.isnull("post_id"), F.struct("followers_count", "time")),
         }
     )
     carried = Spans.measure(timeline, "user_id", "second").window(
-        timeline, ["time", "is_post", *SIGHTING_ORDER], known=last_known("reading")
+        timeline, ["time", "is_post"], known=last_known("reading")
     )
     return carried.where("is_post").selectExpr(
         "post_id",

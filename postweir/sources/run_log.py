@@ -64,6 +64,7 @@ class RunLog:
             "logged_at": datetime.now(timezone.utc).isoformat(),
         }
         files.publish_text(self._spark, self._path(number, event), json.dumps(entry))
+        logger.info("run %s: %s %s", self._run, event, outcome or "")
 
     @contextmanager
     def attempt(self) -> Iterator[None]:

@@ -4,5 +4,5 @@ Each module has functions that take streaming DataFrames and return a writer tha
 start under any trigger, and named jobs that replay the input tables through those writers.
 
 Captures can be days late and must still count, so no stream has a watermark. State is kept per
-key in the state store, which ``postweir.session`` puts on disk.
+key in the state store, which ``postweir.session.STREAM_SETTINGS`` puts on disk.
 """

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from postweir.functions import stored_text, text, times
 from tests.support.records import frame
@@ -57,5 +56,5 @@ def test_function_of_text(spark, function):
 
 def test_seconds_are_cut_towards_the_past(spark):
     instants = zip([datetime(1969, 12, 31, 23, 59, 59, 500), datetime(1970, 1, 1, 0, 0, 1, 999999)])
-    rows = frame(spark, "time timestamp_ntz", instants).select(times.seconds_of(F.col("time")))
+    rows = frame(spark, "time timestamp_ntz", instants).select(times.seconds_of("time"))
     assert [seconds for (seconds,) in rows.collect()] == [-1, 1]

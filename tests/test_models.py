@@ -83,7 +83,7 @@ def test_segments_are_tight_and_numbered_by_followers(spark, sample_dir):
 def test_few_different_profiles_each_get_a_segment(spark, followers):
     counts = [*followers, *[followers[0]] * 200, -1, None]
     users = (
-        {"id_str": str(number), "followers_count": count, "friends_count": 1, "favourites_count": 0}
+        {"id_str": str(number), "followers_count": count, "friends_count": 1, "favourites_count": 2}
         for number, count in enumerate(counts)
     )
     captures = table(spark, "captures", captured(post("1", user=user) for user in users))
