@@ -35,7 +35,7 @@ def plain_message(text: Column | str) -> Column:
 
 def mentioned_handles(text: Column | str) -> Column:
     """The different lower-cased @names in a text. An e-mail address is not a mention."""
-    names = F.regexp_extract_all(text, F.lit(r"(?<!\w)@(\w+)"), 1)
+    names = F.regexp_extract_all(text, F.lit(r"@(?<!\w@)(\w+)"), 1)
     return F.array_distinct(F.transform(names, F.lower))
 
 

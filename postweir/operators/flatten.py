@@ -48,12 +48,11 @@ def flat_users(
 
     ``keep`` may also name ``role``, which is 0 for the author and 1 for the poster.
     """
-    author, poster = (F.struct(*_profile(field_of, columns)) for field_of in (effective, F.col))
-    return (
-        records.withColumn("accounts", F.array(author, poster))
-        .selectExpr("*", "posexplode(accounts) AS (role, account)")
-        .select("account.*", *keep)
-    )
+    fields = [f"user.{USER_COLUMNS[name]}" for name in columns]
+    author = {f"author_{name}": effective(field) for name, field in zip(columns, fields)}
+    both = F.stack(F.lit(2), F.lit(0), *author, F.lit(1), *fields).alias("role", *columns)
+    carried = [name for name in keep if name != "role"]
+    return records.withColumns(author).select(both, *carried).select(*columns, *keep)
 
 
 def flat_retweets(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -52,7 +52,7 @@ class Relay:
     def send(self, state: DataFrame, edges: DataFrame) -> DataFrame:
         """Each edge with the state of its ``src``."""
         sources = state.withColumnRenamed("id", "src").hint(self.join_hint)
-        return join_salted(edges, sources, "src", self.hubs)
+        return join_salted(edges, sources, ["src"], self.hubs)
 
 
 def numbered(edges: DataFrame, seed: int = 0) -> NumberedGraph:

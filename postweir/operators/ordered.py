@@ -16,11 +16,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from postweir.operators.skew import crowded_keys, shuffle_tasks
+from postweir.operators.skew import SLICES_PER_TASK, crowded_keys, shuffle_tasks
 from postweir.sources.scratch import materialize
 
-# More spans than tasks, so that hashing deals them out evenly.
-_SPANS_PER_TASK = 4
 _SAMPLES_PER_SPAN = 16
 
 
@@ -117,7 +115,7 @@ class Spans:
         crowded = crowded_keys(rows, key)
         if not crowded:
             return cls(key, position)
-        wanted = _SAMPLES_PER_SPAN * _SPANS_PER_TASK * shuffle_tasks(rows)
+        wanted = _SAMPLES_PER_SPAN * SLICES_PER_TASK * shuffle_tasks(rows)
         positions = rows.where(F.col(key).isin(*crowded)).select(F.col(position).cast("double"))
         drawn = positions.sample(min(1.0, wanted / sum(crowded.values())), seed=0).collect()
         cuts = {cut for (cut,) in sorted(drawn)[::_SAMPLES_PER_SPAN]}

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from postweir.sources.scratch import BROADCAST_ROWS
 
-SALTS = 256
+# A crowded group is cut into more slices than there are tasks, so hashing deals them out evenly.
+SLICES_PER_TASK = 4
 
 # A group of at most as many rows as this setting says is never split between tasks.
 GROUP_ROWS_SETTING = "spark.postweir.groupRowsPerTask"
@@ -41,7 +42,8 @@ def crowded_keys(rows: DataFrame, key: str) -> dict[Any, int]:
     most_keys = 2 * shuffle_tasks(rows)
     most_rows = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, _DEFAULT_GROUP_ROWS))
     all_rows = Observation()
-    sizes = rows.groupBy(key).count().observe(all_rows, F.sum("count").alias("total"))
+    groups = rows.where(F.isnotnull(key)).groupBy(key).count()
+    sizes = groups.observe(all_rows, F.sum("count").alias("total"))
     largest = sizes.where(F.col("count") > most_rows).orderBy(F.desc("count")).take(most_keys)
     return {value: size for value, size in largest if size * most_keys > all_rows.get["total"]}
 
@@ -67,7 +69,7 @@ def top_per_group(
     small_limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     stages = [list(keys)]
     if limit >= small_limit:
-        stages.insert(0, [*keys, F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS))])
+        stages.insert(0, [*keys, F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_tasks(rows)))])
     for group in stages:
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         rows = rows.withColumn(rank, place).where(F.col(rank) <= limit)
@@ -97,18 +99,25 @@ def join_lookup(
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, key: str, crowded: Collection[Any]
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    crowded: Collection[Any],
+    how: str = "inner",
 ) -> DataFrame:
-    """Join rows to a table with one row per key, dealing the ``crowded`` keys out to all tasks.
+    """``join_lookup`` for when the ``crowded`` values of the first key are known beforehand.
 
-    Without crowded keys this is a plain join, which reuses the partitioning that a side has.
+    Their rows are dealt out to all tasks, and only their lookup rows are copied. Without crowded
+    values an inner join is a plain one, which reuses the partitioning that a side has.
     """
-    if not crowded:
-        return rows.join(lookup, key)
-    salts = F.when(F.col(key).isin(list(crowded)), shuffle_tasks(rows)).otherwise(1)
-    dealt = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+    if not crowded and how == "inner":
+        return rows.join(lookup, list(keys))
+    # An outer join also keeps the rows without a key, and these would all meet in one task.
+    is_crowded = F.col(keys[0]).isin(list(crowded)) | F.isnull(keys[0])
+    salts = F.when(is_crowded, SLICES_PER_TASK * shuffle_tasks(rows)).otherwise(1)
+    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "salt"]).drop("salt")
+    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
 def with_group_totals(

@@ -58,12 +58,11 @@ def account_sightings(captures: DataFrame, *fields: str, keep: tuple[str, ...] =
 
     A row has the profile's ``fields``, the capture's columns in ``keep``, and ``SIGHTING_ORDER``.
     """
-
-    def sighting(account: str, is_poster: bool) -> str:
-        profile = "".join(f", {account}.{field} AS {field}" for field in fields)
-        return f"struct({is_poster} AS is_poster, {account}.id_str AS user_id{profile})"
-
-    both = f"inline(array({sighting('retweeted_status.user', False)}, {sighting('user', True)}))"
+    author, poster = (
+        ", ".join(f"{account}.{field}" for field in ("id_str", *fields))
+        for account in ("retweeted_status.user", "user")
+    )
+    both = f"stack(2, false, {author}, true, {poster}) AS (is_poster, user_id, {', '.join(fields)})"
     return captures.selectExpr("capture_id", *keep, both).where("user_id IS NOT NULL")
 
 

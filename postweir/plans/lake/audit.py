@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postweir.catalog import job
 from postweir.functions.stored_text import is_digits, is_intact, to_count
 from postweir.operators.flatten import having_links
-from postweir.operators.skew import join_lookup
+from postweir.operators.skew import crowded_keys, join_salted
 from postweir.schema import DATASETS, URL_SEPARATOR
 from postweir.sources.tables import read_table, read_tables
 
@@ -89,7 +89,9 @@ def with_authors(lake_posts: DataFrame, lake_users: DataFrame) -> DataFrame:
         .groupBy(F.col("id").alias("user_id"), "request_datetime")
         .agg(F.max(profile).alias("author"))
     )
-    return join_lookup(posts, authors, ["user_id", "request_datetime"], "left").selectExpr(
+    prolific = crowded_keys(lake_posts, "user_id")
+    joined = join_salted(posts, authors, ["user_id", "request_datetime"], prolific, "left")
+    return joined.selectExpr(
         "id",
         "request_datetime",
         "stored_rows",

@@ -9,7 +9,13 @@ from postweir.catalog import job
 from postweir.functions.records import effective
 from postweir.functions.times import HOUR, parse_seconds, parse_time, seconds_of, time_of
 from postweir.operators.ordered import Spans, cumulative_counts, last_known, percentile
-from postweir.operators.skew import join_lookup, last_per_key, top_per_group
+from postweir.operators.skew import (
+    crowded_keys,
+    join_lookup,
+    join_salted,
+    last_per_key,
+    top_per_group,
+)
 from postweir.operators.views import (
     SIGHTING_ORDER,
     account_sightings,
@@ -41,7 +47,8 @@ def links_to_originals(captures: DataFrame) -> DataFrame:
         captures, reposter_id="user.id_str", author_id="retweeted_status.user.id_str"
     )
     captured = captures.selectExpr("id_str AS original_id", "true AS captured").distinct()
-    return join_lookup(reposts, captured, ["original_id"], "left").select(
+    viral = crowded_keys(captures, "retweeted_status.id_str")
+    return join_salted(reposts, captured, ["original_id"], viral, "left").select(
         F.col("record_id").alias("repost_id"),
         "reposter_id",
         "original_id",

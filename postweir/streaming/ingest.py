@@ -41,23 +41,20 @@ def ingest_batch(lines: DataFrame, batch_id: int, out: str) -> None:
     """Write a batch's success logs as one partition of each table, which a rerun replaces."""
     logged = log_lines.in_success_logs(lines if "line_no" in lines.columns else number_lines(lines))
     with cached(log_lines.without_valid_text(log_lines.check_lines(logged))) as checked:
+        records = log_lines.valid_records(checked)
+        tables = {
+            "posts": flatten.flat_posts(records, LINE_PLACE),
+            "users": flatten.flat_users(records, LINE_PLACE),
+            "retweets": flatten.flat_retweets(records, LINE_PLACE),
+            "quarantine": log_lines.invalid_lines(checked),
+        }
         writes = (
             partial(store, rows, f"{out}/{name}/batch_id={batch_id}", mode="static")
-            for name, rows in _ingested_tables(checked).items()
+            for name, rows in tables.items()
         )
         run_together(lines.sparkSession, *writes)
 
 
-def _ingested_tables(checked: DataFrame) -> dict[str, DataFrame]:
-    records = log_lines.valid_records(checked)
-    return {
-        "posts": flatten.flat_posts(records, LINE_PLACE),
-        "users": flatten.flat_users(records, LINE_PLACE),
-        "retweets": flatten.flat_retweets(records, LINE_PLACE),
-        "quarantine": log_lines.invalid_lines(checked),
-    }
-
-
 def follow_search(index: DataFrame, statuses: DataFrame, out: str, term: str) -> DataStreamWriter:
     """Fetch each new match once, and log it as a JSON line under ``<out>/hits``.
 
@@ -94,10 +91,11 @@ def stream_ingest_logs(spark: SparkSession, data_dir: str, *, out: str | None =
     replay = Replay(spark, data_dir, out)
     lines = replay.stream("log_lines", together=["folder", "file_name"])
     replay.run(ingest_logs(lines, out))
-    posts = _ingested_tables(log_lines.check_lines(log_lines.in_success_logs(lines)))["posts"]
-    return read_stored(spark, f"{out}/posts", posts.schema).select(
-        *LINE_PLACE, "id", "user_id", "text", "place", "retweet_count", "fav_count", "urls"
+    columns = StructType.fromDDL(
+        "folder string, capture_date date, line_no bigint, id string, user_id string, text string,"
+        " place string, retweet_count bigint, fav_count bigint, urls string"
     )
+    return read_stored(spark, f"{out}/posts", columns)
 
 
 @job

@@ -59,6 +59,17 @@ def test_top_rows_per_group(lopsided, configure, small_limit):
     assert top.count() == 100
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, lopsided, configure, how):
+    configure(skew.GROUP_ROWS_SETTING, 100)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows, lookup = lopsided.replace(7, None, "key"), spark.range(40).selectExpr("id AS key", "-id")
+    joined = skew.join_salted(rows, lookup, ["key"], skew.crowded_keys(rows, "key"), how)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() >= 6
+
+
 def test_a_hot_key_is_split_when_joined_to_its_group_total(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
