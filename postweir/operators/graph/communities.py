@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from itertools import count
+from math import log10
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,74 +26,116 @@ from postweir.sources.scratch import materialize, materialize_measuring
 _MOVING_PERCENT = 70
 
 
-def communities(edges: DataFrame, sweeps: int = 2, min_gain: float = 0.01) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 0.01, good_enough: float = 0.5) -> DataFrame:
     """Each vertex's ``id`` and ``degree``, and its community's ``group_id`` and ``group_size``.
 
-    On each level, vertices move ``sweeps`` times to the neighbouring community that adds most
-    modularity, and each community then becomes one vertex of the next level. This ends when a
-    level adds less than ``min_gain``. Direction and repeats of the edges do not matter.
+    On each level, vertices move to the neighbouring community that adds most modularity, and each
+    community then becomes one vertex of the next level, until a level adds less than
+    ``min_gain``. Unless the modularity is ``good_enough`` by then, single vertices move again to
+    undo early mistakes. Direction and repeats of the edges do not matter.
     """
     graph = numbered(both_ways(edges))
-    links = with_loops(graph.edges, graph.vertices).selectExpr("*", "bigint(src != dst) AS weight")
-    degrees, size = graph.vertices.selectExpr("id", "in_degree AS degree"), graph.size
-    total = graph.edges.count()
-    levels: list[DataFrame] = []
+    finest = level = _Level(
+        links=with_loops(graph.edges, graph.vertices).selectExpr("*", "int(src != dst) AS weight"),
+        degrees=graph.vertices.selectExpr("id", "in_degree AS degree"),
+        size=graph.size,
+        total=graph.edges.count(),
+    )
+    contractions: list[DataFrame] = []
     modularity = -1.0
-    while total:
-        labels = _move_vertices(links, degrees, size, total, sweeps)
-        merged = between_labels(links, labels, size).groupBy("src", "dst")
+    while level.total:
+        # On the full graph one sweep does nearly all that can be done. Above it, a larger graph
+        # takes more sweeps to settle.
+        labels = level.gather(max(3, int(log10(level.size))) if contractions else 1)
+        level, reached = level.contract(labels)
+        gain, modularity = reached - modularity, max(reached, modularity)
+        if gain > 0:
+            contractions.append(labels)
+        if gain < min_gain:
+            break
+
+    labels = final_labels(contractions or [graph.vertices.selectExpr("id", "id AS label")])
+    if contractions and modularity < good_enough:
+        labels = finest.refine(labels, min_gain)
+    labelled = graph.vertices.join(labels, "id")
+    return as_groups(labelled.selectExpr("name AS id", "in_degree AS degree", "label"))
+
+
+@dataclass(frozen=True)
+class _Level:
+    """A graph with a loop at each of its ``size`` vertices, whose weights add up to ``total``."""
+
+    links: DataFrame
+    degrees: DataFrame
+    size: int
+    total: int
+
+    def gather(self, sweeps: int) -> DataFrame:
+        """Start each vertex in a community of its own and return its ``label`` after the sweeps."""
+        alone = self.degrees.selectExpr("id", "id AS label", "degree AS volume")
+        # At first all vertices may move, but only towards a larger one.
+        labels, _ = self._move(alone, "best_volume > degree OR best_volume = degree AND best > id")
+        for seed in range(1, sweeps):
+            labels, _ = self._sweep(labels, seed)
+        return labels
+
+    def contract(self, labels: DataFrame) -> tuple[_Level, float]:
+        """The graph of the communities, and their modularity."""
+        merged = between_labels(self.links, labels, self.size).groupBy("src", "dst")
         links = materialize(merged.agg(F.sum("weight").alias("weight")))
-        degrees, (size, reached) = materialize_measuring(
+        share = f"inside / {self.total} - power(degree / {self.total}, 2)"
+        degrees, (size, modularity) = materialize_measuring(
             links.groupBy(F.col("dst").alias("id")).agg(
                 F.sum("weight").alias("degree"), F.expr("sum(if(src = dst, weight, 0)) AS inside")
             ),
-            F.expr(f"struct(count(*), sum(inside / {total} - power(degree / {total}, 2)))"),
+            F.expr(f"struct(count(*), sum({share}))"),
         )
-        if reached > modularity:
-            levels.append(labels)
-        if reached < modularity + min_gain:
-            break
-        modularity = reached
+        return _Level(links, degrees.drop("inside"), size, self.total), modularity
 
-    labels = final_labels(levels or [graph.vertices.selectExpr("id", "id AS label")])
-    labelled = graph.vertices.join(labels, "id")
-    return as_groups(labelled.selectExpr("name AS id", "in_degree AS degree", "label"))
+    def refine(self, labels: DataFrame, min_gain: float) -> DataFrame:
+        """Sweep from these labels while that adds ``min_gain``, and return the best ones seen."""
+        labels = materialize(labels.join(self.degrees, "id"))
+        best, best_modularity = labels, -1.0
+        for seed in count():
+            moved, modularity = self._sweep(labels, seed)
+            if modularity < best_modularity + min_gain:
+                break
+            best, best_modularity, labels = labels, modularity, moved
+        return labels if modularity > best_modularity else best
 
+    def _sweep(self, labels: DataFrame, seed: int) -> tuple[DataFrame, float]:
+        volume = F.sum("degree").alias("volume")
+        members = with_group_totals(labels, ["label"], volume, groups=self.size).drop("degree")
+        return self._move(members, f"pmod(xxhash64(id, degree, {seed}), 100) < {_MOVING_PERCENT}")
 
-def _move_vertices(
-    links: DataFrame, degrees: DataFrame, size: int, total: int, sweeps: int
-) -> DataFrame:
-    """Start each vertex in a community of its own and return its ``label`` after the sweeps."""
-    degrees = degrees.select("id", "degree")
-    links = at_end(links, "dst", degrees, size)
-    offers = at_end(links, "src", degrees.withColumnRenamed("degree", "volume"), size)
-    # At first all vertices may move, but only towards a larger one.
-    uphill = "best_volume > degree OR best_volume = degree AND best > id"
-    labels = materialize(_sweep(offers.withColumn("label", F.col("src")), total, uphill))
-    for sweep in range(1, sweeps):
-        members = with_group_totals(labels, ["label"], F.sum("degree").alias("volume"), groups=size)
-        chosen = f"pmod(xxhash64(id, degree, {sweep}), 100) < {_MOVING_PERCENT}"
-        offers = at_end(links, "src", members.drop("degree"), size)
-        labels = materialize(_sweep(offers, total, chosen))
-    return labels
-
-
-def _sweep(offers: DataFrame, total: int, may_move: str) -> DataFrame:
-    """Move each ``dst`` that may to the ``best`` community that its links offer.
-
-    A community has a ``label`` and a ``volume``, the sum of its members' degrees.
-    """
-    options = offers.groupBy(F.col("dst").alias("id"), "degree", "label", "volume").agg(
-        F.expr("sum(if(src = dst, 0, weight)) AS ties"), F.expr("any(src = dst) AS is_own")
-    )
-    # The gain is a whole number. A fraction settles ties: to stay if possible, else by label.
-    gain = (
-        f"{total}D * ties - double(degree) * (volume - if(is_own, degree, 0))"
-        " + if(is_own, 0.5D, label / 1e20)"
-    )
-    choices = options.groupBy("id", "degree").agg(
-        F.expr(f"max_by(label, {gain}) AS best"),
-        F.expr(f"max_by(volume, {gain}) AS best_volume"),
-        F.expr("max(if(is_own, label, NULL)) AS own"),
-    )
-    return choices.selectExpr("id", "degree", f"if({may_move}, best, own) AS label")
+    def _move(self, members: DataFrame, may_move: str) -> tuple[DataFrame, float]:
+        """Move each vertex that may to the ``best`` community among its neighbours'.
+
+        A community has a ``label`` and a ``volume``, the sum of its members' degrees. Also returns
+        the modularity before the move, without the weight of loops.
+        """
+        links = at_end(self.links, "dst", self.degrees, self.size)
+        options = (
+            at_end(links, "src", members, self.size)
+            .groupBy(F.col("dst").alias("id"), "degree", "label", "volume")
+            .agg(
+                F.expr("sum(if(src = dst, 0, weight)) AS ties"), F.expr("any(src = dst) AS is_own")
+            )
+        )
+        # The gain is a whole number. A fraction settles ties: to stay if possible, else by label.
+        gain = (
+            f"{self.total}D * ties - double(degree) * (volume - if(is_own, degree, 0))"
+            " + if(is_own, 0.5D, label / 1e20)"
+        )
+        share = f"(ties - degree / {self.total} * volume) / {self.total}"
+        choices = options.groupBy("id", "degree").agg(
+            F.expr(f"max_by(label, {gain}) AS best"),
+            F.expr(f"max_by(volume, {gain}) AS best_volume"),
+            F.expr("max(if(is_own, label, NULL)) AS own"),
+            F.expr(f"max(if(is_own, {share}, NULL)) AS share"),
+        )
+        labels, modularity = materialize_measuring(
+            choices.selectExpr("id", "degree", f"if({may_move}, best, own) AS label", "share"),
+            F.sum("share"),
+        )
+        return labels.drop("share"), modularity

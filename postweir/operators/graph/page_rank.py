@@ -2,12 +2,17 @@
 
 Vertices without outgoing edges spread their score evenly, as the random jump does, so they only
 change the scale. The ranks are therefore the solution of ``x = 1 + A x`` scaled to add up to 1,
-where ``A`` passes the damped share of a score along each edge. If no vertex's residual
-``1 + A x - x`` exceeds ``e``, no entry of ``x`` is off by more than the factor ``e``.
+where ``A`` passes the damped share of a score along each edge.
+
+If no vertex's residual ``1 + A x - x`` exceeds ``e`` times its ``slack``, no entry of ``x`` has a
+relative error above ``e``. The slack may be any average of the vectors ``1``, ``A 1``, ``A A 1``
+and so on, because ``A x <= x``. It is large at hubs, whose residuals take longest to fade.
 """
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement, pairwise
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +37,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     # A vertex that receives nothing keeps the value 1. Once that is passed on, it is left out.
     state, size = materialize_measuring(
         shares.groupBy(F.col("dst").alias("id")).agg(
-            F.lit(1.0).alias("value"), F.sum("share").alias("residual")
+            F.expr("1D AS value"), F.expr("double(NULL) AS slack"), F.expr("sum(share) AS residual")
         ),
         F.count("*"),
     )
@@ -60,32 +65,46 @@ def _improve(state: DataFrame, flows: DataFrame, relay: Relay) -> tuple[DataFram
     extrapolation), which about halves the steps needed. The last step is taken instead whenever
     it does better, so convergence is never slower than that of plain iteration.
     """
-    steps = state.withColumnRenamed("residual", _RESIDUALS[0])
-    for step, name in enumerate(_RESIDUALS[1:]):
-        kept = ["value", *_RESIDUALS[: step + 1]]
-        steps = (
-            relay.send(steps, flows)
-            .groupBy(F.col("dst").alias("id"))
-            .agg(
-                *(F.expr(f"sum(if(src = dst, {column}, 0)) AS {column}") for column in kept),
-                F.expr(f"sum(share * {kept[-1]}) AS {name}"),
-            )
-        )
-    products = ", ".join(f"sum({a} * {b})" for a in _RESIDUALS for b in _RESIDUALS if a <= b)
-    steps, inner_products = materialize_measuring(steps, F.expr(f"array({products})"))
+    steps = _push(state, flows, relay)
+    # The residuals of the first pass are A 1, A A 1 and so on, and they set the slack.
+    slack = f"coalesce(slack, (1 + ({' + '.join(_RESIDUALS)}) / {len(_RESIDUALS)}) / 2)"
+    pairs = combinations_with_replacement(_RESIDUALS, 2)
+    products = ", ".join(f"sum({a} * {b} / (slack * slack))" for a, b in pairs)
+    steps, inner_products = materialize_measuring(
+        steps.withColumn("slack", F.expr(slack)), F.expr(f"array({products})")
+    )
 
     blends = [np.eye(len(_RESIDUALS))[-1], _least_residual_blend(inner_products)]
     sizes = [F.abs(_weighted_sum(blend)) for blend in blends]
-    outcomes = steps.agg(*(F.struct(F.sum(size), F.max(size)) for size in sizes)).first()
+    measures = (F.struct(F.sum(size), F.max(size / F.col("slack"))) for size in sizes)
+    outcomes = steps.agg(*measures).first()
     (_, worst), blend = min(zip(outcomes, blends), key=lambda choice: choice[0][0] or 0)
     improved = steps.select(
         "id",
+        "slack",
         (F.col("value") + _weighted_sum(1 - np.cumsum(blend))).alias("value"),
         _weighted_sum(blend).alias("residual"),
     )
     return improved, worst or 0
 
 
+def _push(state: DataFrame, flows: DataFrame, relay: Relay) -> DataFrame:
+    """The state with all ``_RESIDUALS``. Each step adds one, and the loops carry the rest along."""
+    steps = state.withColumnRenamed("residual", _RESIDUALS[0])
+    kept = ["value", "slack"]
+    for last, name in pairwise(_RESIDUALS):
+        kept.append(last)
+        steps = (
+            relay.send(steps, flows)
+            .groupBy(F.col("dst").alias("id"))
+            .agg(
+                *(F.expr(f"max(if(src = dst, {column}, NULL)) AS {column}") for column in kept),
+                F.expr(f"sum(share * {last}) AS {name}"),
+            )
+        )
+    return steps
+
+
 def _least_residual_blend(inner_products: list[float | None]) -> np.ndarray:
     """The weights, adding up to 1, under which the residuals' sum has the least square norm."""
     gram = np.zeros((len(_RESIDUALS), len(_RESIDUALS)))
