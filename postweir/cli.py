@@ -6,18 +6,24 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from postweir.catalog import all_jobs
 from postweir.session import build_session
 
 # How an option is read, by the type of its default.
 _READERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
-_OUT_HELP = "folder for the job's tables; without it they are discarded when the run ends"
+_HELP = {
+    "out": "folder for the job's tables; without it they are discarded when the run ends",
+    "run_time": "UTC time that stamps the run; default: now. Give a retry that of its run",
+    "logs": "folder of collectors' text logs, to read instead of the table log_lines",
+    "staged": "folder of staged CSV files, to read instead of the table staging_files",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser that knows every named job."""
+    now = datetime.now(timezone.utc)
     parser = argparse.ArgumentParser(prog="postweir", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
@@ -31,8 +37,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(
                     f"--{option.name.replace('_', '-')}",
                     type=_READERS.get(type(option.default), str),
-                    default=option.default,
-                    help=_OUT_HELP if option.name == "out" else "default: %(default)s",
+                    default=now if option.name == "run_time" else option.default,
+                    help=_HELP.get(option.name, "default: %(default)s"),
                 )
     return parser
 

@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postweir.operators.graph.edges import at_end
+from postweir.operators.graph.edges import Relay
 from postweir.operators.skew import join_lookup
 from postweir.sources.scratch import materialize, materialize_measuring
 
-_HOPS_PER_PASS = 4
+_HOPS_PER_PASS = 6
 _MAX_TABLES = 16
 
 
@@ -19,14 +19,18 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each reachable vertex's ``id``, its ``hops`` from the nearest source, and that ``source``.
 
     Edges are followed in their direction, and ties go to the smallest source. After each pass
-    the edges into reached vertices are dropped, so the long tail of a search is cheap.
+    the edges into reached vertices are dropped, so the long tail of a search is cheap. ``edges``
+    is read several times, so it should be a written table.
     """
-    found = materialize(sources.selectExpr("id", "0 AS hops", "id AS source"))
+    found, source_count = materialize_measuring(
+        sources.selectExpr("id", "0 AS hops", "id AS source"), F.count("*")
+    )
+    relay = Relay.measure(edges, source_count + edges.count())
     reached = [found]
     searched = deepest = 0
     while deepest == searched:
         edges = materialize(join_lookup(edges, found.selectExpr("id AS dst"), ["dst"], "left_anti"))
-        arrivals = _first_arrivals(edges, found.where(F.col("hops") == searched))
+        arrivals = _first_arrivals(edges, found.where(F.col("hops") == searched), relay)
         found, deepest = materialize_measuring(arrivals, F.max("hops"))
         searched += _HOPS_PER_PASS
         reached.append(found)
@@ -35,12 +39,12 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, reached)
 
 
-def _first_arrivals(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+def _first_arrivals(edges: DataFrame, frontier: DataFrame, relay: Relay) -> DataFrame:
     """The vertices within one pass of a frontier, each with its best way there."""
     levels = []
     for _ in range(_HOPS_PER_PASS):
         frontier = (
-            at_end(edges, "src", frontier)
+            relay.send(frontier, edges)
             .groupBy(F.col("dst").alias("id"))
             .agg(F.expr("min(hops) + 1 AS hops"), F.min("source").alias("source"))
         )

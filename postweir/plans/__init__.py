@@ -2,5 +2,5 @@
 
 Each module holds the work as functions of DataFrames, followed by named jobs that take
 ``(spark, data_dir)`` and bind that work to the tables in a folder. Where SQL can state a job's
-result, a file ``<job>.sql`` in the same package does so, and the tests compare the two.
+result, the file ``sql/<job>.sql`` in its package does so, and the tests compare the two.
 """

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postweir.catalog import job
 from postweir.operators import log_lines
@@ -59,14 +60,39 @@ def load_logs(
         )[0]
 
 
-def _load_archived_logs(
-    spark: SparkSession, data_dir: str, name: str, out: str | None, run_time: datetime
-) -> DataFrame:
+def _unpacked_logs(spark: SparkSession, data_dir: str) -> str:
+    """A scratch folder that holds the table ``log_lines`` as text logs."""
     logs = scratch_path(spark, "logs")
     unpack_logs(read_table(spark, data_dir, "log_lines"), logs)
+    return logs
+
+
+def _load_dataset(
+    spark: SparkSession, data_dir: str, name: str, out: str | None, run_time: datetime
+) -> DataFrame:
+    logs = _unpacked_logs(spark, data_dir)
     return load_logs(spark, logs, output_folder(spark, out), run_time, [name])[name]
 
 
+@job
+def load_logs_datasets(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    logs: str | None = None,
+) -> DataFrame:
+    """Load the raw logs into all three tables from a single parse, and count their rows per day."""
+    logs = logs or _unpacked_logs(spark, data_dir)
+    days = (
+        rows.select(F.lit(name).alias("dataset"), "capture_date")
+        for name, rows in load_logs(spark, logs, output_folder(spark, out), run_time).items()
+    )
+    stored = reduce(DataFrame.union, days)
+    return stored.groupBy("dataset", "capture_date").agg(F.count("*").alias("row_count"))
+
+
 @job
 def load_logs_posts(
     spark: SparkSession,
@@ -76,7 +102,7 @@ def load_logs_posts(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Load the raw logs into the posts table, each record resolved to its original post."""
-    return _load_archived_logs(spark, data_dir, "posts", out, run_time)
+    return _load_dataset(spark, data_dir, "posts", out, run_time)
 
 
 @job
@@ -88,7 +114,7 @@ def load_logs_users(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Load the raw logs into the users table: the author and the poster of each record."""
-    return _load_archived_logs(spark, data_dir, "users", out, run_time)
+    return _load_dataset(spark, data_dir, "users", out, run_time)
 
 
 @job
@@ -100,4 +126,4 @@ def load_logs_retweets(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Load the raw logs into the retweets table: the outer fields of each record."""
-    return _load_archived_logs(spark, data_dir, "retweets", out, run_time)
+    return _load_dataset(spark, data_dir, "retweets", out, run_time)

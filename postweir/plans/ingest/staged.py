@@ -16,6 +16,7 @@ from postweir.operators import staged_files
 from postweir.schema import DATASETS
 from postweir.session import cached, run_together
 from postweir.sources.scratch import output_folder
+from postweir.sources.staging import read_staging_files
 from postweir.sources.store import store_run
 from postweir.sources.tables import read_table
 from postweir.stamps import DEFAULT_RUN_TIME
@@ -77,10 +78,14 @@ def store_staged_datasets(
     *,
     out: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    staged: str | None = None,
 ) -> DataFrame:
     """Store the staged files of all three datasets and account for every file."""
-    staged = read_table(spark, data_dir, "staging_files")
-    return store_staged(staged, output_folder(spark, out), run_time, as_text).report
+    if staged:
+        contents = read_staging_files(spark, staged)
+    else:
+        contents = read_table(spark, data_dir, "staging_files")
+    return store_staged(contents, output_folder(spark, out), run_time, as_text).report
 
 
 @job

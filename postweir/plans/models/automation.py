@@ -84,7 +84,7 @@ def automation_scores(captures: DataFrame, labels: DataFrame) -> DataFrame:
         base_rate = F.lit((automated + 1) / (labelled + 2))
         return accounts.select("user_id", "posts", "split", base_rate.alias("score"))
 
-    model = LogisticRegression(regParam=0.03, family="binomial").fit(training)
+    model = LogisticRegression(regParam=0.03, tol=1e-4, family="binomial").fit(training)
     # Sums over tasks differ in their last digits from run to run; six decimals do not.
     score = (1 / (1 + F.exp(-linear_response(model)))).cast("decimal(7, 6)").cast("double")
     return accounts.select("user_id", "posts", "split", score.alias("score"))

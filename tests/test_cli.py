@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from postweir import cli
+from postweir.stamps import write_stamp
 
 
 def test_options_follow_the_parameters_of_the_job():
@@ -18,3 +19,14 @@ def test_a_job_writes_its_result(spark, odd_dir, out, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     cli.main(["search_captured_posts", odd_dir, "--term", "viva", "--limit", "3", "--result", out])
     assert [row.text for row in spark.read.parquet(out).collect()] == ["Viva o BRASIL"] * 3
+
+
+def test_logs_on_disk_are_loaded_and_stamped_with_the_present(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    (logs / "output_json_tweets_2022-07-08.txt").write_text('{"id_str": "1"}\n\n')
+    started = write_stamp(datetime.now(timezone.utc))
+    cli.main(["load_logs_datasets", str(tmp_path), "--logs", str(logs), "--out", out])
+    (post,) = spark.read.parquet(f"{out}/store/posts").collect()
+    assert post.id == "1" and post.ingested_at >= started
