@@ -89,7 +89,11 @@ def audience_overlaps(captures: DataFrame, limit: int) -> DataFrame:
 def approx_rolling_accounts(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Estimate active accounts per day, trailing week and to date from stored daily sketches."""
+    """Count active accounts over any period without reading the captures again.
+
+    One sketch per day is stored. Returns estimates, typically within 1%, for each day, the week up
+    to it, and all days up to it.
+    """
     sketches = daily_account_sketches(read_table(spark, data_dir, "captures"))
     path = f"{output_folder(spark, out)}/account_sketches"
     return rolling_accounts(store(sketches, path, mode="static"))
@@ -97,11 +101,19 @@ def approx_rolling_accounts(
 
 @job
 def approx_follower_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how large the posters' audiences are, per log day and post language."""
+    """Show how large a following the posters typically have.
+
+    Returns per log day and language the median and the 90th and 99th percentile, each within 0.1%
+    of its rank.
+    """
     return follower_quantiles(read_table(spark, data_dir, "captures"))
 
 
 @job
 def approx_audience_overlap(spark: SparkSession, data_dir: str, *, limit: int = 50) -> DataFrame:
-    """Estimate how much the reposting audiences of the biggest authors overlap."""
+    """Show which of the most reposted authors share their reposters.
+
+    Returns every pair of the ``limit`` largest audiences with their exact sizes and estimated
+    Jaccard index.
+    """
     return audience_overlaps(read_table(spark, data_dir, "captures"), limit)

@@ -35,5 +35,9 @@ def frequent_words(captures: DataFrame, min_share: float) -> DataFrame:
 def approx_frequent_words(
     spark: SparkSession, data_dir: str, *, min_share: float = 0.005
 ) -> DataFrame:
-    """Find the words that dominate the captured conversation, as candidates for the watchlist."""
+    """Suggest keywords: the words that make up a large share of all captured text.
+
+    Every capture counts, so a viral post weighs heavily. Returns the words at or above
+    ``min_share``.
+    """
     return frequent_words(read_table(spark, data_dir, "captures"), min_share)

@@ -79,7 +79,11 @@ def newest_captured_matches(captures: DataFrame, term: str, limit: int) -> DataF
 def fetch_newest_hits(
     spark: SparkSession, data_dir: str, *, term: str = DEFAULT_TERM, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
-    """Try a keyword without storing anything: its newest hits and what the lookup finds."""
+    """Try out a keyword before collecting it.
+
+    Returns its newest hits, each ``fetched`` with its uncut text or ``missing``. Nothing is logged
+    or stored.
+    """
     hits = search.newest_hits(read_table(spark, data_dir, "search_index"), term, limit)
     fields = ("id", "id_str", "full_text", "user.id_str", "retweeted_status.full_text")
     return search.fetch_records(hits, read_table(spark, data_dir, "statuses", fields)).select(
@@ -95,7 +99,11 @@ def fetch_newest_hits(
 def capture_watchlist_days(
     spark: SparkSession, data_dir: str, *, out: str | None = None, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
-    """Capture the newest posts of each watchlist term and day into that term's logs."""
+    """Collect for every keyword on the watchlist, day by day.
+
+    Each term gets a log per day with that day's ``limit`` newest matches. Returns one ranked row
+    per term and hit; a hit whose post is gone keeps its rank.
+    """
     tables = read_tables(spark, data_dir, "search_index", "statuses", "search_terms")
     return capture_watchlist(*tables, output_folder(spark, out), limit)
 
@@ -104,13 +112,21 @@ def capture_watchlist_days(
 def search_captured_posts(
     spark: SparkSession, data_dir: str, *, term: str = DEFAULT_TERM, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
-    """Search the captured originals, whose texts are uncut, for a keyword; newest first."""
+    """Look for a keyword in the posts that were already captured.
+
+    A repost's own text is cut short, so the search runs on originals, as last captured. Returns the
+    ``limit`` newest matches, ranked.
+    """
     return newest_captured_matches(read_table(spark, data_dir, "captures"), term, limit)
 
 
 @job
 def append_capture_log(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Append the captures to daily logs, mornings and then afternoons, and read the logs back."""
+    """Turn the captures back into daily JSON logs, for tools that read logs.
+
+    Mornings are appended first and the rest of each day after them. Returns one row per capture as
+    read back from the logs, which shows that nothing was lost on the way.
+    """
     logs = f"{output_folder(spark, out)}/logs"
     captures = read_table(spark, data_dir, "captures").withColumn("folder", F.lit("captures"))
     logged = StructType([captures.schema["capture_id"], *RECORD])

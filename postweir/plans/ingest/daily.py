@@ -97,7 +97,11 @@ def daily_collect_and_store(
     term: str = DEFAULT_TERM,
     limit: int = DEFAULT_LIMIT,
 ) -> DataFrame:
-    """The whole daily run: search, fetch, log, flatten, stage and store; returns its posts."""
+    """Do one day's work for a keyword, from the search to the three stored tables.
+
+    This is the job to schedule. Returns the run's posts, read back from the store; ``run_daily``
+    tells what else is written.
+    """
     index, statuses = read_tables(spark, data_dir, "search_index", "statuses")
     stored = run_daily(index, statuses, output_folder(spark, out), run_time, term, limit)
     return stored["posts"].drop("capture_date")
@@ -111,7 +115,11 @@ def restart_failed_run(
     out: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """A recovery drill: stop a run before its last table, retry it, and count what is stored."""
+    """Rehearse recovery: halt a run before its last table, then retry it.
+
+    Returns the rows and different ids per stored table and day. They must equal those of a run that
+    never stopped.
+    """
     captures = read_table(spark, data_dir, "captures")
     out = output_folder(spark, out)
     with_retries(

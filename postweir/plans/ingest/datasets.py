@@ -76,19 +76,29 @@ def carried_originals(captures: DataFrame) -> DataFrame:
 
 @job
 def flatten_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts dataset: for each capture, the original if it is a repost, else the post itself."""
+    """Show the captures as flat posts.
+
+    Each capture gives one row: its original if it is a repost, and otherwise the post itself.
+    """
     return flatten.flat_posts(read_table(spark, data_dir, "captures"), ["capture_id"])
 
 
 @job
 def flatten_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users dataset: for each capture, its author (``role`` 0) and its poster (1)."""
+    """Show the captures as flat users.
+
+    Each capture gives two rows: the author (``role`` 0) and the poster (1), even if they are the
+    same account.
+    """
     return flatten.flat_users(read_table(spark, data_dir, "captures"), ["capture_id", "role"])
 
 
 @job
 def flatten_retweets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retweets dataset: the outer fields of each capture, whether or not it is a repost."""
+    """Show the captures as flat retweets.
+
+    Each capture gives one row from its own outer fields, whether or not it is a repost.
+    """
     return flatten.flat_retweets(read_table(spark, data_dir, "captures"), ["capture_id"])
 
 
@@ -100,20 +110,32 @@ def export_three_datasets(
     out: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Export the captures as three CSV datasets with the place kept whole; return the posts."""
+    """Hand the captures to analysts as three CSV datasets.
+
+    Nested values, the place among them, are written as JSON. Returns the posts as read back from
+    their files.
+    """
     captures = read_table(spark, data_dir, "captures")
     return export_datasets(captures, output_folder(spark, out), run_time)["posts"]
 
 
 @job
 def preview_datasets(spark: SparkSession, data_dir: str, *, limit: int = 2) -> DataFrame:
-    """A repeatable first look at the flat datasets: the first rows of each, in log order."""
+    """Show a few rows of each flat dataset, the same ones every time.
+
+    Returns the first ``limit`` rows in log order with an id and a label. Posts without links are
+    passed over.
+    """
     return first_rows(read_table(spark, data_dir, "captures"), limit)
 
 
 @job
 def explode_hashtags(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Write the table that the flat datasets lack: one row per hashtag of each capture."""
+    """Write a table of hashtags, which the three flat tables have no column for.
+
+    Returns one row per tag in each capture's own list, with its place in that list, as written and
+    lower-cased.
+    """
     captures = read_table(spark, data_dir, "captures")
     tags = flatten.flat_hashtags(captures, ["capture_id", "capture_date"]).select(
         "capture_id", "tag_no", "capture_date", "post_id", "user_id", "tag", "tag_lower"
@@ -123,8 +145,9 @@ def explode_hashtags(spark: SparkSession, data_dir: str, *, out: str | None = No
 
 @job
 def carry_forward_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what the legacy rule, by which a non-repost inherits the previous original, stores.
+    """Find the rows that the legacy loader filled with the wrong post.
 
-    Tables loaded under that rule hold the wrong post in the rows flagged ``is_stale``.
+    That loader gave a record that is no repost the last original seen that day. Returns what it
+    stores for each capture, with ``is_stale`` on the inherited ones.
     """
     return carried_originals(read_table(spark, data_dir, "captures"))

@@ -83,7 +83,10 @@ def load_logs_datasets(
     run_time: datetime = DEFAULT_RUN_TIME,
     logs: str | None = None,
 ) -> DataFrame:
-    """Load the raw logs into all three tables from a single parse, and count their rows per day."""
+    """Load the waiting logs into all three tables from a single parse.
+
+    Returns the number of rows that the run stored per table and log day.
+    """
     logs = logs or _unpacked_logs(spark, data_dir)
     days = (
         rows.select(F.lit(name).alias("dataset"), "capture_date")
@@ -101,7 +104,11 @@ def load_logs_posts(
     out: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Load the raw logs into the posts table, each record resolved to its original post."""
+    """Load the waiting logs into the posts table only.
+
+    Returns the run's stored rows: one per valid line, taken from the original if the record is a
+    repost.
+    """
     return _load_dataset(spark, data_dir, "posts", out, run_time)
 
 
@@ -113,7 +120,10 @@ def load_logs_users(
     out: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Load the raw logs into the users table: the author and the poster of each record."""
+    """Load the waiting logs into the users table only.
+
+    Returns the run's stored rows: for each valid line, one for its author and one for its poster.
+    """
     return _load_dataset(spark, data_dir, "users", out, run_time)
 
 
@@ -125,5 +135,8 @@ def load_logs_retweets(
     out: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Load the raw logs into the retweets table: the outer fields of each record."""
+    """Load the waiting logs into the retweets table only.
+
+    Returns the run's stored rows: one per valid line, from the record's own fields.
+    """
     return _load_dataset(spark, data_dir, "retweets", out, run_time)

@@ -118,7 +118,11 @@ def key_presence(lines: DataFrame) -> DataFrame:
 def parse_logs_to_records(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Store the valid lines of all logs as one typed, nested table that keeps file and line."""
+    """Archive the logs as nested Parquet, so that nobody has to parse them again.
+
+    Success and error logs count alike. Whole records are stored; the returned rows have their main
+    fields and the file and line they came from.
+    """
     lines = spread(log_lines.in_named_logs(read_table(spark, data_dir, "log_lines")))
     records = log_lines.valid_records(log_lines.check_lines(lines.drop("in_error_log")))
     return store(records, f"{output_folder(spark, out)}/records", "capture_date").select(
@@ -145,9 +149,10 @@ def quarantine_bad_lines(
     out: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Split the raw lines by validity and return each bad one with its place and the reason.
+    """Sort every log line into valid ones and dead letters.
 
-    The run log gets the branch that the run takes: ``error`` if any line is bad, else ``success``.
+    Returns the dead letters with their place and ``reason``. The run log gets the branch taken:
+    ``error`` if there are any, else ``success``.
     """
     out = output_folder(spark, out)
     split = split_by_validity(read_table(spark, data_dir, "log_lines"), out)
@@ -157,11 +162,19 @@ def quarantine_bad_lines(
 
 @job
 def choose_daily_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say which log of each collector and day gets loaded, and how many lines that hides."""
+    """Show what the rule that an error log displaces a success log would cost.
+
+    Returns per collector and day the ``chosen`` log, the lines in both, and the ``hidden_lines``
+    that only the displaced one has.
+    """
     return daily_log_choice(read_table(spark, data_dir, "log_lines"))
 
 
 @job
 def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find keys that appear in or vanish from the raw JSON, before they break the schema."""
+    """Warn of changes in the JSON that the service sends.
+
+    Returns per day and key, of the record or its user, how many lines have it, how often it is
+    null, whether the schema declares it, and when it first came.
+    """
     return key_presence(read_table(spark, data_dir, "log_lines"))

@@ -80,7 +80,11 @@ def store_staged_datasets(
     run_time: datetime = DEFAULT_RUN_TIME,
     staged: str | None = None,
 ) -> DataFrame:
-    """Store the staged files of all three datasets and account for every file."""
+    """Replace the three all-text tables by what the collectors staged.
+
+    Returns one row per file with its ``status`` and its stored and rejected records, so that every
+    record can be traced.
+    """
     if staged:
         contents = read_staging_files(spark, staged)
     else:
@@ -96,7 +100,11 @@ def store_staged_posts(
     out: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Store the staged posts as an all-text table, without tearing texts at their line breaks."""
+    """Replace the all-text posts table by the staged posts.
+
+    Texts keep their line breaks and quotes. Returns the stored rows, with the write stamp in
+    ``created_at``.
+    """
     staged = read_table(spark, data_dir, "staging_files")
     stored = store_staged(staged, output_folder(spark, out), run_time, as_text, ["posts"])
     return stored.tables["posts"]
@@ -110,7 +118,11 @@ def store_staged_users(
     out: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Store the staged users as a typed table that keeps each account's creation time."""
+    """Add the staged users to the store with proper types.
+
+    The write stamp goes to ``ingested_at``, so ``created_at`` stays the account's own. A value that
+    cannot be read becomes null. Returns the run's stored rows.
+    """
     staged = read_table(spark, data_dir, "staging_files")
     stored = store_staged(staged, output_folder(spark, out), run_time, as_typed, ["users"])
     return stored.tables["users"]
@@ -124,7 +136,11 @@ def store_staged_retweets(
     out: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Store the staged retweets as a typed table that keeps each record's post time."""
+    """Add the staged retweets to the store with proper types.
+
+    The write stamp goes to ``ingested_at``, so ``created_at`` stays the post's own. Returns the
+    run's stored rows.
+    """
     staged = read_table(spark, data_dir, "staging_files")
     stored = store_staged(staged, output_folder(spark, out), run_time, as_typed, ["retweets"])
     return stored.tables["retweets"]

@@ -105,20 +105,32 @@ def with_authors(lake_posts: DataFrame, lake_users: DataFrame) -> DataFrame:
 
 @job
 def lake_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each stored run: do the row counts agree, and has every account a users row?"""
+    """Find the stored runs that cannot be trusted.
+
+    Returns per day the whole rows of each table, the torn rows, and the rows whose account has no
+    users row. A day ``is_sound`` if the counts agree and there are none of these.
+    """
     return run_integrity({name: read_table(spark, data_dir, f"lake_{name}") for name in DATASETS})
 
 
 @job
 def lake_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the stored tables for nulls, markers, variety and length."""
+    """Describe the all-text columns, to plan how to type them.
+
+    Returns per column its nulls, ``None`` markers, all-digit values, exact number of different
+    values and greatest length.
+    """
     names = (f"lake_{dataset}" for dataset in DATASETS)
     return column_profile({name: read_table(spark, data_dir, name) for name in names})
 
 
 @job
 def posts_with_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored posts that have links, with the number of links in each."""
+    """List the stored posts that carry links.
+
+    Any ``urls`` that holds the marker ``None`` is left out, even if the marker is part of a real
+    link. Returns the rows with their ``url_count``.
+    """
     url_count = F.array_size(F.split("urls", URL_SEPARATOR)).alias("url_count")
     posts = having_links(read_table(spark, data_dir, "lake_posts"))
     return posts.select("id", "user_id", "text", "urls", url_count, "request_datetime")
@@ -126,5 +138,9 @@ def posts_with_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def stored_posts_with_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the stored posts to their authors' profiles, although both tables repeat their keys."""
+    """Give each stored post the profile that its author had in the same run.
+
+    Both tables repeat their keys, so each is first reduced to its row with the highest count.
+    Returns one row per post and run.
+    """
     return with_authors(*read_tables(spark, data_dir, "lake_posts", "lake_users"))

@@ -64,7 +64,11 @@ def compact(rows: DataFrame, path: str) -> DataFrame:
 
 @job
 def migrate_lake_posts(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Convert the all-text posts to proper types, without the marker and without torn rows."""
+    """Move the all-text posts into a typed table.
+
+    Markers become nulls and empty lists, points become two numbers, and torn rows are kept apart
+    unchanged. Returns the typed rows.
+    """
     return migrate_posts(read_table(spark, data_dir, "lake_posts"), output_folder(spark, out))
 
 
@@ -72,6 +76,10 @@ def migrate_lake_posts(spark: SparkSession, data_dir: str, *, out: str | None =
 def compact_lake_retweets(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Rewrite the stored retweets without the exact copies that retried runs appended."""
+    """Shrink the stored retweets by folding identical rows into one.
+
+    Retried runs leave such rows behind. Returns the new table, in which ``copies`` says how many
+    rows each one stands for.
+    """
     retweets = read_table(spark, data_dir, "lake_retweets")
     return compact(retweets, f"{output_folder(spark, out)}/compact_retweets")

@@ -70,7 +70,11 @@ def repaired_posts(lake_posts: DataFrame, statuses: DataFrame) -> DataFrame:
 
 @job
 def all_posts_history(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Write one typed posts table from the lake, the staged files, the captures and the logs."""
+    """Gather the posts from every stage of the pipeline in one typed table.
+
+    The lake, the staged files, the captures and the waiting logs each cover other days. Returns all
+    their usable rows with ``capture_date`` and ``stage``.
+    """
     stages = read_tables(spark, data_dir, "lake_posts", "staging_files", "captures", "log_lines")
     posts = posts_of_all_stages(*stages)
     return store(posts, f"{output_folder(spark, out)}/posts_history", "capture_date", mode="static")
@@ -78,7 +82,11 @@ def all_posts_history(spark: SparkSession, data_dir: str, *, out: str | None = N
 
 @job
 def repair_torn_posts(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Recover the texts that earlier runs tore at a line break, by looking the posts up again."""
+    """Recover the texts that earlier runs tore at a line break.
+
+    Each torn post is looked up again by id. Returns one row per torn head with its ``outcome`` and,
+    if repaired, the whole ``text``.
+    """
     posts, statuses = read_tables(spark, data_dir, "lake_posts", "statuses")
     path = f"{output_folder(spark, out)}/repaired_posts"
     return store(repaired_posts(posts, statuses), path, mode="static")

@@ -76,7 +76,11 @@ def reload_days(
 
 @job
 def append_new_days(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Extend the stored retweets by the capture days they lack; a second load adds nothing."""
+    """Bring the typed retweets table up to date without touching stored days.
+
+    A new table starts from the lake's rows. The load runs twice, and the second one finds nothing
+    left to add. Returns the whole table.
+    """
     path = f"{output_folder(spark, out)}/retweets_by_day"
     captures = read_table(spark, data_dir, "captures")
     if not stored_days(spark, path, "run_date"):
@@ -95,7 +99,11 @@ def overwrite_stored_days(
     run_time: datetime = DEFAULT_RUN_TIME,
     days: int = 7,
 ) -> DataFrame:
-    """Store all days, reload the latest ones a day later, and show what each mode leaves."""
+    """Compare what a reload of the latest days leaves in each overwrite mode.
+
+    Each mode gets a store of its own, a full load, and a day later a reload without repeats.
+    Returns what is then stored per mode and day.
+    """
     out = output_folder(spark, out)
     captures = read_table(spark, data_dir, "captures")
     latest_days = distinct_days(captures, "capture_date")[::-1][:days]

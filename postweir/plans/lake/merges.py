@@ -168,7 +168,11 @@ def refresh_posts(lake_posts: DataFrame, statuses: DataFrame, out: str) -> DataF
 
 @job
 def upsert_users(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Merge newly captured profiles into the stored users, leaving one row per account."""
+    """Keep a table with the current profile of every account.
+
+    It starts from the lake's users, and each account's last sighting in the captures replaces its
+    row. Returns the table; ``action`` is ``inserted``, ``updated`` or ``kept``.
+    """
     out = output_folder(spark, out)
     accounts = VersionedTable(spark, f"{out}/accounts", keys=["id"])
     if not accounts.version().number:
@@ -183,9 +187,10 @@ def upsert_users(spark: SparkSession, data_dir: str, *, out: str | None = None)
 def upsert_posts(
     spark: SparkSession, data_dir: str, *, out: str | None = None, loads: int = 3
 ) -> DataFrame:
-    """Keep one current row per post, merging the captures in several loads of whole days.
+    """Keep a table with the current text and counts of every post.
 
-    The first load is offered again at the end, as after a scheduler's retry, and counts once.
+    The captures are merged in several ``loads`` of whole days. The first is offered again at the
+    end, as after a scheduler's retry, and counts once. Returns the table.
     """
     posts = VersionedTable(spark, f"{output_folder(spark, out)}/current_posts", keys=["id"])
     captures = read_table(spark, data_dir, "captures")
@@ -201,7 +206,11 @@ def upsert_posts(
 def user_profile_history(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Write each account's profile versions with their periods, to look past profiles up in."""
+    """Record how each account's profile changed over time.
+
+    Returns one row per version, valid from its first sighting until the next version's. Changing
+    counts make no new version.
+    """
     versions = profile_versions(read_table(spark, data_dir, "captures"))
     return store(versions, f"{output_folder(spark, out)}/profile_history", mode="static")
 
@@ -210,6 +219,10 @@ def user_profile_history(
 def refresh_stored_posts(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Fetch every stored post again: update its counts, or delete it if it no longer exists."""
+    """Bring the stored posts in line with what the service shows now.
+
+    Counts are renewed, and posts that are gone are removed. Returns one row per post with its
+    ``action`` and its ``gain`` in reposts.
+    """
     posts, statuses = read_tables(spark, data_dir, "lake_posts", "statuses")
     return refresh_posts(posts, statuses, output_folder(spark, out))

@@ -92,6 +92,10 @@ def automation_scores(captures: DataFrame, labels: DataFrame) -> DataFrame:
 
 @job
 def automated_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from hand labels which accounts are automated, and score every posting account."""
+    """Extend the hand labels for automation to every posting account.
+
+    Returns a probability per account. Labelled accounts whose id ends in 0, 1 or 2 are never
+    trained on, so their ``split``, ``test``, shows how good it is.
+    """
     captures, labels = read_tables(spark, data_dir, "captures", "account_labels")
     return automation_scores(captures, labels)

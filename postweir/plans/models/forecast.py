@@ -75,5 +75,9 @@ def forecast_counts(captures: DataFrame, cutoff: date) -> DataFrame:
 def repost_count_forecast(
     spark: SparkSession, data_dir: str, *, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Predict from a post's first capture how many reposts it will show later."""
+    """Spot early which posts will spread.
+
+    The model learns from posts first captured before ``cutoff``. Returns for each later post its
+    first, last and ``predicted`` number of reposts.
+    """
     return forecast_counts(read_table(spark, data_dir, "captures"), cutoff)

@@ -74,7 +74,11 @@ def _charts(reposts: DataFrame, accounts: int) -> DataFrame:
 
 @job
 def author_recommendations(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
-    """Recommend to each posting account authors that it has not reposted yet."""
+    """Suggest new authors to every posting account.
+
+    Returns up to ``limit`` ranked authors that the account has not reposted, but many in its
+    community have.
+    """
     captures = read_table(spark, data_dir, "captures")
     accounts = captures.selectExpr("user.id_str AS user_id").dropna().distinct()
     return recommend_authors(repost_graph(captures), accounts, limit)

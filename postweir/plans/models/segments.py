@@ -61,5 +61,8 @@ def _good_clustering(points: DataFrame, clusters: int, scatter: float) -> KMeans
 
 @job
 def account_segments(spark: SparkSession, data_dir: str, *, segments: int = 5) -> DataFrame:
-    """Segment posting accounts by the size of their following, their friends and their likes."""
+    """Sort the posting accounts into kinds by their followers, friends and likes.
+
+    Returns each account with these counts and its ``segment``; 1 has the fewest followers.
+    """
     return segment_accounts(read_table(spark, data_dir, "captures"), segments)

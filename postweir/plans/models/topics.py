@@ -175,7 +175,11 @@ def _leading_words(model: _Model, vocabulary: list[str]) -> list[list[str]]:
 
 @job
 def post_topics(spark: SparkSession, data_dir: str, *, topics: int = 12) -> DataFrame:
-    """Discover the themes of the captured originals, their leading words and each post's theme."""
+    """Find out what the captured posts are about.
+
+    Returns each original with its most likely ``topic``, how sure that is, and the words that set
+    the topic apart.
+    """
     posts = latest_posts(
         read_table(spark, data_dir, "captures"),
         lang=language_or_unknown(effective("lang")),

@@ -34,7 +34,11 @@ def distances_from_verified(captures: DataFrame) -> DataFrame:
 
 @job
 def influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank accounts by PageRank, so that reposts by influential accounts count for more."""
+    """Score each account's standing in the repost network by PageRank.
+
+    An edge weighs as many as its reposts. Scores add up to 1, and each is within 0.1% of its exact
+    value.
+    """
     reposts = repost_graph(read_table(spark, data_dir, "captures"))
     edges = reposts.groupBy("src", "dst").agg(F.count_distinct("repost_id").alias("weight"))
     return page_rank(edges).selectExpr("id AS user_id", "score", "in_degree AS reposters")
@@ -42,7 +46,10 @@ def influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def repost_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the repost network into its disconnected groups of accounts."""
+    """Find the groups of accounts that no repost connects with each other.
+
+    Returns each linked account with its component, which is named for its smallest id.
+    """
     return connected_components(repost_graph(read_table(spark, data_dir, "captures"))).selectExpr(
         "id AS user_id", "group_id AS component_id", "group_size AS component_size"
     )
@@ -50,7 +57,11 @@ def repost_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def repost_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find communities of accounts that repost each other more than they repost outsiders."""
+    """Divide the repost network into circles that mostly repost among themselves.
+
+    Returns each linked account with its number of links and its community, which is named for its
+    smallest id.
+    """
     return communities(repost_graph(read_table(spark, data_dir, "captures"))).selectExpr(
         "id AS user_id", "group_id AS community_id", "group_size AS community_size", "degree"
     )
@@ -58,13 +69,21 @@ def repost_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def hops_from_verified(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many repost steps separate each account from a verified voice."""
+    """Measure how directly each account gets its content from verified ones.
+
+    Returns the fewest reposts between a verified author and the account, and that author; both are
+    null if none reaches it.
+    """
     return distances_from_verified(read_table(spark, data_dir, "captures"))
 
 
 @job
 def core_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate the tightly knit core of the repost network from its fringe."""
+    """Measure how deep inside the repost network each account sits.
+
+    An account's ``core_number`` is ``k`` if it belongs to a set whose members all have ``k`` links
+    within it, but to none with more.
+    """
     cores = core_numbers(repost_graph(read_table(spark, data_dir, "captures")))
     top_core = cores.agg(F.max("core")).first()[0]
     return cores.withColumn("in_top_core", F.col("core") == top_core).selectExpr(

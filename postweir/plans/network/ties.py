@@ -99,24 +99,40 @@ def lockstep_groups(pairs: DataFrame) -> DataFrame:
 
 @job
 def repost_edges(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Write the weighted who-reposts-whom network, with mutual ties marked."""
+    """Write the repost network as a table of edges.
+
+    Returns one row per reposter and author, with its reposts, their share of all that the reposter
+    passed on, and whether the author reposts back.
+    """
     edges = weighted_repost_edges(read_table(spark, data_dir, "captures"))
     return store(edges, f"{output_folder(spark, out)}/repost_edges", mode="static")
 
 
 @job
 def mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who mentions whom: the @names in original texts, resolved to accounts."""
+    """Build the network of who names whom in their posts.
+
+    Returns one row per author and @name. Names change hands, so ``mentioned_id`` is the account
+    that was last seen with it.
+    """
     return resolved_mentions(read_table(spark, data_dir, "captures"))
 
 
 @job
 def co_repost_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts that repeatedly repost the same originals within seconds of each other."""
+    """Detect accounts that repost in lockstep, as scripts do.
+
+    Returns the pairs whose first reposts of at least three originals lie within ten seconds of each
+    other.
+    """
     return lockstep_pairs(read_table(spark, data_dir, "captures"))
 
 
 @job
 def coordinated_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group accounts that repeatedly repost in lockstep into suspected networks."""
+    """Join the pairs that repost in lockstep into rings worth a closer look.
+
+    Returns each account that has such a partner, with its group, which is named for its smallest
+    id.
+    """
     return lockstep_groups(lockstep_pairs(read_table(spark, data_dir, "captures")))

@@ -101,17 +101,29 @@ def weekly_retention(captures: DataFrame) -> DataFrame:
 
 @job
 def follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's follower change from its first to its last sighting, and its largest jump."""
+    """Show which accounts gained or lost followers, and on which day most.
+
+    An account's count for a day is that of its last sighting. Returns one row per account that was
+    seen on at least two days.
+    """
     return follower_changes(read_table(spark, data_dir, "captures"))
 
 
 @job
 def screen_name_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find accounts that changed their screen name, and names that passed between accounts."""
+    """Trace renamed accounts and handles that changed owner.
+
+    Returns each such handle and account with the period in which they were seen together. A change
+    of case is no change.
+    """
     return changed_handles(read_table(spark, data_dir, "captures"))
 
 
 @job
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly retention of accounts, grouped by the week in which they were first seen posting."""
+    """Show how long new accounts keep posting.
+
+    Returns per week of first posting and each week since, silent ones included, how many of that
+    cohort were active.
+    """
     return weekly_retention(read_table(spark, data_dir, "captures"))

@@ -133,23 +133,39 @@ def account_age_bands(captures: DataFrame) -> DataFrame:
 
 @job
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals of posts, reposts, quotes, links and accounts, free of repeated captures."""
+    """Count each day's posts and active accounts.
+
+    A post counts once, on the day it was posted, however often it was captured. Reposts, quotes and
+    posts with links are also counted apart.
+    """
     return daily_totals(read_table(spark, data_dir, "captures"))
 
 
 @job
 def hourly_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hours in which posting surged against the day before."""
+    """Flag sudden bursts of posting.
+
+    Returns every clock hour with its posts. An hour ``is_spike`` with at least five posts and more
+    than three times the mean of the 24 hours before.
+    """
     return hourly_volume(read_table(spark, data_dir, "captures"))
 
 
 @job
 def client_app_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly market share of the apps that posts are sent from."""
+    """Show which apps people post from, week by week.
+
+    The app is the label of the link in a post's ``source``. Returns posts, reposts, accounts and
+    ``share`` per week and app.
+    """
     return app_shares(read_table(spark, data_dir, "captures"))
 
 
 @job
 def activity_by_account_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per day how much of the conversation comes from young accounts."""
+    """Split each day's posts by the age of the posting account.
+
+    A swell of young accounts hints at a campaign. The bands are ``under_90`` and ``under_365``
+    days, ``older`` and ``unknown``.
+    """
     return account_age_bands(read_table(spark, data_dir, "captures"))

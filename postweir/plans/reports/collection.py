@@ -131,24 +131,38 @@ def staged_runs(staged: DataFrame) -> DataFrame:
 
 @job
 def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per collector and day whether it logged, failed or fell silent, and how cleanly."""
+    """Show which collectors failed, fell silent or logged damaged lines.
+
+    Returns one row per collector and day, including the days on which it wrote nothing.
+    """
     return collector_days(read_table(spark, data_dir, "log_lines"))
 
 
 @job
 def staged_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check before storing that each run staged all three files, with matching row counts."""
+    """Check the staged files of each run before they are stored.
+
+    Returns per collector and day the records of each dataset, and whether the run ``is_whole``.
+    """
     return staged_runs(read_table(spark, data_dir, "staging_files"))
 
 
 @job
 def capture_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per log day how much of the capture is new, repeated or late."""
+    """Show how promptly the collectors capture, and how much they repeat.
+
+    Returns per log day the new and repeated captures, those more than a day late, and the exact
+    median and 95th percentile of the lag.
+    """
     return capture_lags(read_table(spark, data_dir, "captures"))
 
 
 @job
 def search_coverage(spark: SparkSession, data_dir: str, *, term: str = DEFAULT_TERM) -> DataFrame:
-    """Measure per day what share of the posts that match the keyword was really captured."""
+    """Show how much of the keyword's conversation the collectors miss.
+
+    Returns per day the searchable matches, split into ``captured``, ``only_embedded`` in a repost,
+    and ``missed``.
+    """
     index, captures = read_tables(spark, data_dir, "search_index", "captures")
     return coverage(index, captures, term)

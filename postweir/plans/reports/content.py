@@ -89,18 +89,30 @@ def share_of_voice(index: DataFrame, terms: DataFrame) -> DataFrame:
 
 @job
 def shared_links(spark: SparkSession, data_dir: str, *, min_accounts: int = 2) -> DataFrame:
-    """Links spread by several accounts: in how many posts, by whom first, and for how long."""
+    """Follow the links that more than one account passed on.
+
+    A repost shares the links of its original. Returns per link its accounts and posts, when it was
+    seen, and its ``first_sharer``.
+    """
     return link_spread(read_table(spark, data_dir, "captures"), min_accounts)
 
 
 @job
 def copy_paste_campaigns(spark: SparkSession, data_dir: str, *, min_accounts: int = 3) -> DataFrame:
-    """Find messages that several accounts posted as their own words, a sign of a campaign."""
+    """Detect the same words posted by several accounts as if they were their own.
+
+    Case, spacing and links are ignored, and reposts are no copies. Returns each such message of 20
+    or more characters with its accounts and period.
+    """
     return pasted_messages(read_table(spark, data_dir, "captures"), min_accounts)
 
 
 @job
 def term_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily share of all searchable posts that mention each watchlist term."""
+    """Compare how much each watchlist term is talked about.
+
+    Returns for every term and day, also without matches, the share of searchable posts that hold
+    the term.
+    """
     index, terms = read_tables(spark, data_dir, "search_index", "search_terms")
     return share_of_voice(index, terms)

@@ -212,36 +212,59 @@ def with_followers_when_posted(captures: DataFrame) -> DataFrame:
 
 @job
 def repost_links(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Write the link that the retweets and posts tables lack: each repost with its original."""
+    """Write a table that leads from each repost to its original.
+
+    The flat tables cannot be joined for reposts, since one has the repost's id and the other the
+    original's. Returns both ids, both accounts and the delay.
+    """
     links = links_to_originals(read_table(spark, data_dir, "captures"))
     return store(links, f"{output_folder(spark, out)}/repost_links", mode="static")
 
 
 @job
 def top_reposted_posts(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
-    """The originals that most accounts were seen reposting on each log day."""
+    """Rank each log day's originals by how many accounts reposted them.
+
+    Returns the first ``limit`` of each day, with the text and count last seen that day.
+    """
     return most_reposted(read_table(spark, data_dir, "captures"), limit)
 
 
 @job
 def repost_speed(spark: SparkSession, data_dir: str, *, min_reposts: int = 5) -> DataFrame:
-    """How fast each original spread: exact delays from the post to its reposts."""
+    """Measure how quickly originals are picked up.
+
+    Returns per original with at least ``min_reposts`` the first, median, 90th-percentile and last
+    delay in seconds, and the busiest hour after posting.
+    """
     return spread_delays(read_table(spark, data_dir, "captures"), min_reposts)
 
 
 @job
 def engagement_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the counts seen at repeated captures into day-by-day gains of each post."""
+    """Follow each post's reposts and likes from day to day.
+
+    Returns the closing counts of each day on which a post was read and the gain since the day
+    before that, for posts read on at least two days.
+    """
     return daily_gains(read_table(spark, data_dir, "captures"))
 
 
 @job
 def author_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of the audience that each reposted author reaches through other accounts."""
+    """Estimate how far each author's posts travel through reposts.
+
+    Returns per author the different reposters and ``potential_reach``, the sum of their latest
+    follower counts.
+    """
     return reach_per_author(read_table(spark, data_dir, "captures"))
 
 
 @job
 def followers_at_post_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each original against the followers its author was known to have when posting it."""
+    """Relate each post's reposts to the following that its author had back then.
+
+    Later follower counts, which the post itself may have raised, are never used. Returns one row
+    per post; ``followers`` is null without an earlier reading.
+    """
     return with_followers_when_posted(read_table(spark, data_dir, "captures"))

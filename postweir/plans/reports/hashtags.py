@@ -62,11 +62,19 @@ def tags_used_together(captures: DataFrame, min_posts: int) -> DataFrame:
 
 @job
 def trending_hashtags(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
-    """Each day's hashtags that rose most against the week before."""
+    """Rank each day's hashtags by how much they grew.
+
+    The ``score`` sets a day's posts against the tag's daily mean of the week before, both plus one.
+    A tag needs three posts that day.
+    """
     return rising_tags(read_table(spark, data_dir, "captures"), limit)
 
 
 @job
 def hashtag_pairs(spark: SparkSession, data_dir: str, *, min_posts: int = 2) -> DataFrame:
-    """Hashtags that are used together, with support, confidence and lift."""
+    """Find hashtags that belong together.
+
+    Returns each pair that shares at least ``min_posts`` originals. A ``lift`` above 1 means that
+    they meet more often than by chance.
+    """
     return tags_used_together(read_table(spark, data_dir, "captures"), min_posts)

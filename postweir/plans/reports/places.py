@@ -93,11 +93,19 @@ def grid_cells(captures: DataFrame) -> DataFrame:
 
 @job
 def language_place_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Original posts and their engagement by language and place, with all subtotals."""
+    """Sum up the originals by language, by place, by both and overall.
+
+    Returns posts, authors, reposts and likes per ``level``. A column that is summed over holds
+    ``ALL``.
+    """
     return language_place_totals(read_table(spark, data_dir, "captures"))
 
 
 @job
 def geo_grid_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map geotagged posts onto a one-degree grid, with each cell's centre and main place."""
+    """Show where geotagged posts come from.
+
+    Returns per cell of one degree its posts, authors, mean position and most named place. Points at
+    [0, 0] or out of range are not used.
+    """
     return grid_cells(read_table(spark, data_dir, "captures"))

@@ -86,7 +86,11 @@ def new_posts(captures: DataFrame) -> DataFrame:
 
 @job
 def stream_ingest_logs(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Ingest arriving log files into the three tables, each line exactly once; return the posts."""
+    """Load success logs into the three tables as they arrive.
+
+    Every line counts once, whatever the restarts, and bad lines are quarantined. Returns the posts
+    with the log and line that each came from.
+    """
     out = f"{output_folder(spark, out)}/ingested"
     replay = Replay(spark, data_dir, out)
     lines = replay.stream("log_lines", together=["folder", "file_name"])
@@ -102,7 +106,10 @@ def stream_ingest_logs(spark: SparkSession, data_dir: str, *, out: str | None =
 def stream_search_fetch(
     spark: SparkSession, data_dir: str, *, out: str | None = None, term: str = DEFAULT_TERM
 ) -> DataFrame:
-    """Follow the search feed without a limit, fetch each new match, and set the misses aside."""
+    """Capture every match of a keyword as it appears, not only the newest hundred.
+
+    Returns one row per match, ``fetched`` with its uncut text or ``missing``.
+    """
     out = f"{output_folder(spark, out)}/search_feed"
     replay = Replay(spark, data_dir, out)
     statuses = read_table(spark, data_dir, "statuses")
@@ -120,7 +127,10 @@ def stream_search_fetch(
 
 @job
 def stream_new_posts(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Pass each post on once, although retries and later fetches keep delivering it."""
+    """Feed consumers that must see each post only once.
+
+    Returns one row per post, from whichever of its captures arrived first.
+    """
     out = f"{output_folder(spark, out)}/new_posts"
     fields = ("capture_id", "id_str", "retweet_count", "user.id_str", "retweeted_status.id_str")
     replay = Replay(spark, data_dir, out)

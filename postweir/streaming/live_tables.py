@@ -111,7 +111,11 @@ def _replay_into_table(replay: Replay, changes: DataFrame, keys: Sequence[str])
 def stream_hourly_hashtags(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Live hashtag counts per hour of posting, corrected as late and repeated captures arrive."""
+    """Keep hashtag counts per hour current as captures arrive.
+
+    A late capture counts in the hour of posting, and a repeated one adds nothing. Returns the posts
+    and accounts per hour and tag.
+    """
     fields = ("capture_id", "id_str", "created_at", "entities.hashtags", "user.id_str")
     replay = Replay(spark, data_dir, f"{output_folder(spark, out)}/hourly_hashtags")
     counts = hourly_tag_counts(replay.stream("captures", fields))
@@ -122,7 +126,11 @@ def stream_hourly_hashtags(
 def stream_latest_profiles(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Keep a live table of each account's newest profile, which late captures never set back."""
+    """Keep every account's profile current as captures arrive.
+
+    The position in the log decides which profile is newest, not the order of arrival. Returns one
+    row per account.
+    """
     profiles = (
         f"{account}.{field}"
         for account in ("user", "retweeted_status.user")
@@ -137,7 +145,11 @@ def stream_latest_profiles(
 def stream_viral_alerts(
     spark: SparkSession, data_dir: str, *, out: str | None = None, min_accounts: int = 5
 ) -> DataFrame:
-    """Raise an alert whenever an original gathers many reposting accounts in a sliding hour."""
+    """Keep a table of the posts that are going viral.
+
+    An hour-long window starts every 15 minutes. Returns each original and window with at least
+    ``min_accounts`` different reposters.
+    """
     fields = ("capture_id", "created_at", "user.id_str", "retweeted_status.id_str")
     replay = Replay(spark, data_dir, f"{output_folder(spark, out)}/viral_alerts")
     alerts = viral_alerts(replay.stream("captures", fields), min_accounts)
@@ -148,7 +160,11 @@ def stream_viral_alerts(
 def stream_missed_posts(
     spark: SparkSession, data_dir: str, *, out: str | None = None, term: str = DEFAULT_TERM
 ) -> DataFrame:
-    """Keep a table of the keyword's posts that were not captured within a day, to fetch again."""
+    """Keep a list of the keyword's posts that should be fetched again.
+
+    A post is on it unless it was captured within 24 hours of posting, whichever feed tells of that
+    first. Returns the list.
+    """
     replay = Replay(spark, data_dir, f"{output_folder(spark, out)}/missed_posts")
     captures = replay.stream("captures", ("id_str", "captured_at"))
     missed = uncovered_matches(replay.stream("search_index"), captures, term)

@@ -83,7 +83,11 @@ def session_changes(events: DataFrame, sessions: VersionedTable, gap: int) -> Da
 def stream_posting_sessions(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Group each account's posts into sessions, merging sessions that a late post connects."""
+    """Keep each account's bursts of posting current as captures arrive.
+
+    A pause of more than 30 minutes ends a session, and a late post can join two into one. Returns
+    one row per session.
+    """
     sessions = sessions_table(spark, f"{output_folder(spark, out)}/posting_sessions")
     fields = ("capture_id", "id_str", "created_at", "user.id_str")
     replay = Replay(spark, data_dir, sessions.path)
