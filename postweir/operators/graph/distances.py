@@ -11,47 +11,66 @@ from postweir.operators.graph.edges import Relay
 from postweir.operators.skew import join_lookup
 from postweir.sources.scratch import materialize, materialize_measuring
 
-_HOPS_PER_PASS = 6
+_STEPS_PER_PASS = 4
 _MAX_TABLES = 16
 
+# Past this depth a search takes shortcuts, as long as making them lists at most so many paths.
+_SHORTCUT_DEPTH = 12
+_MAX_SHORTCUTS = 5_000_000
+
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each reachable vertex's ``id``, its ``hops`` from the nearest source, and that ``source``.
 
     Edges are followed in their direction, and ties go to the smallest source. After each pass
-    the edges into reached vertices are dropped, so the long tail of a search is cheap. ``edges``
-    is read several times, so it should be a written table.
+    the edges into reached vertices are dropped. What is left deep in a search is mostly chains,
+    which shortcuts cross in ever longer strides. ``edges`` should be a written table.
     """
     found, source_count = materialize_measuring(
         sources.selectExpr("id", "0 AS hops", "id AS source"), F.count("*")
     )
     relay = Relay.measure(edges, source_count + edges.count())
+    paths, stride = edges.selectExpr("src", "dst", "1 AS length"), 1
     reached = [found]
     searched = deepest = 0
     while deepest == searched:
-        edges = materialize(join_lookup(edges, found.selectExpr("id AS dst"), ["dst"], "left_anti"))
-        arrivals = _first_arrivals(edges, found.where(F.col("hops") == searched), relay)
+        paths = materialize(join_lookup(paths, found.selectExpr("id AS dst"), ["dst"], "left_anti"))
+        if searched >= _SHORTCUT_DEPTH and _two_step_count(paths) <= _MAX_SHORTCUTS:
+            paths, stride = materialize(_with_shortcuts(paths)), 2 * stride
+        arrivals = _first_arrivals(paths, found.where(F.col("hops") == searched), relay)
         found, deepest = materialize_measuring(arrivals, F.max("hops"))
-        searched += _HOPS_PER_PASS
+        searched += _STEPS_PER_PASS * stride
         reached.append(found)
         if len(reached) > _MAX_TABLES:
             reached = [materialize(reduce(DataFrame.union, reached))]
     return reduce(DataFrame.union, reached)
 
 
-def _first_arrivals(edges: DataFrame, frontier: DataFrame, relay: Relay) -> DataFrame:
+def _first_arrivals(paths: DataFrame, frontier: DataFrame, relay: Relay) -> DataFrame:
     """The vertices within one pass of a frontier, each with its best way there."""
-    levels = []
-    for _ in range(_HOPS_PER_PASS):
-        frontier = (
-            relay.send(frontier, edges)
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.expr("min(hops) + 1 AS hops"), F.min("source").alias("source"))
-        )
-        levels.append(frontier)
-    return (
-        reduce(DataFrame.union, levels)
-        .groupBy("id")
-        .agg(F.min(F.struct("hops", "source")).alias("best"))
-        .select("id", "best.*")
-    )
+    steps = []
+    for _ in range(_STEPS_PER_PASS):
+        offers = relay.send(frontier, paths)
+        frontier = _best_offers(offers.selectExpr("dst AS id", "hops + length AS hops", "source"))
+        steps.append(frontier)
+    return _best_offers(reduce(DataFrame.union, steps))
+
+
+def _best_offers(offers: DataFrame) -> DataFrame:
+    best = F.min(F.struct("hops", "source")).alias("best")
+    return offers.groupBy("id").agg(best).select("id", "best.*")
+
+
+def _two_step_count(paths: DataFrame) -> float:
+    """In how many ways one path continues with another."""
+    ends = paths.selectExpr("stack(2, src, 1D, 0D, dst, 0D, 1D) AS (id, leaving, arriving)")
+    through = ends.groupBy("id").agg(F.expr("sum(leaving) * sum(arriving) AS ways"))
+    return through.agg(F.sum("ways")).first()[0] or 0
+
+
+def _with_shortcuts(paths: DataFrame) -> DataFrame:
+    """From all shortest paths up to some length, those up to twice that length."""
+    onward = paths.selectExpr("src AS dst", "dst AS beyond", "length AS further")
+    longer = paths.join(onward, "dst").selectExpr("src", "beyond", "length + further")
+    candidates = paths.union(longer).where("src != dst")
+    return candidates.groupBy("src", "dst").agg(F.min("length").alias("length"))

@@ -9,8 +9,8 @@ from postweir.catalog import job
 from postweir.functions.records import language_or_unknown
 from postweir.operators.views import reposts_between_accounts
 from postweir.sources.scratch import broadcast_if_small, materialize, output_folder
-from postweir.sources.store import store
 from postweir.sources.tables import read_table
+from postweir.sources.versioned import VersionedTable
 
 # Sketches have 2 to this power slots, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -91,12 +91,13 @@ def approx_rolling_accounts(
 ) -> DataFrame:
     """Count active accounts over any period without reading the captures again.
 
-    One sketch per day is stored. Returns estimates, typically within 1%, for each day, the week up
-    to it, and all days up to it.
+    One sketch per day is stored, beside those of earlier runs. Returns estimates, typically within
+    1%, for each day, the week up to it, and all days up to it.
     """
-    sketches = daily_account_sketches(read_table(spark, data_dir, "captures"))
     path = f"{output_folder(spark, out)}/account_sketches"
-    return rolling_accounts(store(sketches, path, mode="static"))
+    sketches = VersionedTable(spark, path, keys=["capture_date"])
+    sketches.upsert(daily_account_sketches(read_table(spark, data_dir, "captures")))
+    return rolling_accounts(sketches.read())
 
 
 @job

@@ -21,7 +21,7 @@ from postweir.operators.views import (
     post_sightings,
 )
 from postweir.session import run_together
-from postweir.sources.scratch import output_folder
+from postweir.sources.scratch import materialize, output_folder
 from postweir.sources.store import store
 from postweir.sources.tables import read_table, read_tables
 from postweir.sources.versioned import VersionedTable
@@ -111,7 +111,11 @@ def profile_versions(captures: DataFrame) -> DataFrame:
         )
         .where("NOT (profile <=> profile_before)")
         .withColumn("start", F.struct("captured_at", "place"))
+        .drop("profile_before")
     )
+    if accounts.crowded:
+        # A window over spans reads its rows twice.
+        changes = materialize(changes)
     versions = accounts.window(
         changes, SIGHTING_ORDER, version=running_sum(one), next_start=following("start")
     )

@@ -34,6 +34,10 @@ LEADING_WORDS = 10
 _TWIN_SIMILARITY = 0.4
 _ITERATIONS_AFTER_MERGE = 2
 
+# Smoothing: the words that each language borrows from all others, and each count's start.
+_BORROWED_WORDS = 500
+_PRIOR_COUNT = 0.01
+
 
 @dataclass(frozen=True)
 class _Model:
@@ -94,7 +98,7 @@ def _everyday_words(encoded: DataFrame, languages: int, words: int) -> np.ndarra
     counts = np.zeros((languages, words))
     counts[cells["language"].to_numpy(), cells["word"].to_numpy()] = cells["count"].to_numpy()
     overall = counts.sum(axis=0) + 1
-    counts += 500 * overall / overall.sum()
+    counts += _BORROWED_WORDS * overall / overall.sum()
     return counts / counts.sum(axis=1, keepdims=True)
 
 
@@ -107,7 +111,7 @@ def _expected_counts(encoded: DataFrame, model: _Model) -> np.ndarray:
         .agg(*(F.expr(f"sum(counts[{theme}])") for theme in themes))
         .toArrow()
     )
-    counts = np.full((model.everyday.shape[1] + 1, len(themes)), 0.01)
+    counts = np.full((model.everyday.shape[1] + 1, len(themes)), _PRIOR_COUNT)
     counts[sums["row"].to_numpy()] += np.column_stack(sums.columns[1:])
     return counts
 

@@ -244,8 +244,8 @@ def repost_speed(spark: SparkSession, data_dir: str, *, min_reposts: int = 5) ->
 def engagement_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each post's reposts and likes from day to day.
 
-    Returns the closing counts of each day on which a post was read and the gain since the day
-    before that, for posts read on at least two days.
+    Returns the closing counts of each day on which a post was read and the gain since its last
+    such day, for posts read on at least two days.
     """
     return daily_gains(read_table(spark, data_dir, "captures"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from itertools import combinations
 from math import ceil, floor
 
@@ -9,6 +10,7 @@ import pytest
 
 from postweir.plans.estimates import audiences
 from tests.support.compare import as_tuples, sql_result
+from tests.support.records import START, captured, post, write_tables
 
 POSTERS_BY_DAY = """
     SELECT capture_date AS day, list("user".id_str) AS posters FROM captures GROUP BY day
@@ -73,3 +75,12 @@ def test_audience_overlap(spark, data_dir):
         true_jaccard = len(a & b) / len(a | b)
         assert (size_a, size_b) == (len(a), len(b))
         assert abs(jaccard - true_jaccard) <= 0.01 + true_jaccard / 10
+
+
+def test_sketches_of_an_earlier_run_count_without_their_captures(spark, tmp_path, out):
+    for days_later, accounts in enumerate(["abc", "cd"]):
+        time = START + timedelta(days_later)
+        captures = captured(post("1", account, captured_at=time) for account in accounts)
+        data_dir = write_tables(tmp_path, captures=captures)
+        estimates = audiences.approx_rolling_accounts(spark, data_dir, out=out)
+    assert as_tuples(estimates, "total_accounts", "day_accounts") == [(3, 3), (4, 2)]

@@ -91,6 +91,14 @@ def test_nearest_sources(spark):
     assert found.count() == len(nearest)
 
 
+def test_nearest_sources_along_a_long_two_way_chain(spark):
+    chain = list(pairwise(names("v", 601)))
+    edges, sources = [*chain, *((b, a) for a, b in chain), ("v40", "v90")], ["v0", "v599"]
+    found = nearest_sources(frame(spark, EDGE, edges), frame(spark, "id string", zip(sources)))
+    expected = brute_force.nearest_sources(edges, sources)
+    assert as_tuples(found) == sorted((vertex, *way) for vertex, way in expected.items())
+
+
 @pytest.mark.parametrize(
     "edges", [awkward_edges(), [("a", "b")], [("a", "b"), ("b", "a")]], ids=len
 )
