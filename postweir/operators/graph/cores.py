@@ -46,7 +46,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
         )
         bounds = step.drop("before")
 
-    cores = reduce(DataFrame.union, settled, bounds)
+    cores = reduce(DataFrame.unionByName, settled, bounds)
     return graph.vertices.join(cores, "id").selectExpr("name AS id", "in_degree AS degree", "core")
 
 

@@ -42,8 +42,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         searched += _STEPS_PER_PASS * stride
         reached.append(found)
         if len(reached) > _MAX_TABLES:
-            reached = [materialize(reduce(DataFrame.union, reached))]
-    return reduce(DataFrame.union, reached)
+            reached = [materialize(reduce(DataFrame.unionByName, reached))]
+    return reduce(DataFrame.unionByName, reached)
 
 
 def _first_arrivals(paths: DataFrame, frontier: DataFrame, relay: Relay) -> DataFrame:
@@ -53,7 +53,7 @@ def _first_arrivals(paths: DataFrame, frontier: DataFrame, relay: Relay) -> Data
         offers = relay.send(frontier, paths)
         frontier = _best_offers(offers.selectExpr("dst AS id", "hops + length AS hops", "source"))
         steps.append(frontier)
-    return _best_offers(reduce(DataFrame.union, steps))
+    return _best_offers(reduce(DataFrame.unionByName, steps))
 
 
 def _best_offers(offers: DataFrame) -> DataFrame:
@@ -71,6 +71,8 @@ def _two_step_count(paths: DataFrame) -> float:
 def _with_shortcuts(paths: DataFrame) -> DataFrame:
     """From all shortest paths up to some length, those up to twice that length."""
     onward = paths.selectExpr("src AS dst", "dst AS beyond", "length AS further")
-    longer = paths.join(onward, "dst").selectExpr("src", "beyond", "length + further")
-    candidates = paths.union(longer).where("src != dst")
+    longer = paths.join(onward, "dst").selectExpr(
+        "src", "beyond AS dst", "length + further AS length"
+    )
+    candidates = paths.unionByName(longer).where("src != dst")
     return candidates.groupBy("src", "dst").agg(F.min("length").alias("length"))

@@ -131,7 +131,7 @@ def restart_failed_run(
         for name, rows in store_captures(captures, out, run_time).items()
     )
     return (
-        reduce(DataFrame.union, ids)
+        reduce(DataFrame.unionByName, ids)
         .groupBy("dataset", "capture_date")
         .agg(F.count("*").alias("row_count"), F.count_distinct("id").alias("distinct_ids"))
     )

@@ -35,14 +35,17 @@ def first_rows(captures: DataFrame, count: int) -> DataFrame:
     posts = flatten.having_links(flatten.flat_posts(captures, position))
     users = flatten.flat_users(captures, [*position, "role"], ["id", "screen_name"])
     retweets = flatten.flat_retweets(captures, position)
-    datasets = (
-        posts.selectExpr("'posts' AS dataset", "capture_id", "0 AS role", "id", "text AS label"),
-        users.selectExpr("'users'", "capture_id", "role", "id", "screen_name"),
-        retweets.selectExpr("'retweets'", "capture_id", "0 AS role", "post_id", "lang"),
+    datasets = {
+        "posts": posts.selectExpr("capture_id", "0 AS role", "id", "text AS label"),
+        "users": users.withColumnRenamed("screen_name", "label"),
+        "retweets": retweets.selectExpr(*position, "0 AS role", "post_id AS id", "lang AS label"),
+    }
+    heads = (
+        rows.orderBy("capture_id", "role").limit(count).withColumn("dataset", F.lit(name))
+        for name, rows in datasets.items()
     )
-    heads = (rows.orderBy("capture_id", "role").limit(count) for rows in datasets)
     row_no = F.row_number().over(Window.partitionBy("dataset").orderBy("capture_id", "role"))
-    return reduce(DataFrame.union, heads).select(
+    return reduce(DataFrame.unionByName, heads).select(
         "dataset", row_no.alias("row_no"), "capture_id", "id", "label"
     )
 

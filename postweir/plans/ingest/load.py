@@ -92,7 +92,7 @@ def load_logs_datasets(
         rows.select(F.lit(name).alias("dataset"), "capture_date")
         for name, rows in load_logs(spark, logs, output_folder(spark, out), run_time).items()
     )
-    stored = reduce(DataFrame.union, days)
+    stored = reduce(DataFrame.unionByName, days)
     return stored.groupBy("dataset", "capture_date").agg(F.count("*").alias("row_count"))
 
 

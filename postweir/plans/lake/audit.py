@@ -34,7 +34,7 @@ def run_integrity(lake: Mapping[str, DataFrame]) -> DataFrame:
     )
     kinds = (*DATASETS, "torn_rows")
     accounts = (
-        reduce(DataFrame.union, rows)
+        reduce(DataFrame.unionByName, rows)
         .groupBy("run_day", "account")
         .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds))
     )
@@ -60,7 +60,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         return values.withColumn("table_name", F.lit(name))
 
     values = (
-        reduce(DataFrame.union, (cells(name, table) for name, table in tables.items()))
+        reduce(DataFrame.unionByName, (cells(name, table) for name, table in tables.items()))
         .groupBy("table_name", "column_name", "value")
         .agg(F.sum("weight").alias("cells"))
     )

@@ -116,7 +116,7 @@ def overwrite_stored_days(
 
     tables = run_together(spark, *(partial(load_twice, mode) for mode in ("dynamic", "static")))
     return (
-        reduce(DataFrame.union, tables)
+        reduce(DataFrame.unionByName, tables)
         .groupBy("mode", "capture_date", "request_datetime")
         .agg(F.count("*").alias("row_count"), F.count_distinct("post_id").alias("distinct_posts"))
     )

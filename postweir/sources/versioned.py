@@ -68,7 +68,7 @@ class VersionedTable:
             reader.parquet(f"{self.path}/data/{folder}").withColumn("layer", F.lit(layer))
             for layer, folder in enumerate(version.folders)
         )
-        rows = reduce(DataFrame.union, layers)
+        rows = reduce(DataFrame.unionByName, layers)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if len(version.folders) > 1:
