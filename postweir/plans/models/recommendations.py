@@ -34,15 +34,22 @@ def recommend_authors(edges: DataFrame, accounts: DataFrame, limit: int) -> Data
     )
     charts = _charts(join_lookup(edges, members, ["src"]), total)
 
-    # At worst the top of a chart holds every author that an account knows, and the account itself.
     known = edges.groupBy("src").agg(F.count("*").alias("known"))
-    reads = (
+    lengths = charts.groupBy("chart").agg(F.count("*").alias("length"))
+    readers = (
         accounts.selectExpr("user_id AS src")
         .join(members, "src", "left")
         .join(known, "src", "left")
+    )
+    # At worst the top of a chart holds every author that an account knows, and the account itself.
+    # The overall chart only fills up what a community's lacks, as its votes are all lower.
+    needed = f"array_compact(array(chart, if(length < depth, '{_OVERALL}', NULL)))"
+    reads = (
+        join_lookup(readers, lengths, ["chart"], "left")
         .fillna(0)
-        .withColumn("chart", F.expr(f"explode(array_compact(array(chart, '{_OVERALL}')))"))
-        .withColumn("place", F.expr(f"explode(sequence(1, known + {limit + 1}))"))
+        .withColumn("depth", F.col("known") + limit + 1)
+        .withColumn("chart", F.explode(F.expr(needed)))
+        .withColumn("place", F.expr("explode(sequence(1, depth))"))
     )
     candidates = (
         join_lookup(reads, charts, ["chart", "place"])

@@ -50,8 +50,8 @@ def _good_clustering(points: DataFrame, clusters: int, scatter: float) -> KMeans
     models = []
     for start in range(_MAX_STARTS):
         # The block solver fails when there are fewer different points than clusters.
-        k_means = KMeans(k=clusters, seed=start, initSteps=2 + start, tol=0.02, solver="row")
-        model = k_means.fit(points)
+        k_means = KMeans(k=clusters, tol=0.01, maxIter=40, solver="row")
+        model = k_means.setParams(seed=start, initSteps=2 + start).fit(points)
         filled = sum(map(bool, model.summary.clusterSizes))
         if filled == clusters and model.summary.trainingCost <= _MAX_UNEXPLAINED * scatter:
             return model
