@@ -105,7 +105,7 @@ def capture_watchlist_days(
     per term and hit; a hit whose post is gone keeps its rank.
     """
     tables = read_tables(spark, data_dir, "search_index", "statuses", "search_terms")
-    return capture_watchlist(*tables, output_folder(spark, out), limit)
+    return capture_watchlist(*tables, f"{output_folder(spark, out)}/watchlist", limit)
 
 
 @job
@@ -127,7 +127,7 @@ def append_capture_log(spark: SparkSession, data_dir: str, *, out: str | None =
     Mornings are appended first and the rest of each day after them. Returns one row per capture as
     read back from the logs, which shows that nothing was lost on the way.
     """
-    logs = f"{output_folder(spark, out)}/logs"
+    logs = f"{output_folder(spark, out)}/capture_logs"
     captures = read_table(spark, data_dir, "captures").withColumn("folder", F.lit("captures"))
     logged = StructType([captures.schema["capture_id"], *RECORD])
     before_noon = F.hour("captured_at") < 12

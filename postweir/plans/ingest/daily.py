@@ -121,7 +121,7 @@ def restart_failed_run(
     never stopped.
     """
     captures = read_table(spark, data_dir, "captures")
-    out = output_folder(spark, out)
+    out = f"{output_folder(spark, out)}/by_day"
     with_retries(
         lambda retry: store_captures(captures, out, run_time, None if retry else "retweets")
     )

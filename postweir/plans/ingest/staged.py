@@ -21,8 +21,8 @@ from postweir.sources.store import store_run
 from postweir.sources.tables import read_table
 from postweir.stamps import DEFAULT_RUN_TIME
 
-# Stores a run's all-text rows at a path and returns them read back.
-Layout = Callable[[DataFrame, str, datetime], DataFrame]
+# Stores a run's all-text rows, given the output folder and the dataset, and reads them back.
+Layout = Callable[[DataFrame, str, str, datetime], DataFrame]
 
 
 class StoredFiles(NamedTuple):
@@ -32,17 +32,18 @@ class StoredFiles(NamedTuple):
     report: DataFrame
 
 
-def as_text(rows: DataFrame, path: str, run_time: datetime) -> DataFrame:
+def as_text(rows: DataFrame, out: str, name: str, run_time: datetime) -> DataFrame:
     """The legacy layout: all text, the write stamp in ``created_at``, only the latest run kept."""
+    path = f"{out}/text_store/{name}"
     return store_run(rows, path, run_time, stamp_column="created_at", mode="static")
 
 
-def as_typed(rows: DataFrame, path: str, run_time: datetime) -> DataFrame:
+def as_typed(rows: DataFrame, out: str, name: str, run_time: datetime) -> DataFrame:
     """Counts, flags and times typed, the write stamp in ``ingested_at``, earlier runs kept."""
     typed = typed_counts_and_flags(rows.columns)
     if "created_at" in rows.columns:
         typed["created_at"] = parse_time("created_at")
-    return store_run(rows.withColumns(typed), path, run_time)
+    return store_run(rows.withColumns(typed), f"{out}/typed_store/{name}", run_time)
 
 
 def store_staged(
@@ -54,19 +55,17 @@ def store_staged(
 ) -> StoredFiles:
     """Store the accepted records of staged files, which are given as ``path`` and ``content``.
 
-    Rejected files and records go to ``<out>/quarantine``, the report to ``<out>/file_report``.
+    Rejected files and records, and the report, go under ``<out>/staged_<names>``.
     """
+    checks = f"{out}/staged_{'_'.join(names)}"
     with cached(staged_files.check_staged_files(staged, names)) as checked:
-
-        def store_table(name: str) -> DataFrame:
-            rows = staged_files.accepted_rows(checked, name)
-            return layout(rows, f"{out}/store/{name}", run_time)
-
+        accepted = {name: staged_files.accepted_rows(checked, name) for name in names}
+        rejected = staged_files.rejected_text(checked)
         *tables, report, _ = run_together(
             staged.sparkSession,
-            *(partial(store_table, name) for name in names),
-            lambda: store_run(staged_files.file_report(checked), f"{out}/file_report", run_time),
-            lambda: store_run(staged_files.rejected_text(checked), f"{out}/quarantine", run_time),
+            *(partial(layout, rows, out, name, run_time) for name, rows in accepted.items()),
+            lambda: store_run(staged_files.file_report(checked), f"{checks}/report", run_time),
+            lambda: store_run(rejected, f"{checks}/quarantine", run_time),
         )
     return StoredFiles(dict(zip(names, tables)), report.drop("ingested_at"))
 

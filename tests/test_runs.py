@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from postweir.operators.search import match_watchlist
-from postweir.plans.ingest import capture, daily
+from postweir.plans.ingest import capture, daily, staged
 from postweir.sources.capture_logs import read_logged_records
 from postweir.sources.run_log import RunLog, RunStopped, read_run_events, with_retries
 from postweir.sources.tables import read_table
@@ -98,3 +98,21 @@ def test_the_watchlist_gets_a_log_and_a_status_per_term_and_day(spark, index, st
 def test_a_long_watchlist_matches_like_a_short_one(spark, odd_dir):
     posts, terms = (read_table(spark, odd_dir, name) for name in ("search_index", "search_terms"))
     assert_same_rows(match_watchlist(posts, terms, inline_terms=2), match_watchlist(posts, terms))
+
+
+def test_jobs_that_share_an_output_folder_leave_the_daily_run_alone(spark, odd_dir, out):
+    def daily_files():
+        folders = ("logs", "missing", "staging", "store")
+        return {path for folder in folders for path in Path(out, folder).rglob("*")}
+
+    daily.daily_collect_and_store(spark, odd_dir, out=out)
+    written = daily_files()
+    for job in (
+        staged.store_staged_datasets,
+        staged.store_staged_users,
+        capture.capture_watchlist_days,
+        capture.append_capture_log,
+        daily.restart_failed_run,
+    ):
+        assert not job(spark, odd_dir, out=out).isEmpty()
+    assert daily_files() == written

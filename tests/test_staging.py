@@ -66,10 +66,10 @@ def test_every_file_is_accounted_for(spark, data_dir, out):
     report, rows = read_by_python(data_dir)
     assert_same_rows(staged.store_staged_datasets(spark, data_dir, out=out), report)
     for name in DATASETS:
-        stored = spark.read.parquet(f"{out}/store/{name}").groupBy("created_at").count()
+        stored = spark.read.parquet(f"{out}/text_store/{name}").groupBy("created_at").count()
         assert as_tuples(stored) == [(STAMP, len(rows[name]))]
     set_aside = sum(file["rejected_rows"] + (file["status"] != "stored") for file in report)
-    assert spark.read.parquet(f"{out}/quarantine").count() == set_aside
+    assert spark.read.parquet(f"{out}/staged_posts_users_retweets/quarantine").count() == set_aside
 
 
 def test_posts_are_stored_as_text(spark, data_dir):
@@ -122,8 +122,13 @@ def test_the_history_holds_the_posts_of_every_stage(spark, sample_dir):
     assert_same_rows(stage("logged"), load_logs_posts(spark, sample_dir).select(*POST_COLUMNS))
 
 
-@pytest.mark.parametrize(("layout", "runs_kept"), [(staged.as_text, 1), (staged.as_typed, 2)])
-def test_files_on_disk_are_stored_with_texts_of_any_length(spark, tmp_path, out, layout, runs_kept):
+@pytest.mark.parametrize(
+    ("layout", "folder", "runs_kept"),
+    [(staged.as_text, "text_store", 1), (staged.as_typed, "typed_store", 2)],
+)
+def test_files_on_disk_are_stored_with_texts_of_any_length(
+    spark, tmp_path, out, layout, folder, runs_kept
+):
     long_text = 'a ""quoted"" line\r\n' * 20_000
     (tmp_path / "dataset_posts_2022-06-09.csv").write_bytes(
         f'{",".join(STAGED_COLUMNS["posts"])}\n1,2,,"{long_text}",5" nail,,,,,,,,\n'.encode()
@@ -131,7 +136,7 @@ def test_files_on_disk_are_stored_with_texts_of_any_length(spark, tmp_path, out,
     files = read_staging_files(spark, str(tmp_path))
     for run_time in (RUN_TIME, RUN_TIME + timedelta(days=1)):
         staged.store_staged(files, out, run_time, layout, ["posts"])
-    stored = as_tuples(spark.read.parquet(f"{out}/store/posts"), "text", "place")
+    stored = as_tuples(spark.read.parquet(f"{out}/{folder}/posts"), "text", "place")
     assert stored == [(long_text.replace('""', '"'), '5" nail')] * runs_kept
 
 
