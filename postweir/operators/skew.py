@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from postweir.schema import spare_name
 from postweir.sources.scratch import BROADCAST_ROWS
 
 # A crowded group is cut into more slices than there are tasks, so hashing deals them out evenly.
@@ -93,9 +94,9 @@ def join_lookup(
     """
     if lookup_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    key_hash = F.xxhash64(*keys)
-    hashed_rows, hashed_lookup = (side.withColumn("key_hash", key_hash) for side in (rows, lookup))
-    return hashed_rows.join(hashed_lookup, [*keys, "key_hash"], how).drop("key_hash")
+    name, key_hash = spare_name(rows, "key_hash"), F.xxhash64(*keys)
+    hashed_rows, hashed_lookup = (side.withColumn(name, key_hash) for side in (rows, lookup))
+    return hashed_rows.join(hashed_lookup, [*keys, name], how).drop(name)
 
 
 def join_salted(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -133,3 +134,11 @@ COUNT_COLUMNS = (
     "favourites_count",
 )
 FLAG_COLUMNS = ("is_quote", "is_verified", "geo_enabled", "is_fav", "is_retweet")
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that no column of the rows has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name

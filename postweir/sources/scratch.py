@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -12,11 +12,13 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from postweir.session import is_local
+from postweir.session import is_local, temporary_settings
 from postweir.sources.files import TransientFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 500_000
+# Spark keeps the files of a shuffle until its plan is garbage, unless it is told otherwise.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # The folder that this process has made for itself in each shared folder.
 _own_folders: dict[str, TransientFolder] = {}
@@ -82,6 +84,18 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return table, observation.get["measure"]
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of several steps, and free the disk that the steps took.
+
+    The shuffle files of each step go when it ends, and all working tables when the result stands.
+    """
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark), temporary_settings(spark, _RELEASE_SHUFFLES):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Fix and count a narrow table, and mark it for broadcast if it has at most ``max_rows``.
 
