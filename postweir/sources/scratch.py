@@ -17,12 +17,14 @@ from postweir.sources.files import TransientFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 500_000
+_INPUT_BYTES_PER_FILE = 16 << 20
 # Spark keeps the files of a shuffle until its plan is garbage, unless it is told otherwise.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # The folder that this process has made for itself in each shared folder.
 _own_folders: dict[str, TransientFolder] = {}
 _scope: ContextVar[TransientFolder | None] = ContextVar("scratch_scope", default=None)
+_most_files: ContextVar[int | None] = ContextVar("most_files", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,6 +62,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def files_sized_for(spark: SparkSession, input_bytes: int) -> Iterator[None]:
+    """Write the block's working tables in no more files than their input's size calls for.
+
+    A task that writes costs far more to start than one that shuffles, which tells in a job of
+    many small steps. All cores are still used.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    outer = _most_files.set(max(2 * cores, input_bytes // _INPUT_BYTES_PER_FILE))
+    try:
+        yield
+    finally:
+        _most_files.reset(outer)
+
+
 def output_folder(spark: SparkSession, out: str | None) -> str:
     """Where a job writes: the folder it was given or, for a trial without one, a scratch path."""
     return out or scratch_path(spark, "out")
@@ -71,10 +88,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes the rows for all later readers, and gives the planner the
     table's real size to choose joins by.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    most_files = _most_files.get()
+    (rows.coalesce(most_files) if most_files else rows).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -91,9 +111,7 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
     """
     path = scratch_path(spark, "table")
     with scratch_scope(spark), temporary_settings(spark, _RELEASE_SHUFFLES):
-        rows = compute()
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        return _written(compute(), path)
 
 
 def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
