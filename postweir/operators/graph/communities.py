@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import count
-from math import log10
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +25,13 @@ from postweir.sources.scratch import materialize, materialize_measuring
 _MOVING_PERCENT = 70
 
 
-def communities(edges: DataFrame, min_gain: float = 0.01, good_enough: float = 0.5) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """Each vertex's ``id`` and ``degree``, and its community's ``group_id`` and ``group_size``.
 
-    On each level, vertices move to the neighbouring community that adds most modularity, and each
-    community then becomes one vertex of the next level, until a level adds less than
-    ``min_gain``. Unless the modularity is ``good_enough`` by then, single vertices move again to
-    undo early mistakes. Direction and repeats of the edges do not matter.
+    On each level, vertices move to the neighbouring community that adds most modularity until a
+    sweep adds less than ``min_gain``. Each community then becomes one vertex of the next level,
+    until a level adds less than that. At last single vertices move again, to undo early mistakes.
+    Direction and repeats of the edges do not matter.
     """
     graph = numbered(both_ways(edges))
     finest = level = _Level(
@@ -44,9 +43,7 @@ def communities(edges: DataFrame, min_gain: float = 0.01, good_enough: float = 0
     contractions: list[DataFrame] = []
     modularity = -1.0
     while level.total:
-        # On the full graph one sweep does nearly all that can be done. Above it, a larger graph
-        # takes more sweeps to settle.
-        labels = level.gather(max(3, int(log10(level.size))) if contractions else 1)
+        labels = level.gather(min_gain)
         level, reached = level.contract(labels)
         gain, modularity = reached - modularity, max(reached, modularity)
         if gain > 0:
@@ -55,7 +52,7 @@ def communities(edges: DataFrame, min_gain: float = 0.01, good_enough: float = 0
             break
 
     labels = final_labels(contractions or [graph.vertices.selectExpr("id", "id AS label")])
-    if contractions and modularity < good_enough:
+    if contractions:
         labels = finest.refine(labels, min_gain)
     labelled = graph.vertices.join(labels, "id")
     return as_groups(labelled.selectExpr("name AS id", "in_degree AS degree", "label"))
@@ -70,14 +67,12 @@ class _Level:
     size: int
     total: int
 
-    def gather(self, sweeps: int) -> DataFrame:
-        """Start each vertex in a community of its own and return its ``label`` after the sweeps."""
+    def gather(self, min_gain: float) -> DataFrame:
+        """Start each vertex in a community of its own and return its ``label`` once settled."""
         alone = self.degrees.selectExpr("id", "id AS label", "degree AS volume")
         # At first all vertices may move, but only towards a larger one.
         labels, _ = self._move(alone, "best_volume > degree OR best_volume = degree AND best > id")
-        for seed in range(1, sweeps):
-            labels, _ = self._sweep(labels, seed)
-        return labels
+        return self._settle(labels, min_gain)
 
     def contract(self, labels: DataFrame) -> tuple[_Level, float]:
         """The graph of the communities, and their modularity."""
@@ -93,8 +88,11 @@ class _Level:
         return _Level(links, degrees.drop("inside"), size, self.total), modularity
 
     def refine(self, labels: DataFrame, min_gain: float) -> DataFrame:
+        """Let single vertices leave the communities that coarser levels gave them."""
+        return self._settle(materialize(labels.join(self.degrees, "id")), min_gain)
+
+    def _settle(self, labels: DataFrame, min_gain: float) -> DataFrame:
         """Sweep from these labels while that adds ``min_gain``, and return the best ones seen."""
-        labels = materialize(labels.join(self.degrees, "id"))
         best, best_modularity = labels, -1.0
         for seed in count():
             moved, modularity = self._sweep(labels, seed)

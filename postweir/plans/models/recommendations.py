@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postweir.catalog import job
 from postweir.operators.graph.communities import communities
 from postweir.operators.ordered import Spans, running_sum
-from postweir.operators.skew import join_lookup, top_per_group
+from postweir.operators.skew import join_lookup, join_salted, top_per_group
 from postweir.plans.network.structure import repost_graph
 from postweir.sources.scratch import materialize, materialize_measuring
 from postweir.sources.tables import read_table
@@ -51,8 +51,11 @@ def recommend_authors(edges: DataFrame, accounts: DataFrame, limit: int) -> Data
         .withColumn("chart", F.explode(F.expr(needed)))
         .withColumn("place", F.expr("explode(sequence(1, depth))"))
     )
+    # Every account without a community reads the same few places, so those are salted.
+    is_top = F.expr(f"chart = '{_OVERALL}' AND place <= {limit + 1}")
+    reads, charts = (side.withColumn("is_top", is_top) for side in (reads, charts))
     candidates = (
-        join_lookup(reads, charts, ["chart", "place"])
+        join_salted(reads, charts, ["is_top", "chart", "place"], [True])
         .where("src != dst")
         .groupBy("src", "dst")
         .agg(F.expr("max(votes / (group_size + 1)) AS score"))

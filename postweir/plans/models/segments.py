@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from postweir.operators.skew import last_per_key
 from postweir.sources.scratch import materialize_measuring
 from postweir.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 COUNTS = ("followers_count", "friends_count", "favourites_count")
 _MAX_STARTS = 5
 _MAX_UNEXPLAINED = 0.44
@@ -56,6 +60,7 @@ def _good_clustering(points: DataFrame, clusters: int, scatter: float) -> KMeans
         if filled == clusters and model.summary.trainingCost <= _MAX_UNEXPLAINED * scatter:
             return model
         models.append(model)
+    logger.warning("no start of k-means separated %d segments well; taking the best", clusters)
     return min(models, key=lambda model: model.summary.trainingCost)
 
 

@@ -74,6 +74,7 @@ def hourly_volume(captures: DataFrame) -> DataFrame:
     calendar = (
         counts.selectExpr("min(hour) AS first_hour", "max(hour) AS last_hour")
         .selectExpr("*", "explode(sequence(first_hour, last_hour, 24)) AS day_start")
+        .repartition("day_start")
         .selectExpr(
             "first_hour", "explode(sequence(day_start, least(day_start + 23, last_hour))) AS hour"
         )
