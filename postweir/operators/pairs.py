@@ -4,11 +4,14 @@ A pair must meet ``n`` times to count, so each member can hold its ``n - 1`` mos
 out of the search: the least crowded of a pair's meetings is then held out by neither of the two,
 and the pair is still found. Its meetings in held-out groups are looked up afterwards, so the
 counts are exact. This is the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006).
+
+Where time matters, a visit is as crowded as its group is at that moment. Members are paired up in
+a burst only if each of them is in ``n`` bursts of about that size or more.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postweir.operators.skew import join_lookup, shuffle_tasks, top_per_group
@@ -46,6 +49,7 @@ def frequent_pairs(baskets: DataFrame, min_baskets: int, crowd: int = CROWD) ->
             "sha2(to_json(items), 256) AS group", "array_size(items) AS crowd", "weight", "items"
         )
         members = members.selectExpr("*", "0L AS time", "explode(items) AS member").drop("items")
+        members = members.withColumns(dict.fromkeys(["least_crowd", "most_crowd"], F.col("crowd")))
         members = join_lookup(members, frequent, ["member"], "left_semi")
         meetings = _add_crowded_meetings(meetings, members, min_baskets, 0, crowd)
     return _counted_pairs(meetings, frequent, min_baskets).selectExpr(
@@ -82,7 +86,7 @@ def coinciding_pairs(
     if crowded_groups:
         members = materialize(join_lookup(members, crowds, ["group"], "left"))
         meetings = _meetings(members.where("crowd IS NULL").selectExpr("*", "1 AS blocks"), max_gap)
-        crowded = members.where("crowd IS NOT NULL")
+        crowded = _with_local_crowds(members.where("crowd IS NOT NULL"), max_gap)
         meetings = _add_crowded_meetings(meetings, crowded, min_groups, max_gap, crowd)
     else:
         meetings = _meetings(members.selectExpr("*", "1 AS blocks"), max_gap)
@@ -91,6 +95,24 @@ def coinciding_pairs(
     )
 
 
+def _with_local_crowds(members: DataFrame, max_gap: int) -> DataFrame:
+    """Add the ``least_crowd`` and the ``most_crowd`` in which a visit can meet another.
+
+    The crowd of a meeting is the number of visits in the later one's slot and in the slot before.
+    Both members agree on it, and for each it is its own slot together with one of the two beside.
+    """
+    slotted = members.withColumn("slot", F.floor(F.col("time") / (max_gap + 1)))
+    crowds = [F.sum(F.when(F.col("side") != other, F.col("count"))) for other in (-1, 1)]
+    around = (
+        slotted.groupBy("group", "slot")
+        .count()
+        .withColumn("side", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("group", (F.col("slot") + F.col("side")).alias("slot"))
+        .agg(F.least(*crowds).alias("least_crowd"), F.greatest(*crowds).alias("most_crowd"))
+    )
+    return materialize(join_lookup(slotted, around, ["group", "slot"]).drop("slot"))
+
+
 def _meetings(members: DataFrame, max_gap: int) -> DataFrame:
     """One row per group and pair of its members that are close in time.
 
@@ -125,9 +147,8 @@ def _add_crowded_meetings(
 ) -> DataFrame:
     """Add the meetings in crowded groups of all pairs that can reach ``min_weight``."""
     # A group that stands for several copies could make a pair count on its own, and is searched.
-    single = members.where("weight = 1").select("member", "group", "crowd")
-    ranked = top_per_group(single, ["member"], [F.desc("crowd"), "group"], min_weight - 1, "held")
-    members = materialize(members.join(ranked.drop("crowd"), ["member", "group"], "left"))
+    held_out = _held_out(members.where("weight = 1"), min_weight)
+    members = materialize(members.join(held_out, ["member", "group"], "left"))
 
     blocks = F.least(F.ceil(F.col("crowd") / crowd), F.lit(shuffle_tasks(members))).cast("int")
     searched = _meetings(members.where("held IS NULL").withColumn("blocks", blocks), max_gap)
@@ -146,6 +167,18 @@ def _add_crowded_meetings(
     return candidates.unionByName(looked_up.where(F.col("gap") <= max_gap))
 
 
+def _held_out(members: DataFrame, min_weight: int) -> DataFrame:
+    """The visits too crowded to be the least crowded of ``min_weight`` meetings of their member."""
+    order = [F.desc("most_crowd"), F.desc("group")]
+    ranked = top_per_group(members, ["member"], order, min_weight, "held")
+    least, most = (
+        F.struct(F.col(crowd).alias("crowd"), "group") for crowd in ("least_crowd", "most_crowd")
+    )
+    bar = F.max(F.when(F.col("held") == min_weight, most)).over(Window.partitionBy("member"))
+    above = ranked.withColumn("bar", bar).where(F.isnull("bar") | (least > F.col("bar")))
+    return above.select("member", "group", "held")
+
+
 def _summed(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in ("weight", "gap")))
 

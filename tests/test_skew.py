@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from postweir.operators import ordered, pairs, skew
+from postweir.sources.scratch import materialize
 from tests.support.compare import as_tuples, assert_same_rows, final_plan
 from tests.support.records import frame
 
@@ -126,3 +127,21 @@ def test_a_burst_of_everybody_is_not_paired_up(spark):
         "id AS member", "explode(array(-1, -2, id div 2)) AS group", "0L AS time"
     )
     assert pairs.coinciding_pairs(visits, 10, 3).count() == 30_000
+
+
+def test_accounts_are_not_paired_up_in_their_only_bursts(spark, monkeypatch):
+    written = []
+
+    def counting(rows):
+        table = materialize(rows)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(pairs, "materialize", counting)
+    # 1,000 accounts crowd into group 3 and visit 1 and 2 at leisure; 1,100 do the reverse.
+    visits = spark.range(2100).selectExpr("id AS member", "explode(array(1, 2, 3)) AS group")
+    visits = visits.selectExpr("*", "if((member < 1000) = (group = 3), 0, 100 * member + 100) time")
+    late = [(member, group, -999 + member) for member in (-1, -11, -22) for group in (1, 2, 3)]
+    visits = visits.union(frame(spark, "member long, group int, time long", late))
+    assert as_tuples(pairs.coinciding_pairs(visits, 10, 3)) == [(-11, -1, 3, 3, 3, 10.0)]
+    assert max(written) <= visits.count()
