@@ -8,6 +8,8 @@ reached only if the line ended cleanly.
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,8 +79,16 @@ def nests_in_text_field(
     return is_suspect & texts_only.rlike(rf'"({names})":[\[{{]')
 
 
-def as_json_text(value: Column) -> Column:
-    """A JSON value that was read into a text field, with the quotes of a plain string put back."""
+def as_json_text(value: Column, line: str, path: str) -> Column:
+    """The JSON at ``path`` of the line, given as ``value``, with a string's quotes put back.
+
+    A text such as ``123`` may have been a string or not. Only then is the line parsed again.
+    """
     quoted = F.regexp_extract(F.to_json(F.array(value)), r"(?s)^\[(.*)\]\z", 1)
     is_json = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
-    return F.when(value.isNull() | is_json, value).otherwise(quoted)
+    schema = VariantType()
+    for name in reversed(path.split(".")):
+        schema = struct_of(**{name: schema})
+    variant = reduce(getitem, path.split("."), F.from_json(line, schema))
+    was_string = F.schema_of_variant(variant).eqNullSafe("STRING")
+    return F.when(value.isNull() | (is_json & ~was_string), value).otherwise(quoted)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,15 @@ def effective(field: str) -> Column:
     return F.expr(f"if(retweeted_status IS NOT NULL, retweeted_status.{field}, {field})")
 
 
+def only_fields(value: Column, paths: Sequence[str]) -> Column:
+    """A struct cut down to some paths, such as ``user.id_str``. Null structs stay null."""
+    kept = []
+    for name in dict.fromkeys(path.partition(".")[0] for path in paths):
+        inner = [path.partition(".")[2] for path in paths if path.startswith(f"{name}.")]
+        kept.append((value[name] if name in paths else only_fields(value[name], inner)).alias(name))
+    return F.when(value.isNotNull(), F.struct(*kept))
+
+
 def joined_urls(urls: Column | str) -> Column:
     """A list of links as the flat posts hold it: joined in order, or the marker without any."""
     has_link = F.array_max(urls).isNotNull()

@@ -78,6 +78,17 @@ def flat_datasets(
     return {name: with_request_stamp(flatten[name](), run_time) for name in names}
 
 
+def source_fields(names: Sequence[str]) -> list[str]:
+    """The fields of a record that the named datasets are made from."""
+    of_either_post = {
+        "posts": [field.removesuffix(".url") for field in POST_COLUMNS.values()],
+        "users": ["user"],
+    }
+    either = [field for name in names for field in of_either_post.get(name, [])]
+    own = RETWEET_COLUMNS.values() if "retweets" in names else []
+    return [*own, *either, *(f"retweeted_status.{field}" for field in either)]
+
+
 def flat_hashtags(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per hashtag of each record itself; ``tag_no`` is its place in the list, from 1."""
     lists = records.selectExpr(

@@ -61,10 +61,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(nested_text, "wrong_type")
         .when(F.col("parsed.value.id_str").isNull(), "missing_id")
     )
+    record = F.col("parsed.value")
+    for path in ("contributors", "retweeted_status.contributors"):
+        as_read = F.col(f"parsed.value.{path}")
+        record = record.withField(path, json_lines.as_json_text(as_read, "line", path))
     return parsed.select(
-        *lines.columns,
-        F.col("parsed.value").alias("record"),
-        evaluated_once(reason).alias("reason"),
+        *lines.columns, record.alias("record"), evaluated_once(reason).alias("reason")
     )
 
 
@@ -76,14 +78,7 @@ def without_valid_text(checked: DataFrame) -> DataFrame:
 def valid_records(checked: DataFrame) -> DataFrame:
     """The valid lines as records, beside the columns that say where each came from."""
     place = [name for name in checked.columns if name not in ("line", "record", "reason")]
-    original = F.col("retweeted_status")
-    contributors = {
-        "contributors": json_lines.as_json_text(F.col("contributors")),
-        "retweeted_status": original.withField(
-            "contributors", json_lines.as_json_text(original["contributors"])
-        ),
-    }
-    return checked.where("reason IS NULL").select(*place, "record.*").withColumns(contributors)
+    return checked.where("reason IS NULL").select(*place, "record.*")
 
 
 def invalid_lines(checked: DataFrame) -> DataFrame:

@@ -12,14 +12,14 @@ from postweir.catalog import job
 from postweir.operators.flatten import flat_datasets
 from postweir.operators.search import DEFAULT_LIMIT, DEFAULT_TERM, fetch_records, newest_hits
 from postweir.plans.ingest.load import stage_and_store
-from postweir.schema import ID_COLUMNS
+from postweir.schema import ID_COLUMNS, RECORD
 from postweir.session import cached
-from postweir.sources.capture_logs import append_to_logs, read_logged_records
+from postweir.sources.capture_logs import LogPart
 from postweir.sources.run_log import RunLog, RunStopped, with_retries
 from postweir.sources.scratch import output_folder
 from postweir.sources.store import read_stored, store, store_run
 from postweir.sources.tables import read_table, read_tables
-from postweir.stamps import DEFAULT_RUN_TIME, with_write_stamp
+from postweir.stamps import DEFAULT_RUN_TIME, with_write_stamp, write_stamp
 
 
 def run_daily(
@@ -30,30 +30,30 @@ def run_daily(
     term: str = DEFAULT_TERM,
     limit: int = DEFAULT_LIMIT,
 ) -> dict[str, DataFrame]:
-    """Capture a term's newest posts, then load the day's log into the three stored tables.
+    """Capture a term's newest posts, then load them from the log into the three stored tables.
 
     Hits whose post is gone are set aside in ``<out>/missing`` and make the run's outcome
     ``error``; the rest is still loaded. A retry does not capture again if that step had finished.
+    Each run has its own part of the day's log, so a second run of the day stores only its own.
     """
     spark = index.sparkSession
     run_log = RunLog(spark, out, run_time)
+    log = LogPart(spark, f"{out}/logs", "daily", run_time.date(), write_stamp(run_time))
     with run_log.attempt():
         if "captured" not in run_log.events():
             hits = fetch_records(newest_hits(index, term, limit), statuses)
-            run_log.record("captured", _log_hits(hits, out, run_time))
-        records = read_logged_records(spark, f"{out}/logs", day=run_time.date())
-        stored = stage_and_store(records, out, run_time)
+            run_log.record("captured", _log_hits(hits, log, out, run_time))
+        stored = stage_and_store(log.read(), out, run_time)
         run_log.record("completed", run_log.outcome_of("captured"))
     return stored
 
 
-def _log_hits(hits: DataFrame, out: str, run_time: datetime) -> str:
+def _log_hits(hits: DataFrame, log: LogPart, out: str, run_time: datetime) -> str:
     """Route each hit to the day's log or to the missing ones, and say how the capture went."""
     with cached(hits):
         missing = hits.where("outcome = 'missing'").select("id", "posted_at")
         missing = store_run(missing, f"{out}/missing", run_time)
-        log = {"folder": F.lit("daily"), "capture_date": F.lit(run_time.date())}
-        append_to_logs(hits.where("outcome = 'fetched'").withColumns(log), f"{out}/logs")
+        log.write(hits.where("outcome = 'fetched'").select(*RECORD.names))
     return "success" if missing.isEmpty() else "error"
 
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postweir.catalog import job
+from postweir.functions.records import only_fields
 from postweir.operators import log_lines
-from postweir.operators.flatten import flat_datasets
+from postweir.operators.flatten import flat_datasets, source_fields
 from postweir.schema import DATASETS
 from postweir.session import cached, run_together
 from postweir.sources.capture_logs import read_log_lines, unpack_logs
@@ -43,16 +45,33 @@ def stage_and_store(
     return dict(zip(datasets, run_together(spark, *writes)))
 
 
+@contextmanager
+def checked_logs(
+    spark: SparkSession, logs: str, day: date | None, names: Sequence[str] = DATASETS
+) -> Iterator[DataFrame]:
+    """The checked lines of the logs that count, cached with just the fields that ``names`` need."""
+    lines = log_lines.in_chosen_logs(read_log_lines(spark, logs, day).drop("block"))
+    checked = log_lines.without_valid_text(log_lines.check_lines(lines))
+    needed = only_fields(F.col("record"), source_fields(names))
+    with cached(checked.withColumn("record", needed)) as narrowed:
+        yield narrowed
+
+
 def load_logs(
-    spark: SparkSession, logs: str, out: str, run_time: datetime, names: Sequence[str] = DATASETS
+    spark: SparkSession,
+    logs: str,
+    out: str,
+    run_time: datetime,
+    names: Sequence[str] = DATASETS,
+    day: date | None = None,
 ) -> dict[str, DataFrame]:
     """Load the collectors' text logs under ``logs`` into the named datasets.
 
-    A day's error log takes the place of its success log. Invalid lines go to ``<out>/quarantine``
-    and never fail the load.
+    A scheduled run names its ``day`` and opens no other logs; without one, all are loaded. A day's
+    error log takes the place of its success log. Invalid lines go to ``<out>/quarantine`` and
+    never fail the load.
     """
-    lines = log_lines.in_chosen_logs(read_log_lines(spark, logs).drop("block"))
-    with cached(log_lines.without_valid_text(log_lines.check_lines(lines))) as checked:
+    with checked_logs(spark, logs, day, names) as checked:
         return run_together(
             spark,
             lambda: stage_and_store(log_lines.valid_records(checked), out, run_time, names),
@@ -60,20 +79,13 @@ def load_logs(
         )[0]
 
 
-def _unpacked_logs(spark: SparkSession, data_dir: str) -> str:
+def unpacked_logs(spark: SparkSession, data_dir: str) -> str:
     """A scratch folder that holds the table ``log_lines`` as text logs."""
     logs = scratch_path(spark, "logs")
     unpack_logs(read_table(spark, data_dir, "log_lines"), logs)
     return logs
 
 
-def _load_dataset(
-    spark: SparkSession, data_dir: str, name: str, out: str | None, run_time: datetime
-) -> DataFrame:
-    logs = _unpacked_logs(spark, data_dir)
-    return load_logs(spark, logs, output_folder(spark, out), run_time, [name])[name]
-
-
 @job
 def load_logs_datasets(
     spark: SparkSession,
@@ -82,18 +94,19 @@ def load_logs_datasets(
     out: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     logs: str | None = None,
+    day: date | None = None,
 ) -> DataFrame:
     """Load the waiting logs into all three tables from a single parse.
 
     Returns the number of rows that the run stored per table and log day.
     """
-    logs = logs or _unpacked_logs(spark, data_dir)
+    logs = logs or unpacked_logs(spark, data_dir)
+    stored = load_logs(spark, logs, output_folder(spark, out), run_time, day=day)
     days = (
-        rows.select(F.lit(name).alias("dataset"), "capture_date")
-        for name, rows in load_logs(spark, logs, output_folder(spark, out), run_time).items()
+        rows.select(F.lit(name).alias("dataset"), "capture_date") for name, rows in stored.items()
     )
-    stored = reduce(DataFrame.unionByName, days)
-    return stored.groupBy("dataset", "capture_date").agg(F.count("*").alias("row_count"))
+    together = reduce(DataFrame.unionByName, days)
+    return together.groupBy("dataset", "capture_date").agg(F.count("*").alias("row_count"))
 
 
 @job
@@ -103,13 +116,16 @@ def load_logs_posts(
     *,
     out: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    logs: str | None = None,
+    day: date | None = None,
 ) -> DataFrame:
     """Load the waiting logs into the posts table only.
 
     Returns the run's stored rows: one per valid line, taken from the original if the record is a
     repost.
     """
-    return _load_dataset(spark, data_dir, "posts", out, run_time)
+    logs, out = logs or unpacked_logs(spark, data_dir), output_folder(spark, out)
+    return load_logs(spark, logs, out, run_time, ["posts"], day)["posts"]
 
 
 @job
@@ -119,12 +135,15 @@ def load_logs_users(
     *,
     out: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    logs: str | None = None,
+    day: date | None = None,
 ) -> DataFrame:
     """Load the waiting logs into the users table only.
 
     Returns the run's stored rows: for each valid line, one for its author and one for its poster.
     """
-    return _load_dataset(spark, data_dir, "users", out, run_time)
+    logs, out = logs or unpacked_logs(spark, data_dir), output_folder(spark, out)
+    return load_logs(spark, logs, out, run_time, ["users"], day)["users"]
 
 
 @job
@@ -134,9 +153,12 @@ def load_logs_retweets(
     *,
     out: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    logs: str | None = None,
+    day: date | None = None,
 ) -> DataFrame:
     """Load the waiting logs into the retweets table only.
 
     Returns the run's stored rows: one per valid line, from the record's own fields.
     """
-    return _load_dataset(spark, data_dir, "retweets", out, run_time)
+    logs, out = logs or unpacked_logs(spark, data_dir), output_folder(spark, out)
+    return load_logs(spark, logs, out, run_time, ["retweets"], day)["retweets"]

@@ -1,8 +1,8 @@
 """Capture logs: date-named text files with one JSON record per line, in one folder per collector.
 
 A collector writes a log as one file, ``<root>/<folder>/<file_name>``. Spark writes it from many
-tasks, as the parts under ``<root>/folder=<folder>/file_name=<file_name>``. The readers give the
-same rows for both layouts, and split large files between tasks.
+tasks, as the files under ``<root>/folder=<folder>/file_name=<file_name>/part=<part>``. The readers
+give the same rows for both layouts, and split large files between tasks.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ from postweir.sources.scratch import broadcast_if_small
 SUCCESS_LOG_NAME = "output_json_tweets_%s.txt"
 ERROR_LOG_PREFIX = "output_json_error_"
 _LOG_NAME = r"^output_json_(?:tweets|error)_(\d{4}-\d\d-\d\d)\.txt\z"
+_LOGS_OF_DAY = "output_json_{tweets,error}_%s.txt"
 
-_BLOCK = "struct(_metadata.file_path, _metadata.file_block_start) AS block"
+_PLACE = ("folder", "file_name", "part")
+BLOCK = "struct(_metadata.file_path, _metadata.file_block_start) AS block"
 
 
 def log_date(file_name: Column | str) -> Column:
@@ -42,40 +44,68 @@ def append_to_logs(records: DataFrame, root: str, fields: Sequence[str] = RECORD
         F.format_string(SUCCESS_LOG_NAME, F.col("capture_date").cast("string")).alias("file_name"),
         F.to_json(F.struct(*fields)).alias("line"),
     )
-    lines.write.mode("append").partitionBy("folder", "file_name").text(root)
+    lines.withColumn("part", F.lit("all")).write.mode("append").partitionBy(*_PLACE).text(root)
 
 
-def read_logged_records(
-    spark: SparkSession, root: str, *, day: date | None = None, schema: StructType = RECORD
-) -> DataFrame:
-    """Read back what ``append_to_logs`` wrote, with ``folder`` and ``capture_date``.
+class LogPart:
+    """What one run or batch adds to a day's log. A repeat replaces it, and logs nothing twice."""
+
+    def __init__(self, spark: SparkSession, root: str, folder: str, day: date, name: str) -> None:
+        self._spark, self._day = spark, day
+        self._path = f"{root}/folder={folder}/file_name={SUCCESS_LOG_NAME % day}/part={name}"
+
+    def write(self, records: DataFrame) -> None:
+        """Make these rows, as JSON lines, the whole part."""
+        records.select(F.to_json(F.struct("*"))).write.mode("overwrite").text(self._path)
+
+    def read(self) -> DataFrame:
+        """The part's records, with their ``capture_date``."""
+        records = self._spark.read.schema(RECORD).json(self._path, mode="FAILFAST")
+        return records.withColumn("capture_date", F.lit(self._day))
+
+
+def read_logged_records(spark: SparkSession, root: str, schema: StructType = RECORD) -> DataFrame:
+    """Read back the records that Spark logged, with ``folder`` and ``capture_date``.
 
     Appends are committed whole, so a damaged line here is an error and fails the read.
     """
     located = StructType([*schema, *struct_of(folder=TEXT, file_name=TEXT)])
     records = spark.read.schema(located).json(root, mode="FAILFAST")
-    if day is not None:
-        records = records.where(F.col("file_name") == SUCCESS_LOG_NAME % day.isoformat())
-    return records.withColumn("capture_date", log_date("file_name")).drop("file_name")
+    return records.select(*schema.names, "folder", log_date("file_name").alias("capture_date"))
 
 
 def unpack_logs(lines: DataFrame, root: str) -> None:
     """Turn a table of lines into text logs under a new ``root``, each log's lines in any order."""
     by_log = lines.select("folder", "file_name", "line").hint("rebalance", "folder", "file_name")
-    by_log.write.partitionBy("folder", "file_name").text(root)
+    by_log.withColumn("part", F.lit("all")).write.partitionBy(*_PLACE).text(root)
 
 
-def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
+def write_ordered_logs(lines: DataFrame, root: str) -> None:
+    """Replace the logs under ``root``. In order of name, a log's files follow ``line_no``."""
+    order = ("folder", "file_name", "line_no")
+    # Each task writes a part of its own, which keeps the sort from being planned away.
+    ranged = lines.repartitionByRange(*order).withColumn(
+        "part", F.format_string("%08d", F.spark_partition_id())
+    )
+    writer = ranged.sortWithinPartitions(*_PLACE, "line_no").select(*_PLACE, "line").write
+    writer = writer.partitionBy(*_PLACE).option("partitionOverwriteMode", "static")
+    writer.mode("overwrite").text(root)
+
+
+def read_log_lines(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
     """The lines of all files under ``root``: ``folder``, ``file_name``, ``line`` and ``block``.
 
     ``block`` says which stretch of a file the line came from; ``number_lines`` needs it.
+    With a ``day``, no file is opened but the success and error logs of that day.
     """
     if not any(name.startswith("folder=") for name in files.child_names(spark, root)):
-        return _collector_files(spark.read, root)
+        names = _LOGS_OF_DAY % day.isoformat() if day else "*"
+        return _collector_files(spark.read.option("pathGlobFilter", names), root)
     reader = spark.read.schema("value string, folder string, file_name string")
-    return reader.text(root, lineSep="\n").selectExpr(
-        "coalesce(folder, '') AS folder", "file_name", "value AS line", _BLOCK
-    )
+    lines = reader.text(root, lineSep="\n")
+    if day:
+        lines = lines.where(log_date("file_name") == day)
+    return lines.selectExpr("coalesce(folder, '') AS folder", "file_name", "value AS line", BLOCK)
 
 
 def stream_log_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +119,7 @@ def _collector_files(reader: DataFrameReader | DataStreamReader, root: str) -> D
         f"{path_step.format(-2)} AS folder",
         f"{path_step.format(-1)} AS file_name",
         "value AS line",
-        _BLOCK,
+        BLOCK,
     )
 
 

@@ -36,6 +36,25 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path, which must exist, is a folder."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
+def file_signature(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file is written again."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return f"{status.getLen()} bytes, modified {status.getModificationTime()}"
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def total_size(spark: SparkSession, folder: str) -> int:
     """The bytes of all files under a folder."""
     system, location = _locate(spark, folder)

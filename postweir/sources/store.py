@@ -57,6 +57,13 @@ def store_run(
     stamp_column: str = "ingested_at",
     mode: str = "dynamic",
 ) -> DataFrame:
-    """Store one run's rows as the partition of its write stamp, and return them read back."""
+    """Store one run's rows as the partition of its write stamp, and return them read back.
+
+    ``dynamic`` replaces that partition even if the run has no rows, and lists no other.
+    """
+    if mode == "dynamic":
+        partition = f"{path}/{stamp_column}={write_stamp(run_time)}"
+        stored = store(rows.drop(stamp_column), partition, mode="static")
+        return with_write_stamp(stored, run_time, stamp_column)
     table = store(with_write_stamp(rows, run_time, stamp_column), path, stamp_column, mode=mode)
     return table.where(F.col(stamp_column) == write_stamp(run_time))

@@ -61,7 +61,7 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
 
 
 def test_contributors_become_compact_json(spark):
-    values = [[1, 2], {"a": "b c"}, "text", 5, True]
+    values = [[1, 2], {"a": "b c"}, "text", 5, True, "123", "true", "null", "[1]"]
     lines = [(json.dumps(post(str(n), contributors=value)),) for n, value in enumerate(values)]
     records = log_lines.valid_records(log_lines.check_lines(frame(spark, "line string", lines)))
     expected = [json.dumps(value, separators=(",", ":")) for value in values]
