@@ -64,7 +64,7 @@ def group_sum(value: Column | str) -> SpanFunction:
     )
 
 
-def last_known(column: str) -> SpanFunction:
+def last_known(column: Column | str) -> SpanFunction:
     """The last value of ``column`` that is not null, at or before the row."""
     return SpanFunction(
         lambda order: F.max_by(column, F.when(F.isnotnull(column), order)),
@@ -75,7 +75,7 @@ def last_known(column: str) -> SpanFunction:
     )
 
 
-def previous(column: str) -> SpanFunction:
+def previous(column: Column | str) -> SpanFunction:
     """The value in the row before. The column must not be null; wrap it in a struct if it can."""
     return SpanFunction(
         lambda order: F.max_by(column, order),

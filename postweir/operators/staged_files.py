@@ -12,7 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postweir.operators.ordered import Spans, last_known, previous, running_sum
+from postweir.operators.skew import join_lookup
 from postweir.schema import DATASETS, STAGED_COLUMNS
+from postweir.sources.scratch import materialize
 
 # How a day's staged file of a dataset is named.
 _FILE_NAME = r"dataset_(posts|users|retweets)_(\d{4}-\d\d-\d\d)\.csv\z"
@@ -20,6 +23,7 @@ _FILE_NAME = r"dataset_(posts|users|retweets)_(\d{4}-\d\d-\d\d)\.csv\z"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\n]*+'
 _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
+_ENDS_IN_QUOTES = rf'^(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 _RECORDS_PER_SLICE = 1000
 
 
@@ -29,33 +33,18 @@ def file_date(path: Column | str) -> Column:
 
 
 def check_staged_files(staged: DataFrame, datasets: Sequence[str] = DATASETS) -> DataFrame:
-    """Cut the staged files of ``datasets``, given as ``path`` and ``content``, into records.
+    """Cut the staged files of ``datasets`` into records.
 
-    Each row has its file's ``path``, ``dataset`` and ``status`` (``stored``, ``empty`` or
-    ``bad_header``), a ``record_no``, the ``raw`` text, its ``fields``, and the ``reason`` why it
-    is rejected, if it is. Number 0 is the header or, for a rejected file, the whole content, so
-    every file has a row.
+    A file is given as ``path`` and ``content``, or as rows of ``path``, ``line_no`` and ``line``.
+    Each row of the result has its file's ``path``, ``dataset`` and ``status`` (``stored``,
+    ``empty`` or ``bad_header``), a ``record_no``, the ``raw`` text, its ``fields``, and the
+    ``reason`` why it is rejected, if it is. Number 0 is the header or the text of a rejected file,
+    so every file has a row.
     """
-    headers = F.create_map(
-        *(F.lit(text) for name in datasets for text in (name, ",".join(STAGED_COLUMNS[name])))
-    )
-    named = staged.select(
-        "path", "content", F.regexp_extract("path", _FILE_NAME, 1).alias("dataset")
-    ).where(F.col("dataset").isin(*datasets) & file_date("path").isNotNull())
-    status = (
-        F.when(F.col("content") == "", "empty")
-        .when(F.substring_index("content", "\n", 1) != headers[F.col("dataset")], "bad_header")
-        .otherwise("stored")
-    )
-    pieces = F.when(
-        F.col("status") == "stored", F.regexp_extract_all("content", F.lit(_RECORD), 0)
-    ).otherwise(F.array("content"))
-    records = named.withColumn("status", status).select(
-        "path", "dataset", "status", F.posexplode(pieces).alias("record_no", "raw")
+    named = staged.withColumn("dataset", F.regexp_extract("path", _FILE_NAME, 1)).where(
+        F.col("dataset").isin(*datasets) & file_date("path").isNotNull()
     )
-    # One file may hold a large share of all records, so the costly steps below are dealt out.
-    records = records.repartition("path", F.expr(f"record_no div {_RECORDS_PER_SLICE}"))
-
+    records = _split_contents(named) if "content" in staged.columns else _join_lines(named)
     widths = F.create_map(
         *(F.lit(value) for name in datasets for value in (name, len(STAGED_COLUMNS[name])))
     )
@@ -70,6 +59,62 @@ def check_staged_files(staged: DataFrame, datasets: Sequence[str] = DATASETS) ->
     )
 
 
+def _status(first_line: Column) -> Column:
+    headers = F.create_map(
+        *(F.lit(text) for name in DATASETS for text in (name, ",".join(STAGED_COLUMNS[name])))
+    )
+    status = F.when(first_line.isNull(), "empty")
+    return status.when(first_line != headers[F.col("dataset")], "bad_header").otherwise("stored")
+
+
+def _split_contents(files: DataFrame) -> DataFrame:
+    first_line = F.when(F.col("content") != "", F.substring_index("content", "\n", 1))
+    pieces = F.when(
+        F.col("status") == "stored", F.regexp_extract_all("content", F.lit(_RECORD), 0)
+    ).otherwise(F.array("content"))
+    records = files.withColumn("status", _status(first_line)).select(
+        "path", "dataset", "status", F.posexplode(pieces).alias("record_no", "raw")
+    )
+    # One file may hold a large share of all records, so the costly steps after this are dealt out.
+    return records.repartition("path", F.expr(f"record_no div {_RECORDS_PER_SLICE}"))
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Put the lines of each record together, without gathering a file in one task.
+
+    A line keeps the state of being inside quotes, flips it, or sets it whatever it was. So the
+    state at its start is that of the last line that set it, flipped as often as lines did since.
+    """
+    statuses = lines.where("line_no = 0").select("path", _status(F.col("line")).alias("status"))
+    lines = join_lookup(lines, statuses, ["path"])
+    opens, stays_open = (
+        F.concat(F.lit(start), "line").rlike(_ENDS_IN_QUOTES) for start in ("", '"')
+    )
+    stored = lines.where("status = 'stored'").withColumns(
+        {"flips": (opens & ~stays_open).cast("int"), "sets": F.when(opens == stays_open, opens)}
+    )
+    stored = materialize(stored)
+    spans = Spans.measure(stored, "path", "line_no")
+    steps = {
+        "flipped": running_sum("flips"),
+        "base": last_known(F.expr("int(sets) - flipped")),
+        "was_open": previous(F.expr("pmod(coalesce(base, 0) + flipped, 2) = 1")),
+        "record_no": running_sum(F.expr("int(line_no > 0 AND NOT was_open AND line != '')")),
+    }
+    for name, step in steps.items():
+        stored = spans.window(stored, ["line_no"], **{name: step})
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    rejected = lines.where("status != 'stored'").selectExpr(
+        "path", "dataset", "status", "0 AS record_no", "coalesce(line, '') AS raw"
+    )
+    return (
+        stored.where("was_open OR line != ''")
+        .groupBy("path", "dataset", "status", F.col("record_no").cast("int").alias("record_no"))
+        .agg(F.array_join(in_order, "\n").alias("raw"))
+        .unionByName(rejected)
+    )
+
+
 def _field_value(field: Column) -> Column:
     """A field without its quoting; null if it is empty."""
     bare = F.regexp_replace(field, rf'^"({_INSIDE_QUOTES})"', "$1")

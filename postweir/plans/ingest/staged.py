@@ -53,7 +53,7 @@ def store_staged(
     layout: Layout,
     names: Sequence[str] = DATASETS,
 ) -> StoredFiles:
-    """Store the accepted records of staged files, which are given as ``path`` and ``content``.
+    """Store the accepted records of staged files, which are given whole or as lines.
 
     Rejected files and records, and the report, go under ``<out>/staged_<names>``.
     """

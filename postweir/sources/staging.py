@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from postweir.schema import FLAG, TEXT
+from postweir.session import cached
+from postweir.sources.capture_logs import BLOCK, number_lines
+from postweir.sources.scratch import materialize
 
 _CSV = {
     "header": "true",
@@ -54,11 +58,19 @@ def read_staged_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def read_staging_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``path`` and ``content`` of each CSV file that collectors left under ``root``.
+    """The ``path``, ``line_no`` and ``line`` of the CSV files that collectors left under ``root``.
 
-    A record may span lines, so a file is the unit of work. Spark lists no files of zero bytes.
+    Large files are split between tasks. A file of zero bytes has a single line, which is null.
     """
-    whole_files = spark.read.text(
-        root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv"
+    text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    lines = text.selectExpr(
+        "'' AS folder", "_metadata.file_path AS file_name", "value AS line", BLOCK
     )
-    return whole_files.selectExpr("_metadata.file_path AS path", "value AS content")
+    # The scan skips empty files, but its listing has them. The two spell local paths differently.
+    path = F.regexp_replace("file_name", ":///", ":/").alias("path")
+    with cached(lines):
+        numbered = materialize(number_lines(lines).select(path, "line_no", "line"))
+    listing = pa.table({"file_name": pa.array(text.inputFiles(), pa.string())})
+    listed = spark.createDataFrame(listing).select(path, F.lit(0).alias("line_no"))
+    empty = listed.join(numbered.where("line_no = 0"), "path", "left_anti")
+    return numbered.unionByName(empty, allowMissingColumns=True)

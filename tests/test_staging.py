@@ -6,15 +6,19 @@ import re
 from ast import literal_eval
 from datetime import date, datetime, timedelta, timezone
 from itertools import product
+from random import Random
 
 import pytest
 
+from postweir.operators.skew import GROUP_ROWS_SETTING
+from postweir.operators.staged_files import check_staged_files, file_report
 from postweir.plans.ingest import staged
 from postweir.plans.ingest.datasets import flatten_posts
 from postweir.plans.ingest.load import load_logs_posts
 from postweir.plans.lake.history import all_posts_history
 from postweir.plans.reports.collection import staged_run_audit
 from postweir.schema import COUNT_COLUMNS, DATASETS, FLAG_COLUMNS, POST_COLUMNS, STAGED_COLUMNS
+from postweir.sources.scratch import materialize
 from postweir.sources.staging import read_staged_csv, read_staging_files, stage_csv
 from tests.support.brute_force import csv_records
 from tests.support.compare import as_tuples, assert_same_rows, sql_result
@@ -140,6 +144,26 @@ def test_files_on_disk_are_stored_with_texts_of_any_length(
     assert stored == [(long_text.replace('""', '"'), '5" nail')] * runs_kept
 
 
+def test_files_read_in_blocks_give_the_records_of_whole_ones(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    configure(GROUP_ROWS_SETTING, 50)
+    random, header = Random(3), ",".join(STAGED_COLUMNS["posts"])
+    # The records are random characters, made up for the test.
+    noise = "".join(random.choices(['"', '""', ",", "\n", "a", "," * 12 + "\n"], k=1500))
+    contents = ["", "\n", "wrong\nheader", header, f"{header}\n{noise}a", f'{header}\n1,"open\na']
+    named = [(f"dataset_posts_2022-06-1{n}.csv", text) for n, text in enumerate(contents)]
+    (folder := tmp_path / "a collector").mkdir()
+    for name, text in named:
+        (folder / name).write_text(text)
+    lines = read_staging_files(spark, str(tmp_path))
+    lines = lines.selectExpr("substring_index(path, '/', -1) AS path", "line_no", "line")
+    whole = frame(spark, "path string, content string", named)
+    found, expected = (materialize(check_staged_files(files)) for files in (lines, whole))
+    assert_same_rows(file_report(found), file_report(expected))
+    assert_same_rows(*(rows.where("status = 'stored'") for rows in (found, expected)))
+    assert as_tuples(found.where("status = 'empty'"), "path") == [(named[0][0],)]
+
+
 def test_staging_loses_no_character(spark, out):
     pieces = ["", " ", '"', "\\", ",", "\n", "\r", "#", "\x00", "\ufeff", "a", "🔥"]
     texts = [None, *{"".join(parts) for parts in product(pieces, repeat=3)}]
