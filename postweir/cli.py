@@ -9,14 +9,15 @@ from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from postweir.catalog import all_jobs
-from postweir.session import build_session
+from postweir.session import ObjectStore, build_session
 
-# How an option is read, by the type of its default.
-_READERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+# How an option is read, by its declared type.
+_READERS = dict(int=int, float=float, date=date.fromisoformat, datetime=datetime.fromisoformat)
 _HELP = {
     "out": "folder for the job's tables; without it they are discarded when the run ends",
     "run_time": "UTC time that stamps the run; default: now. Give a retry that of its run",
     "logs": "folder of collectors' text logs, to read instead of the table log_lines",
+    "day": "the only day whose logs are loaded, as 2022-07-14; default: all days",
     "staged": "folder of staged CSV files, to read instead of the table staging_files",
 }
 
@@ -32,11 +33,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--master", help="Spark master, if spark-submit does not set it")
         command.add_argument("--result", help="new folder to write the result to, as Parquet")
+        command.add_argument("--endpoint", help="URL of the object store behind s3a:// paths")
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY:
                 command.add_argument(
                     f"--{option.name.replace('_', '-')}",
-                    type=_READERS.get(type(option.default), str),
+                    type=_READERS.get(option.annotation.removesuffix(" | None"), str),
                     default=now if option.name == "run_time" else option.default,
                     help=_HELP.get(option.name, "default: %(default)s"),
                 )
@@ -49,7 +51,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, master, result_path = (options.pop(key) for key in ("job", "master", "result"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("postweir").setLevel(logging.INFO)
-    result = all_jobs()[name](build_session(master), **options)
+    spark = build_session(master)
+    if endpoint := options.pop("endpoint"):
+        ObjectStore(endpoint).connect(spark)
+    result = all_jobs()[name](spark, **options)
     if result_path:
         result.write.parquet(result_path)
     else:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from threading import RLock
 from typing import TypeVar
 
@@ -83,15 +84,25 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                     spark.conf.set(name, value)
 
 
-def object_store_settings(endpoint: str) -> dict[str, str]:
-    """Settings that point ``s3a://`` paths at an S3-compatible store.
-
-    They hold no keys: the S3A connector finds those through its own credential providers.
-    """
-    return {
-        "spark.hadoop.fs.s3a.endpoint": endpoint,
-        "spark.hadoop.fs.s3a.path.style.access": "true",
-    }
+@dataclass(frozen=True)
+class ObjectStore:
+    """An S3-compatible store. Without keys, the S3A connector asks its own credential providers."""
+
+    endpoint: str
+    access_key: str | None = field(default=None, repr=False)
+    secret_key: str | None = field(default=None, repr=False)
+
+    def connect(self, spark: SparkSession) -> None:
+        """Point the application's ``s3a://`` paths at this store, before any of them is used."""
+        settings = {
+            "fs.s3a.endpoint": self.endpoint,
+            "fs.s3a.path.style.access": "true",
+            "fs.s3a.access.key": self.access_key,
+            "fs.s3a.secret.key": self.secret_key,
+        }
+        for name, value in settings.items():
+            if value is not None:
+                spark._jsc.hadoopConfiguration().set(name, value)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

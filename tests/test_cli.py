@@ -27,6 +27,8 @@ def test_logs_on_disk_are_loaded_and_stamped_with_the_present(spark, tmp_path, o
     logs.mkdir()
     (logs / "output_json_tweets_2022-07-08.txt").write_text('{"id_str": "1"}\n\n')
     started = write_stamp(datetime.now(timezone.utc))
-    cli.main(["load_logs_datasets", str(tmp_path), "--logs", str(logs), "--out", out])
+    options = ["--logs", str(logs), "--day", "2022-07-08", "--endpoint", "https://lake.example"]
+    cli.main(["load_logs_datasets", str(tmp_path), "--out", out, *options])
+    assert spark._jsc.hadoopConfiguration().get("fs.s3a.endpoint") == "https://lake.example"
     (post,) = spark.read.parquet(f"{out}/store/posts").collect()
     assert post.id == "1" and post.ingested_at >= started

@@ -6,7 +6,7 @@ import time
 
 import pytest
 
-from postweir.session import object_store_settings, run_together, temporary_settings
+from postweir.session import ObjectStore, run_together, temporary_settings
 
 
 def test_settings_are_put_back_after_a_failure(spark):
@@ -30,7 +30,11 @@ def test_a_failure_is_raised_only_when_all_actions_have_ended(spark):
     assert ended
 
 
-def test_object_store_settings_reach_hadoop_and_hold_no_secrets():
-    settings = object_store_settings("https://store.example")
-    assert "https://store.example" in settings.values()
-    assert all(name.startswith("spark.hadoop.fs.s3a.") and "key" not in name for name in settings)
+def test_object_store_settings_reach_hadoop_and_show_no_secrets(spark):
+    # The keys are made up for the test.
+    store = ObjectStore("https://store.example", "name", "hidden")
+    store.connect(spark)
+    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+    found = [hadoop.get(f"fs.s3a.{name}") for name in ("endpoint", "access.key", "secret.key")]
+    assert found == ["https://store.example", "name", "hidden"]
+    assert "hidden" not in repr(store)
