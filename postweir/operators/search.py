@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postweir.functions.evaluation import evaluated_once
 from postweir.functions.text import contains_term
+from postweir.operators.pruning import covering_ranges
 from postweir.operators.skew import top_per_group
 from postweir.sources.scratch import BROADCAST_ROWS, materialize_measuring
 
@@ -33,12 +34,14 @@ def newest_hits(index: DataFrame, term: str, limit: int) -> DataFrame:
 def fetch_records(hits: DataFrame, statuses: DataFrame) -> DataFrame:
     """Add to each hit its full record and an ``outcome``, ``fetched`` or ``missing``.
 
-    The range of the hits' ids is pushed into the scan. If the hits are few, their ids are also
+    Ranges around the hits' ids are pushed into the scan. If the hits are few, their ids are also
     broadcast to pick records out of it; otherwise the two are joined by shuffle.
     """
     measures = F.expr("struct(count(*), min(id), max(id))")
     hits, (hit_count, lowest, highest) = materialize_measuring(hits, measures)
-    statuses = statuses.where(F.col("id").between(lowest, highest))
+    ranges = covering_ranges(hits, "id", lowest, highest)
+    near_hits = " OR ".join(f"id BETWEEN {low} AND {high}" for low, high in ranges)
+    statuses = statuses.where(near_hits or "false")
     if hit_count <= BROADCAST_ROWS:
         statuses = statuses.join(F.broadcast(hits.select("id")), "id", "left_semi")
     outcome = F.expr("if(id_str IS NULL, 'missing', 'fetched')")

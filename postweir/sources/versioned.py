@@ -13,7 +13,7 @@ from functools import reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +23,7 @@ from postweir.sources.store import no_rows
 
 DELETED = "is_deleted"
 
-# Readers merge at most this many folders; one more and the table is rewritten as a single one.
+# Readers merge at most this many folders; one more and the newest ones are merged.
 MAX_FOLDERS = 16
 
 
@@ -39,12 +39,16 @@ class Version:
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with one writer at a time. With ``keys``, it holds one row per key."""
+    """A table with one writer at a time. With ``keys``, it holds one row per key.
+
+    Its files are ordered by ``sort_by``, so that a filter on those columns skips most of them.
+    """
 
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
     def version(self) -> Version:
         """The latest announced state; number 0 if nothing was written yet."""
@@ -54,28 +58,18 @@ class VersionedTable:
         announcement = files.read_text(self.spark, f"{self.path}/versions/{names[-1]}")
         return Version(**json.loads(announcement))
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key columns occur in ``matching``."""
+    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or only those whose key columns occur in ``matching``.
+
+        ``where`` is pushed into the scans. If a row meets it, so must all later rows of its key.
+        """
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        schema = StructType.fromJson(version.schema)
         if not version.folders:
-            return no_rows(self.spark, schema)
-        columns = schema.fieldNames()
-        reader = self.spark.read.schema(schema.add(DELETED, FLAG))
-        layers = (
-            reader.parquet(f"{self.path}/data/{folder}").withColumn("layer", F.lit(layer))
-            for layer, folder in enumerate(version.folders)
-        )
-        rows = reduce(DataFrame.unionByName, layers)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(version.folders) > 1:
-            values = [name for name in [*columns, DELETED] if name not in self.keys]
-            newest = F.max_by(F.struct(*values), "layer").alias("newest")
-            rows = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
-        return rows.where(f"{DELETED} IS NOT TRUE").selectExpr(*columns)
+            return no_rows(self.spark, StructType.fromJson(version.schema))
+        rows = self._newest(version, version.folders, matching, where)
+        return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Announce an empty table, unless there is a table already."""
@@ -84,7 +78,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, notes, keep_earlier=False)
+        self._commit(rows, notes, kept=[])
 
     def upsert(self, changes: DataFrame, **notes: Any) -> None:
         """Insert or replace one row per key, and remove the keys marked ``is_deleted``.
@@ -93,8 +87,9 @@ class VersionedTable:
         """
         if not self.keys:
             raise ValueError("a table without keys can only be replaced")
-        if len(self._commit(changes, notes, keep_earlier=True).folders) > MAX_FOLDERS:
-            self.replace(self.read())
+        version = self._commit(changes, notes, kept=self.version().folders)
+        if len(version.folders) > MAX_FOLDERS:
+            self._merge_newest(version)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for the owner's retention job."""
@@ -102,13 +97,54 @@ class VersionedTable:
         unused -= set(self.version().folders)
         return [f"{self.path}/data/{folder}" for folder in sorted(unused)]
 
-    def _commit(self, rows: DataFrame, notes: dict[str, Any], keep_earlier: bool) -> Version:
+    def _newest(
+        self,
+        version: Version,
+        folders: Sequence[str],
+        matching: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
+        """Each key's last row in these folders, deletions included."""
+        schema = StructType.fromJson(version.schema).add(DELETED, FLAG)
+        reader = self.spark.read.schema(schema)
+        layers = (
+            reader.parquet(f"{self.path}/data/{folder}").withColumn("layer", F.lit(layer))
+            for layer, folder in enumerate(folders)
+        )
+        rows = reduce(DataFrame.unionByName, layers)
+        if where is not None:
+            rows = rows.where(where)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if len(folders) > 1:
+            values = [name for name in schema.names if name not in self.keys]
+            newest = F.max_by(F.struct(*values), "layer").alias("newest")
+            rows = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
+        return rows.selectExpr(*schema.names)
+
+    def _merge_newest(self, version: Version) -> None:
+        """Merge folders back to the first that is larger than all after it together.
+
+        A row is thus rewritten about once each time the changes around it double in size.
+        """
+        sizes = [files.total_size(self.spark, f"{self.path}/data/{f}") for f in version.folders]
+        first = len(sizes) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        rows = self._newest(version, version.folders[first:]) if first else self.read()
+        if self.sort_by:
+            rows = rows.repartitionByRange(*self.sort_by)
+        self._commit(rows, {}, kept=version.folders[:first])
+
+    def _commit(self, rows: DataFrame, notes: dict[str, Any], kept: Sequence[str]) -> Version:
         earlier = self.version()
         folder = uuid4().hex
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
         version = Version(
             number=earlier.number + 1,
-            folders=[*earlier.folders, folder] if keep_earlier else [folder],
+            folders=[*kept, folder],
             schema=_stored_schema(rows.schema),
             notes=earlier.notes | notes,
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,12 @@ from postweir.operators.search import DEFAULT_TERM, fetch_records, matching_post
 from postweir.schema import COUNT, RECORD, TEXT, struct_of
 from postweir.session import cached, run_together
 from postweir.sources import files
-from postweir.sources.capture_logs import number_lines
+from postweir.sources.capture_logs import (
+    LogPart,
+    number_lines,
+    read_logged_records,
+    stream_log_lines,
+)
 from postweir.sources.scratch import output_folder
 from postweir.sources.store import read_stored, store
 from postweir.sources.tables import read_table
@@ -25,8 +31,8 @@ from postweir.streaming.state import first_arrivals, for_each_batch
 
 LINE_PLACE = ("folder", "capture_date", "line_no")
 
-# A hit as it is logged: its id and time in the search index and, if it was fetched, its record.
-LOGGED_HIT = StructType([*struct_of(id=COUNT, posted_at=TEXT), *RECORD])
+# A hit's id and time in the search index. A fetched one is logged with them beside its record.
+HIT = struct_of(id=COUNT, posted_at=TEXT)
 
 
 def ingest_logs(lines: DataFrame, out: str) -> DataStreamWriter:
@@ -56,22 +62,33 @@ def ingest_batch(lines: DataFrame, batch_id: int, out: str) -> None:
 
 
 def follow_search(index: DataFrame, statuses: DataFrame, out: str, term: str) -> DataStreamWriter:
-    """Fetch each new match once, and log it as a JSON line under ``<out>/hits``.
+    """Fetch each new match once, and append it to the day's capture log under ``<out>/logs``.
 
-    Fetched records and missing ids go to folders of their own, ``outcome=fetched`` and
-    ``outcome=missing``. Each batch adds a partition to them, which a rerun of it replaces.
+    Ids that the lookup does not find go to ``<out>/missing``. Each batch adds a part to both,
+    which a rerun of it replaces.
     """
     hits = matching_posts(index, term).selectExpr("id", "string(created_at) AS posted_at")
 
     def log_batch(batch: DataFrame, batch_id: int) -> None:
-        fetched = fetch_records(batch, statuses).withColumn("batch_id", F.lit(batch_id))
-        writer = fetched.write.partitionBy("outcome", "batch_id").mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").json(f"{out}/hits")
-
-    files.make_folder(index.sparkSession, f"{out}/hits")
+        spark = batch.sparkSession
+        day = _day_of_batch(spark, f"{out}/days/{batch_id}")
+        log = LogPart(spark, f"{out}/logs", "search", day, f"batch_{batch_id}")
+        with cached(fetch_records(batch, statuses)) as found:
+            log.write(found.where("outcome = 'fetched'").drop("outcome"))
+            missing = found.where("outcome = 'missing'").select(*HIT.names)
+            store(missing, f"{out}/missing/batch_id={batch_id}", mode="static")
+
+    files.make_folder(index.sparkSession, f"{out}/logs")
     return for_each_batch(first_arrivals(hits, ["id"]), out, log_batch)
 
 
+def _day_of_batch(spark: SparkSession, note: str) -> date:
+    """The day of a batch's first attempt, so that a rerun after midnight finds its part."""
+    if not files.exists(spark, note):
+        files.publish_text(spark, note, datetime.now(timezone.utc).date().isoformat())
+    return date.fromisoformat(files.read_text(spark, note))
+
+
 def new_posts(captures: DataFrame) -> DataFrame:
     """The first capture to arrive of each post."""
     posts = captures.selectExpr(
@@ -85,15 +102,21 @@ def new_posts(captures: DataFrame) -> DataFrame:
 
 
 @job
-def stream_ingest_logs(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def stream_ingest_logs(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, logs: str | None = None
+) -> DataFrame:
     """Load success logs into the three tables as they arrive.
 
-    Every line counts once, whatever the restarts, and bad lines are quarantined. Returns the posts
-    with the log and line that each came from.
+    Each run takes the text logs that are new in the folder ``logs`` or, without one, the new lines
+    of the table. Every line counts once, whatever the restarts, and bad lines are quarantined.
+    Returns the posts with the log and line that each came from.
     """
     out = f"{output_folder(spark, out)}/ingested"
     replay = Replay(spark, data_dir, out)
-    lines = replay.stream("log_lines", together=["folder", "file_name"])
+    if logs:
+        lines = stream_log_lines(spark, logs)
+    else:
+        lines = replay.stream("log_lines", together=["folder", "file_name"])
     replay.run(ingest_logs(lines, out))
     columns = StructType.fromDDL(
         "folder string, capture_date date, line_no bigint, id string, user_id string, text string,"
@@ -114,11 +137,12 @@ def stream_search_fetch(
     replay = Replay(spark, data_dir, out)
     statuses = read_table(spark, data_dir, "statuses")
     replay.run(follow_search(replay.stream("search_index"), statuses, out, term))
-    hits = spark.read.json(f"{out}/hits", StructType([*LOGGED_HIT, *struct_of(outcome=TEXT)]))
-    return hits.select(
+    fetched = read_logged_records(spark, f"{out}/logs", StructType([*HIT, *RECORD]))
+    missing = read_stored(spark, f"{out}/missing", HIT)
+    return fetched.unionByName(missing, allowMissingColumns=True).select(
         "id",
         F.col("posted_at").cast("timestamp_ntz").alias("created_at"),
-        "outcome",
+        F.expr("if(id_str IS NULL, 'missing', 'fetched') AS outcome"),
         F.col("user.id_str").alias("poster_id"),
         F.col("retweeted_status.id_str").alias("original_id"),
         effective("full_text").alias("full_text"),

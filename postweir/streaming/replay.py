@@ -1,9 +1,10 @@
-"""Feed stored tables to a stream as arriving files, to backfill it or to rehearse a restart."""
+"""Runs a stream over the input tables of a data folder, as far as they reach for now."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,45 +15,59 @@ from postweir.sources import files
 from postweir.sources.tables import read_table
 
 DELIVERIES = 3
+_MAX_FILES_PER_BATCH = 1000
 _INPUT_BYTES_PER_STATE_STORE = 128 << 20
 
 
 @dataclass
 class Replay:
-    """Delivers input tables, bit by bit, into inboxes under ``out``.
+    """Streams input tables. A run with the same ``out`` goes on where the last one stopped.
 
-    The inboxes stay beside the stream's checkpoint, so a replay that is started again with the
-    same ``out`` goes on where it stopped and delivers nothing twice.
+    A table that is a folder is read in place, and each run takes the files that are new to the
+    checkpoint. A table that is a single file cannot grow. Its rows are copied, in a few
+    deliveries, into an inbox under ``out``, and a later run refuses the file if it has changed.
     """
 
     spark: SparkSession
     data_dir: str
     out: str
     _feeds: list[str] = field(default_factory=list)
+    _input_bytes: int = 0
 
     def stream(
         self, name: str, fields: Sequence[str] = (), together: Sequence[str] = ()
     ) -> DataFrame:
         """A stream of an input table, or of just the ``fields`` of it that are needed.
 
-        All rows are dealt into deliveries by a hash, so they arrive in no order at all. Rows that
-        agree in the columns ``together`` arrive at once.
+        The rows of a single file arrive in no order, but at once if they agree in ``together``.
         """
-        feed = f"{self.out}/feeds/{name}"
+        source = f"{self.data_dir}/{name}.parquet"
         table = read_table(self.spark, self.data_dir, name, fields)
-        delivery = F.pmod(F.xxhash64(*(together or table.columns)), F.lit(DELIVERIES))
-        if not files.exists(self.spark, f"{feed}/inbox"):
+        reader = self.spark.readStream.schema(table.schema)
+        self._input_bytes += files.total_size(self.spark, source)
+        if files.is_folder(self.spark, source):
+            batch = min(ceil(len(table.inputFiles()) / DELIVERIES), _MAX_FILES_PER_BATCH)
+            return reader.option("maxFilesPerTrigger", max(batch, 1)).parquet(source)
+
+        feed, signature = f"{self.out}/feeds/{name}", files.file_signature(self.spark, source)
+        if not files.exists(self.spark, f"{feed}/signature"):
+            delivery = F.pmod(F.xxhash64(*(together or table.columns)), F.lit(DELIVERIES))
             writer = table.withColumn("delivery", delivery).write.partitionBy("delivery")
             writer.parquet(f"{feed}/waiting", mode="overwrite")
             files.make_folder(self.spark, f"{feed}/inbox")
+            files.publish_text(self.spark, f"{feed}/signature", signature)
+        elif files.read_text(self.spark, f"{feed}/signature") != signature:
+            raise ValueError(f"{source} has changed; a table that grows must be a folder of files")
         self._feeds.append(feed)
-        reader = self.spark.readStream.schema(table.schema)
         return reader.parquet(f"{feed}/inbox", recursiveFileLookup=True)
 
     def run(self, writer: DataStreamWriter) -> None:
-        """Run a stream over all deliveries. It stops after each and resumes from its checkpoint."""
-        settings = STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(self._state_stores())}
-        for number in range(DELIVERIES):
+        """Run a stream over all input. After each delivery it stops and resumes."""
+        # Each state store commits files in every batch, so there are no more than the input needs.
+        needed = self._input_bytes // _INPUT_BYTES_PER_STATE_STORE
+        stores = max(self.spark.sparkContext.defaultParallelism, needed)
+        settings = STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(stores)}
+        for number in range(DELIVERIES if self._feeds else 1):
             for feed in self._feeds:
                 waiting = f"{feed}/waiting/delivery={number}"
                 if files.exists(self.spark, waiting):
@@ -61,8 +76,3 @@ class Replay:
             with temporary_settings(self.spark, settings):
                 query = writer.trigger(availableNow=True).start()
             query.awaitTermination()
-
-    def _state_stores(self) -> int:
-        """Each store commits files in every batch, so there are no more than the input needs."""
-        size = sum(files.total_size(self.spark, feed) for feed in self._feeds)
-        return max(self.spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_STATE_STORE)

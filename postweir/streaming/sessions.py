@@ -1,21 +1,22 @@
 """Posting sessions that stay right however late a post arrives.
 
 Spark's session windows close for good when the watermark passes them. Here the output table is
-the state: each batch merges its posts with the stored sessions of the accounts it touches.
+the state: each batch merges its posts with the stored sessions that are near them in time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import TimestampNTZType
 
 from postweir.catalog import job
 from postweir.functions.times import time_of
+from postweir.operators.pruning import covering_ranges
 from postweir.operators.views import timed_captures
 from postweir.schema import COUNT, TEXT, struct_of
-from postweir.sources.scratch import materialize, output_folder
+from postweir.sources.scratch import materialize_measuring, output_folder
 from postweir.sources.versioned import DELETED, VersionedTable
 from postweir.streaming.replay import Replay
 from postweir.streaming.state import first_arrivals, upsert_batches
@@ -28,7 +29,7 @@ SESSION = struct_of(
 
 def sessions_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table of sessions at ``path``, which is made empty if it is not there yet."""
-    table = VersionedTable(spark, path, keys=["user_id", "session_start"])
+    table = VersionedTable(spark, path, ["user_id", "session_start"], sort_by=["session_start"])
     table.create_if_missing(SESSION)
     return table
 
@@ -46,14 +47,16 @@ def session_changes(events: DataFrame, sessions: VersionedTable, gap: int) -> Da
     """The sessions that new events make or extend, and the stored ones that these swallow."""
     # Posts in one slot of the gap's length share a session. An account thus has a few rows per
     # day at most in the windows below, however much it posts.
-    slots = materialize(
+    slots, extremes = materialize_measuring(
         events.groupBy("user_id", F.floor(F.col("posted") / gap).alias("slot")).agg(
             time_of(F.min("posted")).alias("session_start"),
             time_of(F.max("posted")).alias("session_end"),
             F.count("*").alias("posts"),
-        )
+        ),
+        F.expr("struct(min(slot), max(slot))"),
     )
-    stored = sessions.read(matching=slots.select("user_id").distinct())
+    near = _near_slots(covering_ranges(slots, "slot", *extremes), gap)
+    stored = sessions.read(matching=slots.select("user_id").distinct(), where=near)
     new = slots.selectExpr(*SESSION.names, "true AS is_new")
     pieces = new.unionByName(stored.selectExpr("*", "false AS is_new"))
 
@@ -79,6 +82,15 @@ def session_changes(events: DataFrame, sessions: VersionedTable, gap: int) -> Da
     )
 
 
+def _near_slots(ranges: list[tuple[int, int]], gap: int) -> Column:
+    """Whether a session comes within the gap of these slots. It still does after it has grown."""
+    near = F.lit(False)
+    for first, last in ranges:
+        start, end = (time_of(F.lit(slot * gap).cast("long")) for slot in (first - 1, last + 2))
+        near |= (F.col("session_end") >= start) & (F.col("session_start") <= end)
+    return near
+
+
 @job
 def stream_posting_sessions(
     spark: SparkSession, data_dir: str, *, out: str | None = None
