@@ -23,7 +23,26 @@ def daily_account_sketches(captures: DataFrame) -> DataFrame:
     # The sketch would skip an empty id, but not its hash.
     account = F.expr("if(user.id_str IS NULL, NULL, xxhash64(user.id_str))")
     return captures.groupBy("capture_date").agg(
-        F.count("*").alias("captures"), F.hll_sketch_agg(account, SKETCH_BITS).alias("accounts")
+        F.count("*").alias("captures"),
+        F.min("capture_id").alias("first_capture"),
+        F.max("capture_id").alias("last_capture"),
+        F.hll_sketch_agg(account, SKETCH_BITS).alias("accounts"),
+    )
+
+
+def merge_sketches(stored: DataFrame, load: DataFrame) -> DataFrame:
+    """Join two sets of ``daily_account_sketches``. No account is forgotten or counted twice.
+
+    A day's captures add up if the two cover separate stretches of the log. If the stretches
+    overlap, one is taken to repeat the other, and the larger count stands.
+    """
+    captures = "if(min(last_capture) < max(first_capture), sum(captures), max(captures))"
+    days = stored.unionByName(load).groupBy("capture_date")
+    return days.agg(
+        F.expr(captures).alias("captures"),
+        F.min("first_capture").alias("first_capture"),
+        F.max("last_capture").alias("last_capture"),
+        F.hll_union_agg("accounts").alias("accounts"),
     )
 
 
@@ -36,7 +55,7 @@ def rolling_accounts(sketches: DataFrame) -> DataFrame:
         name: F.hll_sketch_estimate(F.hll_union_agg("accounts").over(days.rangeBetween(start, 0)))
         for name, start in periods.items()
     }
-    return sketches.withColumns(estimates).drop("accounts")
+    return sketches.withColumns(estimates).select("capture_date", "captures", *estimates)
 
 
 def follower_quantiles(captures: DataFrame) -> DataFrame:
@@ -91,12 +110,13 @@ def approx_rolling_accounts(
 ) -> DataFrame:
     """Count active accounts over any period without reading the captures again.
 
-    One sketch per day is stored, beside those of earlier runs. Returns estimates, typically within
+    One sketch per day is stored, and later runs add to it. Returns estimates, typically within
     1%, for each day, the week up to it, and all days up to it.
     """
     path = f"{output_folder(spark, out)}/account_sketches"
     sketches = VersionedTable(spark, path, keys=["capture_date"])
-    sketches.upsert(daily_account_sketches(read_table(spark, data_dir, "captures")))
+    load = daily_account_sketches(read_table(spark, data_dir, "captures"))
+    sketches.replace(merge_sketches(sketches.read(), load) if sketches.version().number else load)
     return rolling_accounts(sketches.read())
 
 
