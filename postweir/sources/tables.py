@@ -30,6 +30,7 @@ TABLES = {
     "search_index": struct_of(id=_ID, created_at=_TIME, text=TEXT),
     "statuses": StructType([*struct_of(id=_ID), *RECORD]),
     "account_labels": struct_of(user_id=TEXT, is_automated=FLAG),
+    "erasure_requests": struct_of(request_id=_ID, user_id=TEXT, requested_at=_TIME),
     "search_terms": struct_of(term_id=_ID, term=TEXT),
 }
 

@@ -207,5 +207,9 @@ def odd_tables(seed: int) -> dict[str, list[Record]]:
             {"user_id": account, "is_automated": make.pick(True, False, False, None)}
             for account in [*ACCOUNTS[2:], "5"]
         ],
+        "erasure_requests": [
+            {"request_id": n, "user_id": account, "requested_at": make.mostly(make.time())}
+            for n, account in enumerate([*ACCOUNTS[1::4], ACCOUNTS[1], "404", None])
+        ],
         "search_terms": [{"term_id": n, "term": term} for n, term in enumerate(terms, -1)],
     }
