@@ -11,6 +11,7 @@ from postweir.operators.graph.components import connected_components
 from postweir.operators.graph.cores import core_numbers
 from postweir.operators.graph.distances import nearest_sources
 from postweir.operators.graph.page_rank import page_rank
+from postweir.operators.graph.triangles import triangle_counts
 from postweir.operators.views import account_sightings, reposts_between_accounts
 from postweir.sources.scratch import materialize
 from postweir.sources.tables import read_table
@@ -89,3 +90,15 @@ def core_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cores.withColumn("in_top_core", F.col("core") == top_core).selectExpr(
         "id AS user_id", "degree", "int(core) AS core_number", "in_top_core"
     )
+
+
+@job
+def repost_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell accounts in closed circles from those whose audiences do not repost each other.
+
+    Returns each linked account's triangles, and its ``clustering``: the share of the pairs of its
+    neighbours that are linked.
+    """
+    counts = triangle_counts(repost_graph(read_table(spark, data_dir, "captures")))
+    clustering = "2 * triangles / greatest(degree * (degree - 1), 1) AS clustering"
+    return counts.selectExpr("id AS user_id", "degree", "triangles", clustering)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from postweir.catalog import job
 from postweir.functions.records import effective, language_or_unknown, place_or_marker
-from postweir.operators.views import latest_posts
+from postweir.operators.skew import join_lookup, last_per_key
+from postweir.operators.views import SIGHTING_ORDER, account_sightings, latest_posts
 from postweir.sources.scratch import materialize
 from postweir.sources.tables import read_table
 
@@ -91,6 +92,29 @@ def grid_cells(captures: DataFrame) -> DataFrame:
     return cells.join(top_places, cell, "left")
 
 
+def home_places(captures: DataFrame) -> DataFrame:
+    """Each account's commonest place or else its profile's location, if any post names that."""
+    name = F.trim(F.lower(effective("place.full_name")))
+    posts = latest_posts(captures, user_id=effective("user.id_str"), name=name)
+    uses = materialize(posts.where("name != ''").groupBy("user_id", "name").count())
+    favourites = uses.groupBy("user_id").agg(
+        F.expr("min(struct(-count, name)).name AS favourite"), F.sum("count").alias("placed_posts")
+    )
+    profiles = last_per_key(account_sightings(captures, "location"), ["user_id"], *SIGHTING_ORDER)
+    stated = profiles.selectExpr("user_id", "trim(lower(location)) AS name")
+    known = uses.selectExpr("name", "name AS known").distinct()
+    return (
+        join_lookup(stated, known, ["name"], "left")
+        .join(favourites, "user_id", "left")
+        .selectExpr(
+            "user_id",
+            "coalesce(favourite, known) AS place",
+            "nvl2(favourite, 'posts', nvl2(known, 'profile', 'unknown')) AS basis",
+            "coalesce(placed_posts, 0) AS placed_posts",
+        )
+    )
+
+
 @job
 def language_place_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the originals by language, by place, by both and overall.
@@ -109,3 +133,12 @@ def geo_grid_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     [0, 0] or out of range are not used.
     """
     return grid_cells(read_table(spark, data_dir, "captures"))
+
+
+@job
+def account_home_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place each account by where it posts or, failing that, by what its profile says.
+
+    Returns every account with its lower-cased ``place`` and the ``basis`` of it.
+    """
+    return home_places(read_table(spark, data_dir, "captures"))

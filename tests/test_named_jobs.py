@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ COPY_WHOLE_PROFILES = {
     "append_capture_log",
     "export_three_datasets",
     "flatten_users",
+    "replay_legacy_datasets",
     "restart_failed_run",
 }
 
@@ -39,6 +41,8 @@ def results(request, spark):
     """The rows of each selected job by folder. Small jobs mostly wait, so they run side by side."""
     tests = (item for item in request.session.items if item.module is request.module)
     cases = [(test.callspec.params["name"], test.callspec.params["folder"]) for test in tests]
+    if "TEST_DATA_DIR" not in os.environ:
+        cases = [(name, folder) for name, folder in cases if folder != "sample_dir"]
     folders = {folder: request.getfixturevalue(folder) for _, folder in cases}
 
     def run(name: str, folder: str) -> list[dict]:
