@@ -3,36 +3,33 @@
 Posts are too short to mix themes, and come in many languages. So each post has one theme, and
 each of its words is drawn either from that theme or from the everyday words of the post's
 language (after Zhao et al., ECIR 2011). No list of stop words is needed, and languages do not
-turn into themes. The model is fitted by expectation maximization over all posts.
+turn into themes. The model is fitted by expectation maximization over all posts. It is a table
+with a row per word that is joined to the posts, so any number of words and languages fits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass
+from math import inf
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postweir.catalog import job
 from postweir.functions.records import effective, language_or_unknown
 from postweir.functions.text import content_words
+from postweir.operators.skew import join_lookup, top_per_group, with_group_totals
 from postweir.operators.views import latest_posts
-from postweir.sources.scratch import materialize
+from postweir.sources.scratch import materialize, materialize_measuring
 from postweir.sources.tables import read_table
 
-# These bound the model, which every task holds. Rarer languages share one set of everyday words.
-MAX_WORDS = 1 << 16
-MAX_LANGUAGES = 31
-
+# A word of a single post ties it to no other.
 MIN_POSTS_PER_WORD = 2
 THEME_WORD_SHARE = 0.3
 LEADING_WORDS = 10
 _TWIN_SIMILARITY = 0.4
-_ITERATIONS_AFTER_MERGE = 2
 
 # Smoothing: the words that each language borrows from all others, and each count's start.
 _BORROWED_WORDS = 500
@@ -41,140 +38,167 @@ _PRIOR_COUNT = 0.01
 
 @dataclass(frozen=True)
 class _Model:
-    """Word probabilities by language and by theme, and each theme's share of the posts."""
+    """Per ``word`` the expected ``counts`` of its uses by theme, and each theme's totals."""
+
+    table: DataFrame
+    size: int
+    words: np.ndarray
+    posts: np.ndarray
+    # The mean log likelihood of a word under the model that this one was estimated from.
+    likelihood: float
 
-    everyday: np.ndarray
-    shares: np.ndarray
-    themes: np.ndarray | None = None
+    @property
+    def themes(self) -> range:
+        """The themes' places in all arrays."""
+        return range(len(self.words))
 
+    def probability(self, theme: int) -> str:
+        """SQL for the probability that a theme gives the word of a row of ``table``."""
+        return f"((counts[{theme}] + {_PRIOR_COUNT}) / {self.words[theme]}D)"
 
-def find_topics(posts: DataFrame, topics: int, iterations: int = 12) -> DataFrame:
+
+def find_topics(posts: DataFrame, topics: int, tolerance: float = 0.002) -> DataFrame:
     """Give each of the ``posts`` (``post_id``, ``lang``, ``text``) its most likely ``topic``.
 
     There are at most ``topics``, numbered from 1 by falling size. Each row also has the topic's
-    ``probability`` for that post and its leading ``topic_words``.
+    ``probability`` for that post, its leading ``topic_words``, and the number of ``words_used``;
+    a post with none gets the largest topic. The fit stops when the gain of a pass in log
+    likelihood per word is falling and below ``tolerance``.
     """
     posts = materialize(posts.select("post_id", "lang", content_words("text").alias("words")))
-    vocabulary = _most_common(posts.selectExpr("explode(words)"), MAX_WORDS, MIN_POSTS_PER_WORD)
-    languages = _most_common(posts.select("lang"), MAX_LANGUAGES, 1)
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "vector")
-    encoded = materialize(
-        encoder.transform(posts).select(
-            "post_id",
-            F.array_position(F.lit(languages), F.col("lang")).alias("language"),
-            F.unwrap_udt("vector")["indices"].alias("words"),
-            F.pmod(F.xxhash64("post_id"), F.lit(topics)).alias("first_guess"),
-        )
-    )
-
-    everyday = _everyday_words(encoded, len(languages) + 1, len(vocabulary))
-    model = _Model(everyday, shares=np.ones(topics))
-    for remaining in reversed(range(iterations)):
-        counts = _expected_counts(encoded, model)
-        if remaining == _ITERATIONS_AFTER_MERGE:
-            counts = _merge_twin_themes(counts)
-        word_counts, post_counts = counts[:-1], counts[-1]
-        model = _Model(everyday, np.ones(len(post_counts)), word_counts / word_counts.sum(axis=0))
+    uses = materialize(_word_uses(posts))
+    guess = _array(f"double(pmod(xxhash64(post_id), {topics}) = {n})" for n in range(topics))
+    guessed = uses.selectExpr("word", f"{guess} AS credits", f"{guess} AS votes", "0D AS fit")
+    model = _converge(uses, _estimate(guessed, topics), tolerance)
+    if len((merged := _merge_twin_themes(model)).themes) < topics:
+        model = _converge(uses, merged, tolerance)
 
     # Themes were weighed equally so far, which keeps small ones from dying out early.
-    by_size = np.argsort(-post_counts, kind="stable")
-    model = _Model(everyday, post_counts[by_size] / post_counts.sum(), model.themes[:, by_size])
-    words = F.lit(_leading_words(model, vocabulary)).cast("array<array<string>>")
-    return _infer(encoded, model, count=False).withColumn(
-        "topic_words", F.element_at(words, F.col("topic"))
+    shares = model.posts / model.posts.sum()
+    by_size = np.argsort(-shares, kind="stable")
+    weights = f"coalesce(weights, {_array(f'{share}D' for share in shares)})"
+    ranked = _array(f"{weights}[{theme}]" for theme in by_size)
+    leading = _leading_words(model, shares)
+    words = F.lit([leading[theme] for theme in by_size]).cast("array<array<string>>")
+    topic = F.expr(f"int(array_position({ranked}, array_max({ranked})))")
+    return posts.join(_weigh(uses, model, shares), "post_id", "left").select(
+        "post_id",
+        topic.alias("topic"),
+        F.expr(f"array_max({weights}) AS probability"),
+        F.element_at(words, topic).alias("topic_words"),
+        F.coalesce("words_used", F.lit(0)).alias("words_used"),
     )
 
 
-def _most_common(values: DataFrame, limit: int, min_count: int) -> list[str]:
-    """The most frequent values of a single column, or one placeholder if there are none."""
-    counts = values.toDF("value").groupBy("value").count().where(F.col("count") >= min_count)
-    return [value for value, _ in counts.orderBy(F.desc("count"), "value").take(limit)] or [""]
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
 
 
-def _everyday_words(encoded: DataFrame, languages: int, words: int) -> np.ndarray:
-    """Each language's word probabilities, drawn towards those of all languages together."""
-    uses = encoded.select("language", F.explode("words").alias("word"))
-    cells = uses.groupBy("language", "word").count().toArrow()
-    counts = np.zeros((languages, words))
-    counts[cells["language"].to_numpy(), cells["word"].to_numpy()] = cells["count"].to_numpy()
-    overall = counts.sum(axis=0) + 1
-    counts += _BORROWED_WORDS * overall / overall.sum()
-    return counts / counts.sum(axis=1, keepdims=True)
+def _word_uses(posts: DataFrame) -> DataFrame:
+    """Each word of each post, with its ``everyday`` probability in the post's language."""
+    uses = posts.select("post_id", "lang", F.explode("words").alias("word"))
+    cells = with_group_totals(
+        uses.groupBy("lang", "word").count(), ["word"], F.sum("count").alias("overall")
+    )
+    cells, (size, total) = materialize_measuring(
+        cells.where(F.col("overall") >= MIN_POSTS_PER_WORD), F.expr("struct(count(*), sum(count))")
+    )
+    borrowed = f"{_BORROWED_WORDS} * overall / {total or 1}"
+    everyday = with_group_totals(cells, ["lang"], F.sum("count").alias("spoken"), groups=size)
+    everyday = everyday.selectExpr(
+        "lang", "word", f"(count + {borrowed}) / (spoken + {_BORROWED_WORDS}) AS everyday"
+    )
+    return join_lookup(uses, everyday, ["lang", "word"], lookup_rows=size).drop("lang")
+
+
+def _converge(uses: DataFrame, model: _Model, tolerance: float) -> _Model:
+    """Themes start out alike, so the first gains are small too. But those are still rising."""
+    likelihood, gain = -inf, inf
+    while model.size:
+        equal = np.full(len(model.themes), 1 / len(model.themes))
+        credited = (
+            _weigh(uses, model, equal)
+            .selectExpr("weights", "words_used", "likelihood", "inline(sources)")
+            .selectExpr(
+                "word",
+                f"{_array(f'weights[{n}] * from_theme[{n}]' for n in model.themes)} AS credits",
+                f"{_array(f'weights[{n}] / words_used' for n in model.themes)} AS votes",
+                "likelihood / words_used AS fit",
+            )
+        )
+        model = _estimate(credited, len(model.themes))
+        last_gain, gain, likelihood = gain, model.likelihood - likelihood, model.likelihood
+        if gain <= 0 or gain <= min(tolerance, last_gain) and last_gain < inf:
+            break
+    return model
+
+
+def _weigh(uses: DataFrame, model: _Model, shares: np.ndarray) -> DataFrame:
+    """Each post's ``weights`` of the themes, and how likely each word came from each theme."""
+    own = [f"{THEME_WORD_SHARE} * {model.probability(n)}" for n in model.themes]
+    either = [f"({part} + {1 - THEME_WORD_SHARE} * everyday)" for part in own]
+    scores = _array(f"sum(ln({both})) + ln({share}D)" for both, share in zip(either, shares))
+    from_theme = _array(f"{part} / {both}" for part, both in zip(own, either))
+    odds = " + ".join(f"exp(scores[{n}] - array_max(scores))" for n in model.themes)
+    return (
+        join_lookup(uses, model.table, ["word"], lookup_rows=model.size * len(model.themes))
+        .groupBy("post_id")
+        .agg(
+            F.expr(f"{scores} AS scores"),
+            F.expr(f"collect_list(struct(word, {from_theme} AS from_theme)) AS sources"),
+            F.count("*").alias("words_used"),
+        )
+        .withColumn("likelihood", F.expr(f"array_max(scores) + ln({odds})"))
+        .withColumn("weights", F.expr("transform(scores, score -> exp(score - likelihood))"))
+    )
 
 
-def _expected_counts(encoded: DataFrame, model: _Model) -> np.ndarray:
-    """How often each theme is expected to have produced each word and, in a last row, a post."""
-    themes = range(len(model.shares))
-    sums = (
-        _infer(encoded, model, count=True)
-        .groupBy("row")
-        .agg(*(F.expr(f"sum(counts[{theme}])") for theme in themes))
-        .toArrow()
+def _estimate(credited: DataFrame, themes: int) -> _Model:
+    """Sum up what each use of a word ``credits`` to the themes, and how it ``votes`` for them."""
+
+    def sums(column: str) -> str:
+        return _array(f"coalesce(sum({column}[{n}]), 0)" for n in range(themes))
+
+    per_word = credited.groupBy("word").agg(
+        F.expr(f"{sums('credits')} AS counts"),
+        F.expr(f"{sums('votes')} AS votes"),
+        F.sum("fit").alias("fit"),
+        F.count("*").alias("uses"),
     )
-    counts = np.full((model.everyday.shape[1] + 1, len(themes)), _PRIOR_COUNT)
-    counts[sums["row"].to_numpy()] += np.column_stack(sums.columns[1:])
-    return counts
+    totals = f"struct(count(*), {sums('counts')}, {sums('votes')}, sum(fit) / sum(uses))"
+    table, (size, words, posts, likelihood) = materialize_measuring(per_word, F.expr(totals))
+    words, posts = np.add(words, _PRIOR_COUNT * max(size, 1)), np.add(posts, _PRIOR_COUNT)
+    return _Model(table.select("word", "counts"), size, words, posts, likelihood)
 
 
-def _merge_twin_themes(counts: np.ndarray) -> np.ndarray:
+def _merge_twin_themes(model: _Model) -> _Model:
     """Add up themes that use nearly the same words, as they do when more were sought than exist."""
-    directions = counts[:-1] / np.linalg.norm(counts[:-1], axis=0)
-    first_twin = (directions.T @ directions >= _TWIN_SIMILARITY).argmax(axis=0)
-    return counts @ (first_twin[:, None] == np.unique(first_twin))
-
-
-def _infer(encoded: DataFrame, model: _Model, count: bool) -> DataFrame:
-    """Weigh the themes of each post: return the best one, or each task's expected counts."""
-    shared = encoded.sparkSession.sparkContext.broadcast(astuple(model))
-
-    # These functions are nested so that Spark ships them, and tasks need not import the library.
-    def weigh(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        everyday, shares, themes = shared.value
-        words = batch["words"].flatten().to_numpy()
-        post = np.repeat(np.arange(len(batch)), batch["words"].value_lengths().to_numpy())
-        if themes is None:
-            weights = np.eye(len(shares))[batch["first_guess"].to_numpy()]
-            return weights, words, weights[post]
-        from_theme = THEME_WORD_SHARE * themes[words]
-        from_language = (1 - THEME_WORD_SHARE) * everyday[batch["language"].to_numpy()[post], words]
-        either = from_theme + from_language[:, None]
-        evidence = [np.bincount(post, column, len(batch)) for column in np.log(either).T]
-        scores = np.column_stack(evidence) + np.log(shares)
-        weights = np.exp(scores - scores.max(axis=1, keepdims=True))
-        weights /= weights.sum(axis=1, keepdims=True)
-        return weights, words, weights[post] * from_theme / either
-
-    def best_themes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            weights, _, _ = weigh(batch)
-            topic = weights.argmax(axis=1).astype("int32") + 1
-            best = [batch["post_id"], topic, weights.max(axis=1)]
-            yield pa.record_batch(best, names=["post_id", "topic", "probability"])
-
-    def task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        everyday, shares, _ = shared.value
-        # One row per word, and a last one for the posts.
-        counts = np.zeros((everyday.shape[1] + 1, len(shares)))
-        for batch in batches:
-            weights, words, credit = weigh(batch)
-            counts += np.column_stack([np.bincount(words, part, len(counts)) for part in credit.T])
-            counts[-1] += weights.sum(axis=0)
-        rows = np.flatnonzero(counts.any(axis=1))
-        lists = pa.FixedSizeListArray.from_arrays(counts[rows].ravel(), len(shares))
-        yield pa.record_batch([rows, lists.cast(pa.list_(pa.float64()))], names=["row", "counts"])
-
-    if count:
-        return encoded.drop("post_id").mapInArrow(task_counts, "row long, counts array<double>")
-    return encoded.mapInArrow(best_themes, "post_id string, topic int, probability double")
-
-
-def _leading_words(model: _Model, vocabulary: list[str]) -> list[list[str]]:
+    if not model.size:
+        return model
+    by_theme = model.table.select("counts", F.posexplode("counts")).groupBy("pos")
+    rows = by_theme.agg(*(F.expr(f"sum(col * counts[{n}])") for n in model.themes)).collect()
+    products = np.array(sorted(rows))[:, 1:] + _PRIOR_COUNT**2
+    lengths = np.sqrt(products.diagonal())
+    first_twin = (products >= _TWIN_SIMILARITY * np.outer(lengths, lengths)).argmax(axis=0)
+    groups = np.unique(first_twin)[:, None] == first_twin
+    counts = _array(" + ".join(f"counts[{n}]" for n in np.flatnonzero(twins)) for twins in groups)
+    table = model.table.withColumn("counts", F.expr(counts))
+    return _Model(table, model.size, groups @ model.words, groups @ model.posts, model.likelihood)
+
+
+def _leading_words(model: _Model, shares: np.ndarray) -> list[list[str]]:
     """Each theme's words that are both frequent in it and rare in the other themes."""
-    salience = model.themes * np.log(model.themes / (model.themes @ model.shares)[:, None])
-    return [
-        [vocabulary[word] for word in np.argsort(-column)[:LEADING_WORDS] if column[word] > 0]
-        for column in salience.T
-    ]
+    own = [model.probability(theme) for theme in model.themes]
+    overall = " + ".join(f"{part} * {share}D" for part, share in zip(own, shares))
+    saliences = _array(f"{part} * ln({part} / overall)" for part in own)
+    salient = (
+        model.table.withColumn("overall", F.expr(overall))
+        .selectExpr("word", f"posexplode({saliences}) AS (theme, salience)")
+        .where("salience > 0")
+    )
+    best = top_per_group(salient, ["theme"], [F.desc("salience"), "word"], LEADING_WORDS, "place")
+    rows = sorted(best.select("place", "theme", "word").collect())
+    return [[row.word for row in rows if row.theme == theme] for theme in model.themes]
 
 
 @job
