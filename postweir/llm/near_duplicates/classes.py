@@ -12,7 +12,12 @@ from postweir.llm.near_duplicates.signatures import band_keys
 from postweir.llm.near_duplicates.vectors import weighted_vectors
 from postweir.operators.skew import join_lookup, with_group_totals
 from postweir.schema import spare_name
-from postweir.sources.scratch import broadcast_if_small, materialize_measuring, materialize_result
+from postweir.sources.scratch import (
+    broadcast_if_small,
+    files_sized_for,
+    materialize_measuring,
+    materialize_result,
+)
 
 
 def near_duplicate_classes(docs: DataFrame, settings: DedupSettings = DedupSettings()) -> DataFrame:
@@ -43,21 +48,20 @@ def drop_near_duplicates(docs: DataFrame, settings: DedupSettings = DedupSetting
 def _classes(docs: DataFrame, settings: DedupSettings) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select("doc_id", text_key().alias("key"), "text")
+    documents, text_bytes = materialize_measuring(
+        texts.groupBy("doc_id", "key").agg(
+            F.count("*").alias("repeats"), F.max(F.octet_length("text")).alias("bytes")
+        ),
+        F.coalesce(F.sum("bytes"), F.lit(0)),
+    )
+    text_count = documents.select("key").distinct().count()
 
-    def classes() -> DataFrame:
-        documents, text_bytes = materialize_measuring(
-            texts.groupBy("doc_id", "key").agg(
-                F.count("*").alias("repeats"), F.max(F.octet_length("text")).alias("bytes")
-            ),
-            F.coalesce(F.sum("bytes"), F.lit(0)),
-        )
-        text_count = documents.select("key").distinct().count()
-
-        def signed_vectors() -> DataFrame:
-            vectors = weighted_vectors(texts.drop("doc_id"), text_count, text_bytes, settings)
-            bands = band_keys(F.col("entries"), settings)
-            return vectors.withColumns({"size": F.size("entries"), "bands": bands})
+    def signed_vectors() -> DataFrame:
+        vectors = weighted_vectors(texts.drop("doc_id"), text_count, text_bytes, settings)
+        bands = band_keys(F.col("entries"), settings)
+        return vectors.withColumns({"size": F.size("entries"), "bands": bands})
 
+    def classes() -> DataFrame:
         components = verified_components(materialize_result(spark, signed_vectors), settings)
         placed = join_lookup(documents, components, ["key"], "left")
         rank = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "key")
@@ -72,4 +76,5 @@ def _classes(docs: DataFrame, settings: DedupSettings) -> DataFrame:
             (rank == F.col("first")).alias("kept"),
         )
 
-    return materialize_result(spark, classes)
+    with files_sized_for(spark, text_bytes):
+        return materialize_result(spark, classes)

@@ -56,7 +56,10 @@ def weighted_samples(shingles: np.ndarray, weights: np.ndarray, count: int) -> n
 
 def _uniforms(shingles: np.ndarray, count: int) -> np.ndarray:
     """Five numbers strictly between 0 and 1 per shingle and sample, that depend on these alone."""
-    counters = np.arange(1, (5 * count + 1) // 2 + 1, dtype=np.uint64)
-    bits = scramble(shingles[:, None] + counters * np.uint64(0x9E3779B97F4A7C15)).view(np.uint32)
-    uniforms = ((bits[:, : 5 * count] >> 9).astype(np.float32) + 0.5) / (1 << 23)
-    return uniforms.reshape(len(shingles), 5, count).transpose(1, 0, 2)
+    counters = np.arange(1, (5 * count + 3) // 4 + 1, dtype=np.uint64)
+    bits = scramble(shingles[:, None] + counters * np.uint64(0x9E3779B97F4A7C15)).view(np.uint16)
+    planes = bits[:, : 5 * count].reshape(len(shingles), 5, count).transpose(1, 0, 2)
+    uniforms = planes.astype(np.float32, order="C")
+    uniforms += 0.5
+    uniforms *= 2.0**-16
+    return uniforms

@@ -31,11 +31,14 @@ from postweir.llm.batches import (
 )
 from postweir.llm.near_duplicates.settings import DedupSettings
 from postweir.llm.words import Words
-from postweir.operators.skew import join_lookup, shuffle_tasks
+from postweir.operators.skew import shuffle_tasks, with_group_totals
 from postweir.sources.scratch import materialize
 
 # Postings cross the large shuffle as packed arrays, since a row for each would triple its size.
-_PACKED = {"shingles": np.int64, "keys": np.int64, "counts": np.int32, "shared": np.bool_}
+_PACKED = {"shingles": np.int64, "keys": np.int64, "counts": np.int32, "hot": np.bool_}
+_PARTS = "key long, hot boolean, entries array<struct<shingle: long, count: int, holders: long>>"
+# A shingle is hot if more texts of one slice than this have it.
+_HOT_HOLDERS = 8
 
 
 def weighted_vectors(
@@ -45,23 +48,32 @@ def weighted_vectors(
 
     ``texts`` has a ``key`` and a ``text`` per document, of which ``text_count`` are distinct.
     """
-    counted = materialize(_with_private_entry(materialize(_shared(texts, text_bytes, settings))))
-    shingles = counted.select(F.explode("entries.shingle").alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"))
-    candidates = counted.where(F.col("shared_part") >= settings.threshold)
+    parts = materialize(_shared_parts(texts, text_bytes, settings))
+    scattered = parts.where("hot").select("key", F.inline("entries")).drop("holders").distinct()
+    hot = with_group_totals(scattered, ["shingle"], F.count("*").alias("holders"))
     extra = 1 + settings.smoothing * text_count
-    weight = F.col("count") * (1 + F.log((text_count + extra) / (F.col("holders") + extra)))
-    entries = F.sort_array(F.collect_list(F.struct("shingle", weight.alias("weight"))))
+    idf = f"(1 + ln({text_count + extra}D / (e.holders + {extra}D)))"
+    weight = f"IF(e.shingle = key, private, e.count) * {idf}"
+    weighted = f"transform(entries, e -> struct(e.shingle AS shingle, {weight} AS weight))"
     return (
-        join_lookup(candidates.select("key", F.inline("entries")), holders, ["shingle"])
+        parts.where("NOT hot")
+        .select("key", "entries")
+        .unionByName(hot.selectExpr("key", "array(struct(shingle, count, holders)) AS entries"))
+        # No entry comes twice, so there is nothing to combine before the shuffle.
+        .repartition("key")
         .groupBy("key")
-        .agg(entries.alias("entries"))
+        .agg(F.flatten(F.collect_list("entries")).alias("entries"))
+        .withColumn("size", F.expr("entries[array_position(entries.shingle, key) - 1].count"))
+        .withColumn("private", F.expr("aggregate(entries.count, 2L * size, (rest, n) -> rest - n)"))
+        .where(F.expr("(size - private) / size") >= settings.threshold)
+        .selectExpr("key", f"filter({weighted}, e -> e.weight > 0) AS entries")
     )
 
 
-def _shared(texts: DataFrame, text_bytes: int, settings: DedupSettings) -> DataFrame:
+def _shared_parts(texts: DataFrame, text_bytes: int, settings: DedupSettings) -> DataFrame:
     """Parts of each text's ``entries`` for the shingles that another text has too.
 
+    The holders of ``hot`` parts are still to be counted, and copies of a text repeat such parts.
     Each text also has an entry under its own key that counts all its shingles.
     """
     buckets = max(shuffle_tasks(texts), text_bytes // settings.bucket_bytes)
@@ -69,18 +81,15 @@ def _shared(texts: DataFrame, text_bytes: int, settings: DedupSettings) -> DataF
     schema = ", ".join(["bucket int", *(f"{name} binary" for name in _PACKED)])
     # Sorting puts copies side by side, and makes a task that runs again cut the same slices.
     packed = flat_map_slices(texts.sortWithinPartitions("key"), pack, schema)
-    return (
-        packed.repartitionById(shuffle_tasks(texts), "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_keep_shared, "key long, entries array<struct<shingle: long, count: int>>")
-    )
+    dealt = packed.repartitionById(shuffle_tasks(texts), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(_count_holders, _PARTS)
 
 
 def _pack_postings(batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
-    """Deal the postings of a slice of texts out to buckets.
+    """Deal the postings of a slice of texts out to the buckets of their shingles.
 
-    Only the first holder of a shingle goes to the shingle's bucket. Any other is known to share it
-    already and may go anywhere, so a shingle that every text has does not crowd a bucket.
+    Of a hot shingle only the first holder goes there, to tell that it is hot. The others may go
+    anywhere, so a shingle that every text has does not crowd a bucket.
     """
     keys, firsts = np.unique(batch["key"].to_numpy(), return_index=True)
     words = Words.of(pc.utf8_lower(batch["text"].take(firsts)))
@@ -90,16 +99,17 @@ def _pack_postings(batch: pa.RecordBatch, width: int, buckets: int) -> pa.Record
     cells, counts = np.unique(codes << 32 | rows, return_counts=True)
     codes, rows = cells >> 32, cells & 0xFFFFFFFF
 
-    shingles, anywhere = distinct[codes], (keys + keys[0]) % buckets
-    is_first = np.diff(codes, prepend=-1) > 0
-    places = np.concatenate([np.where(is_first, shingles % buckets, anywhere[rows]), anywhere])
+    is_hot = np.bincount(codes)[codes] > _HOT_HOLDERS
+    scattered = np.flatnonzero(is_hot & (np.diff(codes, prepend=-1) == 0))
     rows = np.concatenate([rows, np.arange(len(keys))])
     columns = {
-        "shingles": np.concatenate([shingles, keys]),
+        "shingles": np.concatenate([distinct[codes], keys]),
         "keys": keys[rows],
         "counts": np.concatenate([counts, totals]),
-        "shared": np.concatenate([np.bincount(codes)[codes] > 1, np.ones(len(keys), bool)]),
+        "hot": np.concatenate([is_hot, np.zeros(len(keys), bool)]),
     }
+    places = columns["shingles"] % buckets
+    places[scattered] = (keys[rows[scattered]] + keys[0]) % buckets
     # Runs of one key compress well.
     order = np.argsort(places * len(keys) + rows)
     used, sizes = np.unique(places, return_counts=True)
@@ -110,37 +120,24 @@ def _pack_postings(batch: pa.RecordBatch, width: int, buckets: int) -> pa.Record
     return pa.record_batch([used.astype(np.int32), *packed], ["bucket", *_PACKED])
 
 
-def _keep_shared(bucket: pa.Table) -> pa.Table:
-    shingles, keys, counts, shared = (
-        flat_bytes(bucket[name].combine_chunks())[0].view(kind) for name, kind in _PACKED.items()
-    )
-    codes, distinct = pd.factorize(shingles)
-    some_holder = np.empty(len(distinct), np.int64)
-    some_holder[codes] = keys
-    is_shared = np.zeros(len(distinct), bool)
-    is_shared[codes[shared | (some_holder[codes] != keys)]] = True
-    kept = np.flatnonzero(is_shared[codes])
-    kept = kept[np.argsort(keys[kept])]
-    holders, sizes = np.unique(keys[kept], return_counts=True)
-    entries = struct_array(shingle=shingles[kept], count=counts[kept])
-    return pa.table({"key": holders, "entries": list_array(entries, sizes)})
-
-
-def _with_private_entry(parts: DataFrame) -> DataFrame:
-    """Gather each text's entries, once however many copies sent them, and count the private."""
-    is_own = F.col("shingle") == F.col("key")
-    gathered = (
-        parts.select("key", F.inline("entries"))
-        .groupBy("key")
-        .agg(
-            F.collect_set(F.when(~is_own, F.struct("shingle", "count"))).alias("shared"),
-            F.max(F.when(is_own, F.col("count"))).alias("size"),
-        )
-        .withColumn("private", F.expr("aggregate(shared.count, size, (rest, n) -> rest - n)"))
-    )
-    with_private = F.expr("array_append(shared, struct(key AS shingle, private AS count))")
-    return gathered.select(
-        "key",
-        F.when(F.col("private") > 0, with_private).otherwise(F.col("shared")).alias("entries"),
-        F.expr("(size - private) / size AS shared_part"),
-    )
+def _count_holders(bucket: pa.Table) -> pa.Table:
+    """Drop the shingles of a single text, and sort the others into parts."""
+    columns = {
+        name: flat_bytes(bucket[name].combine_chunks())[0].view(kind)
+        for name, kind in _PACKED.items()
+    }
+    postings = pd.DataFrame(columns, copy=False)
+    postings["stays"] = postings["hot"] | (postings["shingles"] == postings["keys"])
+    postings = postings[postings["stays"] | postings["shingles"].duplicated(keep=False)]
+    postings = postings.assign(hot=postings["shingles"].isin(postings["shingles"][postings["hot"]]))
+    postings = postings.drop_duplicates(["shingles", "keys"])
+    codes, _ = pd.factorize(postings["shingles"])
+    postings = postings.assign(holders=np.bincount(codes)[codes])
+    postings = postings[postings["stays"] | postings["hot"] | (postings["holders"] > 1)]
+
+    postings = postings.sort_values(["keys", "hot"])
+    parts = postings.groupby(["keys", "hot"], as_index=False).size()
+    fields = {"shingle": "shingles", "count": "counts", "holders": "holders"}
+    entries = struct_array(**{field: postings[name].to_numpy() for field, name in fields.items()})
+    lists = list_array(entries, parts["size"].to_numpy())
+    return pa.table({"key": parts["keys"], "hot": parts["hot"], "entries": lists})
