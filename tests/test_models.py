@@ -108,6 +108,22 @@ def test_topics_follow_planted_themes_and_not_languages(spark):
         assert all(word.startswith(theme) for word in row.topic_words)
 
 
+def test_a_small_language_has_its_themes_among_70000_words_and_41_languages(spark):
+    random, posts = Random(4), []
+    for number in range(20_000):
+        theme = random.choice(["sport", "food"])
+        lang = "small" if number < 20 else f"lang{number % 40}"
+        words = [f"{theme}{n}" for n in random.sample(range(20), 4)]
+        words += [f"{lang}x{n}" for n in random.sample(range(30), 3)]
+        words += [f"rare{(7 * number + n) % 70_000}" for n in range(7)]
+        posts.append((f"{theme}-{lang}-{number}", lang, " ".join(words)))
+    rows = topics.find_topics(frame(spark, "post_id string, lang string, text string", posts), 2)
+    rows = rows.drop("topic_words").collect()
+    assert {row.words_used for row in rows if "lang" in row.post_id} == {14}
+    small = {(row.post_id.split("-")[0], row.topic) for row in rows if "small" in row.post_id}
+    assert len(small) == len({topic for _, topic in small}) == 2
+
+
 def test_every_odd_post_gets_a_topic(spark, odd_dir):
     rows = topics.post_topics(spark, odd_dir, topics=4).collect()
     assert len({row.post_id for row in rows}) == len(rows) > 200
