@@ -12,6 +12,7 @@ The private entry of a text goes by the text's own key.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 import numpy as np
@@ -34,9 +35,12 @@ from postweir.llm.words import Words
 from postweir.operators.skew import shuffle_tasks, with_group_totals
 from postweir.sources.scratch import materialize
 
-# Postings cross the large shuffle as packed arrays, since a row for each would triple its size.
-_PACKED = {"shingles": np.int64, "keys": np.int64, "counts": np.int32, "hot": np.bool_}
-_PARTS = "key long, hot boolean, entries array<struct<shingle: long, count: int, holders: long>>"
+# Postings cross both large shuffles as packed arrays, since a row for each would triple their size.
+_POSTING = {"shingle": np.int64, "key": np.int64, "count": np.int32}
+_OUTBOUND = _POSTING | {"hot": np.bool_}
+_COUNTED = _POSTING | {"holders": np.int64}
+_VECTORS = "key long, entries array<struct<shingle: long, weight: double>>"
+_HOT = "hot array<struct<shingle: long, key: long, count: int>>"
 # A shingle is hot if more texts of one slice than this have it.
 _HOT_HOLDERS = 8
 
@@ -48,48 +52,33 @@ def weighted_vectors(
 
     ``texts`` has a ``key`` and a ``text`` per document, of which ``text_count`` are distinct.
     """
-    parts = materialize(_shared_parts(texts, text_bytes, settings))
-    scattered = parts.where("hot").select("key", F.inline("entries")).drop("holders").distinct()
-    hot = with_group_totals(scattered, ["shingle"], F.count("*").alias("holders"))
-    extra = 1 + settings.smoothing * text_count
-    idf = f"(1 + ln({text_count + extra}D / (e.holders + {extra}D)))"
-    weight = f"IF(e.shingle = key, private, e.count) * {idf}"
-    weighted = f"transform(entries, e -> struct(e.shingle AS shingle, {weight} AS weight))"
-    return (
-        parts.where("NOT hot")
-        .select("key", "entries")
-        .unionByName(hot.selectExpr("key", "array(struct(shingle, count, holders)) AS entries"))
-        # No entry comes twice, so there is nothing to combine before the shuffle.
-        .repartition("key")
-        .groupBy("key")
-        .agg(F.flatten(F.collect_list("entries")).alias("entries"))
-        .withColumn("size", F.expr("entries[array_position(entries.shingle, key) - 1].count"))
-        .withColumn("private", F.expr("aggregate(entries.count, 2L * size, (rest, n) -> rest - n)"))
-        .where(F.expr("(size - private) / size") >= settings.threshold)
-        .selectExpr("key", f"filter({weighted}, e -> e.weight > 0) AS entries")
+    # Sorting puts copies side by side, and makes a task that runs again cut the same slices.
+    texts, tasks = texts.sortWithinPartitions("key"), shuffle_tasks(texts)
+    buckets = max(tasks, text_bytes // settings.bucket_bytes)
+    pack = partial(_pack_postings, width=settings.shingle_words, buckets=buckets)
+    counted = materialize(
+        flat_map_slices(texts, pack, _schema(_OUTBOUND))
+        .repartitionById(tasks, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(lambda rows: _count_holders(rows, buckets), f"{_schema(_COUNTED)}, {_HOT}")
     )
+    scattered = counted.select(F.col("bucket").alias("home"), F.inline("hot")).distinct()
+    hot = with_group_totals(scattered, ["shingle"], F.count("*").alias("holders"))
 
+    def weigh(packed: pa.Table, hot_rows: pa.Table) -> pa.Table:
+        postings = pd.concat([_unpack(packed, _COUNTED), hot_rows.select([*_COUNTED]).to_pandas()])
+        return _weigh_candidates(postings, text_count, settings)
 
-def _shared_parts(texts: DataFrame, text_bytes: int, settings: DedupSettings) -> DataFrame:
-    """Parts of each text's ``entries`` for the shingles that another text has too.
-
-    The holders of ``hot`` parts are still to be counted, and copies of a text repeat such parts.
-    Each text also has an entry under its own key that counts all its shingles.
-    """
-    buckets = max(shuffle_tasks(texts), text_bytes // settings.bucket_bytes)
-    pack = partial(_pack_postings, width=settings.shingle_words, buckets=buckets)
-    schema = ", ".join(["bucket int", *(f"{name} binary" for name in _PACKED)])
-    # Sorting puts copies side by side, and makes a task that runs again cut the same slices.
-    packed = flat_map_slices(texts.sortWithinPartitions("key"), pack, schema)
-    dealt = packed.repartitionById(shuffle_tasks(texts), "bucket")
-    return dealt.groupBy("bucket").applyInArrow(_count_holders, _PARTS)
+    by_text = counted.drop("hot").groupBy("bucket").cogroup(hot.groupBy("home"))
+    return by_text.applyInArrow(weigh, _VECTORS)
 
 
 def _pack_postings(batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
     """Deal the postings of a slice of texts out to the buckets of their shingles.
 
     Of a hot shingle only the first holder goes there, to tell that it is hot. The others may go
-    anywhere, so a shingle that every text has does not crowd a bucket.
+    anywhere, so a shingle that every text has does not crowd a bucket. Each text also has a
+    posting under its own key that counts all its shingles.
     """
     keys, firsts = np.unique(batch["key"].to_numpy(), return_index=True)
     words = Words.of(pc.utf8_lower(batch["text"].take(firsts)))
@@ -102,42 +91,74 @@ def _pack_postings(batch: pa.RecordBatch, width: int, buckets: int) -> pa.Record
     is_hot = np.bincount(codes)[codes] > _HOT_HOLDERS
     scattered = np.flatnonzero(is_hot & (np.diff(codes, prepend=-1) == 0))
     rows = np.concatenate([rows, np.arange(len(keys))])
-    columns = {
-        "shingles": np.concatenate([distinct[codes], keys]),
-        "keys": keys[rows],
-        "counts": np.concatenate([counts, totals]),
+    postings = {
+        "shingle": np.concatenate([distinct[codes], keys]),
+        "key": keys[rows],
+        "count": np.concatenate([counts, totals]),
         "hot": np.concatenate([is_hot, np.zeros(len(keys), bool)]),
     }
-    places = columns["shingles"] % buckets
+    places = postings["shingle"] % buckets
     places[scattered] = (keys[rows[scattered]] + keys[0]) % buckets
     # Runs of one key compress well.
     order = np.argsort(places * len(keys) + rows)
     used, sizes = np.unique(places, return_counts=True)
-    packed = [
-        binary_array(columns[name][order].astype(kind, copy=False), offsets_of(sizes))
-        for name, kind in _PACKED.items()
-    ]
-    return pa.record_batch([used.astype(np.int32), *packed], ["bucket", *_PACKED])
-
-
-def _count_holders(bucket: pa.Table) -> pa.Table:
-    """Drop the shingles of a single text, and sort the others into parts."""
-    columns = {
-        name: flat_bytes(bucket[name].combine_chunks())[0].view(kind)
-        for name, kind in _PACKED.items()
-    }
-    postings = pd.DataFrame(columns, copy=False)
-    postings["stays"] = postings["hot"] | (postings["shingles"] == postings["keys"])
-    postings = postings[postings["stays"] | postings["shingles"].duplicated(keep=False)]
-    postings = postings.assign(hot=postings["shingles"].isin(postings["shingles"][postings["hot"]]))
-    postings = postings.drop_duplicates(["shingles", "keys"])
-    codes, _ = pd.factorize(postings["shingles"])
-    postings = postings.assign(holders=np.bincount(codes)[codes])
+    packed = _pack(pd.DataFrame(postings, copy=False).take(order), sizes, _OUTBOUND)
+    return pa.record_batch({"bucket": used.astype(np.int32), **packed})
+
+
+def _count_holders(bucket: pa.Table, buckets: int) -> pa.Table:
+    """Drop the shingles of a single text, and deal the others out to the buckets of their texts.
+
+    The holders of hot shingles are spread over all buckets, so those are listed to be counted.
+    """
+    postings = _unpack(bucket, _OUTBOUND)
+    postings["stays"] = postings["hot"] | (postings["shingle"] == postings["key"])
+    postings = postings[postings["stays"] | postings["shingle"].duplicated(keep=False)]
+    postings = postings.assign(hot=postings["shingle"].isin(postings["shingle"][postings["hot"]]))
+    postings = postings.drop_duplicates(["shingle", "key"])
+    codes, _ = pd.factorize(postings["shingle"])
+    postings = postings.assign(holders=np.bincount(codes)[codes], home=postings["key"] % buckets)
     postings = postings[postings["stays"] | postings["hot"] | (postings["holders"] > 1)]
 
-    postings = postings.sort_values(["keys", "hot"])
-    parts = postings.groupby(["keys", "hot"], as_index=False).size()
-    fields = {"shingle": "shingles", "count": "counts", "holders": "holders"}
-    entries = struct_array(**{field: postings[name].to_numpy() for field, name in fields.items()})
-    lists = list_array(entries, parts["size"].to_numpy())
-    return pa.table({"key": parts["keys"], "hot": parts["hot"], "entries": lists})
+    postings = postings.sort_values(["home", "key"])
+    places, homes = pd.factorize(postings["home"].to_numpy(np.int32))
+    is_hot = postings["hot"].to_numpy()
+    sizes, hot_sizes = (np.bincount(places[mask], None, len(homes)) for mask in (~is_hot, is_hot))
+    hot = struct_array(**{name: postings[name].to_numpy()[is_hot] for name in _POSTING})
+    packed = _pack(postings[~is_hot], sizes, _COUNTED)
+    return pa.table({"bucket": homes, **packed, "hot": list_array(hot, hot_sizes)})
+
+
+def _weigh_candidates(postings: pd.DataFrame, text_count: int, settings: DedupSettings) -> pa.Table:
+    """The vectors of the texts that share enough, from all their shared postings."""
+    shingles, keys, counts, holders = (postings[name].to_numpy() for name in _COUNTED)
+    rows, texts = pd.factorize(keys)
+    is_own = shingles == keys
+    sizes, shared = (np.bincount(rows, counts * mask) for mask in (is_own, ~is_own))
+    counts = np.where(is_own, (sizes - shared)[rows], counts)
+    extra = 1 + settings.smoothing * text_count
+    weights = counts * (1 + np.log((text_count + extra) / (holders + extra)))
+
+    is_candidate = shared / sizes >= settings.threshold
+    kept = np.flatnonzero(is_candidate[rows] & (counts > 0))
+    kept = kept[np.argsort(rows[kept])]
+    entries = struct_array(shingle=shingles[kept], weight=weights[kept])
+    lengths = np.bincount(rows[kept], minlength=len(texts))[is_candidate]
+    return pa.table({"key": texts[is_candidate], "entries": list_array(entries, lengths)})
+
+
+def _schema(layout: Mapping[str, type]) -> str:
+    return ", ".join(["bucket int", *(f"{name} binary" for name in layout)])
+
+
+def _pack(rows: pd.DataFrame, sizes: np.ndarray, layout: Mapping[str, type]) -> dict[str, pa.Array]:
+    offsets = offsets_of(sizes)
+    return {
+        name: binary_array(np.ascontiguousarray(rows[name], kind), offsets)
+        for name, kind in layout.items()
+    }
+
+
+def _unpack(packed: pa.Table, layout: Mapping[str, type]) -> pd.DataFrame:
+    columns = {name: flat_bytes(packed[name].combine_chunks())[0] for name in layout}
+    return pd.DataFrame({name: columns[name].view(layout[name]) for name in layout}, copy=False)

@@ -85,7 +85,7 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_index_says():
 def test_a_shingle_of_every_text_crowds_no_bucket():
     texts = [f"one two three four five own{n}" for n in range(4000)]
     packed = _pack_postings(pa.record_batch([range(4000), texts], ["key", "text"]), 5, 20)
-    sizes = [len(shingles) for shingles in packed["shingles"].to_pylist()]
+    sizes = [len(shingles) for shingles in packed["shingle"].to_pylist()]
     assert max(sizes) < 1.2 * np.mean(sizes)
 
 
