@@ -45,7 +45,9 @@ class Mixture:
     # Per ``pool``: its ``source``, ``source_size``, ``target`` in words and ``quota`` of blocks.
     sources: DataFrame
     source_count: int
-    # Per ``shard`` and ``slot``: the ``pool`` and ``block`` that fill it, and the ``epoch``.
+    # Per ``shard`` and ``slot``: the ``pool`` and ``block`` that fill it, and the ``epoch``. The
+    # planner takes this table to be as small as the counts that it is exploded from, so every join
+    # with it asks for a merge instead of a broadcast.
     slots: DataFrame
 
     def blocks(self) -> DataFrame:
@@ -54,7 +56,7 @@ class Mixture:
         parts = F.sort_array(F.collect_list(F.struct("offset", "text")))["text"]
         tokens = F.regexp_extract_all(F.array_join(parts, " "), F.lit(r"\S+"), 0)
         packed = cut.groupBy("pool", "block").agg(tokens.alias("tokens"))
-        filled = self._with_source(self.slots.join(packed, ["pool", "block"]))
+        filled = self._with_source(self.slots.join(packed.hint("merge"), ["pool", "block"]))
         return filled.select("shard", "slot", "source", "epoch", "block", "tokens")
 
     def excerpts(self) -> DataFrame:
@@ -66,7 +68,7 @@ class Mixture:
         stretch = F.col("block") - F.row_number().over(Window.partitionBy(*visit).orderBy("block"))
         stretches = (
             self._pieces()
-            .join(self.slots, ["pool", "block"])
+            .join(self.slots.hint("merge"), ["pool", "block"])
             .withColumn("stretch", stretch)
             .groupBy(*visit, "stretch")
             .agg(F.min("first").alias("first"), F.sum("words").alias("words"))
@@ -79,7 +81,7 @@ class Mixture:
         uses = self.slots.groupBy("pool", "block").agg(F.count("*").alias("uses"))
         taken = (
             self._pieces()
-            .join(uses, ["pool", "block"], "left")
+            .join(uses.hint("merge"), ["pool", "block"], "left")
             .groupBy("pool", "key", "size", "offset")
             .agg(F.expr("sum(words * coalesce(uses, 0)) AS taken"))
             .drop("offset")
