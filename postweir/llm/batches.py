@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from postweir.session import is_local
 
 # A slice holds this many bytes of text, or elements of lists, and at most one value beyond them.
-SLICE_SIZE = 4 << 20
+SLICE_SIZE = 2 << 20
+# Spark's default of 64 MB suits rows of numbers. A worker holds a batch of texts several times.
+_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -33,8 +35,9 @@ def map_slices(
         for batch in batches:
             for part in _slices(batch, size):
                 yield function(batch[part])
+        pa.default_memory_pool().release_unused()
 
-    _show_package_to_local_workers()
+    _prepare_workers()
     # The mark keeps the optimizer from running the function once more for a filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(values)
 
@@ -51,8 +54,9 @@ def flat_map_slices(
         for batch in batches:
             for part in _slices(batch["text"], size):
                 yield function(batch[part])
+        pa.default_memory_pool().release_unused()
 
-    _show_package_to_local_workers()
+    _prepare_workers()
     return rows.withColumn("text", whole_text()).mapInArrow(apply, schema)
 
 
@@ -97,9 +101,13 @@ def _slices(values: pa.Array, size: int) -> list[slice]:
     return [slice(first, end) for first, end in pairwise([*firsts, len(values)])]
 
 
-def _show_package_to_local_workers() -> None:
-    """A cluster has the package installed, but a local run may have it on ``sys.path`` only."""
-    context = SparkSession.active().sparkContext
+def _prepare_workers() -> None:
+    """Bound the batches that workers get, unless the session does, and let them find the code."""
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_BYTES[0], None) is None:
+        spark.conf.set(*_BATCH_BYTES)
+    # A cluster has the package installed, but a local run may have it on ``sys.path`` only.
+    context = spark.sparkContext
     root = str(Path(__file__).resolve().parents[2])
     known = context.environment.get("PYTHONPATH", "").split(os.pathsep)
     if is_local(context.master) and root not in known:

@@ -14,7 +14,7 @@ from postweir.llm.words import scramble
 
 # So many shingles are sampled at once; their random numbers fit the processor's cache.
 _SHINGLES_PER_STEP = 128
-_ENTRIES_PER_SLICE = 1 << 20
+_ENTRIES_PER_SLICE = 1 << 18
 
 
 def band_keys(entries: Column, settings: DedupSettings) -> Column:
