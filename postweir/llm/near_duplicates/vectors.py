@@ -40,7 +40,6 @@ _POSTING = {"shingle": np.int64, "key": np.int64, "count": np.int32}
 _OUTBOUND = _POSTING | {"hot": np.bool_}
 _COUNTED = _POSTING | {"holders": np.int64}
 _VECTORS = "key long, entries array<struct<shingle: long, weight: double>>"
-_HOT = "hot array<struct<shingle: long, key: long, count: int>>"
 # A shingle is hot if more texts of one slice than this have it.
 _HOT_HOLDERS = 8
 
@@ -60,17 +59,22 @@ def weighted_vectors(
         flat_map_slices(texts, pack, _schema(_OUTBOUND))
         .repartitionById(tasks, "bucket")
         .groupBy("bucket")
-        .applyInArrow(lambda rows: _count_holders(rows, buckets), f"{_schema(_COUNTED)}, {_HOT}")
+        .applyInArrow(
+            lambda rows: _count_holders(rows, buckets), f"{_schema(_COUNTED)}, hot boolean"
+        )
     )
-    scattered = counted.select(F.col("bucket").alias("home"), F.inline("hot")).distinct()
-    hot = with_group_totals(scattered, ["shingle"], F.count("*").alias("holders"))
+    hot = counted.where("hot").groupBy("bucket")
+    hot = hot.applyInArrow(_count_hot, "home int, hot_shingle long, texts long")
+    hot = with_group_totals(hot, ["hot_shingle"], F.sum("texts").alias("total"))
 
-    def weigh(packed: pa.Table, hot_rows: pa.Table) -> pa.Table:
-        postings = pd.concat([_unpack(packed, _COUNTED), hot_rows.select([*_COUNTED]).to_pandas()])
-        return _weigh_candidates(postings, text_count, settings)
+    def weigh(packed: pa.Table, totals: pa.Table) -> pa.Table:
+        known = totals.to_pandas().set_index("hot_shingle")["total"]
+        scattered = _hot_postings(packed)
+        scattered = scattered.assign(holders=scattered["shingle"].map(known))
+        others = _unpack(packed.filter(~pc.field("hot")), _COUNTED)
+        return _weigh_candidates(pd.concat([others, scattered]), text_count, settings)
 
-    by_text = counted.drop("hot").groupBy("bucket").cogroup(hot.groupBy("home"))
-    return by_text.applyInArrow(weigh, _VECTORS)
+    return counted.groupBy("bucket").cogroup(hot.groupBy("home")).applyInArrow(weigh, _VECTORS)
 
 
 def _pack_postings(batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
@@ -109,7 +113,7 @@ def _pack_postings(batch: pa.RecordBatch, width: int, buckets: int) -> pa.Record
 def _count_holders(bucket: pa.Table, buckets: int) -> pa.Table:
     """Drop the shingles of a single text, and deal the others out to the buckets of their texts.
 
-    The holders of hot shingles are spread over all buckets, so those are listed to be counted.
+    The holders of hot shingles are spread over all buckets, so those are packed apart, uncounted.
     """
     postings = _unpack(bucket, _OUTBOUND)
     postings["stays"] = postings["hot"] | (postings["shingle"] == postings["key"])
@@ -120,13 +124,22 @@ def _count_holders(bucket: pa.Table, buckets: int) -> pa.Table:
     postings = postings.assign(holders=np.bincount(codes)[codes], home=postings["key"] % buckets)
     postings = postings[postings["stays"] | postings["hot"] | (postings["holders"] > 1)]
 
-    postings = postings.sort_values(["home", "key"])
-    places, homes = pd.factorize(postings["home"].to_numpy(np.int32))
-    is_hot = postings["hot"].to_numpy()
-    sizes, hot_sizes = (np.bincount(places[mask], None, len(homes)) for mask in (~is_hot, is_hot))
-    hot = struct_array(**{name: postings[name].to_numpy()[is_hot] for name in _POSTING})
-    packed = _pack(postings[~is_hot], sizes, _COUNTED)
-    return pa.table({"bucket": homes, **packed, "hot": list_array(hot, hot_sizes)})
+    postings = postings.sort_values(["home", "hot", "key"])
+    parts = postings.groupby(["home", "hot"], as_index=False).size()
+    packed = _pack(postings, parts["size"].to_numpy(), _COUNTED)
+    return pa.table({"bucket": parts["home"].to_numpy(np.int32), **packed, "hot": parts["hot"]})
+
+
+def _hot_postings(packed: pa.Table) -> pd.DataFrame:
+    """The postings of hot shingles, once however many copies of a text sent them."""
+    return _unpack(packed.filter(pc.field("hot")), _POSTING).drop_duplicates(["shingle", "key"])
+
+
+def _count_hot(packed: pa.Table) -> pa.Table:
+    """How many of the texts of one bucket hold each hot shingle."""
+    shingles, texts = np.unique(_hot_postings(packed)["shingle"], return_counts=True)
+    home = pa.repeat(packed["bucket"][0], len(shingles))
+    return pa.table({"home": home, "hot_shingle": shingles, "texts": texts})
 
 
 def _weigh_candidates(postings: pd.DataFrame, text_count: int, settings: DedupSettings) -> pa.Table:
