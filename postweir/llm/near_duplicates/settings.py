@@ -22,5 +22,5 @@ class DedupSettings:
     bands: int = 24
     samples_per_band: int = 5
     # These two bound what a task holds at once. They never change the result.
-    bucket_bytes: int = 8 << 20
+    bucket_bytes: int = 16 << 20
     block_shingles: int = 500_000

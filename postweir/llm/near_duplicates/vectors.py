@@ -42,6 +42,7 @@ _COUNTED = _POSTING | {"holders": np.int64}
 _VECTORS = "key long, entries array<struct<shingle: long, weight: double>>"
 # A shingle is hot if more texts of one slice than this have it.
 _HOT_HOLDERS = 8
+_SIFTING_STEPS = 8
 
 
 def weighted_vectors(
@@ -115,9 +116,17 @@ def _count_holders(bucket: pa.Table, buckets: int) -> pa.Table:
 
     The holders of hot shingles are spread over all buckets, so those are packed apart, uncounted.
     """
-    postings = _unpack(bucket, _OUTBOUND)
-    postings["stays"] = postings["hot"] | (postings["shingle"] == postings["key"])
-    postings = postings[postings["stays"] | postings["shingle"].duplicated(keep=False)]
+    # Sorting finds the repeated shingles in a fraction of the memory that hashing them all takes.
+    ordered = np.sort(_unpack(bucket, {"shingle": np.int64})["shingle"])
+    repeated = pd.Index(ordered[1:][ordered[1:] == ordered[:-1]]).unique()
+
+    def sift(start: int) -> pd.DataFrame:
+        part = _unpack(bucket.slice(start, step), _OUTBOUND)
+        part["stays"] = part["hot"] | (part["shingle"] == part["key"])
+        return part[part["stays"] | (repeated.get_indexer(part["shingle"]) >= 0)]
+
+    step = len(bucket) // _SIFTING_STEPS + 1
+    postings = pd.concat(map(sift, range(0, len(bucket), step)), ignore_index=True)
     postings = postings.assign(hot=postings["shingle"].isin(postings["shingle"][postings["hot"]]))
     postings = postings.drop_duplicates(["shingle", "key"])
     codes, _ = pd.factorize(postings["shingle"])
