@@ -39,6 +39,8 @@ def result_sql(function: Job) -> str | None:
     the subquery in ``plans/sql/<name>.sql``, which several jobs share.
     """
     package = inspect.getmodule(function).__package__
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{function.__name__}.sql"
     return _with_subqueries(statement.read_text("utf-8")) if statement.is_file() else None
 
