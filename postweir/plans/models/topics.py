@@ -67,7 +67,12 @@ def find_topics(posts: DataFrame, topics: int, tolerance: float = 0.002) -> Data
     """
     posts = materialize(posts.select("post_id", "lang", content_words("text").alias("words")))
     uses = materialize(_word_uses(posts))
-    guess = _array(f"double(pmod(xxhash64(post_id), {topics}) = {n})" for n in range(topics))
+    # Posts dealt out at random give themes that are the more alike the larger the corpus is. A
+    # random leaning of each word keeps them apart at any size.
+    guess = _array(
+        f"double(pmod(xxhash64(post_id), {topics}) = {n}) * (1 + xxhash64(word, {n}) / 1e19)"
+        for n in range(topics)
+    )
     guessed = uses.selectExpr("word", f"{guess} AS credits", f"{guess} AS votes", "0D AS fit")
     model = _converge(uses, _estimate(guessed, topics), tolerance)
     if len((merged := _merge_twin_themes(model)).themes) < topics:
