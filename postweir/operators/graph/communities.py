@@ -18,7 +18,7 @@ from postweir.operators.graph.edges import (
     with_loops,
 )
 from postweir.operators.skew import with_group_totals
-from postweir.sources.scratch import materialize, materialize_measuring
+from postweir.sources.scratch import Generations, materialize, materialize_measuring
 
 # After a level's first sweep only this share of the vertices may move at once, so that
 # neighbours do not keep swapping places.
@@ -42,9 +42,11 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     )
     contractions: list[DataFrame] = []
     modularity = -1.0
+    graphs = Generations(edges.sparkSession)
     while level.total:
         labels = level.gather(min_gain)
-        level, reached = level.contract(labels)
+        with graphs.step():
+            level, reached = level.contract(labels)
         gain, modularity = reached - modularity, max(reached, modularity)
         if gain > 0:
             contractions.append(labels)
@@ -94,8 +96,11 @@ class _Level:
     def _settle(self, labels: DataFrame, min_gain: float) -> DataFrame:
         """Sweep from these labels while that adds ``min_gain``, and return the best ones seen."""
         best, best_modularity = labels, -1.0
+        # A sweep rates the labels that it starts from, so the best may be two sweeps old.
+        sweeps = Generations(labels.sparkSession, keep=3)
         for seed in count():
-            moved, modularity = self._sweep(labels, seed)
+            with sweeps.step():
+                moved, modularity = self._sweep(labels, seed)
             if modularity < best_modularity + min_gain:
                 break
             best, best_modularity, labels = labels, modularity, moved

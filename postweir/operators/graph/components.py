@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postweir.operators.graph.edges import as_groups, between_labels, both_ways, final_labels
 from postweir.operators.skew import join_lookup
-from postweir.sources.scratch import materialize_measuring
+from postweir.sources.scratch import Generations, materialize_measuring
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,7 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     along best neighbours reach. That shrinks every component by a constant factor on average, so
     even a chain of ``n`` vertices takes about ``log n`` levels.
     """
-    links, link_count = materialize_measuring(both_ways(edges), F.count("*"))
+    graphs = Generations(edges.sparkSession)
+    with graphs.step():
+        links, link_count = materialize_measuring(both_ways(edges), F.count("*"))
     levels: list[DataFrame] = []
     while link_count or not levels:
         priority = F.expr(f"struct(xxhash64({len(levels)}, dst) AS priority, dst AS id)")
@@ -33,5 +35,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         levels.append(labels)
         contracted = between_labels(links.where("src < dst"), labels, size).where("src != dst")
-        links, link_count = materialize_measuring(both_ways(contracted), F.count("*"))
+        with graphs.step():
+            links, link_count = materialize_measuring(both_ways(contracted), F.count("*"))
     return as_groups(final_labels(levels))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postweir.operators.graph.edges import Relay, at_end, both_ways, numbered, with_loops
-from postweir.sources.scratch import materialize, materialize_measuring
+from postweir.sources.scratch import Generations, materialize, materialize_measuring
 
 _STEPS_PER_PASS = 6
 _FEW_LEVELS = 24
@@ -29,21 +29,24 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     bounds = graph.vertices.selectExpr("id", "in_degree AS core")
     settled: list[DataFrame] = []
     floor, lowest_change, ceiling = 0, 1, inf
+    graphs, passes = Generations(edges.sparkSession), Generations(edges.sparkSession)
     while lowest_change is not None:
         if lowest_change > floor:
             floor = lowest_change
-            settled.append(bounds.where(F.col("core") <= floor))
+            settled.append(materialize(bounds.where(F.col("core") <= floor)))
             bounds = bounds.where(F.col("core") > floor)
             for end in ("src", "dst"):
                 links = at_end(links, end, bounds.select("id"), size)
-            links = materialize(links)
+            with graphs.step():
+                links = materialize(links)
         for _ in range(_STEPS_PER_PASS):
             heard = relay.send(bounds, links).selectExpr("dst AS id", "core", "src = dst AS is_own")
             step = _h_index(heard, floor, ceiling)
             bounds = step.drop("before")
-        step, (size, lowest_change, ceiling) = materialize_measuring(
-            step, F.expr("struct(count(*), min(if(core < before, core, NULL)), max(core))")
-        )
+        with passes.step():
+            step, (size, lowest_change, ceiling) = materialize_measuring(
+                step, F.expr("struct(count(*), min(if(core < before, core, NULL)), max(core))")
+            )
         bounds = step.drop("before")
 
     cores = reduce(DataFrame.unionByName, settled, bounds)

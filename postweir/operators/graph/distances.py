@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postweir.operators.graph.edges import Relay
 from postweir.operators.skew import join_lookup
-from postweir.sources.scratch import materialize, materialize_measuring
+from postweir.sources.scratch import Generations, materialize, materialize_measuring
 
 _STEPS_PER_PASS = 4
 _MAX_TABLES = 16
@@ -33,10 +33,14 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     paths, stride = edges.selectExpr("src", "dst", "1 AS length"), 1
     reached = [found]
     searched = deepest = 0
+    graphs = Generations(edges.sparkSession)
     while deepest == searched:
-        paths = materialize(join_lookup(paths, found.selectExpr("id AS dst"), ["dst"], "left_anti"))
+        open_paths = join_lookup(paths, found.selectExpr("id AS dst"), ["dst"], "left_anti")
+        with graphs.step():
+            paths = materialize(open_paths)
         if searched >= _SHORTCUT_DEPTH and _two_step_count(paths) <= _MAX_SHORTCUTS:
-            paths, stride = materialize(_with_shortcuts(paths)), 2 * stride
+            with graphs.step():
+                paths, stride = materialize(_with_shortcuts(paths)), 2 * stride
         arrivals = _first_arrivals(paths, found.where(F.col("hops") == searched), relay)
         found, deepest = materialize_measuring(arrivals, F.max("hops"))
         searched += _STEPS_PER_PASS * stride

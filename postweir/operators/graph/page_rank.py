@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from postweir.operators.graph.edges import Relay, at_end, numbered, with_loops
 from postweir.operators.skew import with_group_totals
-from postweir.sources.scratch import materialize, materialize_measuring
+from postweir.sources.scratch import Generations, materialize, materialize_measuring
 
 # The residual, and what is left of it after each of the steps in one pass.
 _RESIDUALS = [f"residual_{step}" for step in range(9)]
@@ -46,8 +46,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     relay = Relay.measure(flows, size)
     # Scaling the values can double their error.
     worst, allowed = np.inf, tolerance / (2 + tolerance)
+    passes = Generations(edges.sparkSession)
     while worst > allowed:
-        state, worst = _improve(state, flows, relay)
+        with passes.step():
+            state, worst = _improve(state, flows, relay)
 
     values, total = materialize_measuring(
         vertices.join(state, "id", "left").selectExpr(

@@ -22,7 +22,7 @@ from postweir.functions.records import effective, language_or_unknown
 from postweir.functions.text import content_words
 from postweir.operators.skew import join_lookup, top_per_group, with_group_totals
 from postweir.operators.views import latest_posts
-from postweir.sources.scratch import materialize, materialize_measuring
+from postweir.sources.scratch import Generations, materialize, materialize_measuring
 from postweir.sources.tables import read_table
 
 # A word of a single post ties it to no other.
@@ -119,6 +119,7 @@ def _word_uses(posts: DataFrame) -> DataFrame:
 def _converge(uses: DataFrame, model: _Model, tolerance: float) -> _Model:
     """Themes start out alike, so the first gains are small too. But those are still rising."""
     likelihood, gain = -inf, inf
+    passes = Generations(uses.sparkSession)
     while model.size:
         equal = np.full(len(model.themes), 1 / len(model.themes))
         credited = (
@@ -131,7 +132,8 @@ def _converge(uses: DataFrame, model: _Model, tolerance: float) -> _Model:
                 "likelihood / words_used AS fit",
             )
         )
-        model = _estimate(credited, len(model.themes))
+        with passes.step():
+            model = _estimate(credited, len(model.themes))
         last_gain, gain, likelihood = gain, model.likelihood - likelihood, model.likelihood
         if gain <= 0 or gain <= min(tolerance, last_gain) and last_gain < inf:
             break

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -62,6 +63,32 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+class Generations:
+    """The working tables of a loop whose steps read only those of the last ``keep`` steps.
+
+    Older tables are removed as the loop goes on, so its disk does not grow with its length. The
+    last ones stay as long as any other working table.
+    """
+
+    def __init__(self, spark: SparkSession, keep: int = 1) -> None:
+        self._spark, self._keep = spark, keep
+        self._root = scratch_path(spark, "steps")
+        self._folders: deque[TransientFolder] = deque()
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Make the block's tables the newest generation. A block that fails supersedes nothing."""
+        folder = TransientFolder(self._spark, self._root)
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+        self._folders.append(folder)
+        if len(self._folders) > self._keep:
+            self._folders.popleft().remove()
+
+
 @contextmanager
 def files_sized_for(spark: SparkSession, input_bytes: int) -> Iterator[None]:
     """Write the block's working tables in no more files than their input's size calls for.
