@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from postweir.session import is_local
@@ -19,6 +19,8 @@ from postweir.session import is_local
 SLICE_SIZE = 2 << 20
 # Spark's default of 64 MB suits rows of numbers. A worker holds a batch of texts several times.
 _BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+# A group of fewer bytes leaves too little freed memory behind to pay for giving it back.
+_WORTH_RELEASING = 1 << 18
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -35,7 +37,7 @@ def map_slices(
         for batch in batches:
             for part in _slices(batch, size):
                 yield function(batch[part])
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     _prepare_workers()
     # The mark keeps the optimizer from running the function once more for a filter on its result.
@@ -54,12 +56,34 @@ def flat_map_slices(
         for batch in batches:
             for part in _slices(batch["text"], size):
                 yield function(batch[part])
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     _prepare_workers()
     return rows.withColumn("text", whole_text()).mapInArrow(apply, schema)
 
 
+def map_groups(
+    groups: GroupedData, function: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Turn each group, whose size the caller has bounded, into any number of rows."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        result = function(group)
+        if group.nbytes >= _WORTH_RELEASING:
+            release_memory()
+        return result
+
+    _prepare_workers()
+    return groups.applyInArrow(apply, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, as a worker idles beside the tasks of later stages."""
+    pa.default_memory_pool().release_unused()
+    # This trims the heap of ``malloc``, from which numpy and pandas take their arrays.
+    pa.system_memory_pool().release_unused()
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Columns of equal length as one array of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -12,13 +12,15 @@ blocks of its crew. So no pair that shares a band is left both apart and unverif
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postweir.llm.batches import offsets_of, ranges
+from postweir.llm.batches import map_groups, offsets_of, ranges
 from postweir.llm.near_duplicates.settings import DedupSettings
 from postweir.operators.graph.components import connected_components
 from postweir.operators.skew import join_lookup, with_group_totals
@@ -107,12 +109,9 @@ def _verify(
             *("least(block, partner) AS low", "greatest(block, partner) AS high"),
         )
     )
-
-    def link(tile: pa.Table) -> pa.Table:
-        return spanning_links(tile, settings.threshold)
-
+    link = partial(spanning_links, threshold=settings.threshold)
     filled = join_lookup(tiles, vectors.drop("size"), ["key"])
-    return filled.groupBy("leader", "low", "high").applyInArrow(link, "src long, dst long")
+    return map_groups(filled.groupBy("leader", "low", "high"), link, "src long, dst long")
 
 
 def spanning_links(tile: pa.Table, threshold: float) -> pa.Table:

@@ -27,7 +27,9 @@ from postweir.llm.batches import (
     flat_bytes,
     flat_map_slices,
     list_array,
+    map_groups,
     offsets_of,
+    release_memory,
     struct_array,
 )
 from postweir.llm.near_duplicates.settings import DedupSettings
@@ -56,24 +58,19 @@ def weighted_vectors(
     texts, tasks = texts.sortWithinPartitions("key"), shuffle_tasks(texts)
     buckets = max(tasks, text_bytes // settings.bucket_bytes)
     pack = partial(_pack_postings, width=settings.shingle_words, buckets=buckets)
+    outbound = flat_map_slices(texts, pack, _schema(_OUTBOUND)).repartitionById(tasks, "bucket")
+    count = partial(_count_holders, buckets=buckets)
     counted = materialize(
-        flat_map_slices(texts, pack, _schema(_OUTBOUND))
-        .repartitionById(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(
-            lambda rows: _count_holders(rows, buckets), f"{_schema(_COUNTED)}, hot boolean"
-        )
+        map_groups(outbound.groupBy("bucket"), count, f"{_schema(_COUNTED)}, hot boolean")
     )
     hot = counted.where("hot").groupBy("bucket")
-    hot = hot.applyInArrow(_count_hot, "home int, hot_shingle long, texts long")
+    hot = map_groups(hot, _count_hot, "home int, hot_shingle long, texts long")
     hot = with_group_totals(hot, ["hot_shingle"], F.sum("texts").alias("total"))
 
     def weigh(packed: pa.Table, totals: pa.Table) -> pa.Table:
-        known = totals.to_pandas().set_index("hot_shingle")["total"]
-        scattered = _hot_postings(packed)
-        scattered = scattered.assign(holders=scattered["shingle"].map(known))
-        others = _unpack(packed.filter(~pc.field("hot")), _COUNTED)
-        return _weigh_candidates(pd.concat([others, scattered]), text_count, settings)
+        vectors = _weigh_candidates(_with_holders(packed, totals), text_count, settings)
+        release_memory()
+        return vectors
 
     return counted.groupBy("bucket").cogroup(hot.groupBy("home")).applyInArrow(weigh, _VECTORS)
 
@@ -151,6 +148,14 @@ def _count_hot(packed: pa.Table) -> pa.Table:
     return pa.table({"home": home, "hot_shingle": shingles, "texts": texts})
 
 
+def _with_holders(packed: pa.Table, totals: pa.Table) -> pd.DataFrame:
+    """All postings of a bucket of texts, the hot ones with their holders in the whole corpus."""
+    known = totals.to_pandas().set_index("hot_shingle")["total"]
+    scattered = _hot_postings(packed)
+    scattered = scattered.assign(holders=scattered["shingle"].map(known))
+    return pd.concat([_unpack(packed.filter(~pc.field("hot")), _COUNTED), scattered])
+
+
 def _weigh_candidates(postings: pd.DataFrame, text_count: int, settings: DedupSettings) -> pa.Table:
     """The vectors of the texts that share enough, from all their shared postings."""
     shingles, keys, counts, holders = (postings[name].to_numpy() for name in _COUNTED)
