@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postweir.llm.batches import flat_map_slices, list_array, map_slices, struct_array, whole_text
+from postweir.llm.copies import copy_groups
 from postweir.llm.frames import text_key
 from postweir.llm.training import Adam, bounded_sample, sigmoid
 from postweir.llm.words import Words
+from postweir.operators.skew import join_lookup
 from postweir.sources.scratch import materialize_measuring
 
 TOXIC_SCORE = 0.5
@@ -33,7 +35,6 @@ class ToxicitySettings:
 
     max_positives: int = 5000
     max_unlabelled: int = 20_000
-    max_terms: int = 2000
     # How strongly a term must lean to the toxic texts, in standard deviations.
     min_evidence: float = 2.5
     sparsity: float = 3e-5
@@ -103,17 +104,23 @@ def train_toxicity_classifier(
     """Learn from the documents whose ``doc_id`` is in ``toxic_ids``, and from all as unlabelled.
 
     ``prior`` is the share of all documents that is toxic. Both samples are bounded by the
-    settings, and a text counts once in each, however often it is repeated. Null and unknown ids
-    are skipped. With no toxic text or a prior of 0, nothing is called toxic.
+    settings, and a group of exact or near copies counts once in each, however large it is. Every
+    term with enough evidence is fitted. Null and unknown ids are skipped. With no toxic text or a
+    prior of 0, nothing is called toxic.
     """
-    known = docs.select("doc_id").dropna()
-    confirmed = toxic_ids.select("doc_id").intersect(known)
+    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    texts, confirmed = materialize_measuring(_distinct_texts(docs, toxic_ids), F.sum("confirmed"))
+    if not confirmed or prior <= 0:
+        return ToxicityClassifier(pa.array([], pa.string()), np.zeros(0), -np.inf)
+    groups, (mean_size, confirmed_groups) = materialize_measuring(
+        _groups(texts), F.expr("struct(avg(documents), sum(confirmed / documents))")
+    )
+    # The fit needs the toxic share of groups. The confirmed documents show how far toxic ones fold.
+    prior = min(prior * mean_size * confirmed_groups / confirmed, 1.0)
     sample, sizes = materialize_measuring(
-        _sampled_texts(docs, confirmed, known, settings),
+        _sampled_texts(docs, groups, settings),
         F.expr("struct(sum(int(positive)), sum(int(NOT positive)))"),
     )
-    if not all(sizes) or prior <= 0:
-        return ToxicityClassifier(pa.array([], pa.string()), np.zeros(0), -np.inf)
     terms = _telling_terms(sample, sizes[0] / sum(sizes), settings)
     features, is_positive = _collect_features(sample, terms)
     weights, bias = fit_non_negative_risk(features, is_positive, len(terms), prior, settings)
@@ -160,36 +167,49 @@ def _terms(words: pa.Array) -> list[pa.Array]:
     return [bare, *(pc.binary_replace_slice(stem, 0, 0, " ") for stem in stems)]
 
 
-def _sampled_texts(
-    docs: DataFrame, confirmed: DataFrame, known: DataFrame, settings: ToxicitySettings
-) -> DataFrame:
-    positives, unlabelled = (
-        bounded_sample(ids, bound, ["doc_id"], ["doc_id", F.lit(flag).alias("positive")])
-        for ids, bound, flag in [
-            (confirmed, settings.max_positives, True),
-            (known, settings.max_unlabelled, False),
-        ]
+def _distinct_texts(docs: DataFrame, toxic_ids: DataFrame) -> DataFrame:
+    """Each text's ``key``, ``group`` and number of ``documents``, and of ``confirmed`` ones."""
+    marks = toxic_ids.select("doc_id", F.lit(True).alias("is_confirmed")).distinct()
+    return (
+        join_lookup(copy_groups(docs).distinct(), marks, ["doc_id"], "left")
+        .groupBy("key", "group")
+        .agg(F.count("*").alias("documents"), F.count("is_confirmed").alias("confirmed"))
+    )
+
+
+def _groups(texts: DataFrame) -> DataFrame:
+    """Each group's totals, and the keys of the texts that stand for it in the two samples."""
+    return texts.groupBy("group").agg(
+        *(F.sum(name).alias(name) for name in ("documents", "confirmed")),
+        F.min("key").alias("unlabelled_key"),
+        F.expr("min(key) FILTER (WHERE confirmed > 0) AS positive_key"),
+    )
+
+
+def _sampled_texts(docs: DataFrame, groups: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    def draw(key: str, bound: int, positive: bool) -> DataFrame:
+        keys = groups.select(F.col(key).alias("key")).dropna()
+        return bounded_sample(keys, bound, ["key"], ["key", F.lit(positive).alias("positive")])
+
+    drawn = draw("positive_key", settings.max_positives, True).unionByName(
+        draw("unlabelled_key", settings.max_unlabelled, False)
     )
-    drawn = F.broadcast(positives.unionByName(unlabelled).distinct())
-    texts = docs.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id")
-    one_per_id = texts.groupBy("doc_id", "positive").agg(F.max("text").alias("text"))
-    return one_per_id.select("positive", "text").distinct()
+    texts = docs.select(text_key().alias("key"), whole_text().alias("text"))
+    return texts.join(F.broadcast(drawn), "key").select("positive", "text").distinct()
 
 
 def _telling_terms(sample: DataFrame, share: float, settings: ToxicitySettings) -> pa.Array:
-    """The terms whose texts are positives most clearly more often than ``share`` of all are."""
+    """The terms whose texts are positives clearly more often than ``share`` of all are."""
     expected = F.sum("texts") * share
     evidence = (F.sum("positives") - expected - 0.5) / F.sqrt(expected * (1 - share))
-    best = (
+    telling = (
         flat_map_slices(sample, _count_terms, "term string, texts long, positives long")
         .where("term != ''")
         .groupBy("term")
         .agg(evidence.alias("evidence"))
         .where(F.col("evidence") >= settings.min_evidence)
-        .orderBy(F.desc("evidence"), "term")
-        .take(settings.max_terms)
     )
-    return pa.array([row.term for row in best], pa.string())
+    return telling.select("term").toArrow()["term"].combine_chunks().sort()
 
 
 def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from postweir.llm.copies import copy_groups
 from postweir.llm.toxicity import (
     Features,
     ToxicitySettings,
@@ -26,6 +27,18 @@ def corpus(ids: range) -> list[tuple]:
     return [(n, " ".join([prose(n, 40 + n % 70), *insults[n]])) for n in ids]
 
 
+def near_copies(text: str, ids: range) -> list[tuple]:
+    """Each has one word of its own in place of one of the text's."""
+    words = text.split()
+    places = {n: n % len(words) for n in ids}
+    return [(n, " ".join([*words[:at], f"x{n}", *words[at + 1 :]])) for n, at in places.items()]
+
+
+def held_out_accuracy(spark, classifier) -> float:
+    found = classifier.score(documents(spark, corpus(range(1000, 1500)))).collect()
+    return np.mean([row.predicted == (row.doc_id % 5 == 0) for row in found])
+
+
 @pytest.fixture(scope="module")
 def classifier(spark):
     docs = with_clashing_columns(documents(spark, corpus(range(900)) + odd_rows()))
@@ -45,6 +58,33 @@ def test_odd_and_long_harmless_texts_are_not_toxic(spark, classifier):
     assert all(0 <= row.score < 0.5 and row.predicted == 0 for row in found)
 
 
+def test_near_copies_of_a_long_toxic_text_hide_no_insult(spark):
+    copies = near_copies(f"{prose(7, 4000, 'de')} {prose(7, 4000, 'es')}", range(2000, 2500))
+    docs = documents(spark, corpus(range(900)) + copies)
+    confirmed = documents(spark, [(n,) for n in [*range(0, 900, 15), *range(2000, 2500, 3)]])
+    classifier = train_toxicity_classifier(docs, confirmed, (180 + 500) / 1400)
+    assert held_out_accuracy(spark, classifier) > 0.99
+
+
+def test_copies_are_grouped_but_texts_with_a_common_passage_are_not(spark):
+    text = prose(1, 300)
+    copies = [(0, text), (1, text), (2, text.upper()), *near_copies(text, range(3, 200))]
+    quoting = [(n, f"{prose(2, 150)} {prose(n, 150)}") for n in range(200, 250)]
+    groups = copy_groups(documents(spark, copies + quoting)).groupBy("group").count()
+    assert sorted(size for _, size in groups.collect()) == [1] * 50 + [200]
+
+
+def test_thousands_of_insults_are_all_learned(spark):
+    # These insults are made up for the test. Each toxic text has one of five sets of 500.
+    insults = [f"q{n:04d}" for n in range(2500)]
+    ends = {n: insults[n // 5 % 5 :: 5] for n in range(0, 900, 5)}
+    docs = documents(spark, [(n, " ".join([prose(n, 400), *ends.get(n, [])])) for n in range(900)])
+    confirmed = documents(spark, [(n,) for n in range(0, 900, 15)])
+    # The insults of a set always come together, so a penalty on weights would thin them out.
+    classifier = train_toxicity_classifier(docs, confirmed, 0.2, ToxicitySettings(sparsity=0))
+    assert set(insults) <= set(classifier.terms.to_pylist())
+
+
 def test_the_risk_of_harmless_texts_is_held_at_zero():
     # Every text has a term of its own, so an uncorrected fit would reach minus the prior.
     own = np.arange(300)
