@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from postweir.llm.batches import flat_map_slices, list_array, map_slices, struct_array, whole_text
 from postweir.llm.copies import copy_groups
-from postweir.llm.frames import text_key
+from postweir.llm.frames import text_key, with_lookup
 from postweir.llm.training import Adam, bounded_sample, sigmoid
 from postweir.llm.words import Words
 from postweir.operators.skew import join_lookup
-from postweir.sources.scratch import materialize_measuring
+from postweir.sources.scratch import broadcast_if_small, materialize, materialize_measuring
 
 TOXIC_SCORE = 0.5
 # A word's terms are the word and its beginnings of these lengths, which its other forms share.
@@ -103,25 +103,25 @@ def train_toxicity_classifier(
 ) -> ToxicityClassifier:
     """Learn from the documents whose ``doc_id`` is in ``toxic_ids``, and from all as unlabelled.
 
-    ``prior`` is the share of all documents that is toxic. Both samples are bounded by the
-    settings, and a group of exact or near copies counts once in each, however large it is. Every
-    term with enough evidence is fitted. Null and unknown ids are skipped. With no toxic text or a
-    prior of 0, nothing is called toxic.
+    ``prior`` is the share of all documents that is toxic. The evidence for a term is counted over
+    all texts, and every term with enough is fitted, on two samples that the settings bound. In
+    both steps a group of exact or near copies counts once, however large it is. Null and unknown
+    ids are skipped. With no toxic text or a prior of 0, nothing is called toxic.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    texts, confirmed = materialize_measuring(_distinct_texts(docs, toxic_ids), F.sum("confirmed"))
+    texts, (documents, confirmed) = materialize_measuring(
+        _distinct_texts(docs, toxic_ids), F.expr("struct(sum(documents), sum(confirmed))")
+    )
     if not confirmed or prior <= 0:
         return ToxicityClassifier(pa.array([], pa.string()), np.zeros(0), -np.inf)
-    groups, (mean_size, confirmed_groups) = materialize_measuring(
-        _groups(texts), F.expr("struct(avg(documents), sum(confirmed / documents))")
+    groups, (group_count, positive_count, folded) = materialize_measuring(
+        _groups(texts), F.expr("struct(count(*), count(positive_key), sum(confirmed / documents))")
     )
     # The fit needs the toxic share of groups. The confirmed documents show how far toxic ones fold.
-    prior = min(prior * mean_size * confirmed_groups / confirmed, 1.0)
-    sample, sizes = materialize_measuring(
-        _sampled_texts(docs, groups, settings),
-        F.expr("struct(sum(int(positive)), sum(int(NOT positive)))"),
-    )
-    terms = _telling_terms(sample, sizes[0] / sum(sizes), settings)
+    prior = min(prior * (folded / confirmed) / (group_count / documents), 1.0)
+    share = positive_count / (positive_count + group_count)
+    terms = _telling_terms(_weighted_texts(docs, texts, groups), share, settings)
+    sample = materialize(_sampled_texts(docs, groups, settings))
     features, is_positive = _collect_features(sample, terms)
     weights, bias = fit_non_negative_risk(features, is_positive, len(terms), prior, settings)
     return ToxicityClassifier(terms.filter(weights > 0), weights[weights > 0], bias)
@@ -168,12 +168,17 @@ def _terms(words: pa.Array) -> list[pa.Array]:
 
 
 def _distinct_texts(docs: DataFrame, toxic_ids: DataFrame) -> DataFrame:
-    """Each text's ``key``, ``group`` and number of ``documents``, and of ``confirmed`` ones."""
+    """Each text's ``key``, ``group`` and its ``rows``, ``documents`` and ``confirmed`` ones."""
     marks = toxic_ids.select("doc_id", F.lit(True).alias("is_confirmed")).distinct()
+    documents = copy_groups(docs).groupBy("doc_id", "key", "group").count()
     return (
-        join_lookup(copy_groups(docs).distinct(), marks, ["doc_id"], "left")
+        join_lookup(documents, marks, ["doc_id"], "left")
         .groupBy("key", "group")
-        .agg(F.count("*").alias("documents"), F.count("is_confirmed").alias("confirmed"))
+        .agg(
+            F.sum("count").alias("rows"),
+            F.count("*").alias("documents"),
+            F.count("is_confirmed").alias("confirmed"),
+        )
     )
 
 
@@ -181,11 +186,28 @@ def _groups(texts: DataFrame) -> DataFrame:
     """Each group's totals, and the keys of the texts that stand for it in the two samples."""
     return texts.groupBy("group").agg(
         *(F.sum(name).alias(name) for name in ("documents", "confirmed")),
+        F.count("*").alias("texts"),
+        F.expr("count_if(confirmed > 0) AS positives"),
         F.min("key").alias("unlabelled_key"),
         F.expr("min(key) FILTER (WHERE confirmed > 0) AS positive_key"),
     )
 
 
+def _weighted_texts(docs: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every row's ``text``, and its part of its group's one ``unlabelled`` and one ``positive``."""
+    parts = (
+        join_lookup(texts, groups.select("group", "texts", "positives"), ["group"])
+        .where("rows > 1 OR texts > 1 OR confirmed > 0")
+        .selectExpr(
+            "key",
+            "1 / rows / texts AS unlabelled",
+            "IF(confirmed > 0, 1 / rows / positives, 0) AS positive",
+        )
+    )
+    weighted = with_lookup(docs.select("text"), text_key(), broadcast_if_small(parts))
+    return weighted.fillna({"unlabelled": 1.0, "positive": 0.0})
+
+
 def _sampled_texts(docs: DataFrame, groups: DataFrame, settings: ToxicitySettings) -> DataFrame:
     def draw(key: str, bound: int, positive: bool) -> DataFrame:
         keys = groups.select(F.col(key).alias("key")).dropna()
@@ -198,12 +220,12 @@ def _sampled_texts(docs: DataFrame, groups: DataFrame, settings: ToxicitySetting
     return texts.join(F.broadcast(drawn), "key").select("positive", "text").distinct()
 
 
-def _telling_terms(sample: DataFrame, share: float, settings: ToxicitySettings) -> pa.Array:
+def _telling_terms(weighted: DataFrame, share: float, settings: ToxicitySettings) -> pa.Array:
     """The terms whose texts are positives clearly more often than ``share`` of all are."""
     expected = F.sum("texts") * share
     evidence = (F.sum("positives") - expected - 0.5) / F.sqrt(expected * (1 - share))
     telling = (
-        flat_map_slices(sample, _count_terms, "term string, texts long, positives long")
+        flat_map_slices(weighted, _count_terms, "term string, texts double, positives double")
         .where("term != ''")
         .groupBy("term")
         .agg(evidence.alias("evidence"))
@@ -218,8 +240,11 @@ def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
     kinds = coded.indices.to_numpy().reshape(len(_STEM_LENGTHS) + 1, len(words.distinct))
     cells, _ = np.unique(words.rows << 32 | kinds[:, words.ids], return_counts=True)
     rows, terms = np.divmod(cells, 1 << 32)
-    positives = terms[np.asarray(batch["positive"])[rows]]
-    counts = (np.bincount(ids, minlength=len(coded.dictionary)) for ids in (terms, positives))
+    positive, unlabelled = (batch[name].to_numpy() for name in ("positive", "unlabelled"))
+    counts = (
+        np.bincount(terms, weights[rows], len(coded.dictionary)).astype(np.float64)
+        for weights in (unlabelled + positive, positive)
+    )
     return pa.record_batch([coded.dictionary, *counts], ["term", "texts", "positives"])
 
 

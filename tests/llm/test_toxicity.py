@@ -85,6 +85,26 @@ def test_thousands_of_insults_are_all_learned(spark):
     assert set(insults) <= set(classifier.terms.to_pylist())
 
 
+def test_an_insult_too_rare_to_stand_out_in_the_sample_is_learned(spark):
+    # This insult is made up for the test.
+    rare = [(n, f"{prose(n)} quazzle") for n in range(2000, 2006)]
+    docs = documents(spark, corpus(range(900)) + rare[1:])
+    confirmed = documents(spark, [(n,) for n in [*range(0, 900, 15), *range(2001, 2006)]])
+    classifier = train_toxicity_classifier(
+        docs, confirmed, 0.2, ToxicitySettings(max_unlabelled=80)
+    )
+    assert classifier.score(documents(spark, rare[:1])).first().predicted == 1
+
+
+def test_exact_copies_use_up_neither_sample(spark):
+    ((_, text),) = corpus(range(1))
+    docs = documents(spark, corpus(range(900)) + [(n, text) for n in range(2000, 22_000)])
+    confirmed = documents(spark, [(n,) for n in [*range(0, 900, 15), *range(2000, 22_000, 3)]])
+    settings = ToxicitySettings(max_positives=100, max_unlabelled=700)
+    classifier = train_toxicity_classifier(docs, confirmed, (180 + 20_000) / 20_900, settings)
+    assert held_out_accuracy(spark, classifier) > 0.99
+
+
 def test_the_risk_of_harmless_texts_is_held_at_zero():
     # Every text has a term of its own, so an uncorrected fit would reach minus the prior.
     own = np.arange(300)
