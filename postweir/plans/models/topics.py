@@ -4,16 +4,22 @@ Posts are too short to mix themes, and come in many languages. So each post has
 each of its words is drawn either from that theme or from the everyday words of the post's
 language (after Zhao et al., ECIR 2011). No list of stop words is needed, and languages do not
 turn into themes. The model is fitted by expectation maximization over all posts. It is a table
-with a row per word that is joined to the posts, so any number of words and languages fits.
+with a row per word, so any number of words and languages fits.
+
+A pass weighs each post in the task that reads it, and shuffles sums per word. For that, all tasks
+get the model's rows of a bounded number of common words, which make up most of any text. The rows
+of all other words are joined to the posts that use them. Both kinds of words count alike.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from math import inf
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +28,7 @@ from postweir.functions.records import effective, language_or_unknown
 from postweir.functions.text import content_words
 from postweir.operators.skew import join_lookup, top_per_group, with_group_totals
 from postweir.operators.views import latest_posts
-from postweir.sources.scratch import Generations, materialize, materialize_measuring
+from postweir.sources.scratch import BROADCAST_ROWS, Generations, materialize, materialize_measuring
 from postweir.sources.tables import read_table
 
 # A word of a single post ties it to no other.
@@ -66,17 +72,19 @@ def find_topics(posts: DataFrame, topics: int, tolerance: float = 0.002) -> Data
     likelihood per word is falling and below ``tolerance``.
     """
     posts = materialize(posts.select("post_id", "lang", content_words("text").alias("words")))
-    uses = materialize(_word_uses(posts))
+    corpus = materialize(_by_post(_word_uses(posts, BROADCAST_ROWS // topics)))
     # Posts dealt out at random give themes that are the more alike the larger the corpus is. A
     # random leaning of each word keeps them apart at any size.
     guess = _array(
         f"double(pmod(xxhash64(post_id), {topics}) = {n}) * (1 + xxhash64(word, {n}) / 1e19)"
         for n in range(topics)
     )
-    guessed = uses.selectExpr("word", f"{guess} AS credits", f"{guess} AS votes", "0D AS fit")
-    model = _converge(uses, _estimate(guessed, topics), tolerance)
+    guessed = corpus.selectExpr("post_id", "inline(uses)").selectExpr(
+        "word", "is_common", f"{guess} AS credits", f"{guess} AS votes", "0D AS fit", "1L AS uses"
+    )
+    model = _converge(corpus, _estimate(guessed, topics), tolerance)
     if len((merged := _merge_twin_themes(model)).themes) < topics:
-        model = _converge(uses, merged, tolerance)
+        model = _converge(corpus, merged, tolerance)
 
     # Themes were weighed equally so far, which keeps small ones from dying out early.
     shares = model.posts / model.posts.sum()
@@ -86,7 +94,8 @@ def find_topics(posts: DataFrame, topics: int, tolerance: float = 0.002) -> Data
     leading = _leading_words(model, shares)
     words = F.lit([leading[theme] for theme in by_size]).cast("array<array<string>>")
     topic = F.expr(f"int(array_position({ranked}, array_max({ranked})))")
-    return posts.join(_weigh(uses, model, shares), "post_id", "left").select(
+    # The weights are far larger than the files by which Spark would decide to broadcast them.
+    return posts.join(_weigh(corpus, model, shares).hint("merge"), "post_id", "left").select(
         "post_id",
         topic.alias("topic"),
         F.expr(f"array_max({weights}) AS probability"),
@@ -99,8 +108,11 @@ def _array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
-def _word_uses(posts: DataFrame) -> DataFrame:
-    """Each word of each post, with its ``everyday`` probability in the post's language."""
+def _word_uses(posts: DataFrame, common_words: int) -> DataFrame:
+    """Each word of each post, with its ``everyday`` probability in the post's language.
+
+    ``is_common`` marks the most frequent words, at most ``common_words`` of them.
+    """
     uses = posts.select("post_id", "lang", F.explode("words").alias("word"))
     cells = with_group_totals(
         uses.groupBy("lang", "word").count(), ["word"], F.sum("count").alias("overall")
@@ -108,74 +120,143 @@ def _word_uses(posts: DataFrame) -> DataFrame:
     cells, (size, total) = materialize_measuring(
         cells.where(F.col("overall") >= MIN_POSTS_PER_WORD), F.expr("struct(count(*), sum(count))")
     )
+    words = cells.select("word", "overall").distinct()
+    first_rare = words.select("overall").orderBy(F.desc("overall")).offset(common_words).first()
     borrowed = f"{_BORROWED_WORDS} * overall / {total or 1}"
     everyday = with_group_totals(cells, ["lang"], F.sum("count").alias("spoken"), groups=size)
     everyday = everyday.selectExpr(
-        "lang", "word", f"(count + {borrowed}) / (spoken + {_BORROWED_WORDS}) AS everyday"
+        "lang",
+        "word",
+        f"(count + {borrowed}) / (spoken + {_BORROWED_WORDS}) AS everyday",
+        f"overall > {first_rare.overall if first_rare else 0} AS is_common",
     )
     return join_lookup(uses, everyday, ["lang", "word"], lookup_rows=size).drop("lang")
 
 
-def _converge(uses: DataFrame, model: _Model, tolerance: float) -> _Model:
+def _by_post(uses: DataFrame) -> DataFrame:
+    """One row per post with all its ``uses``, and whether it ``has_rare`` words."""
+    return uses.groupBy("post_id").agg(
+        F.expr("collect_list(struct(word, everyday, is_common)) AS uses"),
+        F.expr("any(NOT is_common) AS has_rare"),
+    )
+
+
+def _converge(corpus: DataFrame, model: _Model, tolerance: float) -> _Model:
     """Themes start out alike, so the first gains are small too. But those are still rising."""
     likelihood, gain = -inf, inf
-    passes = Generations(uses.sparkSession)
+    passes = Generations(corpus.sparkSession)
     while model.size:
         equal = np.full(len(model.themes), 1 / len(model.themes))
-        credited = (
-            _weigh(uses, model, equal)
-            .selectExpr("weights", "words_used", "likelihood", "inline(sources)")
-            .selectExpr(
-                "word",
-                f"{_array(f'weights[{n}] * from_theme[{n}]' for n in model.themes)} AS credits",
-                f"{_array(f'weights[{n}] / words_used' for n in model.themes)} AS votes",
-                "likelihood / words_used AS fit",
-            )
-        )
         with passes.step():
-            model = _estimate(credited, len(model.themes))
+            model = _estimate(_credit(corpus, model, equal), len(model.themes))
         last_gain, gain, likelihood = gain, model.likelihood - likelihood, model.likelihood
         if gain <= 0 or gain <= min(tolerance, last_gain) and last_gain < inf:
             break
     return model
 
 
-def _weigh(uses: DataFrame, model: _Model, shares: np.ndarray) -> DataFrame:
-    """Each post's ``weights`` of the themes, and how likely each word came from each theme."""
-    own = [f"{THEME_WORD_SHARE} * {model.probability(n)}" for n in model.themes]
-    either = [f"({part} + {1 - THEME_WORD_SHARE} * everyday)" for part in own]
-    scores = _array(f"sum(ln({both})) + ln({share}D)" for both, share in zip(either, shares))
-    from_theme = _array(f"{part} / {both}" for part, both in zip(own, either))
-    odds = " + ".join(f"exp(scores[{n}] - array_max(scores))" for n in model.themes)
-    return (
-        join_lookup(uses, model.table, ["word"], lookup_rows=model.size * len(model.themes))
+def _credit(corpus: DataFrame, model: _Model, shares: np.ndarray) -> DataFrame:
+    """What the uses of each word give to the themes, summed up within each batch of posts."""
+    weigh = _weigher(model, shares)
+
+    def credit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weights, likelihood, words_used, from_theme = weigh(batch)
+            word, _, is_common = batch["uses"].flatten().flatten()
+            places = word.dictionary_encode().indices.to_numpy()
+            _, firsts, uses = np.unique(places, return_index=True, return_counts=True)
+            sums = {"word": word.take(firsts), "is_common": is_common.take(firsts)}
+            for name, by_theme in (
+                ("credits", weights.repeat(words_used, axis=1) * from_theme),
+                ("votes", (weights / words_used).repeat(words_used, axis=1)),
+            ):
+                by_word = np.column_stack([np.bincount(places, values) for values in by_theme])
+                starts = np.arange(0, by_word.size + 1, len(by_theme), dtype=np.int32)
+                sums[name] = pa.ListArray.from_arrays(starts, by_word.ravel())
+            fit = np.bincount(places, (likelihood / words_used).repeat(words_used))
+            yield pa.record_batch({**sums, "fit": fit, "uses": uses})
+
+    return _with_rare_words(corpus, model).mapInArrow(
+        credit,
+        "word string, is_common boolean, credits array<double>, votes array<double>,"
+        " fit double, uses long",
+    )
+
+
+def _weigh(corpus: DataFrame, model: _Model, shares: np.ndarray) -> DataFrame:
+    """Each post's ``weights`` of the themes, and its number of ``words_used``."""
+    weigh = _weigher(model, shares)
+
+    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weights, _, words_used, _ = weigh(batch)
+            columns = [batch["post_id"], pa.array(weights.T.tolist()), words_used]
+            yield pa.record_batch(columns, ["post_id", "weights", "words_used"])
+
+    schema = f"post_id {dict(corpus.dtypes)['post_id']}, weights array<double>, words_used long"
+    return _with_rare_words(corpus, model).mapInArrow(weighed, schema)
+
+
+def _with_rare_words(corpus: DataFrame, model: _Model) -> DataFrame:
+    """The posts with the model's rows of their ``rare`` words. Those with none are not shuffled."""
+    plain, mixed = (corpus.where(test).drop("has_rare") for test in ("NOT has_rare", "has_rare"))
+    wanted = mixed.selectExpr("post_id", "inline(uses)").where("NOT is_common")
+    rare = join_lookup(wanted, model.table.where("NOT is_common"), ["word"])
+    gathered = (
+        rare.selectExpr("post_id", "struct(word, counts) AS rare")
+        .unionByName(mixed, allowMissingColumns=True)
         .groupBy("post_id")
-        .agg(
-            F.expr(f"{scores} AS scores"),
-            F.expr(f"collect_list(struct(word, {from_theme} AS from_theme)) AS sources"),
-            F.count("*").alias("words_used"),
-        )
-        .withColumn("likelihood", F.expr(f"array_max(scores) + ln({odds})"))
-        .withColumn("weights", F.expr("transform(scores, score -> exp(score - likelihood))"))
+        .agg(F.expr("any_value(uses, true) AS uses"), F.collect_list("rare").alias("rare"))
     )
+    return gathered.unionByName(plain, allowMissingColumns=True)
+
+
+def _weigher(
+    model: _Model, shares: np.ndarray
+) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]:
+    """A function that weighs a batch of posts, and that workers can run without this package.
+
+    It returns each post's weights of the themes, log likelihood and number of words, and how
+    likely each use of a word came from each theme. The matrices have a row per theme.
+    """
+    common = model.table.where("is_common").select("word", "counts").toArrow()
+    common_words = common["word"].combine_chunks()
+    common_counts = common["counts"].combine_chunks().flatten().to_numpy()
+    totals = model.words
+
+    def weigh(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        word, everyday, _ = batch["uses"].flatten().flatten()
+        rare_words, rare_counts = batch["rare"].flatten().flatten()
+        places = pc.index_in(word, pa.concat_arrays([common_words, rare_words])).to_numpy()
+        counts = np.concatenate([common_counts, rare_counts.flatten()]).reshape(-1, len(totals))
+        own = (THEME_WORD_SHARE * ((counts + _PRIOR_COUNT) / totals)).T.take(places, axis=1)
+        either = own + (1 - THEME_WORD_SHARE) * everyday.to_numpy()
+        words_used = batch["uses"].value_lengths().to_numpy().astype(np.int64)
+        starts = words_used.cumsum() - words_used
+        scores = np.add.reduceat(np.log(either), starts, axis=1) + np.log(shares)[:, None]
+        best = scores.max(axis=0)
+        likelihood = best + np.log(np.exp(scores - best).sum(axis=0))
+        return np.exp(scores - likelihood), likelihood, words_used, own / either
+
+    return weigh
 
 
 def _estimate(credited: DataFrame, themes: int) -> _Model:
-    """Sum up what each use of a word ``credits`` to the themes, and how it ``votes`` for them."""
+    """Sum up the ``credits`` and ``votes`` that the ``uses`` of each word give to the themes."""
 
     def sums(column: str) -> str:
         return _array(f"coalesce(sum({column}[{n}]), 0)" for n in range(themes))
 
-    per_word = credited.groupBy("word").agg(
+    per_word = credited.groupBy("word", "is_common").agg(
         F.expr(f"{sums('credits')} AS counts"),
         F.expr(f"{sums('votes')} AS votes"),
         F.sum("fit").alias("fit"),
-        F.count("*").alias("uses"),
+        F.sum("uses").alias("uses"),
     )
     totals = f"struct(count(*), {sums('counts')}, {sums('votes')}, sum(fit) / sum(uses))"
     table, (size, words, posts, likelihood) = materialize_measuring(per_word, F.expr(totals))
     words, posts = np.add(words, _PRIOR_COUNT * max(size, 1)), np.add(posts, _PRIOR_COUNT)
-    return _Model(table.select("word", "counts"), size, words, posts, likelihood)
+    return _Model(table.select("word", "is_common", "counts"), size, words, posts, likelihood)
 
 
 def _merge_twin_themes(model: _Model) -> _Model:

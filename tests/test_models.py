@@ -13,6 +13,7 @@ from postweir.plans.models import automation, forecast, recommendations, segment
 from postweir.sources.tables import read_table
 from tests.support.compare import as_tuples, assert_same_rows, sql_result
 from tests.support.records import captured, frame, post, table
+from tests.support.traffic import measured_traffic
 
 POSTING_ACCOUNTS = """
     SELECT "user".id_str AS user_id, count(DISTINCT id_str) AS posts,
@@ -124,6 +125,38 @@ def test_a_small_language_has_its_themes_among_70000_words_and_41_languages(spar
     assert len(small) == len({topic for _, topic in small}) == 2
 
 
+def themed_posts(spark, count, extra=()):
+    """Posts of 16 words that are made up for the tests, on three themes."""
+    random, posts = Random(4), list(extra)
+    for number in range(count):
+        theme = random.choice(["sport", "sport", "sport", "food", "food", "music"])
+        words = [f"{theme}{n}" for n in random.sample(range(20), 6)]
+        words += [f"filler{n}" for n in random.sample(range(30), 10)]
+        posts.append((f"{theme}-{number}", "en", " ".join(words)))
+    return frame(spark, "post_id string, lang string, text string", posts)
+
+
+def test_fitting_topics_does_not_shuffle_the_words_of_all_posts_on_every_pass(spark, tmp_path):
+    with measured_traffic(spark, tmp_path) as traffic:
+        rows = topics.find_topics(themed_posts(spark, 4000), 6).collect()
+    assert [row.words_used for row in rows] == [16] * 4000
+    found = {(row.post_id.partition("-")[0], row.topic) for row in rows}
+    assert found == {("sport", 1), ("food", 2), ("music", 3)}
+    assert 0 < traffic.shuffled_bytes / (16 * 4000) < 50
+
+
+def test_topics_do_not_depend_on_how_many_words_are_broadcast(spark, monkeypatch):
+    odd = [(None, "en", "music1 sport1"), ("twice", "en", "music2"), ("twice", "pt", "music2")]
+    posts = themed_posts(spark, 300, [*odd, ("no language", None, "food1 food2")])
+    columns = ("post_id", "topic", "topic_words", "words_used", "probability")
+    expected = as_tuples(topics.find_topics(posts, 3), *columns)
+    for common_words in (55, 0):
+        monkeypatch.setattr(topics, "BROADCAST_ROWS", 3 * common_words)
+        found = as_tuples(topics.find_topics(posts, 3), *columns)
+        assert [row[:-1] for row in found] == [row[:-1] for row in expected]
+        assert [row[-1] for row in found] == pytest.approx([row[-1] for row in expected], rel=1e-9)
+
+
 def test_every_odd_post_gets_a_topic(spark, odd_dir):
     rows = topics.post_topics(spark, odd_dir, topics=4).collect()
     assert len({row.post_id for row in rows}) == len(rows) > 200
