@@ -1,4 +1,8 @@
-"""Communities by the Louvain method (Blondel et al., 2008), with vertices moving in parallel."""
+"""Communities by the Louvain method (Blondel et al., 2008), with vertices moving in parallel.
+
+Tables with a row per vertex are always joined by shuffle. Every sweep makes new ones, so broadcasts
+would pass the whole graph's state through one process dozens of times.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +21,7 @@ from postweir.operators.graph.edges import (
     numbered,
     with_loops,
 )
-from postweir.operators.skew import with_group_totals
+from postweir.operators.skew import shuffled, with_group_totals
 from postweir.sources.scratch import Generations, materialize, materialize_measuring
 
 # After a level's first sweep only this share of the vertices may move at once, so that
@@ -34,10 +38,9 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     Direction and repeats of the edges do not matter.
     """
     graph = numbered(both_ways(edges))
-    finest = level = _Level(
+    finest = level = _Level.of(
         links=with_loops(graph.edges, graph.vertices).selectExpr("*", "int(src != dst) AS weight"),
         degrees=graph.vertices.selectExpr("id", "in_degree AS degree"),
-        size=graph.size,
         total=graph.edges.count(),
     )
     contractions: list[DataFrame] = []
@@ -49,26 +52,30 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
             level, reached = level.contract(labels)
         gain, modularity = reached - modularity, max(reached, modularity)
         if gain > 0:
-            contractions.append(labels)
+            contractions.append(shuffled(labels))
         if gain < min_gain:
             break
 
     labels = final_labels(contractions or [graph.vertices.selectExpr("id", "id AS label")])
     if contractions:
         labels = finest.refine(labels, min_gain)
-    labelled = graph.vertices.join(labels, "id")
+    labelled = shuffled(graph.vertices).join(labels, "id")
     return as_groups(labelled.selectExpr("name AS id", "in_degree AS degree", "label"))
 
 
 @dataclass(frozen=True)
 class _Level:
-    """A graph with a loop at each of its ``size`` vertices, whose weights add up to ``total``."""
+    """A graph with a loop at each of its vertices, whose weights add up to ``total``."""
 
     links: DataFrame
     degrees: DataFrame
-    size: int
     total: int
 
+    @classmethod
+    def of(cls, links: DataFrame, degrees: DataFrame, total: int) -> _Level:
+        """Write each link with the ``degree`` of its ``dst``, which saves every sweep a join."""
+        return cls(materialize(at_end(links, "dst", degrees)), degrees, total)
+
     def gather(self, min_gain: float) -> DataFrame:
         """Start each vertex in a community of its own and return its ``label`` once settled."""
         alone = self.degrees.selectExpr("id", "id AS label", "degree AS volume")
@@ -78,20 +85,20 @@ class _Level:
 
     def contract(self, labels: DataFrame) -> tuple[_Level, float]:
         """The graph of the communities, and their modularity."""
-        merged = between_labels(self.links, labels, self.size).groupBy("src", "dst")
+        merged = between_labels(self.links, labels).groupBy("src", "dst")
         links = materialize(merged.agg(F.sum("weight").alias("weight")))
         share = f"inside / {self.total} - power(degree / {self.total}, 2)"
-        degrees, (size, modularity) = materialize_measuring(
+        degrees, modularity = materialize_measuring(
             links.groupBy(F.col("dst").alias("id")).agg(
                 F.sum("weight").alias("degree"), F.expr("sum(if(src = dst, weight, 0)) AS inside")
             ),
-            F.expr(f"struct(count(*), sum({share}))"),
+            F.expr(f"sum({share})"),
         )
-        return _Level(links, degrees.drop("inside"), size, self.total), modularity
+        return _Level.of(links, degrees.drop("inside"), self.total), modularity
 
     def refine(self, labels: DataFrame, min_gain: float) -> DataFrame:
         """Let single vertices leave the communities that coarser levels gave them."""
-        return self._settle(materialize(labels.join(self.degrees, "id")), min_gain)
+        return self._settle(materialize(labels.join(shuffled(self.degrees), "id")), min_gain)
 
     def _settle(self, labels: DataFrame, min_gain: float) -> DataFrame:
         """Sweep from these labels while that adds ``min_gain``, and return the best ones seen."""
@@ -108,7 +115,7 @@ class _Level:
 
     def _sweep(self, labels: DataFrame, seed: int) -> tuple[DataFrame, float]:
         volume = F.sum("degree").alias("volume")
-        members = with_group_totals(labels, ["label"], volume, groups=self.size).drop("degree")
+        members = with_group_totals(shuffled(labels), ["label"], volume).drop("degree")
         return self._move(members, f"pmod(xxhash64(id, degree, {seed}), 100) < {_MOVING_PERCENT}")
 
     def _move(self, members: DataFrame, may_move: str) -> tuple[DataFrame, float]:
@@ -117,9 +124,8 @@ class _Level:
         A community has a ``label`` and a ``volume``, the sum of its members' degrees. Also returns
         the modularity before the move, without the weight of loops.
         """
-        links = at_end(self.links, "dst", self.degrees, self.size)
         options = (
-            at_end(links, "src", members, self.size)
+            at_end(self.links, "src", members)
             .groupBy(F.col("dst").alias("id"), "degree", "label", "volume")
             .agg(
                 F.expr("sum(if(src = dst, 0, weight)) AS ties"), F.expr("any(src = dst) AS is_own")

@@ -1,7 +1,7 @@
 """Steps that the graph algorithms share. Vertex tables have the column ``id``.
 
 ``size`` is always a counted upper bound on the rows of a vertex table. It decides whether that
-table is broadcast to the edges or joined to them by shuffle.
+table is broadcast to the edges or joined to them by shuffle, as it is when no size is given.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from postweir.operators.skew import (
     join_lookup,
     join_salted,
     shuffle_tasks,
+    shuffled,
     with_group_totals,
 )
 from postweir.sources.scratch import BROADCAST_ROWS, materialize, materialize_measuring
@@ -93,10 +94,11 @@ def with_loops(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
 def at_end(edges: DataFrame, end: str, vertices: DataFrame, size: float = inf) -> DataFrame:
     """The edges whose ``end``, ``src`` or ``dst``, is among the vertices, with its columns."""
-    return join_lookup(edges, vertices.withColumnRenamed("id", end), [end], lookup_rows=size)
+    ends = shuffled(vertices.withColumnRenamed("id", end), size)
+    return join_lookup(edges, ends, [end], lookup_rows=size)
 
 
-def between_labels(edges: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+def between_labels(edges: DataFrame, labels: DataFrame, size: float = inf) -> DataFrame:
     """The edges with both ends replaced by their ``label``."""
     for end in ("src", "dst"):
         labelled = at_end(edges, end, labels.select("id", "label"), size)

@@ -77,6 +77,15 @@ def top_per_group(
     return rows
 
 
+def shuffled(table: DataFrame, rows: float = inf) -> DataFrame:
+    """Keep the table's next join from broadcasting, unless it is known to have few ``rows``.
+
+    Left alone, Spark goes by the size of compressed files, and gathers any side that looks small
+    in the application's own process.
+    """
+    return table if rows <= BROADCAST_ROWS else table.hint("merge")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

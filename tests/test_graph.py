@@ -18,6 +18,7 @@ from postweir.plans.network import structure
 from tests.support import brute_force
 from tests.support.compare import as_tuples, sql_result
 from tests.support.records import frame
+from tests.support.traffic import measured_traffic
 
 EDGE = "src string, dst string"
 SAMPLE_EDGES = """
@@ -128,6 +129,14 @@ def test_communities_are_the_cliques_of_a_ring_of_cliques(spark):
     assert all(row.group_id == f"{row.id[0]}0" for row in found)
 
 
+def test_communities_broadcast_no_table_of_vertices(spark, tmp_path):
+    edges = [pair for group in "abc" for pair in combinations(names(group, 8), 2)]
+    with measured_traffic(spark, tmp_path) as traffic:
+        found = communities(frame(spark, EDGE, edges)).collect()
+    assert Counter(row.group_id for row in found) == {"a0": 8, "b0": 8, "c0": 8}
+    assert traffic.broadcast_rows <= 3
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
 def test_communities_of_the_sample_are_modular(spark, sample_dir, size):
     data_dir = sample_dir.replace("sf0.01", size)
