@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postweir.catalog import job
 from postweir.operators.graph.communities import communities
 from postweir.operators.ordered import Spans, running_sum
-from postweir.operators.skew import join_lookup, join_salted, top_per_group
+from postweir.operators.skew import join_lookup, join_salted, shuffled, top_per_group
 from postweir.plans.network.structure import repost_graph
 from postweir.sources.scratch import materialize, materialize_measuring
 from postweir.sources.tables import read_table
@@ -26,20 +26,21 @@ def recommend_authors(edges: DataFrame, accounts: DataFrame, limit: int) -> Data
 
     Accounts are never paired with all authors. Authors are ranked once per community and once
     overall, and an account reads only as far down these charts as it could possibly need to.
+    Tables that grow with the accounts, authors or reposts are joined by shuffle.
     """
     edges = materialize(edges.select("src", "dst").distinct())
     members, total = materialize_measuring(
         communities(edges).selectExpr("id AS src", "concat('#', group_id) AS chart", "group_size"),
         F.count("*"),
     )
-    charts = _charts(join_lookup(edges, members, ["src"]), total)
+    charts = _charts(join_lookup(edges, shuffled(members), ["src"]), total)
 
     known = edges.groupBy("src").agg(F.count("*").alias("known"))
     lengths = charts.groupBy("chart").agg(F.count("*").alias("length"))
     readers = (
         accounts.selectExpr("user_id AS src")
-        .join(members, "src", "left")
-        .join(known, "src", "left")
+        .join(shuffled(members), "src", "left")
+        .join(shuffled(known), "src", "left")
     )
     # At worst the top of a chart holds every author that an account knows, and the account itself.
     # The overall chart only fills up what a community's lacks, as its votes are all lower.
@@ -55,11 +56,11 @@ def recommend_authors(edges: DataFrame, accounts: DataFrame, limit: int) -> Data
     is_top = F.expr(f"chart = '{_OVERALL}' AND place <= {limit + 1}")
     reads, charts = (side.withColumn("is_top", is_top) for side in (reads, charts))
     candidates = (
-        join_salted(reads, charts, ["is_top", "chart", "place"], [True])
+        join_salted(reads, shuffled(charts), ["is_top", "chart", "place"], [True])
         .where("src != dst")
         .groupBy("src", "dst")
         .agg(F.expr("max(votes / (group_size + 1)) AS score"))
-        .join(edges, ["src", "dst"], "left_anti")
+        .join(shuffled(edges), ["src", "dst"], "left_anti")
     )
     best = top_per_group(candidates, ["src"], [F.desc("score"), "dst"], limit, "rank")
     return best.selectExpr("src AS user_id", "rank", "dst AS author_id", "score")
@@ -69,7 +70,9 @@ def _charts(reposts: DataFrame, accounts: int) -> DataFrame:
     """Each author's ``votes`` and ``place`` in the chart of each community and overall."""
     fans = materialize(reposts.groupBy("chart", "dst").count())
     overall = fans.groupBy("dst").agg((F.sum("count") / max(accounts, 1)).alias("votes"))
-    local = join_lookup(fans, overall, ["dst"]).selectExpr("chart", "dst", "count + votes AS votes")
+    local = join_lookup(fans, shuffled(overall), ["dst"]).selectExpr(
+        "chart", "dst", "count + votes AS votes"
+    )
     # Most authors tie. A hashed fraction of the least step in votes lets a long chart be cut.
     tie_break = F.pmod(F.xxhash64("dst"), F.lit(1000)) / (1000.0 * max(accounts, 1))
     charts = materialize(

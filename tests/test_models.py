@@ -182,3 +182,16 @@ def test_recommendations_find_held_out_reposts_more_often_than_popularity(spark)
     popular = dict(Counter(author for _, author in edges).most_common(9))
     hits = sum(author in offers[fan] for fan, author in held_out.items())
     assert hits >= 270 > 3 * sum(author in popular for author in held_out.values())
+
+
+def test_recommendations_broadcast_no_table_of_accounts_or_reposts(spark, tmp_path):
+    edges = [(f"fan{n}", f"author{n % 3}") for n in range(60)]
+    accounts = frame(spark, "user_id string", [(fan,) for fan, _ in edges])
+    reposts = frame(spark, "src string, dst string", edges)
+    with measured_traffic(spark, tmp_path) as traffic:
+        rows = recommendations.recommend_authors(reposts, accounts, 5)
+        offers = as_tuples(rows, "user_id", "author_id")
+    every_pair = {(fan, author) for fan, _ in edges for _, author in edges}
+    assert offers == sorted(every_pair - set(edges))
+    # The totals of three communities, and the lengths of their charts and of the overall one.
+    assert traffic.broadcast_rows <= 3 + 4
