run_daily_schedule: catch up on all dates from one listing

Symptom: Without a day, the job read all logs once more than its runs need, and its listing work grew with dates times files.
Evidence: On 132,053 lines in 910 logs, finding the dates scanned 131,533 lines in 222 tasks, and the whole log root was listed 9 times at 120 tasks each.
Fix: Take the dates from the names of the non-empty files in one listing, and let each date's run pick its own files from it. The last date's second run still lists afresh, so it sees late logs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1089 -> 879 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 6.04 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 4474 -> 3409 s, shuffle 2.32 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 49.43 -> 36.23 GB, longest task 56 -> 53 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 1119 -> 911 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 6.04 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -46,12 +46,10 @@ def stage_and_store(
 
 
 @contextmanager
-def checked_logs(
-    spark: SparkSession, logs: str, day: date | None, names: Sequence[str] = DATASETS
-) -> Iterator[DataFrame]:
+def checked_logs(lines: DataFrame, names: Sequence[str] = DATASETS) -> Iterator[DataFrame]:
     """The checked lines of the logs that count, cached with just the fields that ``names`` need."""
-    lines = log_lines.in_chosen_logs(read_log_lines(spark, logs, day).drop("block"))
-    checked = log_lines.without_valid_text(log_lines.check_lines(lines))
+    chosen = log_lines.in_chosen_logs(lines.drop("block"))
+    checked = log_lines.without_valid_text(log_lines.check_lines(chosen))
     needed = only_fields(F.col("record"), source_fields(names))
     with cached(checked.withColumn("record", needed)) as narrowed:
         yield narrowed
@@ -71,7 +69,7 @@ def load_logs(
     error log takes the place of its success log. Invalid lines go to ``<out>/quarantine`` and
     never fail the load.
     """
-    with checked_logs(spark, logs, day, names) as checked:
+    with checked_logs(read_log_lines(spark, logs, day), names) as checked:
         return run_together(
             spark,
             lambda: stage_and_store(log_lines.valid_records(checked), out, run_time, names),

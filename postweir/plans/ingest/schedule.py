@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime, time
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,7 +17,7 @@ from postweir.plans.ingest.load import checked_logs, unpacked_logs
 from postweir.schema import RECORD, TEXT, struct_of
 from postweir.session import ObjectStore, run_together
 from postweir.sources import files
-from postweir.sources.capture_logs import log_date, read_log_lines
+from postweir.sources.capture_logs import listed_file_names, log_date, read_log_lines
 from postweir.sources.scratch import output_folder
 from postweir.sources.staging import read_staged_csv, stage_csv
 from postweir.sources.store import no_rows, read_stored, store_run
@@ -44,8 +45,11 @@ class DailySchedule:
 
     def stage(self, logs: str, day: date) -> None:
         """Stage the three tables of that date's logs as CSV, and quarantine the invalid lines."""
+        self._stage_lines(read_log_lines(self._spark, logs, day), day)
+
+    def _stage_lines(self, lines: DataFrame, day: date) -> None:
         run_time = datetime.combine(day, time())
-        with checked_logs(self._spark, logs, day) as checked:
+        with checked_logs(lines) as checked:
             datasets = flat_datasets(log_lines.valid_records(checked), run_time)
             invalid = log_lines.invalid_lines(checked)
             run_together(
@@ -64,6 +68,18 @@ class DailySchedule:
 
         run_together(self._spark, *(partial(store_table, name) for name in self._schemas))
 
+    def catch_up(self, logs: str) -> list[date]:
+        """Give every date that has a log its run, and return those dates in order.
+
+        The runs share one listing of the logs. Each still opens only the files of its own date.
+        """
+        lines = read_log_lines(self._spark, logs)
+        days = _logged_days(lines, logs)
+        for day in days:
+            self._stage_lines(lines.where(log_date("file_name") == day), day)
+            self.store(day)
+        return days
+
     def read(self, name: str) -> DataFrame:
         """A stored table with the rows of all runs."""
         schema = StructType([*self._schemas[name], *struct_of(ingested_at=TEXT)])
@@ -89,10 +105,10 @@ def run_daily_schedule(
     """
     schedule = DailySchedule(spark, f"{output_folder(spark, out)}/scheduled")
     logs = logs or unpacked_logs(spark, data_dir)
-    days = [day] if day else _logged_days(spark, logs)
-    for run_day in days if day else [*days, *days[-1:]]:
-        schedule.stage(logs, run_day)
-        schedule.store(run_day)
+    last_day = day or max(schedule.catch_up(logs), default=None)
+    if last_day:
+        schedule.stage(logs, last_day)
+        schedule.store(last_day)
     stamps = ("request_datetime", "ingested_at")
     shown = (
         schedule.read(name)
@@ -103,7 +119,8 @@ def run_daily_schedule(
     return reduce(DataFrame.unionByName, shown)
 
 
-def _logged_days(spark: SparkSession, logs: str) -> list[date]:
-    names = read_log_lines(spark, logs).select("file_name").distinct()
-    days = names.select(log_date("file_name").alias("day")).dropna().distinct()
-    return sorted(row.day for row in days.collect())
+def _logged_days(lines: DataFrame, logs: str) -> list[date]:
+    listing = pa.table({"file_name": pa.array(listed_file_names(lines, logs), pa.string())})
+    names = lines.sparkSession.createDataFrame(listing)
+    days = names.select(log_date("file_name").alias("day")).dropna()
+    return sorted({row.day for row in days.collect()})

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -108,6 +109,22 @@ def read_log_lines(spark: SparkSession, root: str, day: date | None = None) -> D
     return lines.selectExpr("coalesce(folder, '') AS folder", "file_name", "value AS line", BLOCK)
 
 
+def listed_file_names(lines: DataFrame, root: str) -> list[str]:
+    """The different ``file_name`` values of ``read_log_lines`` over all of ``root``.
+
+    They are taken from its listing, so no file is opened. An empty file has no line to name it.
+    """
+    spark = lines.sparkSession
+    in_parts = any(name.startswith("folder=") for name in files.child_names(spark, root))
+    before_name = "/file_name=" if in_parts else "/"
+    names: set[str] = set()
+    for path in map(unquote, lines.inputFiles()):
+        name = path.rpartition(before_name)[2].partition("/")[0]
+        if name not in names and files.total_size(spark, path):
+            names.add(name)
+    return sorted(names)
+
+
 def stream_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """The lines of collectors' files as they arrive. A file is read once, so it must be whole."""
     return _collector_files(spark.readStream, root)

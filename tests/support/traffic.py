@@ -18,6 +18,7 @@ class Traffic:
 
     shuffled_bytes: int = 0
     broadcast_rows: int = 0
+    rows_read: int = 0
 
 
 @contextmanager
@@ -44,6 +45,7 @@ def measured_traffic(spark: SparkSession, folder: Path) -> Iterator[Traffic]:
         for event in map(json.loads, lines):
             if metrics := event.get("Task Metrics"):
                 traffic.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                traffic.rows_read += metrics["Input Metrics"]["Records Read"]
             if plan := event.get("sparkPlanInfo"):
                 counters.update(_broadcast_counters(plan))
             values.update(event.get("accumUpdates", []))
