@@ -46,13 +46,19 @@ def stage_and_store(
 
 
 @contextmanager
-def checked_logs(lines: DataFrame, names: Sequence[str] = DATASETS) -> Iterator[DataFrame]:
-    """The checked lines of the logs that count, cached with just the fields that ``names`` need."""
+def checked_logs(
+    lines: DataFrame, out: str, run_time: datetime, names: Sequence[str] = DATASETS
+) -> Iterator[DataFrame]:
+    """The valid records of the logs that count, cached with just the fields that ``names`` need.
+
+    Invalid lines go to ``<out>/quarantine`` first, and that write fills the cache.
+    """
     chosen = log_lines.in_chosen_logs(lines.drop("block"))
     checked = log_lines.without_valid_text(log_lines.check_lines(chosen))
     needed = only_fields(F.col("record"), source_fields(names))
-    with cached(checked.withColumn("record", needed)) as narrowed:
-        yield narrowed
+    with cached(checked.withColumn("record", needed), eager=False) as narrowed:
+        store_run(log_lines.invalid_lines(narrowed), f"{out}/quarantine", run_time)
+        yield log_lines.valid_records(narrowed)
 
 
 def load_logs(
@@ -69,12 +75,8 @@ def load_logs(
     error log takes the place of its success log. Invalid lines go to ``<out>/quarantine`` and
     never fail the load.
     """
-    with checked_logs(read_log_lines(spark, logs, day), names) as checked:
-        return run_together(
-            spark,
-            lambda: stage_and_store(log_lines.valid_records(checked), out, run_time, names),
-            lambda: store_run(log_lines.invalid_lines(checked), f"{out}/quarantine", run_time),
-        )[0]
+    with checked_logs(read_log_lines(spark, logs, day), out, run_time, names) as records:
+        return stage_and_store(records, out, run_time, names)
 
 
 def unpacked_logs(spark: SparkSession, data_dir: str) -> str:

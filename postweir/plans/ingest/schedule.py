@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postweir.catalog import job
-from postweir.operators import log_lines
 from postweir.operators.flatten import flat_datasets
 from postweir.plans.ingest.load import checked_logs, unpacked_logs
 from postweir.schema import RECORD, TEXT, struct_of
@@ -49,13 +48,11 @@ class DailySchedule:
 
     def _stage_lines(self, lines: DataFrame, day: date) -> None:
         run_time = datetime.combine(day, time())
-        with checked_logs(lines) as checked:
-            datasets = flat_datasets(log_lines.valid_records(checked), run_time)
-            invalid = log_lines.invalid_lines(checked)
+        with checked_logs(lines, self._root, run_time) as records:
+            datasets = flat_datasets(records, run_time)
             run_together(
                 self._spark,
                 *(partial(stage_csv, datasets[name], self._staged(name, day)) for name in datasets),
-                lambda: store_run(invalid, f"{self._root}/quarantine", run_time),
             )
 
     def store(self, day: date) -> None:

@@ -117,13 +117,17 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that feed several writes. They keep their lineage, so lost blocks are rebuilt."""
+def cached(rows: DataFrame, *, eager: bool = True) -> Iterator[DataFrame]:
+    """Cache rows that feed several writes. They keep their lineage, so lost blocks are rebuilt.
+
+    Without ``eager``, the block's first write fills the cache and should run alone.
+    """
     with temporary_settings(rows.sparkSession, _MERGE_SMALL_PARTITIONS):
         rows.persist()
     try:
-        # Filled at once, or writes that run side by side would each compute the rows.
-        rows.count()
+        if eager:
+            # Filled at once, or writes that run side by side would each compute the rows.
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

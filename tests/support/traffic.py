@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any
 
@@ -19,6 +20,7 @@ class Traffic:
     shuffled_bytes: int = 0
     broadcast_rows: int = 0
     rows_read: int = 0
+    operators: Counter[str] = field(default_factory=Counter)
 
 
 @contextmanager
@@ -40,7 +42,7 @@ def measured_traffic(spark: SparkSession, folder: Path) -> Iterator[Traffic]:
         context.removeSparkListener(log)
         log.stop()
 
-    counters, values = set(), {}
+    counters, values, plans = set(), {}, {}
     with (folder / "events").open(encoding="utf-8") as lines:
         for event in map(json.loads, lines):
             if metrics := event.get("Task Metrics"):
@@ -48,8 +50,16 @@ def measured_traffic(spark: SparkSession, folder: Path) -> Iterator[Traffic]:
                 traffic.rows_read += metrics["Input Metrics"]["Records Read"]
             if plan := event.get("sparkPlanInfo"):
                 counters.update(_broadcast_counters(plan))
+                plans[event["executionId"]] = plan
             values.update(event.get("accumUpdates", []))
     traffic.broadcast_rows = sum(values.get(counter, 0) for counter in counters)
+    traffic.operators.update(name for plan in plans.values() for name in _operators(plan))
+
+
+def _operators(plan: dict[str, Any]) -> Iterator[str]:
+    yield plan["nodeName"].strip()
+    for child in plan["children"]:
+        yield from _operators(child)
 
 
 def _broadcast_counters(plan: dict[str, Any]) -> Iterator[int]:

@@ -12,6 +12,7 @@ from postweir.session import cached
 from postweir.sources import capture_logs
 from tests.support.compare import as_tuples
 from tests.support.records import RUN_TIME, frame, post
+from tests.support.traffic import measured_traffic
 
 SUCCESS_LOG = "output_json_tweets_2022-07-08.txt"
 ERROR_LOG = "output_json_error_2022-07-08.txt"
@@ -102,3 +103,18 @@ def test_load_prefers_error_logs_keeps_earlier_runs_and_replaces_a_retry(spark,
     for path, rows in {"store/posts": 3, "store/users": 6, "quarantine": 1}.items():
         runs = spark.read.parquet(f"{out}/{path}").groupBy("ingested_at").count()
         assert as_tuples(runs) == [("2022_07_15-03_00_00", rows), ("2022_07_16-03_00_00", rows)]
+
+
+def test_a_load_parses_once_and_scans_the_result_only_to_write_it(spark, tmp_path, out):
+    logs = tmp_path / "logs"
+    records = [post("1", full_text=""), post("1", full_text=""), post("2"), post(None)]
+    # The torn line is made up for the test.
+    write_log(logs, "a", SUCCESS_LOG, [*map(json.dumps, records), "{torn", *[""] * 1000])
+    with measured_traffic(spark, tmp_path) as traffic:
+        posts = load_logs(spark, str(logs), out, RUN_TIME, ["posts"])["posts"]
+
+    assert as_tuples(posts, "id", "text") == [("1", ""), ("1", ""), ("2", None)]
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert as_tuples(quarantine, "reason") == [("missing_id",), ("not_json",)]
+    assert 1000 < traffic.rows_read < 1100
+    assert traffic.operators["InMemoryTableScan"] == 2
