@@ -14,12 +14,16 @@ from postweir.operators import search
 from postweir.operators.search import DEFAULT_LIMIT, DEFAULT_TERM
 from postweir.operators.views import latest_posts
 from postweir.schema import RECORD
-from postweir.session import cached, run_together
+from postweir.session import cached, run_together, temporary_settings
 from postweir.sources.capture_logs import append_to_logs, read_logged_records
 from postweir.sources.scratch import output_folder
 from postweir.sources.store import store
 from postweir.sources.tables import read_table, read_tables
 
+# A task that can keep only one log open has to sort all its lines by log first. An open text file
+# costs far less. Only a task that meets this many logs sorts the lines that it has left.
+_KEEP_LOGS_OPEN = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def capture_watchlist(
     index: DataFrame, statuses: DataFrame, terms: DataFrame, out: str, limit: int
@@ -131,8 +135,9 @@ def append_capture_log(spark: SparkSession, data_dir: str, *, out: str | None =
     captures = read_table(spark, data_dir, "captures").withColumn("folder", F.lit("captures"))
     logged = StructType([captures.schema["capture_id"], *RECORD])
     before_noon = F.hour("captured_at") < 12
-    for half_day in (before_noon, ~before_noon):
-        append_to_logs(captures.where(half_day), logs, logged.names)
+    with temporary_settings(spark, _KEEP_LOGS_OPEN):
+        for half_day in (before_noon, ~before_noon):
+            append_to_logs(captures.where(half_day), logs, logged.names)
     return read_logged_records(spark, logs, schema=logged).selectExpr(
         "capture_id",
         "capture_date",
